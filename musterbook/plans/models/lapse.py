@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +43,27 @@ def _examples(user_days: DataFrame, cutoff: date) -> DataFrame:
             features.alias("features"),
         )
         .where(F.col("active_days") > 0)
-        .withColumn("features", array_to_vector(F.col("features")))
     )
 
 
+def _learn_score(examples: DataFrame) -> Column:
+    """Fit the model, and return its probability as a plain expression over `features`."""
+    training = materialize(
+        examples.select(
+            array_to_vector(F.col("features")).alias("features"),
+            F.col("lapsed").cast("double").alias("label"),
+        )
+    )
+    users, lapses = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+    if lapses in (0, users):
+        # With one outcome or none there is nothing to tell apart, only a smoothed base rate.
+        return F.lit((lapses + 1) / (users + 2))
+    model = LogisticRegression(regParam=REGULARISATION).fit(training)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    log_odds = model.intercept + sum(F.col("features")[index] * weight for index, weight in weights)
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def predict_voice_lapse(voice: DataFrame, cutoff: date) -> DataFrame:
     """For each user of the week before `cutoff`, the chance of no voice in the week after it.
 
@@ -58,22 +75,9 @@ def predict_voice_lapse(voice: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("user_id", day_of().alias("day"))
         .agg(F.count_distinct("datetime").alias("polls"))
     )
-    training = materialize(
-        _examples(user_days, cutoff - WEEK).select(
-            "features", F.col("lapsed").cast("double").alias("label")
-        )
-    )
-    users, lapses = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-
-    current = _examples(user_days, cutoff)
-    if 0 < lapses < users:
-        current = LogisticRegression(regParam=REGULARISATION).fit(training).transform(current)
-        score = vector_to_array(F.col("probability"))[1]
-    else:
-        # With one outcome or none there is nothing to tell apart, only a smoothed base rate.
-        score = F.lit((lapses + 1) / (users + 2))
-    return current.select(
-        "user_id", "active_days", "lapsed", F.round(score, SCORE_DIGITS).alias("lapse_score")
+    score = F.round(_learn_score(_examples(user_days, cutoff - WEEK)), SCORE_DIGITS)
+    return _examples(user_days, cutoff).select(
+        "user_id", "active_days", "lapsed", score.alias("lapse_score")
     )
 
 

@@ -3,7 +3,8 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import lookup
@@ -37,21 +38,27 @@ def hourly_profiles(voice: DataFrame) -> DataFrame:
     )
 
 
-def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
-    profiles, servers = materialize_counted(profiles)
-    if servers == 0:
-        return profiles.withColumn("cluster_id", F.lit(0))
+def _distance_to(centre: Column | str) -> Column:
+    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+
+def _learn_centres(profiles: DataFrame, servers: int, clusters: int) -> list[list[float]]:
+    """The centres of the best of a few k-means runs."""
     # K-means draws its first centres per partition, so the layout must follow from the data alone.
-    tasks = max(MIN_TASKS, servers // SERVERS_PER_TASK)
-    arranged = profiles.repartition(tasks, "server_id").sortWithinPartitions("server_id")
-    kmeans = partial(
-        KMeans, featuresCol="profile", predictionCol="cluster_id", k=clusters, maxIter=MAX_STEPS
+    vectors = (
+        profiles.repartition(max(MIN_TASKS, servers // SERVERS_PER_TASK), "server_id")
+        .sortWithinPartitions("server_id")
+        .select(array_to_vector(F.col("profile")).alias("features"))
     )
-    fits = {seed: partial(kmeans(seed=seed).fit, arranged) for seed in range(RESTARTS)}
+    fits = {
+        seed: partial(KMeans(k=clusters, maxIter=MAX_STEPS, seed=seed).fit, vectors)
+        for seed in range(RESTARTS)
+    }
     models = concurrently(profiles.sparkSession, fits).values()
-    # Restarts that find the same clusters differ only by float noise; the first of them wins.
+    # Runs that find the same clusters differ only by float noise; the first of them wins.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
-    return materialize(best.transform(profiles))
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def cluster_server_rhythms(voice: DataFrame, clusters: int = 4) -> DataFrame:
@@ -59,14 +66,16 @@ def cluster_server_rhythms(voice: DataFrame, clusters: int = 4) -> DataFrame:
 
     Profiles are shares, so a small and a large server with the same evening peak go together.
     """
-    assigned = _assign_clusters(hourly_profiles(voice), clusters)
-    centres = assigned.groupBy("cluster_id").agg(
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("centre")
+    profiles, servers = materialize_counted(hourly_profiles(voice))
+    centres = _learn_centres(profiles, servers, clusters) if servers else [[0.0] * len(HOURS)]
+    distances = F.array(*(_distance_to(F.lit(centre)) for centre in centres))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    assigned = profiles.withColumn("cluster_id", nearest.cast("int"))
+    means = assigned.groupBy("cluster_id").agg(
+        F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("mean_profile")
     )
-    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return lookup(assigned, centres, "cluster_id").select(
-        "server_id", "user_polls", "cluster_id", distance.alias("distance")
+    return lookup(assigned, means, "cluster_id").select(
+        "server_id", "user_polls", "cluster_id", _distance_to("mean_profile").alias("distance")
     )
 
 
