@@ -10,6 +10,7 @@ from musterbook.functions.times import day_of, further_apart, parse_poll_stamp
 from musterbook.ingest.roster_lines import audit_files, describe_lines, quarantined_lines
 from musterbook.ingest.rosters import quarantine_table
 from musterbook.operators.joins import lookup
+from musterbook.operators.periods import latest_date
 from musterbook.scratch import materialize, scratch_path
 from musterbook.sources.exports import archived_lines
 from musterbook.sources.tables import Tables
@@ -74,6 +75,30 @@ def voice_duplicate_audit(voice: DataFrame) -> DataFrame:
     )
 
 
+def export_freshness(roster: DataFrame) -> DataFrame:
+    """How regular and how recent each server's exports are.
+
+    The overlap report compares only the latest date, so it lacks every server that is behind,
+    and is empty while the home server is.
+    """
+    today = F.lit(latest_date(roster))
+    return (
+        roster.groupBy("server_id")
+        .agg(
+            day_of(F.min("datetime")).alias("first_export"),
+            day_of(F.max("datetime")).alias("last_export"),
+            F.count_distinct(day_of()).alias("export_days"),
+        )
+        .withColumn("missed_days", F.datediff(today, "first_export") + 1 - F.col("export_days"))
+        .withColumn("days_behind", F.datediff(today, "last_export"))
+    )
+
+
+def run_export_freshness(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Servers whose member exports are irregular or have stopped."""
+    return export_freshness(Tables(spark, table_dir).roster)
+
+
 def run_roster_load_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     """An account of every archived export file."""
     return roster_load_audit(Tables(spark, table_dir).exports)

@@ -19,7 +19,7 @@ from musterbook.functions.times import parse_poll_stamp
 from musterbook.operators.joins import lookup
 from musterbook.scratch import materialize, scratch_path
 from musterbook.session import concurrently
-from musterbook.sources.polls import LANDED_RECORD, read_polls
+from musterbook.sources.polls import LANDED_RECORD, read_polls, stamped
 from musterbook.sources.schemas import SERVER_INFO, SERVER_METADATA, TEXT, TIME, record
 from musterbook.sources.store import HistoryTable, new_load_id
 from musterbook.sources.tables import Tables
@@ -42,12 +42,6 @@ class SnapshotLoad:
     rows_added: Mapping[str, int]
 
 
-def stamped(polls: DataFrame) -> DataFrame:
-    """The records with a readable stamp, with `datetime` as a timestamp."""
-    parsed = polls.withColumn("datetime", parse_poll_stamp(F.col("datetime")))
-    return parsed.where(F.isnotnull("datetime"))
-
-
 def voice_rows(polls: DataFrame, tracked: DataFrame) -> DataFrame:
     """The occupants of listed voice channels, on the servers that the record's feed tracks."""
     feed_server = ["feed", "server_id"]

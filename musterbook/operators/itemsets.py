@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from musterbook.operators.joins import lookup
 from musterbook.scratch import materialize
 
-BASKETS_PER_PAGE = 64
-
 
 def frequent_sets(
     bitmaps: DataFrame,

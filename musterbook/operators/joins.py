@@ -30,6 +30,14 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal `rows` out to all tasks by `keys`, ahead of a step that multiplies them.
+
+    Spark sizes tasks by their input, so it would give such a step far too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -49,16 +57,15 @@ def tiled_join(
         .where(F.col("_rows") * F.col("_columns") > 1)
     )
     tile = [*on, "_row", "_column"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def spread(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+    def in_tiles(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         own, other = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own_axis, other_axis))
         tiled = lookup(side, grids, on, "left").select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), own).alias(own_axis),
             F.explode(F.sequence(F.lit(0), other - 1)).alias(other_axis),
         )
-        return tiled.repartition(tasks, *tile)
+        return spread(tiled, *tile)
 
-    matches = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
+    matches = in_tiles(left, "_row", "_column").join(in_tiles(right, "_column", "_row"), tile)
     return matches.drop("_row", "_column")

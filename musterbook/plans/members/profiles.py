@@ -1,6 +1,6 @@
 """Members across servers: their names, their summary, and finding them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,12 +83,12 @@ def member_search(
     text: str,
     first_date: date,
     last_date: date,
-    languages: Sequence[str] | None = None,
+    server_filters: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Where and when users were listed under a name or nickname that contains `text`.
 
-    The text is literal and its case does not matter. `languages` keeps to servers that have one
-    of them this season.
+    The text is literal and its case does not matter. `server_filters` maps columns of this
+    season's server list, such as `language` or `faction`, to the values that a server may have.
     """
     matches = people(between_dates(roster, first_date, last_date)).where(
         contains_ignoring_case("user_name", text)
@@ -99,12 +99,38 @@ def member_search(
         F.max("datetime").alias("last_match"),
         F.count_distinct(day_of()).alias("match_days"),
     )
-    if languages is None:
+    if not server_filters:
         return found
-    chosen = current_season(servers).where(F.col("language").isin(list(languages)))
+    chosen = current_season(servers)
+    for column, values in server_filters.items():
+        chosen = chosen.where(F.col(column).isin(list(values)))
     return lookup(found, chosen.select("server_id").distinct(), "server_id", "left_semi")
 
 
+def name_history(roster: DataFrame) -> DataFrame:
+    """Every account name and nickname of each user: when it was used, and on how many servers."""
+    names = appearances(roster).unpivot(
+        ["user_id", "server_id", "first_seen", "last_seen"],
+        ["user_name", "user_display_name"],
+        "name_kind",
+        "name",
+    )
+    return (
+        names.where(F.isnotnull("name"))
+        .groupBy("user_id", "name_kind", "name")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.count_distinct("server_id").alias("server_count"),
+        )
+    )
+
+
+def run_name_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The names under which each member has been listed, to recognise renamed accounts."""
+    return name_history(Tables(spark, table_dir).roster)
+
+
 def run_member_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """The headline figures of every member."""
     tables = Tables(spark, table_dir)
@@ -120,5 +146,5 @@ def run_member_search(
     languages: Sequence[str] = ("ru", "en-US"),
 ) -> DataFrame:
     """Members whose name contains a text, filtered by date and server language."""
-    tables = Tables(spark, table_dir)
-    return member_search(tables.roster, tables.servers, text, first_date, last_date, languages)
+    tables, filters = Tables(spark, table_dir), {"language": languages}
+    return member_search(tables.roster, tables.servers, text, first_date, last_date, filters)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from musterbook.defaults import TRAINING_CUTOFF
 from musterbook.functions.times import day_of
 from musterbook.operators.periods import between_dates
+from musterbook.operators.presence import count_polls
 from musterbook.scratch import materialize
 from musterbook.sources.tables import Tables
 
@@ -26,7 +27,7 @@ def _examples(user_days: DataFrame, cutoff: date) -> DataFrame:
     last_week, week_before = days_before.between(1, 7), days_before.between(8, 14)
 
     def polls(period: Column) -> Column:
-        return F.log1p(F.sum(F.when(period, F.col("polls")).otherwise(0)))
+        return F.log1p(F.sum(F.when(period, F.col("poll_count")).otherwise(0)))
 
     features = F.array(
         F.log1p(F.count_if(last_week)),
@@ -70,11 +71,8 @@ def predict_voice_lapse(voice: DataFrame, cutoff: date) -> DataFrame:
     A logistic regression on recency, frequency and intensity learns the same question one week
     earlier, where the answer is known before the cut-off. `lapsed` is what really happened.
     """
-    user_days = materialize(
-        between_dates(voice, cutoff - 3 * WEEK, cutoff + WEEK - timedelta(days=1))
-        .groupBy("user_id", day_of().alias("day"))
-        .agg(F.count_distinct("datetime").alias("polls"))
-    )
+    four_weeks = between_dates(voice, cutoff - 3 * WEEK, cutoff + WEEK - timedelta(days=1))
+    user_days = materialize(count_polls(four_weeks, "user_id", day_of().alias("day")))
     score = F.round(_learn_score(_examples(user_days, cutoff - WEEK)), SCORE_DIGITS)
     return _examples(user_days, cutoff).select(
         "user_id", "active_days", "lapsed", score.alias("lapse_score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from musterbook.defaults import TRAINING_CUTOFF
 from musterbook.operators.graph.network import co_occurrence
-from musterbook.operators.joins import lookup
+from musterbook.operators.joins import lookup, spread
 from musterbook.operators.periods import before
 from musterbook.operators.ranking import rank_all, top_per_group
 from musterbook.plans.games.titles import libraries
@@ -16,7 +16,7 @@ from musterbook.sources.tables import Tables
 
 # "Players of A also play B" is a rule if enough of them do, in number and as a share.
 MIN_SHARED_PLAYERS = 3
-MIN_CONFIDENCE = 0.02
+MIN_CONFIDENCE = 0.05
 
 # Added to a title's players, so that a rule with little evidence gets little confidence.
 SHRINKAGE = 5
@@ -50,7 +50,8 @@ def recommend_games(activity: DataFrame, cutoff: date, count: int = 5) -> DataFr
     ranks = popularity.select("title", "rank")
 
     rules = lookup(association_rules(played, popularity), ranks, "title")
-    by_rule = lookup(played.withColumnRenamed("title", "known_title"), rules, "known_title")
+    known = spread(played, "user_id", "title").withColumnRenamed("title", "known_title")
+    by_rule = lookup(known, materialize(rules), "known_title")
     # Among the first n + count titles, a user with n titles is sure to have `count` unplayed.
     leading_ranks = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank")
     by_popularity = lookup(

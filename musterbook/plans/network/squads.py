@@ -1,34 +1,16 @@
 """Small teams that keep turning up in voice together."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import join_sorted
-from musterbook.functions.times import day_of
 from musterbook.operators.graph.network import co_occurrence
-from musterbook.operators.itemsets import BASKETS_PER_PAGE, frequent_sets
-from musterbook.operators.joins import lookup
+from musterbook.operators.itemsets import frequent_sets
+from musterbook.operators.presence import poll_bitmaps
 from musterbook.scratch import materialize
 from musterbook.sources.tables import Tables
 
 _GATHERING = ["server_id", "voice_id", "datetime"]
-_PAGE = ["voice_id", "day", "page_of_day"]
-
-
-def _presence_bitmaps(voice: DataFrame) -> DataFrame:
-    """A user's day in a channel as one bit per poll, so that a long stay costs a single row."""
-    index = F.row_number().over(Window.partitionBy("day").orderBy("datetime")) - 1
-    polls = (
-        voice.select("datetime", day_of().alias("day"))
-        .distinct()
-        .withColumn("page_of_day", F.floor(index / BASKETS_PER_PAGE))
-        .withColumn("bit", index % BASKETS_PER_PAGE)
-    )
-    return (
-        lookup(voice, materialize(polls), "datetime")
-        .groupBy("server_id", *_PAGE, F.col("user_id").alias("item"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("baskets"))
-    )
 
 
 def regular_squads(
@@ -39,11 +21,12 @@ def regular_squads(
     Others may have been there too, and the parts of a squad are squads as well.
     """
     often_together = co_occurrence(voice, "user_id", _GATHERING).at_least(min_gatherings)
+    presence = poll_bitmaps(voice, "server_id", "voice_id", "user_id")
     squads = frequent_sets(
-        materialize(_presence_bitmaps(voice)),
+        materialize(presence.withColumnsRenamed({"user_id": "item", "polls": "baskets"})),
         partners=often_together.links().select("node", "peer").toDF("item", "partner"),
         scope=["server_id"],
-        page=_PAGE,
+        page=["voice_id", "page"],
         min_support=min_gatherings,
         max_size=max_size,
     )

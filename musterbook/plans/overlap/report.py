@@ -88,6 +88,7 @@ def overlap_report(
     home_id: str,
     excluded_ids: Sequence[str] = (),
     as_of: date | None = None,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Home role holders who hold roles on other faction servers, and their voice activity there.
 
@@ -96,18 +97,21 @@ def overlap_report(
     digest covers the week up to the midnight that starts `as_of`, by default the same date.
 
     The pairs are found first. Both histories are then cut down to those users and reduced to
-    one row per key before they are joined, so no join multiplies rows.
+    one row per key before they are joined, so no join multiplies rows. Given the stored
+    `profiles` of `musterbook.upkeep.profiles`, earlier rosters are not read at all.
     """
     day = latest_date(roster)
     holders = role_holders(between_dates(roster, day, day), excluded_ids)
     pairs = materialize(shared_members(holders, servers, home_id))
 
     their_voice = lookup(voice, pairs.select(*MEMBER).distinct(), MEMBER, "left_semi")
-    their_listings = lookup(roster, pairs.select("user_id").distinct(), "user_id", "left_semi")
+    if profiles is None:
+        users = pairs.select("user_id").distinct()
+        profiles = member_profiles(lookup(roster, users, "user_id", "left_semi"))
 
     rows = with_overlap_count(materialize(with_recent_voice(pairs, their_voice, as_of or day)))
     rows = lookup(rows, hourly_voice_digest(their_voice, day - timedelta(days=1)), MEMBER, "left")
-    rows = lookup(rows, member_profiles(their_listings).drop("server_id"), "user_id")
+    rows = lookup(rows, profiles.drop("server_id"), "user_id", "left")
     rows = lookup(rows, voice_coverage_start(voice), "server_id", "left")
     return rows.select(
         _member_label().alias("user_name"),

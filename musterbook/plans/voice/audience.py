@@ -10,22 +10,24 @@ from musterbook.defaults import REPORT_DATE
 from musterbook.functions.times import day_of, hour_from_number, hour_number, midnight, week_of
 from musterbook.operators.joins import lookup
 from musterbook.operators.periods import during
+from musterbook.operators.presence import poll_bitmaps, total_polls
 from musterbook.operators.ranking import top_per_group
 from musterbook.plans.servers.seasons import current_season, newest_factions
 from musterbook.sources.tables import Tables
 
 
-def attendance(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Distinct users (`user_count`) and distinct users' polls (`user_polls`) per group.
-
-    Counting per user first needs each row once; two distinct counts at a time would double them.
-    """
-    per_user = rows.groupBy(*keys, "user_id").agg(F.count_distinct("datetime").alias("polls"))
-    return per_user.groupBy(*per_user.columns[: len(keys)]).agg(
-        F.count("*").alias("user_count"), F.sum("polls").alias("user_polls")
+def _attendance_of(bitmaps: DataFrame) -> DataFrame:
+    keys = [name for name in bitmaps.columns if name not in ("user_id", "page", "polls")]
+    return bitmaps.groupBy(*keys).agg(
+        F.count_distinct("user_id").alias("user_count"), total_polls().alias("user_polls")
     )
 
 
+def attendance(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Distinct users (`user_count`) and distinct pairs of user and poll (`user_polls`)."""
+    return _attendance_of(poll_bitmaps(rows, *keys, "user_id"))
+
+
 def weekly_voice(voice: DataFrame) -> DataFrame:
     """Attendance per server and week from Monday."""
     return attendance(voice, "server_id", week_of().alias("week_start"))
@@ -73,17 +75,20 @@ def voice_rollup(voice: DataFrame, servers: DataFrame) -> DataFrame:
 
     Users count once at each level, so a level is not the sum of the one below it.
     """
-    sightings = voice.select("server_id", "user_id", "datetime")
+    presence = poll_bitmaps(voice, "server_id", "user_id")
     level = F.col("rollup_level")
-    at_each_level = lookup(sightings, newest_factions(servers), "server_id", "left").withColumn(
-        "rollup_level", F.explode(F.lit(["server", "faction", "all"]))
-    )
-    return attendance(
-        at_each_level,
-        day_of().alias("voice_date"),
-        level,
-        F.when(level != "all", F.col("faction")).alias("faction"),
-        F.when(level == "server", F.col("server_id")).alias("server_id"),
+    return _attendance_of(
+        lookup(presence, newest_factions(servers), "server_id", "left")
+        .withColumn("rollup_level", F.explode(F.lit(["server", "faction", "all"])))
+        .groupBy(
+            day_of("page").alias("voice_date"),
+            level,
+            F.when(level != "all", F.col("faction")).alias("faction"),
+            F.when(level == "server", F.col("server_id")).alias("server_id"),
+            "user_id",
+            "page",
+        )
+        .agg(F.bit_or("polls").alias("polls"))
     )
 
 
@@ -109,22 +114,16 @@ def best_event_slots(voice: DataFrame, slot_hours: int = 2, count: int = 3) -> D
 def voice_leaderboard(voice: DataFrame, count: int = 10) -> DataFrame:
     """The users seen at the most polls, per server and week."""
     presence = (
-        voice.select("server_id", "user_id", "datetime")
-        .distinct()
-        .groupBy("server_id", week_of().alias("week_start"), "user_id")
+        poll_bitmaps(voice, "server_id", "user_id")
+        .groupBy("server_id", week_of("page").alias("week_start"), "user_id")
         .agg(
-            F.count("*").alias("poll_count"),
-            F.bit_or(F.expr("shiftleft(1, weekday(datetime))")).alias("weekday_bits"),
+            total_polls().alias("poll_count"),
+            F.size(F.collect_set(day_of("page"))).cast("long").alias("active_days"),
         )
     )
     order = [F.desc("poll_count"), "user_id"]
     return top_per_group(presence, ["server_id", "week_start"], order, count).select(
-        "server_id",
-        "week_start",
-        "place",
-        "user_id",
-        "poll_count",
-        F.bit_count("weekday_bits").cast("long").alias("active_days"),
+        "server_id", "week_start", "place", "user_id", "poll_count", "active_days"
     )
 
 

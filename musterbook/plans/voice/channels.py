@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from musterbook.defaults import MAX_POLL_GAP
 from musterbook.functions.polls import voice_channels
 from musterbook.functions.times import further_apart
-from musterbook.ingest.snapshots import stamped
 from musterbook.operators.timelines import number_runs
 from musterbook.plans.voice.online import online_per_poll
+from musterbook.sources.polls import stamped
 from musterbook.sources.tables import Tables
 
 CHANNEL = ["server_id", "voice_id"]

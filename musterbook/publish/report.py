@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
 from musterbook.functions.times import as_utc
 from musterbook.ingest.rosters import RosterLoad, RunTimes, load_rosters
-from musterbook.plans.overlap.report import overlap_report
+from musterbook.plans.overlap.report import overlap_report, run_overlap_report
 from musterbook.scratch import scratch_path
 from musterbook.sources.sheet import read_sheet, write_sheet
 from musterbook.sources.store import VersionedFolder
@@ -124,3 +124,14 @@ def run_overlap_report_publish(
     folder = store_dir or scratch_path(spark, "report")
     tables = Tables(spark, table_dir)
     return publish_overlap_report(tables, home_id, excluded_ids, folder).read_back()
+
+
+def run_overlap_report_preview(
+    spark: SparkSession,
+    table_dir: str,
+    home_id: str = HOME_SERVER_ID,
+    excluded_ids: Sequence[str] = EXCLUDED_USER_IDS,
+    count: int = PREVIEW_ROWS,
+) -> DataFrame:
+    """The first rows that the sheet would have, without publishing anything."""
+    return as_sheet(run_overlap_report(spark, table_dir, home_id, excluded_ids)).limit(count)

@@ -22,6 +22,17 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+PREFERRED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column costs more than planning a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state has a row per user, which is too much for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+MIN_LISTING_TASKS = 32
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -29,13 +40,21 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that somebody else built."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    # Spark would start one task per path just to look up the thousands of files of a delivery.
+    listing_tasks = max(MIN_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
     return spark
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing are left to `spark-submit` or `settings`."""
-    builder = SparkSession.builder.appName("musterbook").config("spark.ui.enabled", "false")
-    return prepare(builder.config(map=dict(settings or {})).getOrCreate())
+    options = {**PREFERRED_SETTINGS, **(settings or {})}
+    return prepare(SparkSession.builder.appName("musterbook").config(map=options).getOrCreate())
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(

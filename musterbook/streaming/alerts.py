@@ -1,5 +1,7 @@
 """A live table of sudden changes in server size."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from musterbook.functions.times import day_of
 from musterbook.plans.servers.sizes import sizes_per_poll
 from musterbook.scratch import materialize
 from musterbook.sources.schemas import COUNT, SERVER_INFO, TEXT, TIME, record
-from musterbook.streaming.deliveries import Delivery, LiveTable
+from musterbook.streaming.deliveries import Delivery, RevisedTable
 
 ALERT = record(
     server_id=TEXT,
@@ -19,7 +21,7 @@ ALERT = record(
 )
 
 
-class SizeAlerts(LiveTable):
+class SizeAlerts(RevisedTable):
     """Polls at which a server's size moved by `min_change` members and `min_percent` percent.
 
     A late size takes its place in time, which can raise an alert or withdraw one. The state
@@ -39,6 +41,9 @@ class SizeAlerts(LiveTable):
         self._last_known = self._summary("last_known", SERVER_INFO)
         self._alerts = self._summary("alerts", ALERT)
 
+    def input(self, open_table: Callable[[str], DataFrame]) -> DataFrame:
+        return open_table("server_info")
+
     def deliver(self, rows: DataFrame, load_id: str) -> None:
         super().deliver(rows.where(F.isnotnull("member_count")), load_id)
 

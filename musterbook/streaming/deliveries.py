@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,37 +77,49 @@ class Delivery:
 
 
 class LiveTable(ABC):
-    """A stored result that stays exact however late rows arrive.
-
-    A watermark would drop late rows, and Spark's state store without one would keep the whole
-    history on the executors. So the state is kept in tables partitioned by date, and a delivery
-    reads and rewrites only the dates that it can affect. Every step can be repeated, so a
-    delivery that was cut short is simply handled again.
-    """
+    """A stored result that a stream keeps current. Its state and progress lie in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
         self.folder = folder
+        self._progress_dir = f"{folder}/progress"
+
+    def input(self, open_table: Callable[[str], DataFrame]) -> DataFrame:
+        """The rows that this table is fed, given a way to open a stored table by name."""
+        return open_table("voice_users")
 
+    @abstractmethod
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Keep the table current from `stream`."""
-        return for_each_delivery(stream, self.deliver, f"{self.folder}/progress", interval)
-
-    def deliver(self, rows: DataFrame, load_id: str) -> None:
-        """Take in one batch of rows, from the stream or from a backfill."""
-        if delivery := Delivery.of(rows, load_id):
-            self._update(delivery)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last delivery."""
 
-    @abstractmethod
-    def _update(self, delivery: Delivery) -> None:
-        """Bring the state and the result up to date."""
-
     def _history(self, name: str, schema: StructType) -> HistoryTable:
         return HistoryTable(self.spark, f"{self.folder}/{name}", schema)
 
     def _summary(self, name: str, schema: StructType) -> SummaryTable:
         return SummaryTable(self.spark, f"{self.folder}/{name}", schema, date_column="day")
+
+
+class RevisedTable(LiveTable):
+    """A live table that stays exact however late rows arrive.
+
+    A watermark would drop late rows, and Spark's state store without one would keep the whole
+    history on the executors. So the state is kept in tables partitioned by date, and a delivery
+    reads and rewrites only the dates that it can affect. Every step can be repeated, so a
+    delivery that was cut short is simply handled again.
+    """
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return for_each_delivery(stream, self.deliver, self._progress_dir, interval)
+
+    def deliver(self, rows: DataFrame, load_id: str) -> None:
+        """Take in one batch of rows, from the stream or from a backfill."""
+        if delivery := Delivery.of(rows, load_id):
+            self._update(delivery)
+
+    @abstractmethod
+    def _update(self, delivery: Delivery) -> None:
+        """Bring the state and the result up to date."""

@@ -10,15 +10,13 @@ from musterbook.functions.times import day_of, hour_from_number, hour_number, ho
 from musterbook.operators.joins import lookup
 from musterbook.operators.timelines import trailing_distinct
 from musterbook.plans.servers.seasons import server_factions
-from musterbook.session import prepare
 from musterbook.sources.schemas import COUNT, TEXT, TIME, record
-from musterbook.sources.store import HistoryTable
-from musterbook.streaming.deliveries import Delivery, LiveTable, for_each_delivery
+from musterbook.streaming.deliveries import Delivery, LiveTable, RevisedTable, for_each_delivery
 
 DAY = timedelta(days=1)
 
 
-class HourlyOnline(LiveTable):
+class HourlyOnline(RevisedTable):
     """Distinct users per server and hour, the current hour and late rows included."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -45,7 +43,7 @@ class HourlyOnline(LiveTable):
         self._hours.replace_dates(hours.withColumn("day", day_of("hour_start")))
 
 
-class ActiveByFaction(LiveTable):
+class ActiveByFaction(RevisedTable):
     """Each faction's distinct users in the 24 hours before every full hour.
 
     A sighting counts for the factions that its server has in `servers` when it arrives.
@@ -83,7 +81,7 @@ class ActiveByFaction(LiveTable):
         self._windows.replace_dates(windows.where(F.col("day").isin(*changed)))
 
 
-class ClosedHours:
+class ClosedHours(LiveTable):
     """Distinct users per server and hour, written once and never revised.
 
     An hour closes when the stream has seen a poll `lateness` past its end, and rows that come
@@ -92,25 +90,24 @@ class ClosedHours:
     """
 
     def __init__(self, spark: SparkSession, folder: str, lateness: str = "1 hour"):
-        self._folder = folder
+        super().__init__(spark, folder)
         self._lateness = lateness
-        schema = record(datetime=TIME, server_id=TEXT, online_users=COUNT)
-        self._hours = HistoryTable(prepare(spark), f"{folder}/hours", schema)
+        self._hours = self._history(
+            "hours", record(datetime=TIME, server_id=TEXT, online_users=COUNT)
+        )
 
-    def start(self, voice: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Append each hour of the `voice` stream as it closes."""
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         # Two steps, so that a busy server's users are spread over the state store's partitions.
         hours = (
-            voice.withWatermark("datetime", self._lateness)
+            stream.withWatermark("datetime", self._lateness)
             .groupBy(F.window("datetime", "1 hour"), "server_id", "user_id")
             .count()
             .groupBy("window", "server_id")
             .agg(F.count("user_id").alias("online_users"))
             .withColumn("datetime", F.col("window.start"))
         )
-        return for_each_delivery(hours, self._hours.append, f"{self._folder}/progress", interval)
+        return for_each_delivery(hours, self._hours.append, self._progress_dir, interval)
 
     def read(self) -> DataFrame:
-        """The hours that have closed."""
         hour_start = F.col("datetime").alias("hour_start")
         return self._hours.read().select("server_id", hour_start, "online_users")

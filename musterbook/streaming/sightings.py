@@ -1,5 +1,6 @@
 """Live tables of single sightings: without repeats, matched with games, and each user's last."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from musterbook.functions.ordering import newest
 from musterbook.operators.joins import lookup
 from musterbook.scratch import materialize
-from musterbook.session import concurrently, prepare
+from musterbook.session import concurrently
 from musterbook.sources.schemas import LOAD_ID, TEXT, TIME, USER_ACTIVITY, VOICE_USERS, record
 from musterbook.sources.store import HistoryTable, VersionedTable
-from musterbook.streaming.deliveries import Delivery, LiveTable, for_each_delivery
+from musterbook.streaming.deliveries import Delivery, LiveTable, RevisedTable, for_each_delivery
 
 SEAT = record(datetime=TIME, user_id=TEXT, server_id=TEXT, voice_id=TEXT)
 GAME_IN_VOICE = record(
@@ -23,7 +24,7 @@ LAST_SEEN = record(
 )
 
 
-class DistinctVoice(LiveTable):
+class DistinctVoice(RevisedTable):
     """The voice rows of all feeds, each once. The table is its own record of what was seen."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,10 +38,10 @@ class DistinctVoice(LiveTable):
         self._rows.append_unseen(delivery.rows, delivery.nearby(self._rows), delivery.load_id)
 
 
-class GamesInVoice(LiveTable):
+class GamesInVoice(RevisedTable):
     """Who plays what in which channel: voice and game rows of the same user and poll.
 
-    Its input is both streams as one, from `both_sides`. Either row of a match may come first.
+    Both streams come in as one, so that they share their progress. Either row may come first.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -49,12 +50,10 @@ class GamesInVoice(LiveTable):
         self._games = self._history("games", USER_ACTIVITY)
         self._matches = self._history("matches", GAME_IN_VOICE)
 
-    @staticmethod
-    def both_sides(voice: DataFrame, activity: DataFrame) -> DataFrame:
-        """Voice and game rows in one stream or batch, so that they share one record of progress."""
-        return voice.withColumn("is_voice", F.lit(True)).unionByName(
-            activity.withColumn("is_voice", F.lit(False)), allowMissingColumns=True
-        )
+    def input(self, open_table: Callable[[str], DataFrame]) -> DataFrame:
+        voice = open_table("voice_users").withColumn("is_voice", F.lit(True))
+        games = open_table("user_activity").withColumn("is_voice", F.lit(False))
+        return voice.unionByName(games, allowMissingColumns=True)
 
     def read(self) -> DataFrame:
         return self._matches.read().select(*GAME_IN_VOICE.names)
@@ -77,7 +76,7 @@ class GamesInVoice(LiveTable):
         self._matches.append(matches.where(F.col("is_new_seat") | F.col("is_new_game")), load_id)
 
 
-class LastSeen:
+class LastSeen(LiveTable):
     """Where and when each user was last in voice, and when first.
 
     The state is one row per user whatever the length of the history, so it lives in Spark's state
@@ -85,23 +84,20 @@ class LastSeen:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
-        self._table = VersionedTable(prepare(spark), f"{folder}/last_seen", LAST_SEEN)
+        super().__init__(spark, folder)
+        self._table = VersionedTable(spark, f"{folder}/last_seen", LAST_SEEN)
 
-    def start(self, voice: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Keep the table current from the `voice` stream."""
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         place = ("server_id", "voice_id", "voice_name")
         latest = newest(*place)
-        users = voice.groupBy("user_id").agg(
+        users = stream.groupBy("user_id").agg(
             F.min("datetime").alias("first_seen"),
             F.max("datetime").alias("last_seen"),
             *(latest[name].alias(name) for name in place),
         )
-        progress_dir = f"{self._folder}/progress"
-        return for_each_delivery(users, self._upsert, progress_dir, interval, output_mode="update")
+        return for_each_delivery(users, self._upsert, self._progress_dir, interval, "update")
 
     def read(self) -> DataFrame:
-        """The table as of the last delivery."""
         return self._table.read()
 
     def _upsert(self, changed: DataFrame, _: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.defaults import MAX_POLL_GAP
 from musterbook.functions.times import day_of, further_apart
 from musterbook.sources.schemas import COUNT, TEXT, TEXTS, TIME, record
-from musterbook.streaming.deliveries import Delivery, LiveTable
+from musterbook.streaming.deliveries import Delivery, RevisedTable
 from musterbook.streaming.sightings import SEAT
 
 _VISIT = {"user_id": TEXT, "server_id": TEXT, "first_poll": TIME, "last_poll": TIME}
@@ -18,7 +18,7 @@ VISIT_SO_FAR = record(**_VISIT, poll_count=COUNT, channels=TEXTS)
 _VISITOR = ["user_id", "server_id"]
 
 
-class VoiceVisits(LiveTable):
+class VoiceVisits(RevisedTable):
     """Each user's unbroken stays in a server's voice channels, those still open included.
 
     Besides the sightings, the state holds how far each visit had got by the end of each of its
@@ -29,7 +29,7 @@ class VoiceVisits(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._seats = self._history("seats", SEAT)
-        self._progress = self._summary("visits_by_day", VISIT_SO_FAR)
+        self._by_day = self._summary("visits_by_day", VISIT_SO_FAR)
         self._visits = self._summary("visits", VISIT)
 
     def read(self) -> DataFrame:
@@ -40,13 +40,13 @@ class VoiceVisits(LiveTable):
         eve = delivery.dates[0] - timedelta(days=1)
         days = [day for day in self._seats.dates() if day > eve]
 
-        pieces = _single_polls(self._seats.read(days)).unionByName(self._progress.read([eve]))
-        progress = _visits_by_day(pieces)
-        self._progress.replace_dates(progress.where(F.col("day") > eve))
+        pieces = _single_polls(self._seats.read(days)).unionByName(self._by_day.read([eve]))
+        by_day = _visits_by_day(pieces)
+        self._by_day.replace_dates(by_day.where(F.col("day") > eve))
 
         # A visit is stored under its last date, so one that went on leaves the eve's partition.
         visits = (
-            self._progress.read([eve, *days])
+            self._by_day.read([eve, *days])
             .groupBy(*_VISITOR, "first_poll")
             .agg(
                 F.max("last_poll").alias("last_poll"),
