@@ -37,6 +37,11 @@ def before(rows: DataFrame, day: date) -> DataFrame:
     return during(rows, None, midnight(day))
 
 
+def since(rows: DataFrame, day: date) -> DataFrame:
+    """Rows of `day` and later dates."""
+    return during(rows, midnight(day), None)
+
+
 def between_dates(rows: DataFrame, first: date, last: date) -> DataFrame:
     """Rows of the dates `first` through `last`."""
     return during(rows, midnight(first), midnight(last + timedelta(days=1)))

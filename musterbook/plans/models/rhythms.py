@@ -51,8 +51,9 @@ def _learn_centres(profiles: DataFrame, servers: int, clusters: int) -> list[lis
         .sortWithinPartitions("server_id")
         .select(array_to_vector(F.col("profile")).alias("features"))
     )
+    # The default block solver fails when there are fewer distinct profiles than clusters.
     fits = {
-        seed: partial(KMeans(k=clusters, maxIter=MAX_STEPS, seed=seed).fit, vectors)
+        seed: partial(KMeans(k=clusters, maxIter=MAX_STEPS, seed=seed, solver="row").fit, vectors)
         for seed in range(RESTARTS)
     }
     models = concurrently(profiles.sparkSession, fits).values()

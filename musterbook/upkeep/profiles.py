@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import join_sorted
-from musterbook.operators.periods import before, between_dates, latest_date
+from musterbook.operators.periods import before, latest_date, since
 from musterbook.plans.members.profiles import PROFILE, appearances, fold_appearances
 from musterbook.scratch import scratch_path
 from musterbook.sources.store import VersionedTable
@@ -34,14 +34,17 @@ def readable_profiles(profiles: DataFrame) -> DataFrame:
 def run_member_profile_upsert(
     spark: SparkSession, table_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge the latest roster date into the profiles in `store_dir`, and return them all.
+    """Merge the new roster loads into the profiles in `store_dir`, and return them all.
 
-    The first run builds the table from the earlier dates.
+    New means from the last merged date on, so a run catches up on days that it missed. The first
+    run builds the table from the dates before the latest.
     """
     roster = Tables(spark, table_dir).roster
     table = profile_table(spark, store_dir or scratch_path(spark, "profiles"))
-    day = latest_date(roster)
-    if not table.exists():
-        merge_profiles(table, before(roster, day))
-    merge_profiles(table, between_dates(roster, day, day))
+    if table.exists():
+        first_new = latest_date(table.read().withColumnRenamed("last_seen", "datetime"))
+    else:
+        first_new = latest_date(roster)
+        merge_profiles(table, before(roster, first_new))
+    merge_profiles(table, since(roster, first_new))
     return readable_profiles(table.read())

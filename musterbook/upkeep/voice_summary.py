@@ -61,11 +61,12 @@ def run_daily_voice_refresh(
 ) -> DataFrame:
     """Bring the daily voice summary in `store_dir` up to date with the landed polls.
 
-    Dates of the history that the summary lacks, which at first is all of them, are built first.
+    Before that it catches up with the history: the dates that it lacks, at first all of them,
+    and its own last date, which may have been summarised before it was over.
     """
     tables = Tables(spark, table_dir)
     table = daily_voice_table(spark, store_dir or scratch_path(spark, "daily-voice"))
-    missing = set(dates_of(tables.voice)) - set(table.dates())
-    table.replace_dates(daily_voice(on_dates(tables.voice, missing)))
+    unfinished = set(dates_of(tables.voice)) - set(table.dates()[:-1])
+    table.replace_dates(daily_voice(on_dates(tables.voice, unfinished)))
     refresh_daily_voice(table, tables.voice, materialize(voice_rows(tables.polls, tables.tracked)))
     return table.read()
