@@ -14,7 +14,7 @@ filled AS (
         ] AS lines
     FROM texts
 ),
-judged AS (
+statuses AS (
     SELECT
         file_name,
         CASE
@@ -37,4 +37,4 @@ SELECT
         IF len(fields) <= 11 AND regexp_matches(fields[10], 'VERIFIED_BOT|BOT_HTTP_INTERACTIONS')
     ]) AS bot_lines,
     data_lines - long_lines - bot_lines AS loaded_rows
-FROM judged
+FROM statuses

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,10 +63,13 @@ def voice_rows(polls: DataFrame, tracked: DataFrame) -> DataFrame:
 
 def game_rows(polls: DataFrame) -> DataFrame:
     """One row per record and member who plays anything, on tracked and untracked servers alike."""
-    members = stamped(polls).select("datetime", F.inline("members"))
-    games = F.array_join(games_played(F.col("activities")), LIST_SEPARATOR)
-    playing = members.select("datetime", "user_id", games.alias("user_activity_name"))
-    return playing.where(F.col("user_activity_name") != "")
+
+    def with_games(member: Column) -> Column:
+        games = F.array_join(games_played(member["activities"]), LIST_SEPARATOR)
+        return F.struct(member["user_id"].alias("user_id"), games.alias("user_activity_name"))
+
+    players = F.filter(F.transform("members", with_games), lambda m: m["user_activity_name"] != "")
+    return stamped(polls).select("datetime", F.inline(players))
 
 
 def size_rows(polls: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ crowd of a million that is always the same is then one row, and no meeting is lo
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.joins import lookup, tiled_join
+from musterbook.operators.joins import TILE_ROWS, lookup, task_count, tiled_join
 from musterbook.operators.ranking import top_per_group
 from musterbook.scratch import materialize, materialize_counted
 
@@ -205,10 +206,7 @@ def co_occurrence(
 
     crowd_seats = materialize(lookup(seats, crowds, group, "left_semi").distinct())
     cohorts = materialize(_cohorts(crowd_seats, occasion, group))
-    cohort_pairs = _cohort_meetings(crowd_seats, cohorts, group).groupBy("cohort", "peer_cohort")
-    cohort_pairs = materialize(
-        _in_both_directions(cohort_pairs.agg(*tally), "cohort", "peer_cohort")
-    )
+    cohort_pairs = materialize(_cohort_pairs(crowd_seats, cohorts, group, tally))
     meetings = _meetings(lookup(seats, crowds, group, "left_anti"), group)
     if place:
         meetings = _outside_crowds(materialize(meetings), crowd_seats, occasion, group)
@@ -257,12 +255,40 @@ def _cohorts(crowd_seats: DataFrame, occasion: Sequence[str], group: Sequence[st
     return lookup(attendance, names, "crowds").select("node", "cohort", "cohort_weight")
 
 
-def _cohort_meetings(crowd_seats: DataFrame, cohorts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The cohorts that share each crowd. The seats of its least node stand for a whole cohort."""
+def _cohort_pairs(
+    crowd_seats: DataFrame, cohorts: DataFrame, group: Sequence[str], tally: Sequence[Column]
+) -> DataFrame:
+    """Tally the crowds that two cohorts share, as a blocked matrix product.
+
+    Cohorts are dealt into bands, and a tile gets the seats of two bands. All meetings of two
+    cohorts are then counted inside one task, so only seats cross the network, and no task holds
+    more than a slice of any crowd.
+    """
+    # The seats of its least node stand for a whole cohort.
     delegates = cohorts.where(F.col("node") == F.col("cohort"))
     seats = materialize(lookup(crowd_seats, delegates, "node").select("cohort", *group))
-    peers = seats.withColumnRenamed("cohort", "peer_cohort")
-    return tiled_join(seats, peers, group).where(F.col("cohort") <= F.col("peer_cohort"))
+    largest = seats.groupBy(*group).count().agg(F.max("count")).first()[0]
+    tasks = task_count(seats)
+    bands = min(largest, max(largest // TILE_ROWS, 3 * isqrt(tasks)))
+
+    band = F.pmod(F.hash("cohort"), bands)
+    low, high = F.least(band, "other_band"), F.greatest(band, "other_band")
+    pairs = (
+        seats.withColumn("other_band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+        .repartitionById(tasks, "tile")
+        .groupBy("tile", (low == high).alias("is_one_band"), *group)
+        .agg(
+            F.collect_list(F.when(band == low, F.col("cohort"))).alias("cohorts"),
+            F.collect_list(F.when(band == high, F.col("cohort"))).alias("peers"),
+        )
+        .withColumn("cohort", F.explode("cohorts"))
+        .withColumn("peer_cohort", F.explode("peers"))
+        .where(~F.col("is_one_band") | (F.col("cohort") <= F.col("peer_cohort")))
+        .groupBy("tile", "cohort", "peer_cohort")
+        .agg(*tally)
+    )
+    return _in_both_directions(pairs.drop("tile"), "cohort", "peer_cohort")
 
 
 def _outside_crowds(

@@ -30,12 +30,17 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that the session is sized to run after a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal `rows` out to all tasks by `keys`, ahead of a step that multiplies them.
 
     Spark sizes tasks by their input, so it would give such a step far too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def tiled_join(

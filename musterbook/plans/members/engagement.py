@@ -2,14 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.defaults import REPORT_DATE
 from musterbook.functions.times import day_of, midnight, week_of
 from musterbook.operators.joins import lookup
-from musterbook.operators.periods import before
-from musterbook.operators.timelines import as_of_join
+from musterbook.operators.periods import before, latest_date
 from musterbook.plans.members.roles import latest_per_server, people, role_holders
 from musterbook.scratch import materialize
 from musterbook.sources.tables import Tables
@@ -65,16 +64,22 @@ def newcomer_activation(roster: DataFrame, voice: DataFrame, days: int = 7) -> D
 def voice_guests(voice: DataFrame, roster: DataFrame) -> DataFrame:
     """Per server and day, the voice users, and those missing from the roster in force then."""
     listings = roster.select(*MEMBER, F.col("datetime").alias("load_at"))
-    # Polls are matched to loads, not single sightings, so a server's timeline stays short.
-    load_of_poll = as_of_join(
-        voice.select("server_id", "datetime").distinct(),
-        listings.select("server_id", "load_at").distinct(),
-        ["server_id"],
-        since="load_at",
+    # Each load is listed under the dates on which it is in force, so that a sighting is compared
+    # with the few loads of its own date only.
+    next_load = F.lead("load_at").over(Window.partitionBy("server_id").orderBy("load_at"))
+    first_date = day_of("load_at")
+    last_date = F.coalesce(day_of("until"), F.greatest(first_date, F.lit(latest_date(voice))))
+    in_force = (
+        listings.select("server_id", "load_at")
+        .distinct()
+        .withColumn("until", next_load)
+        .withColumn("voice_date", F.explode(F.sequence(first_date, last_date)))
     )
+    moment, sightings = F.col("datetime"), voice.withColumn("voice_date", day_of())
     visitors = (
-        lookup(voice, load_of_poll.dropna(), ["server_id", "datetime"])
-        .select(*MEMBER, "load_at", day_of().alias("voice_date"))
+        lookup(sightings, materialize(in_force), ["server_id", "voice_date"])
+        .where((moment >= F.col("load_at")) & (F.isnull("until") | (moment < F.col("until"))))
+        .select(*MEMBER, "load_at", "voice_date")
         .distinct()
     )
     members = people(listings).distinct().withColumn("is_member", F.lit(True))

@@ -11,6 +11,7 @@ from musterbook.functions.text import contains_ignoring_case
 from musterbook.functions.times import day_of
 from musterbook.operators.joins import lookup
 from musterbook.operators.periods import between_dates, latest_date
+from musterbook.operators.presence import count_polls
 from musterbook.plans.members.roles import people
 from musterbook.plans.servers.seasons import current_season
 from musterbook.sources.schemas import TEXT, TEXTS, TIME, record
@@ -68,11 +69,15 @@ def member_summary(roster: DataFrame, voice: DataFrame) -> DataFrame:
             F.count_distinct(F.when(is_current, F.col("server_id"))).alias("current_servers"),
         )
     )
-    heard = voice.groupBy("user_id").agg(
-        F.count_distinct("server_id").alias("voice_servers"),
-        F.count_distinct("datetime").alias("voice_polls"),
-        F.min("datetime").alias("first_voice"),
-        F.max("datetime").alias("last_voice"),
+    heard = (
+        voice.groupBy("user_id")
+        .agg(
+            F.count_distinct("server_id").alias("voice_servers"),
+            F.min("datetime").alias("first_voice"),
+            F.max("datetime").alias("last_voice"),
+        )
+        .join(count_polls(voice, "user_id").toDF("user_id", "voice_polls"), "user_id")
+        .select("user_id", "voice_servers", "voice_polls", "first_voice", "last_voice")
     )
     return listed.join(heard, "user_id", "full").fillna(0)
 

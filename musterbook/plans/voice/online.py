@@ -60,7 +60,7 @@ def online_spikes(
 ) -> DataFrame:
     """Hours with at least `factor` times the mean online of that hour on the days before.
 
-    Quiet hours count as 0 in the mean, and a server is judged only once it has a full baseline.
+    Quiet hours count as 0 in the mean, and a server needs a full baseline before it can spike.
     """
     hour, online, earlier = hour_number("hour_start"), F.col("online_users"), F.col("earlier_total")
     baseline_hours = 24 * baseline_days

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
 from musterbook.functions.times import as_utc
 from musterbook.ingest.rosters import RosterLoad, RunTimes, load_rosters
+from musterbook.operators.periods import on_latest_date
 from musterbook.plans.overlap.report import overlap_report, run_overlap_report
 from musterbook.scratch import scratch_path
 from musterbook.sources.sheet import read_sheet, write_sheet
@@ -82,7 +83,7 @@ def publish_overlap_report(
     rows = published_rows(tables.spark, folder)
     if run_at is None:
         newest_load = F.date_format(F.max("datetime"), "yyyy-MM-dd HH:mm")
-        label = tables.roster.select(newest_load).first()[0]
+        label = on_latest_date(tables.roster).select(newest_load).first()[0]
     else:
         label = f"{as_utc(run_at):%Y-%m-%d %H:%M}"
     sheet = as_sheet(rows)

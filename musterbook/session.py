@@ -26,6 +26,8 @@ PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat plans with more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state has a row per user, which is too much for the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

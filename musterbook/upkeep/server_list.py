@@ -19,7 +19,9 @@ def server_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, SERVER_FULL_INFO)
 
 
-def _newest_per_server(rows: DataFrame, times: list[str], values: list[str], name: str) -> DataFrame:
+def _newest_per_server(
+    rows: DataFrame, times: list[str], values: list[str], name: str
+) -> DataFrame:
     """Each server's row with the greatest `times`, then the least `values`, as one struct."""
     order = [*map(F.desc, times), *map(F.asc_nulls_last, values)]
     newest = top_per_group(rows, ["server_id"], order, 1)

@@ -107,7 +107,7 @@ def awkward_tables(seed):
     def export_line():
         texts = ["7", "NA", " NA", "null", "", '"open', "я ", "\u2003", "\ufeff", "a b"]
         fields = [pick(texts) for _ in range(12)]
-        fields[4] = pick(["1 - b,2-@everyone, ٤٢\u00a0-\u2003B", "1 - 2 - x,,", "@everyone", "None"])
+        fields[4] = pick(["1 - b,2-@everyone, ٤٢\u00a0-\u2003B", "1 - 2-x,,", "@everyone", "None"])
         fields[6] = pick(["2024-02-29", "2023-02-29", "2024-2-9", "2024-02-29 ", "29.02.2024"])
         fields[9] = pick(["", "", "X_VERIFIED_BOT", "BOT_HTTP_INTERACTIONS", "verified_bot"])
         return "\t".join(fields[: pick([0, 1, 2, 10, 11, 11, 11, 12])])

@@ -1,7 +1,7 @@
 """Slow and obvious versions of the network algorithms."""
 
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 
 import numpy as np
 
@@ -78,7 +78,7 @@ def modularity(links, community_of):
 
 
 def frequent_sets(baskets, sizes, min_support):
-    counts = Counter(
-        chosen for basket in baskets for size in sizes for chosen in combinations(sorted(basket), size)
-    )
+    counts = Counter()
+    for basket, size in product(baskets, sizes):
+        counts.update(combinations(sorted(basket), size))
     return {chosen: support for chosen, support in counts.items() if support >= min_support}

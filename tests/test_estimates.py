@@ -35,8 +35,8 @@ def test_active_users(spark, table_dir):
         ("all" if server is None else "server", server, days): users
         for server, days, users in fetch(table_dir, query)
     }
-    found = {row[:3]: row[3] for row in audiences.run_approx_active_users(spark, table_dir).collect()}
-    assert found == pytest.approx(exact, rel=0.05, abs=2)
+    rows = audiences.run_approx_active_users(spark, table_dir).collect()
+    assert {row[:3]: row[3] for row in rows} == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_daily_sketches_stay_small_and_answer_other_periods(spark, folder):
@@ -97,7 +97,8 @@ def test_popular_games(spark, table_dir):
         GROUP BY week, ROLLUP (title)
     """
     exact = {(week, title): players for week, title, players in fetch(table_dir, query)}
-    found = {row[:2]: row[2] for row in audiences.run_approx_popular_games(spark, table_dir).collect()}
+    rows = audiences.run_approx_popular_games(spark, table_dir).collect()
+    found = {row[:2]: row[2] for row in rows}
 
     def with_share(share):
         return {key for key in exact if key[1] and exact[key] >= share * exact[key[0], None]}

@@ -72,7 +72,8 @@ def test_only_whole_fields_spell_a_missing_value(check):
 
 
 def test_export_dates_are_strict(check):
-    invalid = ["2023-02-29", "2024-2-9", "2024-02-29 ", "2024-02-29\n", "+12024-01-01", "0000-01-01"]
+    invalid = ["2023-02-29", "2024-2-9", "2024-02-29 ", "2024-02-29\n"]
+    invalid += ["+12024-01-01", "0000-01-01"]
     check(parse_export_date, {"2024-02-29": datetime(2024, 2, 29), **dict.fromkeys(invalid)})
 
 

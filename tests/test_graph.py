@@ -45,7 +45,7 @@ def links_of(spark, pairs):
     return columns(spark, node=ends + others, peer=others + ends, weight=[1] * 2 * len(pairs))
 
 
-@pytest.fixture(scope="module", params=[1000, 6, 0], ids=["no crowds", "some crowds", "only crowds"])
+@pytest.fixture(scope="module", params=[1000, 6, 0], ids=["no crowds", "some crowds", "all crowds"])
 def network(spark, request):
     return network_of(spark, SEATS, crowd_rows=request.param)
 
@@ -53,8 +53,8 @@ def network(spark, request):
 @pytest.mark.parametrize("least", [1, 4])
 def test_links(network, least):
     met = brute_force.meetings(SEATS)
-    expected = [(*pair, len(times), max(times)) for pair, times in met.items() if len(times) >= least]
-    assert bag(network.at_least(least).links()) == bag(expected)
+    links = [(*pair, len(times), max(times)) for pair, times in met.items()]
+    assert bag(network.at_least(least).links()) == bag(row for row in links if row[2] >= least)
 
 
 def test_strongest_links(network):
@@ -68,8 +68,8 @@ def test_strongest_links(network):
 
 def test_degrees_and_strengths(network):
     links = brute_force.weights(SEATS)
-    assert dict(network.degrees().collect()) == {node: len(links[node]) for node in links}
-    assert dict(network.strengths().collect()) == {node: sum(links[node].values()) for node in links}
+    assert bag(network.degrees()) == bag((node, len(links[node])) for node in links)
+    assert bag(network.strengths()) == bag((node, sum(links[node].values())) for node in links)
 
 
 def test_components(spark, network):

@@ -95,7 +95,8 @@ def test_a_late_sighting_joins_two_visits_across_midnight(spark, folder):
 
 def test_a_late_size_withdraws_an_alert_after_a_long_silence(spark, folder):
     alerts = SizeAlerts(spark, folder)
-    for number, row in enumerate([size("03-01", 100), size("03-10", 1, "other"), size("04-01", 110)]):
+    rows = [size("03-01", 100), size("03-10", 1, "other"), size("04-01", 110)]
+    for number, row in enumerate(rows):
         alerts.deliver(frame(spark, "server_info", [row]), str(number))
     assert bag(alerts.read()) == bag([("away", at("04-01"), 110, at("03-01"), 100, 10)])
     alerts.deliver(frame(spark, "server_info", [size("03-20", 105)]), "late")

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -126,7 +127,7 @@ def test_game_recommendations(tables):
     popular = sorted(sorted(players), key=players.get, reverse=True)
 
     rows = sorted(recommend_games(tables.activity, TRAINING_CUTOFF).collect())
-    assert [row[:2] for row in rows] == [(u, place) for u in sorted(earlier) for place in range(1, 6)]
+    assert [row[:2] for row in rows] == list(product(sorted(earlier), range(1, 6)))
     assert len({(row.user_id, row.title) for row in rows}) == len(rows)
     assert all(row.title in players and row.title not in earlier[row.user_id] for row in rows)
     assert all(b.place == 1 or a.score >= b.score for a, b in zip(rows, rows[1:]))

@@ -58,7 +58,7 @@ def test_hops_from_home(spark, table_dir):
 
 
 def test_nothing_is_reachable_from_a_home_without_members(spark):
-    rows = [listing("04-05", None, "home"), listing("04-05", "ann"), listing("04-04", "ann", "home")]
+    rows = [listing("04-05", None, "home"), listing("04-05"), listing("04-04", "ann", "home")]
     found = servers.hops_from_home(frame(spark, "user_guild", rows), "home")
     assert bag(found) == bag([("away", None, None)])
 
