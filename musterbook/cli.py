@@ -85,10 +85,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.every:
         stream_report_refresh(*settings, interval=args.every).awaitTermination()
     else:
-        load, publication = daily_run(*settings)
+        load, _ = daily_run(*settings)
         _list_rejected(load)
-        for row in publication.preview:
-            print(row.asDict())
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:

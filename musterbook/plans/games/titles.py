@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.text import list_items
 from musterbook.functions.times import week_of
-from musterbook.operators.graph.network import co_occurrence, overlaps
+from musterbook.operators.graph.meetings import co_occurrence
+from musterbook.operators.graph.network import overlaps
 from musterbook.operators.joins import lookup
 from musterbook.plans.voice.audience import attendance
 from musterbook.plans.voice.retention import weeks_with_first

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.defaults import TRAINING_CUTOFF
-from musterbook.operators.graph.network import co_occurrence
+from musterbook.operators.graph.meetings import co_occurrence
 from musterbook.operators.joins import lookup, spread
 from musterbook.operators.periods import before
 from musterbook.operators.ranking import rank_all, top_per_group

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
 from musterbook.operators.graph.communities import communities
-from musterbook.operators.graph.network import co_occurrence
+from musterbook.operators.graph.meetings import co_occurrence
 from musterbook.operators.graph.paths import shortest_hops
 from musterbook.operators.periods import on_latest_date
 from musterbook.plans.members.roles import people

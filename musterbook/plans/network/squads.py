@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import join_sorted
-from musterbook.operators.graph.network import co_occurrence
+from musterbook.operators.graph.meetings import co_occurrence
 from musterbook.operators.itemsets import frequent_sets
 from musterbook.operators.presence import poll_bitmaps
 from musterbook.scratch import materialize

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.graph.components import connected_components
 from musterbook.operators.graph.cores import core_numbers
-from musterbook.operators.graph.network import Network, co_occurrence
+from musterbook.operators.graph.meetings import co_occurrence
+from musterbook.operators.graph.network import Network
 from musterbook.operators.graph.pagerank import pagerank
 from musterbook.sources.tables import Tables
 

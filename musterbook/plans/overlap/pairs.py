@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.defaults import EXCLUDED_USER_IDS
-from musterbook.operators.graph.network import co_occurrence, overlaps
+from musterbook.operators.graph.meetings import co_occurrence
+from musterbook.operators.graph.network import overlaps
 from musterbook.operators.periods import on_latest_date
 from musterbook.plans.members.roles import people, role_holders
 from musterbook.scratch import materialize

@@ -87,9 +87,11 @@ def publish_overlap_report(
     else:
         label = f"{as_utc(run_at):%Y-%m-%d %H:%M}"
     sheet = as_sheet(rows)
-    row_count = write_sheet(sheet, folder, label)
-    log.info("Published %d rows to %s as of %s", row_count, folder, label)
-    return Publication(rows, folder, label, row_count, sheet.take(PREVIEW_ROWS))
+    row_count, preview = write_sheet(sheet, folder, label), sheet.take(PREVIEW_ROWS)
+    log.info("Published %d rows to %s as of %s, starting with:", row_count, folder, label)
+    for row in preview:
+        log.info("%s", row)
+    return Publication(rows, folder, label, row_count, preview)
 
 
 def published_rows(spark: SparkSession, report_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from musterbook.functions.times import day_of
-from musterbook.operators.joins import lookup
 from musterbook.operators.periods import between_dates
 from musterbook.scratch import materialize
 from musterbook.sources import files
@@ -44,11 +43,11 @@ class _DatedFolder:
     def dates(self) -> list[date]:
         """The stored dates in order, from the folder names alone."""
         prefix = f"{self.date_column}="
-        return sorted(
-            date.fromisoformat(name.removeprefix(prefix))
-            for name in files.child_names(self.spark, self.path)
-            if name.startswith(prefix)
-        )
+        names = [name for name in files.child_names(self.spark, self.path) if name[0] not in "._"]
+        # Once a date folder appeared beside other files, Spark would silently ignore those.
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{self.path} is not partitioned by {self.date_column}; import it.")
+        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names)
 
     def _date_path(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day}"
@@ -98,8 +97,9 @@ class HistoryTable(_DatedFolder):
         """Store `rows` by column name, repeats included, and return their number."""
         partitions = {self.date_column: day_of(), LOAD_ID: F.lit(load_id)}
         placed = rows.select(*self.schema.names).withColumns(partitions)
+        stored = set(self.dates())
         count, filled = self._swap_in(placed, LOAD_ID)
-        for day in set(self.dates()) - filled:
+        for day in stored - filled:
             earlier_attempt = f"{self._date_path(day)}/{LOAD_ID}={load_id}"
             if files.exists(self.spark, earlier_attempt):
                 self._empty(earlier_attempt)
@@ -111,9 +111,14 @@ class HistoryTable(_DatedFolder):
         `known` is the part of this table in which copies of them can lie.
         """
         columns = self.schema.names
-        earlier = known.where(F.col(LOAD_ID) != load_id).select(*columns)
-        unseen = lookup(rows.select(*columns).distinct(), earlier, columns, "left_anti")
-        return self.append(unseen, load_id)
+        earlier = known.where(F.col(LOAD_ID) != load_id)
+        unseen = (
+            rows.select(*columns, F.lit(True).alias("is_new"))
+            .union(earlier.select(*columns, F.lit(False)))
+            .groupBy(*columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        return self.append(unseen.where("is_new"), load_id)
 
     def replace_date(self, day: date, rows: DataFrame, load_id: str) -> None:
         """Replace all loads of `day` with those `rows` that fall on it. Other dates stay."""
@@ -141,8 +146,9 @@ class SummaryTable(_DatedFolder):
 
     def replace_dates(self, rows: DataFrame, days: Collection[date] = ()) -> None:
         """Replace the dates that `rows` has, and empty those of `days` that it has not."""
+        outdated = set(self.dates()).intersection(days)
         _, filled = self._swap_in(rows.select(*self._stored_schema().names))
-        for day in (set(days) - filled).intersection(self.dates()):
+        for day in outdated - filled:
             self._empty(self._date_path(day))
 
 

@@ -61,10 +61,9 @@ class ActiveByFaction(RevisedTable):
         return self._windows.read()
 
     def _update(self, delivery: Delivery) -> None:
-        user_hours = lookup(delivery.rows, self._factions, "server_id").select(
-            hour_of().alias("datetime"), "faction", "user_id"
-        )
-        self._users.append(user_hours.distinct(), delivery.load_id)
+        visitors = delivery.rows.select(hour_of().alias("datetime"), "server_id", "user_id")
+        user_hours = lookup(visitors.distinct(), self._factions, "server_id")
+        self._users.append(user_hours, delivery.load_id)
 
         # A row lies in windows that end on its date or the next, and those look one day back.
         changed = {*delivery.dates, *(day + DAY for day in delivery.dates)}

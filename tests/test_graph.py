@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.graph.communities import communities
 from musterbook.operators.graph.components import connected_components
 from musterbook.operators.graph.cores import core_numbers
-from musterbook.operators.graph.network import co_occurrence
+from musterbook.operators.graph.meetings import co_occurrence
 from musterbook.operators.graph.pagerank import pagerank
 from musterbook.operators.graph.paths import shortest_hops
 from tests import brute_force

@@ -45,6 +45,13 @@ def test_a_date_can_be_rewritten_from_the_table_itself(spark, history):
     assert values(history.read(), "user_id") == ["a", "a", "b"]
 
 
+def test_a_table_in_another_layout_is_refused_and_left_alone(spark, folder, history):
+    voice(spark, ("04-01", "old")).write.parquet(history.path)
+    with pytest.raises(ValueError, match="not partitioned"):
+        history.append(voice(spark, ("04-02", "new")), "one")
+    assert values(Tables(spark, folder).voice, "user_id") == ["old"]
+
+
 def test_a_week_is_read_without_touching_other_dates(spark, folder, history):
     history.append(voice(spark, ("03-30", "a"), ("03-31", "b"), ("04-07", "c")), "one")
     # Files of the other dates are corrupted for the test: opening one would fail the read.
