@@ -24,18 +24,12 @@ SCORE_DIGITS = 6
 def _examples(user_days: DataFrame, cutoff: date) -> DataFrame:
     """The users of the week before `cutoff`: features from before it, the outcome from after."""
     days_before = F.datediff(F.lit(cutoff), "day")
-    last_week, week_before = days_before.between(1, 7), days_before.between(8, 14)
-
-    def polls(period: Column) -> Column:
-        return F.log1p(F.sum(F.when(period, F.col("poll_count")).otherwise(0)))
-
-    features = F.array(
-        F.log1p(F.count_if(last_week)),
-        F.log1p(F.count_if(week_before)),
-        polls(last_week),
-        polls(week_before),
-        F.min(F.when(last_week, days_before)),
-    )
+    last_week, fortnight = days_before.between(1, 7), days_before.between(1, 14)
+    regularity = F.count_if(fortnight) / 14
+    silent_days = F.min(F.when(last_week, days_before)) - 1
+    intensity = F.log1p(F.sum(F.when(fortnight, F.col("poll_count"))))
+    # A few silent days say much about a daily visitor and little about a weekly one.
+    features = F.array(regularity, intensity, silent_days, silent_days * regularity)
     return (
         user_days.groupBy("user_id")
         .agg(
