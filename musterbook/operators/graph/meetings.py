@@ -48,7 +48,8 @@ def co_occurrence(
         pairs = _meetings(seats, group).groupBy("node", "peer").agg(*tally)
         return Network.without_cohorts(materialize(in_both_directions(pairs, "node", "peer")))
 
-    crowd_seats = materialize(lookup(seats, crowds, group, "left_semi").distinct())
+    seats = materialize(seats.distinct())
+    crowd_seats = materialize(lookup(seats, crowds, group, "left_semi"))
     cohorts = materialize(_cohorts(crowd_seats, occasion, group))
     cohort_pairs = materialize(_cohort_pairs(crowd_seats, cohorts, group, tally))
     meetings = _meetings(lookup(seats, crowds, group, "left_anti"), group)

@@ -23,6 +23,9 @@ def lookup(
     A dimension that was just aggregated by the key needs none, so a plain join would leave the
     hot key in one task. Comparing null-safely partitions both sides afresh, which keeps the
     split possible. It also means that null keys match each other.
+
+    Skew is measured in compressed bytes, in which identical rows hardly show, so callers
+    collapse repeats in `facts` first wherever the result allows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_looked_up_{key}" for key in keys}

@@ -1,6 +1,6 @@
 """Joins, departures and moves, derived from consecutive rosters."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.times import day_of
@@ -15,39 +15,20 @@ def membership_changes(roster: DataFrame) -> DataFrame:
 
     Exports are compared with the server's own previous one, so a missed day is no departure.
     """
-    listed = roster.select("server_id", "user_id", day_of().alias("day"))
-    exports = Window.partitionBy("server_id").orderBy("day")
-    calendar = (
-        listed.select("server_id", "day")
-        .distinct()
-        .withColumn("previous_day", F.lag("day").over(exports))
-        .withColumn("next_day", F.lead("day").over(exports))
+    dates = F.collect_set(day_of())
+    members = people(roster).groupBy("server_id", "user_id").agg(dates.alias("listed_on"))
+    calendars = roster.groupBy("server_id").agg(F.sort_array(dates).alias("exports"))
+    is_member, was_member = (
+        F.array_contains("listed_on", F.col(day)) for day in ("roster_date", "previous_date")
     )
-
-    def claim(earlier: str, later: str, joined: bool) -> Column:
-        return F.struct(
-            F.col(earlier).alias("previous_date"),
-            F.col(later).alias("roster_date"),
-            F.lit(joined).alias("joined"),
-        )
-
-    # Each listing claims a join since the previous export and a departure before the next.
-    # A claim stands unless the listing on the other side makes the opposite one.
-    claims = [claim("previous_day", "day", joined=True), claim("day", "next_day", joined=False)]
     return (
-        lookup(people(listed), materialize(calendar), ["server_id", "day"])
-        .select("server_id", "user_id", F.inline(F.array(*claims)))
-        .dropna()
-        .groupBy("server_id", "roster_date", "user_id", "previous_date")
-        .agg(F.bool_and("joined").alias("joined"), F.bool_and(~F.col("joined")).alias("left"))
-        .where(F.col("joined") | F.col("left"))
-        .select(
-            "server_id",
-            "roster_date",
-            "user_id",
-            F.when(F.col("joined"), "joined").otherwise("left").alias("change_type"),
-            "previous_date",
-        )
+        lookup(members, calendars, "server_id")
+        .where(F.size("listed_on") < F.size("exports"))
+        .select("*", F.posexplode("exports").alias("index", "roster_date"))
+        .withColumn("previous_date", F.get("exports", F.col("index") - 1))
+        .where(is_member != was_member)
+        .withColumn("change_type", F.when(is_member, "joined").otherwise("left"))
+        .select("server_id", "roster_date", "user_id", "change_type", "previous_date")
     )
 
 

@@ -2,14 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.defaults import REPORT_DATE
 from musterbook.functions.times import day_of, midnight, week_of
 from musterbook.operators.joins import lookup
 from musterbook.operators.periods import before, latest_date
-from musterbook.plans.members.roles import latest_per_server, people, role_holders
+from musterbook.plans.members.roles import latest_listings, people, role_holders
 from musterbook.scratch import materialize
 from musterbook.sources.tables import Tables
 
@@ -29,7 +29,7 @@ def inactive_role_holders(
     # Whoever is left has no recent voice on this server, so any recent voice is elsewhere.
     talkers = heard.where(is_recent).select("user_id", F.lit(True).alias("active_elsewhere"))
 
-    holders = role_holders(latest_per_server(roster, day_of())).select(*MEMBER).distinct()
+    holders = role_holders(latest_listings(roster, day_of())).select(*MEMBER).distinct()
     recorded = lookup(holders, heard.select("server_id").distinct(), "server_id", "left_semi")
     inactive = recorded.join(heard, MEMBER, "left").where(F.isnull("last_voice") | ~is_recent)
     return lookup(inactive, talkers.distinct(), "user_id", "left").fillna(False)
@@ -75,16 +75,18 @@ def voice_guests(voice: DataFrame, roster: DataFrame) -> DataFrame:
         .withColumn("until", next_load)
         .withColumn("voice_date", F.explode(F.sequence(first_date, last_date)))
     )
-    moment, sightings = F.col("datetime"), voice.withColumn("voice_date", day_of())
-    visitors = (
-        lookup(sightings, materialize(in_force), ["server_id", "voice_date"])
-        .where((moment >= F.col("load_at")) & (F.isnull("until") | (moment < F.col("until"))))
-        .select(*MEMBER, "load_at", "voice_date")
-        .distinct()
+
+    def is_covered(poll: Column) -> Column:
+        return (poll >= F.col("load_at")) & (F.isnull("until") | (poll < F.col("until")))
+
+    stays = voice.groupBy(*MEMBER, day_of().alias("voice_date")).agg(
+        F.collect_set("datetime").alias("polls")
     )
+    visitors = lookup(stays, in_force, ["server_id", "voice_date"])
     members = people(listings).distinct().withColumn("is_member", F.lit(True))
     return (
-        visitors.join(members, [*MEMBER, "load_at"], "left")
+        visitors.where(F.exists("polls", is_covered))
+        .join(members, [*MEMBER, "load_at"], "left")
         .groupBy(*MEMBER, "voice_date")
         .agg(F.bool_or(F.isnull("is_member")).alias("is_guest"))
         .groupBy("server_id", "voice_date")

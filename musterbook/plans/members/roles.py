@@ -27,12 +27,13 @@ def role_holders(roster: DataFrame, excluded_ids: Sequence[str] = ()) -> DataFra
     return people(roster, excluded_ids).where(F.col("user_role_name") != "")
 
 
-def latest_per_server(roster: DataFrame, period: Column) -> DataFrame:
-    """The rows of each server's own latest `period`, such as its latest date or load."""
-    roster = roster.withColumn("_period", period)
-    latest = roster.groupBy("server_id").agg(F.max("_period").alias("_period"))
-    current = lookup(roster, materialize(latest), ["server_id", "_period"], "left_semi")
-    return current.drop("_period")
+def latest_listings(roster: DataFrame, period: Column) -> DataFrame:
+    """The distinct users and roles of each server's own latest `period`: a date or a load."""
+    last_listed = materialize(
+        roster.groupBy("server_id", "user_id", "user_role_name").agg(F.max(period).alias("period"))
+    )
+    latest = last_listed.groupBy("server_id").agg(F.max("period").alias("period"))
+    return lookup(last_listed, latest, ["server_id", "period"], "left_semi").drop("period")
 
 
 def home_role_holders(
@@ -57,7 +58,7 @@ def home_role_holders(
 
 def role_headcounts(roster: DataFrame) -> DataFrame:
     """The holders of each role in a server's latest load, and their share of its members."""
-    current = people(latest_per_server(roster, F.col("datetime")))
+    current = people(latest_listings(roster, F.col("datetime")))
     members = current.groupBy("server_id").agg(F.count_distinct("user_id").alias("members"))
     holders = (
         current.withColumn("role_name", F.explode(list_items("user_role_name")))

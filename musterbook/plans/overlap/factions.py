@@ -25,7 +25,8 @@ def overlap_trend(
     holders = role_holders(roster, excluded_ids).withColumn("roster_date", day_of())
     is_home, holder_on_date = F.col("server_id") == home_id, ["roster_date", "user_id"]
     at_home = holders.where(is_home).select(*holder_on_date).distinct()
-    shared = lookup(holders.where(~is_home), at_home, holder_on_date, "left_semi")
+    elsewhere = holders.where(~is_home).select(*holder_on_date, "server_id").distinct()
+    shared = lookup(elsewhere, at_home, holder_on_date, "left_semi")
     per_faction = (
         lookup(shared, server_factions(servers), "server_id")
         .groupBy("roster_date", "faction")

@@ -40,19 +40,28 @@ def shared_members(holders: DataFrame, servers: DataFrame, home_id: str) -> Data
         .where(F.isnotnull("faction"))
         .select("server_id", "server_name", "faction", "clan_name", "language")
     )
-    shared = lookup(elsewhere, at_home.distinct(), "user_id").distinct()
+    shared = lookup(elsewhere.distinct(), at_home.distinct(), "user_id")
     return lookup(shared, faction_servers.distinct(), "server_id")
 
 
+def _of_pairs(per_key: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate that `pairs` needs.
+
+    If the pairs are few enough to broadcast, Spark moves this filter below the aggregation.
+    """
+    return lookup(per_key, pairs.select(*keys), keys, "left_semi")
+
+
 def with_recent_voice(pairs: DataFrame, voice: DataFrame, as_of: date) -> DataFrame:
     """Add the week's digest, and drop the pairs whose voice all lies outside that week.
 
     Pairs that never had voice stay. Telling the two apart takes the whole history, but only its
     two id columns.
     """
-    was_heard = voice.select(*MEMBER).distinct()
-    history = was_heard.join(daily_voice_digest(voice, as_of), MEMBER, "left").withColumns(
-        {"was_heard": F.lit(True), "is_looked_up": F.lit(True)}
+    history = (
+        _of_pairs(voice.select(*MEMBER).distinct(), pairs, MEMBER)
+        .join(_of_pairs(daily_voice_digest(voice, as_of), pairs, MEMBER), MEMBER, "left")
+        .withColumns({"was_heard": F.lit(True), "is_looked_up": F.lit(True)})
     )
     pairs = pairs.withColumn("is_looked_up", F.col("server2_roles") != PLACEHOLDER_ROLE)
     return (
@@ -96,21 +105,19 @@ def overlap_report(
     export of that date is missing. The hourly digest covers the day before that date. The daily
     digest covers the week up to the midnight that starts `as_of`, by default the same date.
 
-    The pairs are found first. Both histories are then cut down to those users and reduced to
-    one row per key before they are joined, so no join multiplies rows. Given the stored
-    `profiles` of `musterbook.upkeep.profiles`, earlier rosters are not read at all.
+    The pairs are found first, and both histories are reduced to one row per key before they are
+    joined to them, so no join multiplies rows. Given the stored `profiles` of
+    `musterbook.upkeep.profiles`, earlier rosters are not read at all.
     """
     day = latest_date(roster)
     holders = role_holders(between_dates(roster, day, day), excluded_ids)
     pairs = materialize(shared_members(holders, servers, home_id))
-
-    their_voice = lookup(voice, pairs.select(*MEMBER).distinct(), MEMBER, "left_semi")
+    yesterday = _of_pairs(hourly_voice_digest(voice, day - timedelta(days=1)), pairs, MEMBER)
     if profiles is None:
-        users = pairs.select("user_id").distinct()
-        profiles = member_profiles(lookup(roster, users, "user_id", "left_semi"))
+        profiles = _of_pairs(member_profiles(roster), pairs, ["user_id"])
 
-    rows = with_overlap_count(materialize(with_recent_voice(pairs, their_voice, as_of or day)))
-    rows = lookup(rows, hourly_voice_digest(their_voice, day - timedelta(days=1)), MEMBER, "left")
+    rows = with_overlap_count(materialize(with_recent_voice(pairs, voice, as_of or day)))
+    rows = lookup(rows, yesterday, MEMBER, "left")
     rows = lookup(rows, profiles.drop("server_id"), "user_id", "left")
     rows = lookup(rows, voice_coverage_start(voice), "server_id", "left")
     return rows.select(

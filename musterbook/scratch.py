@@ -6,13 +6,18 @@ size, from which Spark decides whether it may be broadcast.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.session import is_local
-from musterbook.sources import files
+from musterbook.sources.files import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,13 +33,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent)
+def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a block at its end, so that a long-lived job piles up none."""
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """An unused path in the shared folder. What is written there lasts until Spark exits."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, good for the current scope or until Spark exits."""
+    folder = _scope.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

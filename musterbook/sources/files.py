@@ -39,10 +39,16 @@ def make_marker(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name in `parent`. Only that folder goes when Spark exits."""
-    folder = f"{parent.rstrip('/')}/musterbook-{uuid.uuid4().hex}"
-    make_folder(spark, folder)
-    system, location = _locate(spark, folder)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A folder with a new name inside `parent`. It goes when closed, or else when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/musterbook-{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._system, self._own_folder = _locate(spark, self.path)
+        self._system.deleteOnExit(self._own_folder)
+
+    def close(self) -> None:
+        """Remove the folder that this object made, and nothing else."""
+        self._system.delete(self._own_folder, True)
+        self._system.cancelDeleteOnExit(self._own_folder)

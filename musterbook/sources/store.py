@@ -97,12 +97,10 @@ class HistoryTable(_DatedFolder):
         """Store `rows` by column name, repeats included, and return their number."""
         partitions = {self.date_column: day_of(), LOAD_ID: F.lit(load_id)}
         placed = rows.select(*self.schema.names).withColumns(partitions)
-        stored = set(self.dates())
+        earlier_attempt = self._begin(load_id)
         count, filled = self._swap_in(placed, LOAD_ID)
-        for day in stored - filled:
-            earlier_attempt = f"{self._date_path(day)}/{LOAD_ID}={load_id}"
-            if files.exists(self.spark, earlier_attempt):
-                self._empty(earlier_attempt)
+        for day in earlier_attempt - filled:
+            self._empty(self._load_path(day, load_id))
         return count
 
     def append_unseen(self, rows: DataFrame, known: DataFrame, load_id: str) -> int:
@@ -129,6 +127,17 @@ class HistoryTable(_DatedFolder):
             self._date_path(day), partitionBy=LOAD_ID
         )
 
+    def _load_path(self, day: date, load_id: str) -> str:
+        return f"{self._date_path(day)}/{LOAD_ID}={load_id}"
+
+    def _begin(self, load_id: str) -> set[date]:
+        """Note that a load has begun, and return the dates that it wrote if it ran before."""
+        stored, marker = self.dates(), f"{self.path}/_loads/{load_id}"
+        if not files.exists(self.spark, marker):
+            files.make_marker(self.spark, marker)
+            return set()
+        return {day for day in stored if files.exists(self.spark, self._load_path(day, load_id))}
+
 
 class SummaryTable(_DatedFolder):
     """Derived rows, partitioned by date and recomputed one whole date at a time.

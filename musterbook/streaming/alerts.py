@@ -51,7 +51,7 @@ class SizeAlerts(RevisedTable):
         return self._alerts.read()
 
     def _update(self, delivery: Delivery) -> None:
-        self._sizes.append(delivery.rows, delivery.load_id)
+        self._sizes.append(sizes_per_poll(delivery.rows), delivery.load_id)
         stored = self._sizes.dates()
         first = stored.index(delivery.dates[0])
         eve, days = stored[:first][-1:], stored[first:]

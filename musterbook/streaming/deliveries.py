@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from musterbook.functions.times import day_of
 from musterbook.operators.periods import during
+from musterbook.scratch import scratch_scope
 from musterbook.session import prepare
 from musterbook.sources.schemas import STORED_TABLES
 from musterbook.sources.store import HistoryTable, SummaryTable
@@ -39,7 +40,8 @@ def for_each_delivery(
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         # Batch numbers alone would collide between two streams that append to one table.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{stream_id}-{batch_id}")
+        with scratch_scope(rows.sparkSession):
+            handle(rows, f"{stream_id}-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

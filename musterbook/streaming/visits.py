@@ -36,7 +36,7 @@ class VoiceVisits(RevisedTable):
         return self._visits.read()
 
     def _update(self, delivery: Delivery) -> None:
-        self._seats.append(delivery.rows, delivery.load_id)
+        self._seats.append(delivery.rows.select(*SEAT.names).distinct(), delivery.load_id)
         eve = delivery.dates[0] - timedelta(days=1)
         days = [day for day in self._seats.dates() if day > eve]
 

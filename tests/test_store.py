@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from musterbook import Tables
 from musterbook.operators.periods import between_dates
-from musterbook.scratch import materialize, shared_folder
+from musterbook.scratch import materialize, scratch_scope, shared_folder
+from musterbook.session import concurrently
+from musterbook.sources import files
 from musterbook.sources.schemas import COUNT, DATE, VOICE_USERS, record
 from musterbook.sources.store import SummaryTable, VersionedTable
 from tests.support import bag, columns, frame, on, sighting, values
@@ -92,6 +94,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = concurrently(spark, {"table": lambda: materialize(spark.range(3))})["table"]
+        assert inner.count() == 3
+    assert not any(files.exists(spark, file) for file in inner.inputFiles())
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
