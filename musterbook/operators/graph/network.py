@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +94,9 @@ class Network:
         """
         amount = F.col("amount")
         direct = lookup(self.pairs, sent.withColumnRenamed("node", "peer"), "peer")
+        direct = direct.select("node", *tags, (self._own_weight() * amount).alias("amount"))
+        if not self._has_cohorts:
+            return direct
         senders = sent.join(self.cohorts, "node")
         pooled = senders.groupBy(F.col("cohort").alias("peer_cohort"), *tags).agg(
             F.sum(amount).alias("amount")
@@ -103,8 +107,7 @@ class Network:
             .agg(F.sum(F.col("weight") * amount).alias("amount"))
         )
         return (
-            direct.select("node", *tags, (self._own_weight() * amount).alias("amount"))
-            .union(lookup(self.cohorts, per_cohort, "cohort").select("node", *tags, amount))
+            direct.union(lookup(self.cohorts, per_cohort, "cohort").select("node", *tags, amount))
             # A member gets back what it put into its cohort's pool, but is not its own peer.
             .union(senders.select("node", *tags, -F.col("cohort_weight") * amount))
         )
@@ -149,6 +152,10 @@ class Network:
             .agg(F.min("peer").alias("peer"))
         )
 
+    @cached_property
+    def _has_cohorts(self) -> bool:
+        return not self.cohorts.isEmpty()
+
     @staticmethod
     def _own_weight() -> Column:
         return F.col("weight") - F.col("crowd_weight")
@@ -164,7 +171,7 @@ class Network:
         """The direct pairs, and the links from every member of a cohort to `cohort_peers`."""
         columns = ["node", "peer", "weight", "last_met"]
         direct = self.pairs.select(*columns)
-        if self.cohorts.isEmpty():
+        if not self._has_cohorts:
             return direct
         in_crowds = tiled_join(self.cohorts, materialize(cohort_peers), ["cohort"])
         only_in_crowds = in_crowds.where(F.col("node") != F.col("peer")).join(

@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A channel that repeats a key is still valid JSON and must not void its whole list.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 PREFERRED_SETTINGS = {

@@ -3,6 +3,7 @@
 One job writes to a table at a time, except that loads with different ids may append together.
 """
 
+import re
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -15,7 +16,6 @@ from pyspark.sql.types import StructField, StructType
 
 from musterbook.functions.times import day_of
 from musterbook.operators.periods import between_dates
-from musterbook.scratch import materialize
 from musterbook.sources import files
 from musterbook.sources.schemas import DATE, LOAD_ID, PARTITION_DATE, TEXT, record
 
@@ -95,10 +95,8 @@ class HistoryTable(_DatedFolder):
 
     def append(self, rows: DataFrame, load_id: str) -> int:
         """Store `rows` by column name, repeats included, and return their number."""
-        partitions = {self.date_column: day_of(), LOAD_ID: F.lit(load_id)}
-        placed = rows.select(*self.schema.names).withColumns(partitions)
         earlier_attempt = self._begin(load_id)
-        count, filled = self._swap_in(placed, LOAD_ID)
+        count, filled = self._write_load(rows, load_id)
         for day in earlier_attempt - filled:
             self._empty(self._load_path(day, load_id))
         return count
@@ -119,19 +117,28 @@ class HistoryTable(_DatedFolder):
         return self.append(unseen.where("is_new"), load_id)
 
     def replace_date(self, day: date, rows: DataFrame, load_id: str) -> None:
-        """Replace all loads of `day` with those `rows` that fall on it. Other dates stay."""
-        # The rows are complete before anything is replaced, so they may come from this table.
-        ready = materialize(between_dates(rows, day, day).select(*self.schema.names))
-        writer = ready.withColumn(LOAD_ID, F.lit(load_id)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(
-            self._date_path(day), partitionBy=LOAD_ID
-        )
+        """Replace all loads of `day` with those `rows` that fall on it. Other dates stay.
+
+        The new rows are in place before the old ones go, so a stop in between loses nothing.
+        """
+        self._begin(load_id)
+        count, _ = self._write_load(between_dates(rows, day, day), load_id)
+        for name in files.child_names(self.spark, self._date_path(day)):
+            column, _, stored_id = name.partition("=")
+            if column == LOAD_ID and (stored_id != load_id or count == 0):
+                self._empty(self._load_path(day, stored_id))
+
+    def _write_load(self, rows: DataFrame, load_id: str) -> tuple[int, set[date]]:
+        partitions = {self.date_column: day_of(), LOAD_ID: F.lit(load_id)}
+        return self._swap_in(rows.select(*self.schema.names).withColumns(partitions), LOAD_ID)
 
     def _load_path(self, day: date, load_id: str) -> str:
         return f"{self._date_path(day)}/{LOAD_ID}={load_id}"
 
     def _begin(self, load_id: str) -> set[date]:
         """Note that a load has begun, and return the dates that it wrote if it ran before."""
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
+            raise ValueError(f"A load id may hold only letters, digits, _ and -: {load_id!r}")
         stored, marker = self.dates(), f"{self.path}/_loads/{load_id}"
         if not files.exists(self.spark, marker):
             files.make_marker(self.spark, marker)

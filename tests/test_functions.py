@@ -90,6 +90,7 @@ def test_voice_channels_need_one_valid_array_and_a_numeric_type(check):
         '[7, null, {"id": "1", "type": "2"}, {"id": 1234567890123456789, "type": 2.0}]': [
             "1234567890123456789"
         ],
+        '[{"id": "1", "type": 0, "type": 2}]': ["1"],
         " [] ": [],
         '{"id": "1", "type": 2}': None,
         '[{"id": "1", "type": 2}, {"id": ': None,

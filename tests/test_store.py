@@ -47,6 +47,11 @@ def test_a_date_can_be_rewritten_from_the_table_itself(spark, history):
     assert values(history.read(), "user_id") == ["a", "a", "b"]
 
 
+def test_a_load_id_cannot_lead_out_of_the_table(spark, history):
+    with pytest.raises(ValueError, match="load id"):
+        history.append(voice(spark, ("04-01", "a")), "x/../../..")
+
+
 def test_a_table_in_another_layout_is_refused_and_left_alone(spark, folder, history):
     voice(spark, ("04-01", "old")).write.parquet(history.path)
     with pytest.raises(ValueError, match="not partitioned"):
