@@ -25,8 +25,11 @@ def roster_load_audit(archive: DataFrame) -> DataFrame:
 
 def roster_quarantine(archive: DataFrame) -> DataFrame:
     """Every line of the archived exports that a load leaves out, with its place and the reason."""
-    lines = materialize(describe_lines(archived_lines(archive)))
-    return quarantined_lines(lines, audit_files(lines))
+    lines = describe_lines(archived_lines(archive))
+    flawed_files = audit_files(lines).where(
+        (F.col("file_status") == "bad_header") | (F.col("loaded_rows") < F.col("data_lines"))
+    )
+    return quarantined_lines(lines, materialize(flawed_files))
 
 
 def snapshot_audit(

@@ -32,3 +32,16 @@ def count_polls(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The `keys` and their distinct `datetime` values as `poll_count`."""
     bitmaps = poll_bitmaps(rows, *keys)
     return bitmaps.groupBy(*bitmaps.columns[: len(keys)]).agg(total_polls().alias("poll_count"))
+
+
+def attendance(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The `keys`, their distinct users (`user_count`) and pairs of user and poll (`user_polls`)."""
+    return attendance_of_bitmaps(poll_bitmaps(rows, *keys, "user_id"))
+
+
+def attendance_of_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """`attendance` from one bitmap per user and page. All other columns are the keys."""
+    keys = [name for name in bitmaps.columns if name not in ("user_id", "page", "polls")]
+    return bitmaps.groupBy(*keys).agg(
+        F.count_distinct("user_id").alias("user_count"), total_polls().alias("user_polls")
+    )

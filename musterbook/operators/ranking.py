@@ -14,8 +14,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in `place`.
 
-    Spark applies the limit on both sides of the shuffle, so a hot group's task receives at
-    most `count` rows from each upstream task.
+    Spark applies a limit of up to 1,000 on both sides of the shuffle, so a hot group's task
+    receives at most `count` rows from each upstream task.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

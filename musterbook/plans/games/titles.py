@@ -8,7 +8,7 @@ from musterbook.functions.times import week_of
 from musterbook.operators.graph.meetings import co_occurrence
 from musterbook.operators.graph.network import overlaps
 from musterbook.operators.joins import lookup
-from musterbook.plans.voice.audience import attendance
+from musterbook.operators.presence import attendance
 from musterbook.plans.voice.retention import weeks_with_first
 from musterbook.scratch import materialize
 from musterbook.sources.tables import Tables
@@ -32,6 +32,7 @@ def game_popularity(activity: DataFrame, count: int = 20) -> DataFrame:
     """The titles with the most distinct players of all time."""
     order = [F.desc("player_count"), "title"]
     totals = attendance(plays(activity), "title").toDF("title", "player_count", "player_polls")
+    # Each task keeps its own leaders, so only `count` rows are left to be numbered.
     place = F.row_number().over(Window.orderBy(*order))
     return totals.orderBy(*order).limit(count).select(place.alias("place"), "*")
 

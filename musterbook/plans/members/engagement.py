@@ -61,21 +61,30 @@ def newcomer_activation(roster: DataFrame, voice: DataFrame, days: int = 7) -> D
     )
 
 
-def voice_guests(voice: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per server and day, the voice users, and those missing from the roster in force then."""
-    listings = roster.select(*MEMBER, F.col("datetime").alias("load_at"))
-    # Each load is listed under the dates on which it is in force, so that a sighting is compared
-    # with the few loads of its own date only.
+def _loads_in_force(listings: DataFrame, last_date: date) -> DataFrame:
+    """Each server's loads from `load_at` `until` the next, once for each date that they cover.
+
+    A sighting then joins on its date, and is compared with the few loads of that date only.
+    """
     next_load = F.lead("load_at").over(Window.partitionBy("server_id").orderBy("load_at"))
-    first_date = day_of("load_at")
-    last_date = F.coalesce(day_of("until"), F.greatest(first_date, F.lit(latest_date(voice))))
-    in_force = (
+    start = day_of("load_at")
+    end = F.coalesce(day_of("until"), F.greatest(start, F.lit(last_date)))
+    return (
         listings.select("server_id", "load_at")
         .distinct()
         .withColumn("until", next_load)
-        .withColumn("voice_date", F.explode(F.sequence(first_date, last_date)))
+        .withColumn("voice_date", F.explode(F.sequence(start, end)))
     )
 
+
+def voice_guests(voice: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per server and day, the voice users, and those missing from the roster in force then.
+
+    Voice from before a server's first roster is left out.
+    """
+    listings = roster.select(*MEMBER, F.col("datetime").alias("load_at"))
+    in_force = _loads_in_force(listings, latest_date(voice))
+
     def is_covered(poll: Column) -> Column:
         return (poll >= F.col("load_at")) & (F.isnull("until") | (poll < F.col("until")))
 

@@ -10,24 +10,17 @@ from musterbook.defaults import REPORT_DATE
 from musterbook.functions.times import day_of, hour_from_number, hour_number, midnight, week_of
 from musterbook.operators.joins import lookup
 from musterbook.operators.periods import during
-from musterbook.operators.presence import poll_bitmaps, total_polls
+from musterbook.operators.presence import (
+    attendance,
+    attendance_of_bitmaps,
+    poll_bitmaps,
+    total_polls,
+)
 from musterbook.operators.ranking import top_per_group
 from musterbook.plans.servers.seasons import current_season, newest_factions
 from musterbook.sources.tables import Tables
 
 
-def _attendance_of(bitmaps: DataFrame) -> DataFrame:
-    keys = [name for name in bitmaps.columns if name not in ("user_id", "page", "polls")]
-    return bitmaps.groupBy(*keys).agg(
-        F.count_distinct("user_id").alias("user_count"), total_polls().alias("user_polls")
-    )
-
-
-def attendance(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Distinct users (`user_count`) and distinct pairs of user and poll (`user_polls`)."""
-    return _attendance_of(poll_bitmaps(rows, *keys, "user_id"))
-
-
 def weekly_voice(voice: DataFrame) -> DataFrame:
     """Attendance per server and week from Monday."""
     return attendance(voice, "server_id", week_of().alias("week_start"))
@@ -77,7 +70,7 @@ def voice_rollup(voice: DataFrame, servers: DataFrame) -> DataFrame:
     """
     presence = poll_bitmaps(voice, "server_id", "user_id")
     level = F.col("rollup_level")
-    return _attendance_of(
+    return attendance_of_bitmaps(
         lookup(presence, newest_factions(servers), "server_id", "left")
         .withColumn("rollup_level", F.explode(F.lit(["server", "faction", "all"])))
         .groupBy(

@@ -23,7 +23,8 @@ class VoiceVisits(RevisedTable):
 
     Besides the sightings, the state holds how far each visit had got by the end of each of its
     days. A delivery recomputes from its earliest date on and picks up longer visits from the day
-    before, so the work grows with how late rows are and not with the history.
+    before, so the work grows with how late rows are and not with the history. The only list that
+    is kept is a visit's channels, which are at most those of one server.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
