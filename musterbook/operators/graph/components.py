@@ -17,15 +17,13 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     neighbour that comes first in a fresh pseudo-random order. That shrinks the network by a
     constant factor, so even a long chain takes logarithmically many steps.
     """
-    links = links.select("node", "peer")
+    links, remaining = materialize_counted(links.select("node", "peer"))
     merges = []
-    while True:
+    while remaining:
         merges.append(materialize(_merge_targets(links, seed=len(merges))))
         links, remaining = materialize_counted(
             relabel(links, merges[-1]).where(F.col("node") != F.col("peer")).distinct()
         )
-        if remaining == 0:
-            break
 
     unmerged = nodes.select("node", F.col("node").alias("label"))
     labels = materialize(reduce(_follow, [*reversed(merges), unmerged]))

@@ -13,7 +13,7 @@ def core_numbers(network: Network) -> DataFrame:
     A node's estimate starts at its degree and falls to the greatest k for which k of its peers
     have an estimate of at least k. Estimates never rise, so they are final when their sum stays.
     """
-    network = network.unweighted()
+    network = network.stored().unweighted()
     degrees, total = materialize_measured(network.degrees(), F.sum("degree"))
     estimates = degrees.toDF("node", "core")
     while True:

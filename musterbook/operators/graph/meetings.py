@@ -3,18 +3,19 @@
 Users meet in channels, servers meet in members, and games meet in players. Almost all such
 groups are small, and their pairs cost a bounded multiple of the input. The rest are *crowds*:
 a stage with thousands of listeners, or an account that is on every server. Nodes that attend
-exactly the same crowds form a *cohort*, and crowd meetings are recorded between cohorts. A
+exactly the same crowds form a *cohort*, and crowd meetings are counted between cohorts. A
 crowd of a million that is always the same is then one row, and no meeting is lost.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.graph.network import Network, in_both_directions
-from musterbook.operators.joins import TILE_ROWS, lookup, task_count
+from musterbook.operators.joins import TILE_ROWS, lookup, task_count, tiled_join
 from musterbook.scratch import materialize, materialize_counted
 
 CROWD_ROWS = 128
@@ -39,10 +40,8 @@ def co_occurrence(
         seats.groupBy(*group).count().where(F.col("count") > crowd_rows).drop("count")
     )
     moment = F.col("datetime") if "datetime" in occasion else F.lit(None).cast("timestamp")
-    tally = [
-        (F.count_distinct(*occasion) if place else F.count("*")).alias("weight"),
-        F.max(moment).alias("last_met"),
-    ]
+    last_met = F.max(moment).alias("last_met")
+    tally = [(F.count_distinct(*occasion) if place else F.count("*")).alias("weight"), last_met]
 
     if crowd_count == 0:
         pairs = _meetings(seats, group).groupBy("node", "peer").agg(*tally)
@@ -51,12 +50,20 @@ def co_occurrence(
     seats = materialize(seats.distinct())
     crowd_seats = materialize(lookup(seats, crowds, group, "left_semi"))
     cohorts = materialize(_cohorts(crowd_seats, occasion, group))
-    cohort_pairs = materialize(_cohort_pairs(crowd_seats, cohorts, group, tally))
-    meetings = _meetings(lookup(seats, crowds, group, "left_anti"), group)
-    if place:
-        meetings = _outside_crowds(materialize(meetings), crowd_seats, occasion, group)
-    pairs = _add_crowd_weight(meetings.groupBy("node", "peer").agg(*tally), cohorts, cohort_pairs)
-    return Network(materialize(in_both_directions(pairs, "node", "peer")), cohorts, cohort_pairs)
+    close = materialize(_meetings(lookup(seats, crowds, group, "left_anti"), group))
+    in_crowds = _shared_crowds(close.select("node", "peer").distinct(), crowd_seats, cohorts, group)
+    pairs = (
+        close.unionByName(in_crowds.withColumn("in_crowd", F.lit(True)), allowMissingColumns=True)
+        .groupBy("node", "peer", *occasion)
+        .agg(F.bool_or("in_crowd").alias("in_crowd"))
+        .groupBy("node", "peer")
+        .agg(F.count("*").alias("weight"), last_met, F.count_if("in_crowd").alias("crowd_weight"))
+    )
+    return Network(
+        materialize(in_both_directions(pairs, "node", "peer")),
+        cohorts,
+        partial(_cohort_pairs, crowd_seats, group=group, tally=tally),
+    )
 
 
 def _meetings(seats: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -92,9 +99,9 @@ def _cohort_pairs(
     more than a slice of any crowd.
     """
     # The seats of its least node stand for a whole cohort.
-    delegates = cohorts.where(F.col("node") == F.col("cohort"))
+    delegates = cohorts.select("cohort", F.col("cohort").alias("node")).distinct()
     seats = materialize(lookup(crowd_seats, delegates, "node").select("cohort", *group))
-    largest = seats.groupBy(*group).count().agg(F.max("count")).first()[0]
+    largest = seats.groupBy(*group).count().agg(F.max("count")).first()[0] or 1
     tasks = task_count(seats)
     bands = min(largest, max(largest // TILE_ROWS, 3 * isqrt(tasks)))
 
@@ -118,27 +125,21 @@ def _cohort_pairs(
     return in_both_directions(pairs.drop("tile"), "cohort", "peer_cohort")
 
 
-def _outside_crowds(
-    meetings: DataFrame, crowd_seats: DataFrame, occasion: Sequence[str], group: Sequence[str]
+def _shared_crowds(
+    pairs: DataFrame, crowd_seats: DataFrame, cohorts: DataFrame, group: Sequence[str]
 ) -> DataFrame:
-    """Drop the meetings of two nodes on an occasion on which they share a crowd as well."""
-    key = ["node", "peer", *occasion]
-    one_in_crowd = lookup(meetings.select(*key), crowd_seats, ["node", *occasion])
+    """The crowds in which given pairs met, found from the one of the two that attended fewer."""
+    attended = cohorts.select("node", "cohort_weight")
+    pairs = lookup(pairs, attended.toDF("node", "node_crowds"), "node")
+    pairs = lookup(pairs, attended.toDF("peer", "peer_crowds"), "peer")
+    ends = F.when(F.col("node_crowds") <= F.col("peer_crowds"), F.array("node", "peer"))
+    ends = ends.otherwise(F.array("peer", "node"))
+    one_seated = tiled_join(
+        materialize(pairs.select(ends[0].alias("node"), ends[1].alias("peer"))),
+        crowd_seats,
+        ["node"],
+    )
     peer_seats = crowd_seats.withColumnRenamed("node", "peer")
-    both_in_crowd = lookup(one_in_crowd, peer_seats, ["peer", *group], "left_semi")
-    return lookup(meetings, both_in_crowd.select(*key), key, "left_anti")
-
-
-def _add_crowd_weight(pairs: DataFrame, cohorts: DataFrame, cohort_pairs: DataFrame) -> DataFrame:
-    membership = cohorts.select("node", "cohort")
-    in_crowds = cohort_pairs.toDF("cohort", "peer_cohort", "crowd_weight", "last_in_crowd")
-    pairs = lookup(pairs, membership, "node", "left")
-    pairs = lookup(pairs, membership.toDF("peer", "peer_cohort"), "peer", "left")
-    crowd_weight = F.zeroifnull("crowd_weight")
-    return lookup(pairs, in_crowds, ["cohort", "peer_cohort"], "left").select(
-        "node",
-        "peer",
-        (F.col("weight") + crowd_weight).alias("weight"),
-        F.greatest("last_met", "last_in_crowd").alias("last_met"),
-        crowd_weight.alias("crowd_weight"),
+    return lookup(one_seated, peer_seats, ["peer", *group], "left_semi").withColumns(
+        {"node": F.least("node", "peer"), "peer": F.greatest("node", "peer")}
     )

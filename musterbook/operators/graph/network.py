@@ -1,7 +1,7 @@
 """Weighted networks whose densely linked parts are held in compressed form."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,23 +14,23 @@ from musterbook.scratch import materialize
 
 @dataclass(frozen=True)
 class Network:
-    """A weighted undirected network. Both link tables hold each link in both directions.
+    """A weighted undirected network, with each link held in both directions.
 
     A cohort is a set of nodes that attended the same crowds; `co_occurrence` finds them.
 
     Attributes:
-        pairs: `node`, `peer`, `weight`, `crowd_weight`, `last_met`, for nodes that met in a
+        pairs: `node`, `peer`, `weight`, `last_met` and `crowd_weight`, for nodes that met in a
             small group. `weight` is their full weight; `crowd_weight` is the part of it that
-            `cohort_pairs` records as well.
+            the link between their cohorts has as well.
         cohorts: `node`, `cohort` (its least node) and `cohort_weight`, the weight between any
             two of its members.
-        cohort_pairs: `cohort`, `peer_cohort`, `weight`, `last_met`, which hold between any
-            member of one and any other member of the other. A cohort is its own peer too.
+        link_cohorts: gives `cohort_pairs` for some of the `cohorts`. That is the costly step, so
+            it waits until the cohorts and links that a result cannot need have been ruled out.
     """
 
     pairs: DataFrame
     cohorts: DataFrame
-    cohort_pairs: DataFrame
+    link_cohorts: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def without_cohorts(cls, links: DataFrame) -> "Network":
@@ -39,16 +39,32 @@ class Network:
         return cls(
             links.withColumn("crowd_weight", F.lit(0).cast("long")),
             no_links.drop("last_met").toDF("node", "cohort", "cohort_weight"),
-            no_links.toDF("cohort", "peer_cohort", "weight", "last_met"),
+            lambda _: no_links.toDF("cohort", "peer_cohort", "weight", "last_met"),
         )
 
+    @cached_property
+    def cohort_pairs(self) -> DataFrame:
+        """The `weight` and `last_met` between any member of `cohort` and of `peer_cohort`.
+
+        A cohort is its own peer too.
+        """
+        return self.link_cohorts(self.cohorts)
+
+    def stored(self) -> "Network":
+        """The same network with its cohorts linked once, for those who read it repeatedly."""
+        if not self._has_cohorts:
+            return self
+        table = materialize(self.cohort_pairs)
+        return replace(self, link_cohorts=lambda _: table)
+
     def at_least(self, weight: int) -> "Network":
         """The network of the links with at least this weight."""
+        is_kept = F.col("weight") >= weight
         covered = F.when(F.col("crowd_weight") >= weight, F.col("crowd_weight")).otherwise(0)
         return Network(
-            self.pairs.where(F.col("weight") >= weight).withColumn("crowd_weight", covered),
+            self.pairs.where(is_kept).withColumn("crowd_weight", covered),
             self.cohorts.where(F.col("cohort_weight") >= weight),
-            self.cohort_pairs.where(F.col("weight") >= weight),
+            lambda cohorts: self.link_cohorts(cohorts).where(is_kept),
         )
 
     def unweighted(self) -> "Network":
@@ -57,20 +73,26 @@ class Network:
         return Network(
             self.pairs.withColumns({"weight": one, "crowd_weight": F.least("crowd_weight", one)}),
             self.cohorts.withColumn("cohort_weight", one),
-            self.cohort_pairs.withColumn("weight", one),
+            lambda cohorts: self.link_cohorts(cohorts).withColumn("weight", one),
         )
 
     def links(self) -> DataFrame:
         """Every link spelled out in both directions, for results that are lists of links."""
-        return self._links_to(self._cohort_peers())
+        return self._links_to(_to_members(self.cohort_pairs, self.cohorts))
 
     def strongest(self, count: int) -> DataFrame:
         """Each node's `count` heaviest links, ties to the least peer, numbered in `place`."""
         order = [F.desc("weight"), "peer"]
         # Meeting in small groups only adds weight, so a peer met in crowds alone can place only
         # if it leads the cohort's own ranking. That needs one spare place for the node itself.
-        leading = top_per_group(self.cohorts, ["cohort"], ["node"], count + 1)
-        offers = top_per_group(self._cohort_peers(leading), ["cohort"], order, count + 1)
+        # Those leaders are among the least members of the leading cohorts.
+        places = count + 1
+        leading_cohorts = top_per_group(
+            self.cohort_pairs, ["cohort"], [F.desc("weight"), "peer_cohort"], places
+        )
+        least_members = top_per_group(self.cohorts, ["cohort"], ["node"], places)
+        peers = _to_members(leading_cohorts, least_members)
+        offers = top_per_group(peers, ["cohort"], order, places)
         return top_per_group(self._links_to(offers), ["node"], order, count)
 
     def skeleton(self) -> DataFrame:
@@ -144,7 +166,8 @@ class Network:
             .groupBy("cohort")
             .agg(F.min("node").alias("node"))
         )
-        per_cohort = self._cohort_peers(least).groupBy("cohort").agg(F.min("peer").alias("peer"))
+        reached = _to_members(self.cohort_pairs, least)
+        per_cohort = reached.groupBy("cohort").agg(F.min("peer").alias("peer"))
         return (
             direct.select("node", "peer")
             .union(lookup(self.cohorts, per_cohort, "cohort").select("node", "peer"))
@@ -160,13 +183,6 @@ class Network:
     def _own_weight() -> Column:
         return F.col("weight") - F.col("crowd_weight")
 
-    def _cohort_peers(self, members: DataFrame | None = None) -> DataFrame:
-        """The links from each cohort to single `members` of cohorts, by default to all."""
-        peers = (self.cohorts if members is None else members).select(
-            F.col("cohort").alias("peer_cohort"), F.col("node").alias("peer")
-        )
-        return lookup(self.cohort_pairs, peers, "peer_cohort").drop("peer_cohort")
-
     def _links_to(self, cohort_peers: DataFrame) -> DataFrame:
         """The direct pairs, and the links from every member of a cohort to `cohort_peers`."""
         columns = ["node", "peer", "weight", "last_met"]
@@ -180,6 +196,12 @@ class Network:
         return direct.union(only_in_crowds.select(*columns))
 
 
+def _to_members(cohort_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace each `peer_cohort` by those of its nodes that are among `members`, as `peer`."""
+    peers = members.select(F.col("cohort").alias("peer_cohort"), F.col("node").alias("peer"))
+    return lookup(cohort_pairs, peers, "peer_cohort").drop("peer_cohort")
+
+
 def overlaps(network: Network, sizes: DataFrame) -> DataFrame:
     """Each link once, as `a` < `b`, `shared`, `size_a` and `size_b`.
 

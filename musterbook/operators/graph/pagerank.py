@@ -10,12 +10,13 @@ MAX_STEPS = 200
 
 
 def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:
-    """`node` and `rank` for every node with a link. Ranks average 1.
+    """`node`, `degree` and `rank` for every node with a link. Ranks average 1.
 
     Once no equation is off by more than `tolerance` times (1 - `damping`), every rank is within
     that relative tolerance of the exact solution. The links are undirected, so the eigenvalues
     are real, and Chebyshev acceleration gets there in about a third of the plain steps.
     """
+    network = network.stored()
     rank, earlier, target = F.col("rank"), F.col("earlier"), F.col("target")
     state = materialize(network.strengths()).withColumns(
         {"rank": F.lit(1.0), "earlier": F.lit(1.0)}
@@ -26,7 +27,7 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.004)
             _with_targets(network, state, damping), F.max(F.abs(target - rank))
         )
         if residual <= tolerance * (1 - damping):
-            return state.select("node", target.alias("rank"))
+            return network.degrees().join(state.select("node", target.alias("rank")), "node")
         if step == 0:
             state = state.withColumn("rank", target)
         else:

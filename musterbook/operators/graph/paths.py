@@ -14,6 +14,7 @@ def shortest_hops(network: Network, sources: DataFrame) -> DataFrame:
 
     The search runs until nothing new is found, however deep that is.
     """
+    network = network.stored()
     no_node = F.lit(None).cast(sources.schema["node"].dataType)
     frontier, found = materialize_counted(
         sources.select("node", F.lit(0).alias("hops"), no_node.alias("via"))

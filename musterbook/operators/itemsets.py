@@ -33,7 +33,7 @@ def frequent_sets(
     Returns:
         The `scope` columns, the array `items` in no particular order, and `support`.
     """
-    growth = materialize(_towards_hubs(partners))
+    growth = materialize(_towards_hubs(materialize(partners)))
     partner_bitmaps = bitmaps.withColumnsRenamed({"item": "partner", "baskets": "partner_baskets"})
     occurrences = bitmaps.withColumn("items", F.array("item"))
     found = []

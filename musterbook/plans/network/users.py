@@ -38,9 +38,7 @@ def voice_circles(voice: DataFrame, min_polls: int = REGULAR_POLLS) -> DataFrame
 
 def member_influence(voice: DataFrame) -> DataFrame:
     """Each user's number of companions and PageRank by shared polls. The average user scores 1."""
-    network = voice_network(voice)
-    scores = network.degrees().join(pagerank(network), "node")
-    return scores.toDF("user_id", "companion_count", "influence")
+    return pagerank(voice_network(voice)).toDF("user_id", "companion_count", "influence")
 
 
 def voice_core(voice: DataFrame, min_polls: int = REGULAR_POLLS) -> DataFrame:

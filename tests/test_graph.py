@@ -85,7 +85,8 @@ def test_core_numbers(network):
 
 def test_pagerank(network):
     exact = brute_force.pagerank(brute_force.weights(SEATS))
-    assert dict(pagerank(network).collect()) == pytest.approx(exact, rel=0.004)
+    found = pagerank(network).select("node", "rank")
+    assert dict(found.collect()) == pytest.approx(exact, rel=0.004)
 
 
 def test_shortest_hops(spark, network):
@@ -105,6 +106,16 @@ def test_a_huge_gathering_is_never_spelled_out(spark):
     assert bag(network.strongest(1), "peer") == {("00000",): listeners - 1, ("00001",): 1}
 
 
+def test_occasional_visitors_of_crowds_are_not_compared_for_a_higher_weight(spark):
+    # Everyone attends three of 200 large events, and hardly two of them the same three.
+    visits = spark.range(90_000).select(
+        F.floor(F.col("id") / 3).alias("user"), F.pmod(F.hash("id"), 200).alias("event")
+    )
+    network = co_occurrence(visits, "user", ["event"])
+    assert network.cohorts.select("cohort").distinct().count() > 25_000
+    assert network.at_least(4).cohorts.count() == network.at_least(4).links().count() == 0
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = links_of(spark, [(number, number + 1) for number in range(499)])
     found = connected_components(chain.select("node").distinct(), chain)
