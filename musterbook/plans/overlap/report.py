@@ -21,6 +21,8 @@ from musterbook.sources.tables import Tables
 # A role text of one space keeps a member in the report without looking up the week's voice.
 PLACEHOLDER_ROLE = " "
 
+_JOIN_TIMES = ("server1_joined_at", "server2_joined_at")
+
 
 def shared_members(holders: DataFrame, servers: DataFrame, home_id: str) -> DataFrame:
     """Each distinct listing of a home role holder on another server that has a faction."""
@@ -117,6 +119,8 @@ def overlap_report(
         profiles = _of_pairs(member_profiles(roster), pairs, ["user_id"])
 
     rows = with_overlap_count(materialize(with_recent_voice(pairs, voice, as_of or day)))
+    # Pairs that differ only in the time of day of a joining count separately but show once.
+    rows = rows.withColumns({name: day_of(name) for name in _JOIN_TIMES}).distinct()
     rows = lookup(rows, yesterday, MEMBER, "left")
     rows = lookup(rows, profiles.drop("server_id"), "user_id", "left")
     rows = lookup(rows, voice_coverage_start(voice), "server_id", "left")
@@ -126,8 +130,7 @@ def overlap_report(
         "server1_roles",
         "server2_roles",
         F.col("server_name").alias("server2_name"),
-        day_of("server1_joined_at").alias("server1_joined_at"),
-        day_of("server2_joined_at").alias("server2_joined_at"),
+        *_JOIN_TIMES,
         F.col("hourly_digest").alias("voice_yesterday_hour_utc"),
         F.col("daily_digest").alias("voice_last_7_days_utc"),
         "faction",
@@ -139,7 +142,7 @@ def overlap_report(
         "last_voice",
         "count_common_server",
         "avatar",
-    ).distinct()
+    )
 
 
 def run_overlap_report(

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from musterbook.functions.times import parse_poll_stamp
 from musterbook.sources.schemas import SERVER_POLLS, TEXT
-from musterbook.sources.watching import watch_files
+from musterbook.sources.watching import refuse_glob_names, watch_files
 
 # Holds the text of a line that does not fit the schema, so that it can be repaired.
 UNPARSED_LINE = "unparsed_line"
@@ -23,7 +23,8 @@ def read_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_polls(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the records that land in `folder`."""
-    return watch_files(spark).schema(LANDED_RECORD).options(**_OPTIONS).json(folder)
+    reader = watch_files(spark).schema(LANDED_RECORD).options(**_OPTIONS)
+    return refuse_glob_names(reader.json(folder))
 
 
 def stamped(polls: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The reader that all file streams start from."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from musterbook.session import prepare
@@ -8,9 +9,22 @@ from musterbook.session import prepare
 # A backlog is worked off in deliveries of at most this many files.
 FILES_PER_DELIVERY = 20_000
 
+# The characters * ? [ ] { } and backslash, as they appear in a URI.
+_GLOB_CHARACTER = r"\*|%3F|%5B|%5D|%7B|%7D|%5C"
+
 
 def watch_files(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes every new file, even one with an old modification time."""
     return prepare(spark).readStream.options(
         maxFilesPerTrigger=FILES_PER_DELIVERY, maxFileAge="36500d"
     )
+
+
+def refuse_glob_names(stream: DataFrame) -> DataFrame:
+    """Stop at a file whose name looks like a glob pattern; rename it and restart to go on.
+
+    For such a name Spark's file source reads the whole folder again, which would double rows.
+    """
+    name = F.col("_metadata.file_name")
+    complaint = F.concat(F.lit("Rename this file, which looks like a glob pattern: "), name)
+    return stream.where(F.assert_true(~name.rlike(_GLOB_CHARACTER), complaint).isNull())

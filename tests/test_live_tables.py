@@ -124,3 +124,18 @@ def test_closed_hours_equal_their_statement(spark, folder, awkward_dir):
     connection = database(awkward_dir)
     expected = connection.sql(sql_text("musterbook.streaming", "closed_hours"))
     assert_matches(open_live_table("closed_hours", tables).read(), expected)
+
+
+def test_with_an_interval_a_job_keeps_following_the_loads(spark, folder):
+    tables = Tables(spark, folder)
+    history = tables.history("voice_users")
+    history.append(frame(spark, "voice_users", []), "none")
+    query = start_live_table("hourly_online", tables, interval="1 second")
+    try:
+        for count, user in enumerate(["ann", "bob"], 1):
+            history.append(frame(spark, "voice_users", [sighting("04-01 10:30", user)]), user)
+            query.processAllAvailable()
+            hours = open_live_table("hourly_online", tables).read()
+            assert bag(hours) == bag([("away", at("04-01 10:00"), count)])
+    finally:
+        query.stop()

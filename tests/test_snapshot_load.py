@@ -1,6 +1,7 @@
 """Loading landed poll records, in batch and as a stream. All records are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -84,3 +85,12 @@ def test_a_stop_between_the_writes_loses_and_doubles_nothing(
         land_and_run({"b.json": record() + record(stamp="01-01-2025 00:00")})
     land_and_run({})
     assert sizes_of(spark, folder) == [3, 3, 3]
+
+
+def test_a_name_like_a_glob_stops_the_stream_instead_of_doubling_rows(spark, folder, tracked):
+    landing = write_files(f"{folder}/landing", {"a.json": record(), "[b].json": record()})
+    with pytest.raises(StreamingQueryException, match="Rename this file"):
+        stream_snapshots(spark, landing, tracked, folder).awaitTermination()
+    Path(landing, "[b].json").rename(Path(landing, "b.json"))
+    stream_snapshots(spark, landing, tracked, folder).awaitTermination()
+    assert sizes_of(spark, folder) == [2, 2, 2]
