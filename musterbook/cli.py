@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.catalog import jobs
 from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
-from musterbook.ingest.rosters import RosterLoad, load_rosters
+from musterbook.ingest.rosters import load_rosters
 from musterbook.plans.stored.runner import stored_query
 from musterbook.publish.report import daily_run
 from musterbook.session import build_session
@@ -76,7 +76,7 @@ def _load_rosters(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.every:
         stream_rosters(spark, args.exports, args.tables, args.run_at, args.every).awaitTermination()
     else:
-        _list_rejected(load_rosters(spark, args.exports, args.tables, args.run_at))
+        load_rosters(spark, args.exports, args.tables, args.run_at)
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,8 +85,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.every:
         stream_report_refresh(*settings, interval=args.every).awaitTermination()
     else:
-        load, _ = daily_run(*settings)
-        _list_rejected(load)
+        daily_run(*settings)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,11 +101,6 @@ def _emit(result: DataFrame, output: str | None) -> None:
         result.show(truncate=40)
 
 
-def _list_rejected(load: RosterLoad) -> None:
-    for row in load.rejected_files.toLocalIterator():
-        print(f"rejected: {row.file_name}")
-
-
 def _job_arguments(job: Callable[..., DataFrame], settings: dict[str, str]) -> dict[str, object]:
     """Read each setting as the type that the job declares for it."""
     readers = {}

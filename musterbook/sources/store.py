@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +89,10 @@ class HistoryTable(_DatedFolder):
         partitions = record(**{self.date_column: DATE, LOAD_ID: TEXT})
         return self._scan(StructType([*self.schema, *partitions]), days)
 
+    def read_week(self, first_day: date) -> DataFrame:
+        """The rows of seven days. The folders of other dates are not even listed."""
+        return self.read([first_day + timedelta(days=offset) for offset in range(7)])
+
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load wrote."""
         return self.read().where(F.col(LOAD_ID) == load_id).select(*self.schema.names)

@@ -47,7 +47,7 @@ def test_sql_parameters_are_values_and_never_query_text(spark, folder, awkward_d
     assert bag(spark.read.parquet(f"{folder}/result")) == bag([(0, text)])
 
 
-def test_a_day_of_operation(spark, folder, capsys, caplog):
+def test_a_day_of_operation(spark, folder, caplog):
     given = write_tables(
         f"{folder}/given", server_full_info=[server_entry("2")], server_info=[size("04-06", 100)]
     )
@@ -65,7 +65,8 @@ def test_a_day_of_operation(spark, folder, capsys, caplog):
     ):
         main([*command.split(), "--tables", f"{folder}/tables"])
 
-    tables, printed = Tables(spark, f"{folder}/tables"), capsys.readouterr().out
-    assert printed.count("rejected: bad.txt") == 1 and "user_id='ann'" in caplog.text
+    assert caplog.text.count("Rejected for its header: bad.txt") == 1
+    assert "user_id='ann'" in caplog.text
+    tables = Tables(spark, f"{folder}/tables")
     assert tables.roster.count() == 2
     assert values(open_live_table("size_alerts", tables).read(), "size_change") == [-50]

@@ -66,7 +66,7 @@ def test_a_week_is_read_without_touching_other_dates(spark, folder, history):
         for file in Path(history.path, f"snapshot_date={day}").rglob("*.parquet"):
             file.write_text("not Parquet")
     week = between_dates(Tables(spark, folder).voice, on("03-31"), on("04-06"))
-    assert values(week, "user_id") == ["b"]
+    assert values(week, "user_id") == values(history.read_week(on("03-31")), "user_id") == ["b"]
 
 
 def test_tables_keep_the_state_that_they_first_saw(spark, folder, history):

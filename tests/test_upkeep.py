@@ -64,6 +64,12 @@ def test_a_voice_refresh_rewrites_only_the_dates_of_new_rows(spark, folder):
     assert all(file.exists() for file in untouched)
 
 
+def test_a_partitioned_history_serves_one_week(spark, folder, awkward_dir):
+    figures = history.run_voice_history_partition(spark, awkward_dir, folder, on("03-31"))
+    days = ["03-31", "04-01", "04-04", "04-05", "04-06"]
+    assert values(figures, "snapshot_date") == list(map(on, days))
+
+
 def test_verification_notices_an_altered_copy(spark, folder):
     original = frame(spark, "voice_users", [sighting("04-01"), sighting("04-02", name=None)])
     copy = Tables(spark, folder).history("voice_users")
