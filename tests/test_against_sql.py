@@ -1,6 +1,7 @@
 """Every job that has a SQL statement beside it returns what that statement does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -14,11 +15,23 @@ PACKAGES = {name: inspect.getmodule(job).__package__ for name, job in JOBS.items
 STATED = [name for name in JOBS if (files(PACKAGES[name]) / f"{name}.sql").is_file()]
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def table_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, table_dir):
+    """The comparison of each job, started side by side because small jobs leave cores idle."""
+
+    def compare(name):
+        connection = database(table_dir)
+        assert_matches(JOBS[name](spark, table_dir), connection.sql(sql_text(PACKAGES[name], name)))
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in STATED}
+
+
 def sheet_database(table_dir):
     connection = database(table_dir)
     for package, name in [("plans.overlap", "overlap_report"), ("publish", "report_sheet")]:
@@ -27,9 +40,8 @@ def sheet_database(table_dir):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_statement(spark, table_dir, name):
-    connection = database(table_dir)
-    assert_matches(JOBS[name](spark, table_dir), connection.sql(sql_text(PACKAGES[name], name)))
+def test_job_equals_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 def test_published_sheet_equals_its_statement(spark, table_dir):

@@ -1,11 +1,13 @@
 """The plans that reports get when no table is small enough to broadcast."""
 
 import inspect
+from contextvars import ContextVar
+from functools import partial
 
-import pytest
 from pyspark.sql import DataFrameWriter
 
 from musterbook.catalog import jobs
+from musterbook.session import concurrently
 from tests.support import final_plan
 
 REPORTS = {
@@ -14,18 +16,23 @@ REPORTS = {
 UNWANTED = ("Broadcast", "CartesianProduct", "EvalPython", "InPandas", "InArrow")
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_forced_broadcast_cross_join_or_python(spark, awkward_dir, configure, monkeypatch, name):
+def test_no_forced_broadcast_cross_join_or_python(spark, awkward_dir, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plans, write = [], DataFrameWriter.parquet
+    plans, write = ContextVar("plans"), DataFrameWriter.parquet
 
     def record_and_write(writer, *args, **kwargs):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        plans.get().append(writer._df._jdf.queryExecution().executedPlan().toString())
         write(writer, *args, **kwargs)
 
+    def unwanted_in(report):
+        """Look through the plans of a report's intermediate tables and of its result."""
+        plans.set([])
+        text = final_plan(report(spark, awkward_dir)) + "".join(plans.get())
+        return [word for word in UNWANTED if word in text]
+
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    plans.append(final_plan(REPORTS[name](spark, awkward_dir)))
-    assert [word for word in UNWANTED if word in "".join(plans)] == []
+    found = concurrently(spark, {name: partial(unwanted_in, job) for name, job in REPORTS.items()})
+    assert found == {name: [] for name in REPORTS}
 
 
 def test_filters_and_projections_reach_the_scan(spark, awkward_dir, configure):
