@@ -39,6 +39,12 @@ def make_marker(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
 
 
+def create_file(spark: SparkSession, path: str) -> JavaObject:
+    """Open a new file to `write` bytes to and `close`. It is an error if the file exists."""
+    system, location = _locate(spark, path)
+    return system.create(location, False)
+
+
 class TemporaryFolder:
     """A folder with a new name inside `parent`. It goes when closed, or else when Spark exits."""
 
