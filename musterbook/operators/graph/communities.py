@@ -1,97 +1,130 @@
-"""Modularity communities by a synchronous form of the Louvain method (Blondel et al., 2008)."""
+"""Modularity communities by a synchronous form of the Louvain method (Blondel et al., 2008).
+
+Two nodes are linked by the number of groups in which both have a seat. The links are never stored:
+a node's pull towards a community is the sum, over its groups, of that community's seats in them.
+"""
+
+from dataclasses import dataclass
+from decimal import Decimal
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.graph.components import connected_components
-from musterbook.operators.graph.network import relabel
-from musterbook.operators.joins import lookup
-from musterbook.scratch import materialize, materialize_measured
+from musterbook.operators.graph.network import in_both_directions
+from musterbook.operators.joins import lookup, tiled_join
+from musterbook.scratch import materialize, materialize_measured, materialize_observed
 
-MAX_LEVELS = 12
-SWEEPS_PER_LEVEL = 4
-WORTHWHILE_GAIN = 0.01
+MAX_SWEEPS = 1000
 
 # If all nodes moved at once, neighbours would swap communities for ever.
 MOVING_SHARE = 0.7
 
 
-def communities(links: DataFrame) -> DataFrame:
-    """Each linked `node` with its `component` (the least node of its community) and its `size`.
+@dataclass(frozen=True)
+class _Sweep:
+    """`nodes` with their `label` and their `best` one, and the node that gains most by moving.
+
+    `quality` rises and falls with the modularity of the labels.
+    """
+
+    nodes: DataFrame
+    quality: Decimal
+    keenest: object
+
 
-    `links` holds `node`, `peer` and an integer `weight` in both directions. Each level moves
-    nodes between neighbouring communities and then shrinks every community to one node. Sums
-    are integers and chance comes from hashes, so the result does not depend on partitioning.
+def communities(seats: DataFrame) -> DataFrame:
+    """Each linked `node` with its `strength`, `component` (its community's least node) and `size`.
+
+    `seats` holds distinct pairs of `node` and `group`. Each level moves nodes between communities
+    until no move raises the modularity, and then shrinks every community to one node. Sums are
+    integers and chance comes from hashes, so the result does not depend on partitioning.
     """
-    links, total = materialize_measured(links, F.sum("weight"))
-    level_links = links
-    nodes, modularity = _as_singletons(links, total)
-    labels = nodes.select("node", "label")
+    sizes = seats.groupBy("group").count().where(F.col("count") > 1)
+    seats = materialize(lookup(seats, sizes, "group"))
+    strengths, total = materialize_measured(
+        seats.groupBy("node").agg(F.sum(F.col("count") - 1).alias("strength")), F.sum("strength")
+    )
+    nodes, labels = strengths, strengths.select("node", F.col("node").alias("label"))
+    level_seats = seats.select("node", "group", F.lit(1).cast("long").alias("seats"))
 
-    for level in range(MAX_LEVELS):
-        moved = _move_nodes(level_links, nodes, total, level)
+    for level in count():
+        moved = _move_nodes(level_seats, nodes.withColumn("label", F.col("node")), total, level)
         if moved is None:
             break
-        shrunk = relabel(level_links, moved).groupBy("node", "peer")
-        shrunk = materialize(shrunk.agg(F.sum("weight").alias("weight")))
-        shrunk_nodes, shrunk_modularity = _as_singletons(shrunk, total)
-        gain = shrunk_modularity - modularity
-        if gain <= 0:
-            continue
-        level_links, nodes, modularity = shrunk, shrunk_nodes, shrunk_modularity
+        level_seats = materialize(_pooled(level_seats, moved).withColumnRenamed("label", "node"))
+        nodes = moved.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength"))
         onward = moved.select("node", "label").toDF("label", "next_label")
         labels = lookup(labels, onward, "label").select("node", F.col("next_label").alias("label"))
-        if gain < WORTHWHILE_GAIN:
-            break
 
     # A community falls apart if the node that held it together has left. Its pieces score higher.
     labels = materialize(labels)
-    inner = lookup(lookup(links, labels, "node"), labels.toDF("peer", "label"), ["peer", "label"])
-    return connected_components(labels, inner)
+    labelled = lookup(seats, labels, "node")
+    least = labelled.groupBy("group", "label").agg(F.min("node").alias("peer"))
+    inner = lookup(labelled, least, ["group", "label"]).select("node", "peer").distinct()
+    inner = in_both_directions(inner.where(F.col("node") != F.col("peer")), "node", "peer")
+    return strengths.join(connected_components(labels, inner), "node")
 
 
-def _as_singletons(links: DataFrame, total: float) -> tuple[DataFrame, float]:
-    """Each node with its `strength` in a community of its own, and the modularity of that."""
-    nodes = links.groupBy("node").agg(
-        F.col("node").alias("label"),
-        F.sum("weight").alias("strength"),
-        F.sum(F.when(F.col("node") == F.col("peer"), F.col("weight")).otherwise(0)).alias("inner"),
-    )
-    share = F.col("inner") / total - (F.col("strength") / total) ** 2
-    nodes, modularity = materialize_measured(nodes, F.sum(share.cast("decimal(26, 24)")))
-    return nodes.drop("inner"), float(modularity)
+def _pooled(seats: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `seats` of each `label` in each `group`."""
+    labelled = lookup(seats, nodes.select("node", "label"), "node")
+    return labelled.groupBy("label", "group").agg(F.sum("seats").alias("seats"))
 
 
-def _move_nodes(links: DataFrame, nodes: DataFrame, total: float, level: int) -> DataFrame | None:
-    """The nodes after a few sweeps, or None if no move would raise the modularity."""
-    for sweep in range(SWEEPS_PER_LEVEL):
-        chance = F.xxhash64(F.lit(level), F.lit(sweep), "node") / 2.0**64 + 0.5
-        choices, restless = materialize_measured(
-            _best_labels(links, nodes, total), F.count_if(F.col("best") != F.col("label"))
-        )
-        if not restless:
-            return nodes if sweep else None
-        label = F.when(chance < MOVING_SHARE, F.col("best")).otherwise(F.col("label"))
-        nodes = choices.select("node", label.alias("label"), "strength")
-    return nodes
+def _move_nodes(seats: DataFrame, nodes: DataFrame, total: int, level: int) -> DataFrame | None:
+    """The nodes once none wants to move, or None if none wanted to in the first place.
+
+    Moves that are good alone can be bad together. Such a sweep is taken back and tried with fewer
+    movers, in the end with the keenest alone, so the modularity only ever rises.
+    """
+    current, share = _sweep(seats, nodes, total), MOVING_SHARE
+    for number in range(MAX_SWEEPS):
+        if current.keenest is None:
+            return current.nodes if number else None
+        chance = F.xxhash64(F.lit(level), F.lit(number), "node") / 2.0**64 + 0.5
+        moves = (chance < share) | (F.col("node") == current.keenest)
+        label = F.when(moves, F.col("best")).otherwise(F.col("label"))
+        tried = _sweep(seats, current.nodes.select("node", label.alias("label"), "strength"), total)
+        if tried.quality > current.quality:
+            current, share = tried, min(MOVING_SHARE, 2 * share)
+        else:
+            share /= 2
+    raise RuntimeError(f"Communities did not settle in {MAX_SWEEPS} sweeps.")
 
 
-def _best_labels(links: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
-    """Add `best`: the own or neighbouring community in which a node adds most modularity."""
-    peers = nodes.select(F.col("node").alias("peer"), F.col("label").alias("option"))
+def _sweep(seats: DataFrame, nodes: DataFrame, total: int) -> _Sweep:
+    """Find for each node the own or neighbouring community in which it adds most modularity."""
+    offers = _pooled(seats, nodes).toDF("option", "group", "option_seats")
     options = (
-        lookup(links.where(F.col("node") != F.col("peer")), peers, "peer")
-        .select("node", "option", "weight")
-        .union(nodes.select("node", "label", F.lit(0)))
+        tiled_join(lookup(seats, nodes.select("node", "label"), "node"), offers, ["group"])
+        .withColumn("own_seats", F.when(F.col("option") == F.col("label"), F.col("seats")))
+        .select(
+            "node", "option", F.col("seats") * (F.col("option_seats") - F.zeroifnull("own_seats"))
+        )
+        .toDF("node", "option", "pull")
         .groupBy("node", "option")
-        .agg(F.sum("weight").alias("pull"))
+        .agg(F.sum("pull").alias("pull"))
     )
     volumes = nodes.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("volume"))
-    strength, is_move = F.col("strength"), F.col("option") != F.col("label")
-    others = F.col("volume") - F.when(is_move, 0).otherwise(strength)
-    loss = strength / total * others - F.col("pull")
-    return (
+    pull, strength = (F.col(name).cast("decimal(19, 0)") for name in ("pull", "strength"))
+    is_move = F.col("option") != F.col("label")
+    loss = strength * (F.col("volume") - F.when(is_move, 0).otherwise(strength)) - pull * total
+    best = F.min(F.struct(loss.alias("loss"), is_move, "option"))
+    choices = (
         lookup(lookup(options, volumes, "option"), nodes, "node")
         .groupBy("node", "label", "strength")
-        .agg(F.min(F.struct(loss, is_move, "option"))["option"].alias("best"))
+        .agg(
+            best["option"].alias("best"),
+            best["loss"].alias("best_loss"),
+            F.max(F.when(~is_move, loss)).alias("own_loss"),
+        )
+    )
+    gain = F.col("own_loss") - F.col("best_loss")
+    choices, figures = materialize_observed(
+        choices,
+        quality=-F.sum("own_loss"),
+        keenest=F.max(F.when(gain > 0, F.struct(gain, "node")))["node"],
     )
+    return _Sweep(choices, **figures)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.scratch import materialize
+from musterbook.scratch import materialize_counted
 
 TILE_ROWS = 1000
 
@@ -56,7 +56,7 @@ def tiled_join(
     over all tasks. Keys that fit one tile are not replicated.
     """
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    grids = materialize(
+    grids, large_keys = materialize_counted(
         sides.groupBy(*on)
         .agg(
             F.ceil(F.count_if("_is_left") / tile_rows).alias("_rows"),
@@ -64,6 +64,8 @@ def tiled_join(
         )
         .where(F.col("_rows") * F.col("_columns") > 1)
     )
+    if not large_keys:
+        return spread(left, *on).join(spread(right, *on), list(on))
     tile = [*on, "_row", "_column"]
 
     def in_tiles(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:

@@ -32,8 +32,7 @@ def hops_from_home(
 def server_alliances(roster: DataFrame, excluded_ids: Sequence[str] = ()) -> DataFrame:
     """Connected groups of servers that share more members than their sizes would suggest."""
     members = memberships(people(on_latest_date(roster), excluded_ids))
-    network = co_occurrence(members, "server_id", ["user_id"]).stored()
-    alliances = network.strengths().join(communities(network.skeleton()), "node")
+    alliances = communities(members.select("server_id", "user_id").toDF("node", "group"))
     return alliances.toDF("server_id", "link_weight", "alliance_id", "alliance_size")
 
 

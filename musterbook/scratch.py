@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +63,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and evaluate some aggregates in the same pass."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def materialize_measured(rows: DataFrame, metric: Column) -> tuple[DataFrame, float]:
     """Like `materialize`, and evaluate one numeric aggregate in the same pass (0 if empty)."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, metric.alias("metric")))
-    return table, observation.get["metric"] or 0
+    table, figures = materialize_observed(rows, metric=metric)
+    return table, figures["metric"] or 0
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

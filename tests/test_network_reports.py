@@ -6,6 +6,7 @@ import pytest
 
 from musterbook import Tables
 from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
+from musterbook.operators.graph.meetings import CROWD_ROWS
 from musterbook.plans.network import servers, users
 from musterbook.plans.network.squads import regular_squads
 from musterbook.plans.overlap.pairs import similar_servers
@@ -72,13 +73,25 @@ def test_alliances_are_connected_good_and_repeatable(spark, large_sample_dir):
         (server, sum(links[server].values()), least, size)
         for server, least, size in brute_force.components(inner, links)
     )
-    assert brute_force.modularity(links, alliance) >= 0.3
+    assert brute_force.modularity(links, alliance) >= 0.35
 
     roster = Tables(spark, large_sample_dir).roster
     doubled = roster.union(roster).repartition(5)
     assert bag(servers.server_alliances(doubled, EXCLUDED_USER_IDS)) == bag(rows)
 
 
+def test_members_on_very_many_servers_still_bind_their_alliances(spark):
+    numbers = range(CROWD_ROWS + 1)
+    rows = [
+        listing("04-05", user, f"{block}{number}")
+        for block in "ab"
+        for number in numbers
+        for user in [*(block + name for name in "vwxyz"), *(f"{number}{name}" for name in "pqrs")]
+    ]
+    found = servers.server_alliances(frame(spark, "user_guild", rows))
+    assert bag(found, "alliance_id") == {("a0",): len(numbers), ("b0",): len(numbers)}
+
+
 def test_squads_count_gatherings_of_any_size_per_server(spark):
     times = [at("04-01 20:00") + timedelta(minutes=31 * step) for step in range(12)]
     gatherings = {(time, "1"): set("abcdef") for time in times[:10]}
