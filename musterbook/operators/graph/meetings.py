@@ -8,7 +8,8 @@ crowd of a million that is always the same is then one row, and no meeting is lo
 """
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame
@@ -63,9 +64,71 @@ def co_occurrence(
         materialize(in_both_directions(pairs, "node", "peer")),
         cohorts,
         partial(_cohort_pairs, crowd_seats, group=group, tally=tally),
+        _Crowds(crowd_seats, cohorts, occasion, group),
     )
 
 
+@dataclass(frozen=True)
+class _Crowds:
+    """Sums that go from nodes to their crowds and back, at a cost linear in the `seats`."""
+
+    seats: DataFrame
+    cohorts: DataFrame
+    occasion: Sequence[str]
+    group: Sequence[str]
+
+    def messages(self, sent: DataFrame, tags: Sequence[str]) -> DataFrame:
+        amount = F.sum("amount").alias("amount")
+        pooled = lookup(self.seats, sent, "node").groupBy(*self.group, *tags).agg(amount)
+        received = lookup(self.seats, pooled, self.group).select("node", *tags, "amount")
+        if self._parties is None:
+            return received
+        members, surplus = self._parties
+        pooled = lookup(members, sent, "node").groupBy(F.col("party").alias("peer"), *tags)
+        taken_back = (
+            lookup(surplus, pooled.agg(amount), "peer")
+            .groupBy("party", *tags)
+            .agg(F.sum(-F.col("surplus") * F.col("amount")).alias("amount"))
+        )
+        return received.union(lookup(members, taken_back, "party").select("node", *tags, "amount"))
+
+    def reach(self) -> DataFrame:
+        # A cohort's size travels with it, so the pairs are added up inside their tiles.
+        sized = self.cohorts.groupBy("cohort").count()
+        delegates = sized.select(F.struct("cohort", "count"), "cohort").toDF("cohort", "node")
+        return (
+            _delegate_pairs(self.seats, delegates, self.group, [F.count("*").alias("weight")])
+            .groupBy(F.col("cohort.cohort").alias("cohort"))
+            .agg(F.sum("peer_cohort.count").alias("reach"))
+        )
+
+    @cached_property
+    def _parties(self) -> tuple[DataFrame, DataFrame] | None:
+        """The correction for nodes that share several crowds on one occasion, if there are any.
+
+        A *party* is the nodes that are in the same two or more crowds at once. Returns each `node`
+        with its `party`, and for a `party` and its `peer` the `surplus` of crowds that they share.
+        """
+        members, count = materialize_counted(
+            self.seats.groupBy("node", *self.occasion)
+            .agg(fingerprint(*self.group).alias("party"), F.count("*").alias("crowds"))
+            .where(F.col("crowds") > 1)
+        )
+        if not count:
+            return None
+        seats = self.seats.join(members, ["node", *self.occasion]).select("party", *self.group)
+        shared = co_occurrence(materialize(seats.distinct()), "party", self.group).at_least(2)
+        own = members.select("party", "party", F.col("crowds") - 1).distinct()
+        surplus = shared.links().select("node", "peer", F.col("weight") - 1).union(own)
+        surplus = materialize(surplus.toDF("party", "peer", "surplus"))
+        return members.select("node", "party"), surplus
+
+
+def fingerprint(*columns: str) -> Column:
+    """Aggregate: 128 bits that stand for a set of distinct rows, of any size and in any order."""
+    return F.concat_ws("-", *(F.hex(F.bit_xor(F.xxhash64(F.lit(n), *columns))) for n in (1, 2)))
+
+
 def _meetings(seats: DataFrame, group: Sequence[str]) -> DataFrame:
     """The pairs, with `node` < `peer`, of groups that are known to be small."""
     members = F.col("members")
@@ -79,10 +142,8 @@ def _meetings(seats: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _cohorts(crowd_seats: DataFrame, occasion: Sequence[str], group: Sequence[str]) -> DataFrame:
-    # 128 bits that do not depend on order stand for a node's set of crowds, of any size.
-    fingerprint = [F.hex(F.bit_xor(F.xxhash64(F.lit(half), *group))) for half in (1, 2)]
     attendance = crowd_seats.groupBy("node").agg(
-        F.concat_ws("-", *fingerprint).alias("crowds"),
+        fingerprint(*group).alias("crowds"),
         F.count_distinct(*occasion).alias("cohort_weight"),
     )
     names = attendance.groupBy("crowds").agg(F.min("node").alias("cohort"))
@@ -91,6 +152,14 @@ def _cohorts(crowd_seats: DataFrame, occasion: Sequence[str], group: Sequence[st
 
 def _cohort_pairs(
     crowd_seats: DataFrame, cohorts: DataFrame, group: Sequence[str], tally: Sequence[Column]
+) -> DataFrame:
+    """The links between `cohorts`. The seats of its least node stand for a whole cohort."""
+    delegates = cohorts.select("cohort", F.col("cohort").alias("node")).distinct()
+    return _delegate_pairs(crowd_seats, delegates, group, tally)
+
+
+def _delegate_pairs(
+    crowd_seats: DataFrame, delegates: DataFrame, group: Sequence[str], tally: Sequence[Column]
 ) -> DataFrame:
     """Tally the crowds that two cohorts share, as a blocked matrix product.
 
@@ -98,8 +167,6 @@ def _cohort_pairs(
     cohorts are then counted inside one task, so only seats cross the network, and no task holds
     more than a slice of any crowd.
     """
-    # The seats of its least node stand for a whole cohort.
-    delegates = cohorts.select("cohort", F.col("cohort").alias("node")).distinct()
     seats = materialize(lookup(crowd_seats, delegates, "node").select("cohort", *group))
     largest = seats.groupBy(*group).count().agg(F.max("count")).first()[0] or 1
     tasks = task_count(seats)

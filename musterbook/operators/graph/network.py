@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,18 @@ from musterbook.operators.joins import lookup, tiled_join
 from musterbook.operators.ranking import top_per_group
 from musterbook.scratch import materialize
 
+_LINK = ("node", "peer", "weight", "last_met")
+
+
+class CrowdSums(Protocol):
+    """Sums over all meetings in crowds that need no list of pairs."""
+
+    def messages(self, sent: DataFrame, tags: Sequence[str]) -> DataFrame:
+        """Like `Network.messages` for the crowd weights, with every node its own peer too."""
+
+    def reach(self) -> DataFrame:
+        """Each `cohort` and its `reach`: the nodes that it has met, its own included."""
+
 
 @dataclass(frozen=True)
 class Network:
@@ -26,11 +39,13 @@ class Network:
             two of its members.
         link_cohorts: gives `cohort_pairs` for some of the `cohorts`. That is the costly step, so
             it waits until the cohorts and links that a result cannot need have been ruled out.
+        crowds: spares that step where sums suffice. Filtering or reweighing links forfeits it.
     """
 
     pairs: DataFrame
     cohorts: DataFrame
     link_cohorts: Callable[[DataFrame], DataFrame]
+    crowds: CrowdSums | None = None
 
     @classmethod
     def without_cohorts(cls, links: DataFrame) -> "Network":
@@ -80,6 +95,22 @@ class Network:
         """Every link spelled out in both directions, for results that are lists of links."""
         return self._links_to(_to_members(self.cohort_pairs, self.cohorts))
 
+    def links_above(self, floors: DataFrame) -> DataFrame:
+        """The links from each `node` of `floors` that weigh at least its `floor`.
+
+        Links that fall short are ruled out between cohorts and never spelled out.
+        """
+        is_kept = F.col("weight") >= F.col("floor")
+        direct = lookup(self.pairs, floors, "node").where(is_kept)
+        if not self._has_cohorts:
+            return direct.select(*_LINK)
+        members = materialize(self.cohorts.join(floors, "node"))
+        lowest = members.groupBy("cohort").agg(F.min("floor").alias("floor"))
+        offers = materialize(lookup(self.cohort_pairs, lowest, "cohort").where(is_kept))
+        taken = materialize(tiled_join(members, offers.drop("floor"), ["cohort"]).where(is_kept))
+        peers = self.cohorts.select("cohort", "node").toDF("peer_cohort", "peer")
+        return self._with_crowd_links(direct, tiled_join(taken, peers, ["peer_cohort"]))
+
     def strongest(self, count: int) -> DataFrame:
         """Each node's `count` heaviest links, ties to the least peer, numbered in `place`."""
         order = [F.desc("weight"), "peer"]
@@ -120,40 +151,27 @@ class Network:
         if not self._has_cohorts:
             return direct
         senders = sent.join(self.cohorts, "node")
-        pooled = senders.groupBy(F.col("cohort").alias("peer_cohort"), *tags).agg(
-            F.sum(amount).alias("amount")
-        )
-        per_cohort = (
-            lookup(self.cohort_pairs, pooled, "peer_cohort")
-            .groupBy("cohort", *tags)
-            .agg(F.sum(F.col("weight") * amount).alias("amount"))
-        )
-        return (
-            direct.union(lookup(self.cohorts, per_cohort, "cohort").select("node", *tags, amount))
-            # A member gets back what it put into its cohort's pool, but is not its own peer.
-            .union(senders.select("node", *tags, -F.col("cohort_weight") * amount))
-        )
+        if self.crowds:
+            in_crowds = self.crowds.messages(sent, tags)
+        else:
+            in_crowds = self._through_cohorts(senders, tags)
+        # A member gets back what it put into a pool, but is not its own peer.
+        returned = senders.select("node", *tags, -F.col("cohort_weight") * amount)
+        return direct.union(in_crowds).union(returned)
 
     def strengths(self) -> DataFrame:
         """`node` and `strength`, the sum of its link weights, for every node with a link."""
-        sizes = self.cohorts.groupBy(F.col("cohort").alias("peer_cohort")).count()
-        reach = (
-            lookup(self.cohort_pairs, sizes, "peer_cohort")
-            .groupBy("cohort")
-            .agg(F.sum(F.col("weight") * F.col("count")).alias("reach"))
-        )
-        in_crowds = lookup(self.cohorts, reach, "cohort")
-        return (
-            self.pairs.select("node", self._own_weight().alias("weight"))
-            .union(in_crowds.select("node", F.col("reach") - F.col("cohort_weight")))
-            .groupBy("node")
-            .agg(F.sum("weight").alias("strength"))
-            .where(F.col("strength") > 0)
-        )
+        ones = self.cohorts.withColumn("amount", F.lit(1))
+        if self.crowds:
+            return self._strengths_with(self.crowds.messages(ones.select("node", "amount"), ()))
+        return self._strengths_with(self._through_cohorts(ones, ()))
 
     def degrees(self) -> DataFrame:
         """`node` and `degree`, its number of peers, for every node with a link."""
-        return self.unweighted().strengths().withColumnRenamed("strength", "degree")
+        if self.crowds:
+            reach = lookup(self.cohorts, self.crowds.reach(), "cohort").select("node", "reach")
+            return self.unweighted()._strengths_with(reach).toDF("node", "degree")
+        return self.unweighted().strengths().toDF("node", "degree")
 
     def neighbours(self, nodes: DataFrame) -> DataFrame:
         """The nodes linked to `nodes`, each with the least of them as `peer`.
@@ -183,17 +201,42 @@ class Network:
     def _own_weight() -> Column:
         return F.col("weight") - F.col("crowd_weight")
 
+    def _through_cohorts(self, senders: DataFrame, tags: Sequence[str]) -> DataFrame:
+        """What each cohort's members get from `senders`, their own amounts included."""
+        amount = F.col("amount")
+        pooled = senders.groupBy(F.col("cohort").alias("peer_cohort"), *tags).agg(
+            F.sum(amount).alias("amount")
+        )
+        per_cohort = (
+            lookup(self.cohort_pairs, pooled, "peer_cohort")
+            .groupBy("cohort", *tags)
+            .agg(F.sum(F.col("weight") * amount).alias("amount"))
+        )
+        return lookup(self.cohorts, per_cohort, "cohort").select("node", *tags, amount)
+
+    def _strengths_with(self, in_crowds: DataFrame) -> DataFrame:
+        """Add up the direct weights and `in_crowds`, where a node also counts as its own peer."""
+        return (
+            self.pairs.select("node", self._own_weight().alias("weight"))
+            .union(in_crowds)
+            .union(self.cohorts.select("node", -F.col("cohort_weight")))
+            .groupBy("node")
+            .agg(F.sum("weight").alias("strength"))
+            .where(F.col("strength") > 0)
+        )
+
     def _links_to(self, cohort_peers: DataFrame) -> DataFrame:
         """The direct pairs, and the links from every member of a cohort to `cohort_peers`."""
-        columns = ["node", "peer", "weight", "last_met"]
-        direct = self.pairs.select(*columns)
         if not self._has_cohorts:
-            return direct
+            return self.pairs.select(*_LINK)
         in_crowds = tiled_join(self.cohorts, materialize(cohort_peers), ["cohort"])
+        return self._with_crowd_links(self.pairs, in_crowds)
+
+    def _with_crowd_links(self, direct: DataFrame, in_crowds: DataFrame) -> DataFrame:
         only_in_crowds = in_crowds.where(F.col("node") != F.col("peer")).join(
             self.pairs.where(F.col("crowd_weight") > 0), ["node", "peer"], "left_anti"
         )
-        return direct.union(only_in_crowds.select(*columns))
+        return direct.select(*_LINK).union(only_in_crowds.select(*_LINK))
 
 
 def _to_members(cohort_pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.004)
     that relative tolerance of the exact solution. The links are undirected, so the eigenvalues
     are real, and Chebyshev acceleration gets there in about a third of the plain steps.
     """
-    network = network.stored()
     rank, earlier, target = F.col("rank"), F.col("earlier"), F.col("target")
     state = materialize(network.strengths()).withColumns(
         {"rank": F.lit(1.0), "earlier": F.lit(1.0)}

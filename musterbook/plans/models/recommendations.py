@@ -1,12 +1,13 @@
 """Games that a player may like, from association rules between titles."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.defaults import TRAINING_CUTOFF
-from musterbook.operators.graph.meetings import co_occurrence
+from musterbook.operators.graph.meetings import co_occurrence, fingerprint
 from musterbook.operators.joins import lookup, spread
 from musterbook.operators.periods import before
 from musterbook.operators.ranking import rank_all, top_per_group
@@ -16,7 +17,7 @@ from musterbook.sources.tables import Tables
 
 # "Players of A also play B" is a rule if enough of them do, in number and as a share.
 MIN_SHARED_PLAYERS = 3
-MIN_CONFIDENCE = 0.05
+MIN_CONFIDENCE = Decimal("0.05")
 
 # Added to a title's players, so that a rule with little evidence gets little confidence.
 SHRINKAGE = 5
@@ -27,14 +28,14 @@ _EXACT = "decimal(10, 9)"
 
 def association_rules(played: DataFrame, popularity: DataFrame) -> DataFrame:
     """The `confidence` with which the players of `known_title` also play `title`."""
-    links = co_occurrence(played, "title", ["user_id"]).at_least(MIN_SHARED_PLAYERS).links()
-    pairs = links.select("node", "peer", "weight").toDF("known_title", "title", "shared")
-    known = popularity.select(F.col("title").alias("known_title"), "players")
-    confidence = F.col("shared") / (F.col("players") + SHRINKAGE)
+    known = popularity.select(F.col("title").alias("node"), "players")
+    evidence = F.col("players") + SHRINKAGE
+    floors = known.select("node", (evidence * MIN_CONFIDENCE).alias("floor"))
+    network = co_occurrence(played, "title", ["user_id"]).at_least(MIN_SHARED_PLAYERS)
     return (
-        lookup(pairs, known, "known_title")
-        .where(confidence >= MIN_CONFIDENCE)
-        .select("known_title", "title", confidence.cast(_EXACT).alias("confidence"))
+        lookup(network.links_above(floors), known, "node")
+        .select("node", "peer", (F.col("weight") / evidence).cast(_EXACT))
+        .toDF("known_title", "title", "confidence")
     )
 
 
@@ -42,7 +43,8 @@ def recommend_games(activity: DataFrame, cutoff: date, count: int = 5) -> DataFr
     """The best unplayed titles for every user who played before `cutoff`.
 
     A title's score is the summed confidence of the rules that lead to it from the user's own
-    titles. Ties, and so the places that no rule fills, go to the more popular title.
+    titles. Ties, and so the places that no rule fills, go to the more popular title. Users with
+    the same titles are scored once.
     """
     played = libraries(before(activity, cutoff))
     totals = played.groupBy("title").agg(F.count("*").alias("players"))
@@ -50,20 +52,24 @@ def recommend_games(activity: DataFrame, cutoff: date, count: int = 5) -> DataFr
     ranks = popularity.select("title", "rank")
 
     rules = lookup(association_rules(played, popularity), ranks, "title")
-    known = spread(played, "user_id", "title").withColumnRenamed("title", "known_title")
+    owners = materialize(played.groupBy("user_id").agg(fingerprint("title").alias("library")))
+    delegates = owners.groupBy("library").agg(F.min("user_id").alias("user_id"))
+    played = materialize(played.join(delegates, "user_id").drop("user_id"))
+    known = spread(played, "library", "title").withColumnRenamed("title", "known_title")
     by_rule = lookup(known, materialize(rules), "known_title")
     # Among the first n + count titles, a user with n titles is sure to have `count` unplayed.
     leading_ranks = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank")
     by_popularity = lookup(
-        played.groupBy("user_id").count().select("user_id", leading_ranks), ranks, "rank"
+        played.groupBy("library").count().select("library", leading_ranks), ranks, "rank"
     )
     scores = (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)
-        .groupBy("user_id", "title")
+        .groupBy("library", "title")
         .agg(F.zeroifnull(F.sum("confidence")).alias("score"), F.min("rank").alias("rank"))
-        .join(played, ["user_id", "title"], "left_anti")
+        .join(played, ["library", "title"], "left_anti")
     )
-    return top_per_group(scores, ["user_id"], [F.desc("score"), "rank"], count).select(
+    best = top_per_group(scores, ["library"], [F.desc("score"), "rank"], count)
+    return lookup(owners, best, "library").select(
         "user_id", "place", "title", F.col("score").cast("double")
     )
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook.operators.graph.communities import communities
+from musterbook.operators.graph import communities
 from musterbook.operators.graph.components import connected_components
 from musterbook.operators.graph.cores import core_numbers
 from musterbook.operators.graph.meetings import co_occurrence
@@ -57,6 +57,14 @@ def test_links(network, least):
     assert bag(network.at_least(least).links()) == bag(row for row in links if row[2] >= least)
 
 
+def test_links_above_a_floor_for_each_node(spark, network):
+    floors = {node: int(node) % 6 for node in NODES}
+    found = network.links_above(columns(spark, node=floors, floor=floors.values()))
+    met = brute_force.meetings(SEATS)
+    links = [(*pair, len(times), max(times)) for pair, times in met.items()]
+    assert bag(found) == bag(row for row in links if row[2] >= floors[row[0]])
+
+
 def test_strongest_links(network):
     expected = [
         (node, place, peer, peers[peer])
@@ -116,6 +124,17 @@ def test_occasional_visitors_of_crowds_are_not_compared_for_a_higher_weight(spar
     assert network.at_least(4).cohorts.count() == network.at_least(4).links().count() == 0
 
 
+def test_messages_through_crowds_grow_with_the_seats_and_not_with_the_pairs(spark):
+    # Each of 1,000 users attends a random half of 20 events, so hardly two share a cohort.
+    seats = spark.range(20_000).where(F.hash("id") > 0)
+    visits = seats.selectExpr("id div 20 AS user", "id % 20 AS event")
+    network = co_occurrence(visits, "user", ["event"])
+    sent = spark.range(1000).select(F.col("id").alias("node"), F.lit(1).alias("amount"))
+    assert network.messages(sent).count() == visits.count() + 1000
+    assert network.degrees().count() == network.strengths().count() == 1000
+    assert "cohort_pairs" not in vars(network)
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = links_of(spark, [(number, number + 1) for number in range(499)])
     found = connected_components(chain.select("node").distinct(), chain)
@@ -130,5 +149,12 @@ def test_search_has_no_depth_limit(spark):
 
 def test_communities_part_at_a_bridge_and_keep_a_lone_pair_together(spark):
     pairs = ["ab", "ac", "ad", "bc", "bd", "cd", "de", "ef", "eg", "eh", "fg", "fh", "gh", "xy"]
-    found = communities(links_of(spark, pairs)).select("node", "component")
+    seats = columns(spark, node="".join(pairs), group=[pair for pair in pairs for _ in pair])
+    found = communities.communities(seats).select("node", "component")
     assert dict(found.collect()) == dict(zip("abcdefghxy", "aaaaeeeexx"))
+
+
+def test_communities_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(communities, "MAX_SWEEPS", 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        communities.communities(columns(spark, node="ab", group="xx"))
