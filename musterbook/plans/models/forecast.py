@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from musterbook.defaults import TRAINING_CUTOFF
 from musterbook.functions.times import hour_from_number, hour_number, midnight
-from musterbook.operators.periods import before, during
+from musterbook.operators.periods import before
 from musterbook.plans.voice.online import hourly_online
 from musterbook.sources.tables import Tables
 
 WEEK_HOURS = 168
+FULL_WEIGHT = 1_000_000
 
 # One hour of one weekday has only a few past values, so it mostly follows the daily profile.
 WEEKDAY_SHARE = 0.25
 
 
-def forecast_hourly_online(voice: DataFrame, cutoff: date, history_weeks: int = 4) -> DataFrame:
+def forecast_hourly_online(voice: DataFrame, cutoff: date, half_life_days: int = 14) -> DataFrame:
     """Predicted and actual online of every known server for the 168 hours from `cutoff`.
 
-    The forecast blends two averages of the weeks before the cut-off: the same hour of any day,
-    and the same hour of the same weekday. Recent hours weigh more. Quiet hours count as 0, but
-    hours before a server was first heard do not count at all.
+    The forecast blends two averages of all history before the cut-off: the same hour of any day,
+    and the same hour of the same weekday. An hour's weight halves every `half_life_days`. Quiet
+    hours count as 0, but hours before a server was first heard do not count at all.
     """
     start = midnight(cutoff)
     start_hour = hour_number(F.lit(start))
@@ -31,23 +32,24 @@ def forecast_hourly_online(voice: DataFrame, cutoff: date, history_weeks: int =
         .groupBy("server_id")
         .agg((hour_number(F.min("datetime")) - start_hour).alias("first_hour"))
     )
-    nearby = during(voice, start - timedelta(weeks=history_weeks), start + timedelta(weeks=1))
 
     def weight(hour: Column) -> Column:
-        return hour + history_weeks * WEEK_HOURS + 1
+        """A positive integer, so that sums do not depend on the order of adding."""
+        return F.floor(FULL_WEIGHT * F.pow(2.0, hour / (24 * half_life_days))) + 1
 
     hour, online = hour_number("hour_start") - start_hour, F.col("online_users")
     observed = (
-        hourly_online(nearby)
+        hourly_online(before(voice, cutoff + timedelta(weeks=1)))
         .groupBy("server_id", F.pmod(hour, WEEK_HOURS).alias("slot"))
         .agg(
             F.sum(F.when(hour < 0, online * weight(hour))).alias("weighted_users"),
             F.sum(F.when(hour >= 0, online)).alias("actual_users"),
         )
     )
-    past_hours = [F.col("slot") - week * WEEK_HOURS for week in range(1, history_weeks + 1)]
-    exposure = sum(
-        F.when(past >= F.col("first_hour"), weight(past)).otherwise(0) for past in past_hours
+    exposure = F.aggregate(
+        F.sequence(F.col("slot").cast("long"), "first_hour", F.lit(-WEEK_HOURS).cast("long")),
+        F.lit(0).cast("long"),
+        lambda total, past: total + F.when(past < 0, weight(past)).otherwise(0),
     )
     slots = (
         servers.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from musterbook.defaults import TRAINING_CUTOFF
 from musterbook.functions.times import day_of
-from musterbook.operators.periods import between_dates
+from musterbook.operators.periods import before
 from musterbook.operators.presence import count_polls
-from musterbook.scratch import materialize
+from musterbook.scratch import materialize, materialize_measured
 from musterbook.sources.tables import Tables
 
 WEEK = timedelta(days=7)
@@ -22,8 +22,13 @@ SCORE_DIGITS = 6
 
 
 def _examples(user_days: DataFrame, cutoff: date) -> DataFrame:
-    """The users of the week before `cutoff`: features from before it, the outcome from after."""
-    days_before = F.datediff(F.lit(cutoff), "day")
+    """The users of each week: features from up to its end, the outcome from the week after.
+
+    `weeks_back` is 0 for the week that ends at `cutoff`. A day belongs to three examples.
+    """
+    age = F.datediff(F.lit(cutoff), "day")
+    own_week = F.floor((age - 1) / 7)
+    days_before = age - 7 * F.col("weeks_back")
     last_week, fortnight = days_before.between(1, 7), days_before.between(1, 14)
     regularity = F.count_if(fortnight) / 14
     silent_days = F.min(F.when(last_week, days_before)) - 1
@@ -31,7 +36,8 @@ def _examples(user_days: DataFrame, cutoff: date) -> DataFrame:
     # A few silent days say much about a daily visitor and little about a weekly one.
     features = F.array(regularity, intensity, silent_days, silent_days * regularity)
     return (
-        user_days.groupBy("user_id")
+        user_days.withColumn("weeks_back", F.explode(F.sequence(own_week - 1, own_week + 1)))
+        .groupBy("user_id", "weeks_back")
         .agg(
             F.count_if(last_week).alias("active_days"),
             (F.count_if(days_before.between(-6, 0)) == 0).alias("lapsed"),
@@ -62,14 +68,18 @@ def _learn_score(examples: DataFrame) -> Column:
 def predict_voice_lapse(voice: DataFrame, cutoff: date) -> DataFrame:
     """For each user of the week before `cutoff`, the chance of no voice in the week after it.
 
-    A logistic regression on recency, frequency and intensity learns the same question one week
-    earlier, where the answer is known before the cut-off. `lapsed` is what really happened.
+    A logistic regression on recency, frequency and intensity learns the same question from the
+    week before, and from every earlier week whose fortnight of features the history covers.
+    `lapsed` is what really happened.
     """
-    four_weeks = between_dates(voice, cutoff - 3 * WEEK, cutoff + WEEK - timedelta(days=1))
-    user_days = materialize(count_polls(four_weeks, "user_id", day_of().alias("day")))
-    score = F.round(_learn_score(_examples(user_days, cutoff - WEEK)), SCORE_DIGITS)
-    return _examples(user_days, cutoff).select(
-        "user_id", "active_days", "lapsed", score.alias("lapse_score")
+    user_days, history_days = materialize_measured(
+        count_polls(before(voice, cutoff + WEEK), "user_id", day_of().alias("day")),
+        F.max(F.datediff(F.lit(cutoff), "day")),
+    )
+    examples, weeks_back = _examples(user_days, cutoff), F.col("weeks_back")
+    score = _learn_score(examples.where(weeks_back.between(1, max(1, history_days // 7 - 2))))
+    return examples.where(weeks_back == 0).select(
+        "user_id", "active_days", "lapsed", F.round(score, SCORE_DIGITS).alias("lapse_score")
     )
 
 

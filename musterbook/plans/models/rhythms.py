@@ -15,8 +15,7 @@ from musterbook.sources.tables import Tables
 HOURS = range(24)
 RESTARTS = 3
 MAX_STEPS = 300
-SERVERS_PER_TASK = 250_000
-MIN_TASKS = 4
+TASKS = 4
 
 
 def hourly_profiles(voice: DataFrame) -> DataFrame:
@@ -43,11 +42,11 @@ def _distance_to(centre: Column | str) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
-def _learn_centres(profiles: DataFrame, servers: int, clusters: int) -> list[list[float]]:
+def _learn_centres(profiles: DataFrame, clusters: int, tasks: int) -> list[list[float]]:
     """The centres of the best of a few k-means runs."""
-    # K-means draws its first centres per partition, so the layout must follow from the data alone.
+    # K-means draws its first centres per partition, so the layout must be the same every time.
     vectors = (
-        profiles.repartition(max(MIN_TASKS, servers // SERVERS_PER_TASK), "server_id")
+        profiles.repartition(tasks, "server_id")
         .sortWithinPartitions("server_id")
         .select(array_to_vector(F.col("profile")).alias("features"))
     )
@@ -57,18 +56,22 @@ def _learn_centres(profiles: DataFrame, servers: int, clusters: int) -> list[lis
         for seed in range(RESTARTS)
     }
     models = concurrently(profiles.sparkSession, fits).values()
+    if any(model.summary.numIter >= MAX_STEPS for model in models):
+        raise RuntimeError(f"K-means did not converge in {MAX_STEPS} steps.")
     # Runs that find the same clusters differ only by float noise; the first of them wins.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def cluster_server_rhythms(voice: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_server_rhythms(voice: DataFrame, clusters: int = 4, tasks: int = TASKS) -> DataFrame:
     """Each server's k-means cluster by hourly profile, and its distance from the cluster's mean.
 
     Profiles are shares, so a small and a large server with the same evening peak go together.
+    The fit runs in `tasks` tasks whatever the size of the data; like a seed, that number picks the
+    starting centres.
     """
     profiles, servers = materialize_counted(hourly_profiles(voice))
-    centres = _learn_centres(profiles, servers, clusters) if servers else [[0.0] * len(HOURS)]
+    centres = _learn_centres(profiles, clusters, tasks) if servers else [[0.0] * len(HOURS)]
     distances = F.array(*(_distance_to(F.lit(centre)) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     assigned = profiles.withColumn("cluster_id", nearest.cast("int"))
@@ -80,6 +83,8 @@ def cluster_server_rhythms(voice: DataFrame, clusters: int = 4) -> DataFrame:
     )
 
 
-def run_cluster_server_rhythms(spark: SparkSession, table_dir: str, clusters: int = 4) -> DataFrame:
+def run_cluster_server_rhythms(
+    spark: SparkSession, table_dir: str, clusters: int = 4, tasks: int = TASKS
+) -> DataFrame:
     """Servers grouped by their busy hours."""
-    return cluster_server_rhythms(Tables(spark, table_dir).voice, clusters)
+    return cluster_server_rhythms(Tables(spark, table_dir).voice, clusters, tasks)

@@ -55,11 +55,16 @@ def test_forecast(tables):
     assert [row.predicted_users for row in blind] == [row.predicted_users for row in rows]
 
 
-def test_forecast_for_a_brand_new_and_a_long_dead_server(spark):
-    rows = [sighting("03-30 23:30", server="new"), sighting("01-01", server="dead")]
-    found = forecast_hourly_online(frame(spark, "voice_users", rows), TRAINING_CUTOFF)
-    expected = {("new", 1.0): 7, ("new", 0.0): 161, ("dead", 0.0): 168}
-    assert bag(found, "server_id", "predicted_users") == expected
+def test_forecast_for_a_brand_new_and_a_long_quiet_server(spark):
+    rows = [sighting(f"02-{day:02} 20:00", server="quiet") for day in range(1, 28)]
+    voice = frame(spark, "voice_users", [*rows, sighting("03-30 23:30", server="new")])
+    found = forecast_hourly_online(voice, TRAINING_CUTOFF).collect()
+    busy = [row for row in found if row.predicted_users]
+    assert bag((row.server_id, row.hour_start.hour) for row in busy) == {
+        ("new", 23): 7,
+        ("quiet", 20): 7,
+    }
+    assert all(row[3] == 1 if row.server_id == "new" else 0.1 < row[3] < 0.25 for row in busy)
 
 
 def test_lapse_prediction(tables):
@@ -85,6 +90,19 @@ def test_lapse_prediction_without_anything_to_learn_from(spark):
     assert bag(predict_voice_lapse(voice, TRAINING_CUTOFF)) == bag([("ann", 1, True, 0.5)])
 
 
+def test_lapse_prediction_learns_from_weeks_long_past(spark):
+    # The only examples are two visits in February after which the user stayed away.
+    visits = ["01-01", "02-04", "02-18", "03-30"]
+    voice = frame(spark, "voice_users", map(sighting, visits))
+    assert bag(predict_voice_lapse(voice, TRAINING_CUTOFF)) == bag([("ann", 1, True, 0.75)])
+
+
+def test_server_rhythms_that_do_not_converge_are_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("musterbook.plans.models.rhythms.MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        cluster_server_rhythms(Tables(spark, awkward_dir).voice)
+
+
 def test_server_rhythms(tables):
     query = """
         SELECT server_id, hour(datetime), count(DISTINCT (user_id, datetime))
