@@ -1,5 +1,7 @@
 """Expressions that interpret the nested parts of a landed poll record."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,17 +12,24 @@ VOICE_CHANNEL_TYPE = 2
 GAME_ACTIVITY_TYPE = "playing"
 
 _CHANNEL_LIST = "array<struct<id:string, type:variant, name:string>>"
+_END_MARK = uuid.uuid4().hex
 
 
 def channel_list(payload: Column) -> Column:
     """The channels in a fetched payload, or null unless the payload is exactly one JSON array.
 
     Going through a variant keeps the good elements of an array that also has odd ones, and
-    refuses a lone error object, which `from_json` would wrap in an array. The braces around
-    the payload turn trailing junk, which the parser would not look at, into a syntax error.
+    refuses a lone error object, which `from_json` would wrap in an array. The parser does not look
+    at trailing junk, so a mark that no payload can know must come right after the one value.
     """
-    document = F.try_parse_json(F.concat(F.lit('{"channels":'), payload, F.lit("}")))
-    return F.try_variant_get(document, "$.channels", _CHANNEL_LIST)
+
+    def channels(document: Column) -> Column:
+        is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(document, "$[0]", _CHANNEL_LIST))
+
+    marked = F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]'))
+    # As the argument of a lambda, the document is parsed once for both of its uses.
+    return F.transform(F.array(F.try_parse_json(marked)), channels)[0]
 
 
 def voice_channels(payload: Column) -> Column:

@@ -94,8 +94,11 @@ class HistoryTable(_DatedFolder):
         return self.read([first_day + timedelta(days=offset) for offset in range(7)])
 
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one load wrote."""
-        return self.read().where(F.col(LOAD_ID) == load_id).select(*self.schema.names)
+        """The rows that one load wrote. The files of other loads are not listed."""
+        paths = [self._load_path(day, load_id) for day in self._dates_of_load(load_id)]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame, load_id: str) -> int:
         """Store `rows` by column name, repeats included, and return their number."""
@@ -143,11 +146,16 @@ class HistoryTable(_DatedFolder):
         """Note that a load has begun, and return the dates that it wrote if it ran before."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
             raise ValueError(f"A load id may hold only letters, digits, _ and -: {load_id!r}")
-        stored, marker = self.dates(), f"{self.path}/_loads/{load_id}"
-        if not files.exists(self.spark, marker):
-            files.make_marker(self.spark, marker)
-            return set()
-        return {day for day in stored if files.exists(self.spark, self._load_path(day, load_id))}
+        marker = f"{self.path}/_loads/{load_id}"
+        if files.exists(self.spark, marker):
+            return self._dates_of_load(load_id)
+        self.dates()  # Refuses a folder in another layout before anything is put into it.
+        files.make_marker(self.spark, marker)
+        return set()
+
+    def _dates_of_load(self, load_id: str) -> set[date]:
+        paths = {day: self._load_path(day, load_id) for day in self.dates()}
+        return {day for day, path in paths.items() if files.exists(self.spark, path)}
 
 
 class SummaryTable(_DatedFolder):

@@ -17,17 +17,19 @@ from musterbook.streaming.deliveries import for_each_delivery
 def stream_snapshots(
     spark: SparkSession,
     landing_dir: str,
-    tracked: DataFrame,
+    tracked: DataFrame | str,
     table_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each record that lands to the voice, game and size tables, exactly once.
 
     A stop between the three writes is harmless: the delivery is replayed under its old load id.
+    If `tracked` is the path of a Parquet table, each delivery reads it anew.
     """
 
     def store(landed: DataFrame, load_id: str) -> None:
-        store_polls(landed, tracked, Tables(spark, table_dir), load_id)
+        listed = spark.read.parquet(tracked) if isinstance(tracked, str) else tracked
+        store_polls(landed, listed, Tables(spark, table_dir), load_id)
 
     progress_dir = f"{table_dir}/progress/snapshots"
     return for_each_delivery(watch_polls(spark, landing_dir), store, progress_dir, interval)
@@ -43,10 +45,9 @@ def stream_rosters(
 ) -> StreamingQuery:
     """Load each export that arrives in `export_dir` exactly once, then call `after_load`."""
 
-    def load(arrivals: DataFrame, _: str) -> None:
-        # Only names come here, and a delivery has a bounded number of files.
-        names = sorted({row.file_name for row in arrivals.collect()})
-        load_rosters(spark, export_dir, table_dir, run_at, names)
+    def load(*_: object) -> None:
+        # The stream says that the folder has changed, and the audit which files are due.
+        load_rosters(spark, export_dir, table_dir, run_at)
         if after_load:
             after_load()
 

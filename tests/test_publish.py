@@ -105,10 +105,10 @@ def test_the_roster_stream_takes_each_file_once(spark, folder):
         stream_rosters(spark, exports, folder, at("04-06")).awaitTermination()
 
     deliver({"a.txt": export_text("a", "a"), "bad.txt": "x", "c.log": export_text("c")})
-    # A name that looks like a glob makes Spark's file source offer the whole folder again.
-    deliver({"[b].txt": export_text("b"), "empty.txt": ""})
+    deliver({"[b] 03:00.txt": export_text("b"), "empty.txt": ""})
+    deliver({"_c.txt": export_text("c"), ".d.txt": export_text("d"), "a.txt": export_text("e")})
     deliver({})
-    assert values(Tables(spark, folder).roster, "user_id") == ["a", "a", "b"]
+    assert values(Tables(spark, folder).roster, "user_id") == list("aabcde")
 
 
 def test_each_delivery_replaces_the_report(spark, folder, table_dir, monkeypatch):

@@ -7,10 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from musterbook import Tables
-from musterbook.ingest.snapshots import SNAPSHOT_TABLES, load_snapshots, unreadable_table
+from musterbook.ingest.audits import snapshot_audit
+from musterbook.ingest.snapshots import (
+    SNAPSHOT_TABLES,
+    load_snapshots,
+    unreadable_table,
+    voice_rows,
+)
+from musterbook.plans.voice.channels import voice_channel_catalog
 from musterbook.sources.store import HistoryTable
 from musterbook.streaming.loads import stream_snapshots
-from tests.support import at, bag, fail_once, frame, poll, write_files
+from tests.support import at, bag, fail_once, frame, poll, values, write_files
 
 CHANNELS = [
     {"id": "1", "type": 2, "name": " Lobby "},
@@ -65,6 +72,29 @@ def test_faulty_records_lose_only_what_they_must(spark, folder, tracked):
     )
 
 
+def test_a_channel_list_with_anything_after_it_lists_nothing(spark, tracked):
+    endings = ["}", "}junk", ',"x":1', "]", "]junk", ',"x"', ",[]"]
+    states = [{"channel_id": "1", "member_ids": ["ann"]}]
+    rows = [poll(channels_json=json.dumps(CHANNELS) + end, voice_states=states) for end in endings]
+    polls = frame(spark, "server_polls", rows)
+    assert voice_rows(polls, tracked).count() == voice_channel_catalog(polls).count() == 0
+    assert values(snapshot_audit(polls, tracked), "failed_channel_lists") == [len(endings)]
+
+
+def test_a_running_stream_follows_the_list_of_tracked_servers(spark, folder, tracked):
+    listed, landing = f"{folder}/tracked", write_files(f"{folder}/landing", {"a.json": record()})
+    tracked.limit(0).write.parquet(listed)
+    query = stream_snapshots(spark, landing, listed, folder, interval="1 second")
+    try:
+        query.processAllAvailable()
+        tracked.write.mode("append").parquet(listed)
+        write_files(landing, {"b.json": record()})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sizes_of(spark, folder) == [1, 2, 2]
+
+
 def test_empty_input_leaves_empty_readable_tables(spark, folder, tracked):
     result = load_snapshots(spark, write_files(f"{folder}/landing", {}), tracked, folder)
     assert result.rows.count() == 0
