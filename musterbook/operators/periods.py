@@ -4,6 +4,8 @@ Each filter compares `datetime` with constants, which Parquet checks against its
 statistics. On a stored history it also names the partition column, so other dates are not read.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
@@ -42,9 +44,9 @@ def since(rows: DataFrame, day: date) -> DataFrame:
     return during(rows, midnight(day), None)
 
 
-def between_dates(rows: DataFrame, first: date, last: date) -> DataFrame:
-    """Rows of the dates `first` through `last`."""
-    return during(rows, midnight(first), midnight(last + timedelta(days=1)))
+def between_dates(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Rows of the dates `first` through `last`. None leaves that side open."""
+    return during(rows, first and midnight(first), last and midnight(last + timedelta(days=1)))
 
 
 def on_dates(rows: DataFrame, days: Collection[date]) -> DataFrame:
@@ -65,11 +67,24 @@ def dates_of(rows: DataFrame) -> list[date]:
     return sorted(row[0] for row in rows.select(_row_date(rows)).distinct().collect())
 
 
+def files_by_date(rows: DataFrame) -> dict[date, list[str]]:
+    """The sorted files below each date folder of a stored history; nothing for other tables."""
+    found = defaultdict(list)
+    for file in sorted(rows.inputFiles()) if PARTITION_DATE in rows.columns else []:
+        if dated := re.fullmatch(rf".*/{PARTITION_DATE}=([\d-]+)/(.*)", file):
+            found[date.fromisoformat(dated[1])].append(dated[2])
+    return dict(found)
+
+
 def latest_date(rows: DataFrame) -> date:
     """The greatest date of `rows`, fetched now so that filters on it can prune.
 
-    Without rows it is the start of 1970, which selects nothing from them either.
+    Without rows it is the start of 1970, which selects nothing from them either. Of a stored
+    history, only the newest folder is opened if it has any of the rows.
     """
+    newest = max(files_by_date(rows), default=None)
+    if newest and not rows.where(F.col(PARTITION_DATE) == newest).isEmpty():
+        return newest
     return rows.select(F.max(_row_date(rows))).first()[0] or EPOCH
 
 

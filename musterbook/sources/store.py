@@ -5,7 +5,7 @@ One job writes to a table at a time, except that loads with different ids may ap
 
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from musterbook.functions.times import day_of
+from musterbook.operators.joins import lookup
 from musterbook.operators.periods import between_dates
+from musterbook.operators.ranking import top_per_group
+from musterbook.scratch import materialize
 from musterbook.sources import files
 from musterbook.sources.schemas import DATE, LOAD_ID, PARTITION_DATE, TEXT, record
 
 KEPT_VERSIONS = 3
+CHANGES_PER_VERSION = 16
 
 
 def new_load_id() -> str:
@@ -179,6 +183,23 @@ class SummaryTable(_DatedFolder):
         for day in outdated - filled:
             self._empty(self._date_path(day))
 
+    def revise(self, rows: DataFrame, keys: DataFrame, days: Collection[date]) -> None:
+        """Make `rows` all that the `keys` have on `days`. Only dates that change are rewritten.
+
+        `keys` has some of the table's columns. Neither `rows` nor the table may repeat a row.
+        """
+        schema, day = self._stored_schema(), F.col(self.date_column)
+        rows = rows.select(*schema.names).where(day.isin(*days))
+        if set(self.dates()).isdisjoint(days):
+            self.replace_dates(rows)
+            return
+        rows, stored = materialize(rows), self._scan(schema, days)
+        both = rows.union(lookup(stored, keys, keys.columns, "left_semi"))
+        differing = both.groupBy(*schema.names).count().where(F.col("count") == 1)
+        if changed := [row[0] for row in differing.select(day).distinct().collect()]:
+            others = lookup(stored, keys, keys.columns, "left_anti")
+            self.replace_dates(rows.union(others).where(day.isin(changed)), changed)
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -232,3 +253,46 @@ class VersionedTable(VersionedFolder):
         """Put `rows` in force."""
         with self.next_version() as folder:
             rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
+
+
+@dataclass(frozen=True)
+class KeyedTable(VersionedTable):
+    """A table with one row per `key`, in which a small change writes little.
+
+    Changed rows are put beside the version in force, and now and then folded into a new one.
+    """
+
+    key: Sequence[str]
+
+    def read(self) -> DataFrame:
+        """The rows in force; none before the first write."""
+        rows, count = super().read(), self._change_count()
+        if not count:
+            return rows
+        paths = [self._change_path(number) for number in range(1, count + 1)]
+        reader = self.spark.read.schema(self.schema).option("basePath", self._changes())
+        newest = top_per_group(reader.parquet(*paths), self.key, [F.desc("change")], 1)
+        unchanged = lookup(rows, newest.select(*self.key), self.key, "left_anti")
+        return unchanged.union(newest.select(*self.schema.names))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put `rows` in force in place of those with their keys."""
+        number, rows = self._change_count() + 1, rows.select(*self.schema.names)
+        if not self.exists():
+            self.write(rows)
+            return
+        rows.write.mode("overwrite").parquet(self._change_path(number))
+        files.make_marker(self.spark, f"{self._changes()}/complete/{number}")
+        if number >= CHANGES_PER_VERSION:
+            self.write(self.read())
+
+    def _changes(self) -> str:
+        return f"{self.current()}/_changes"
+
+    def _change_path(self, number: int) -> str:
+        return f"{self._changes()}/change={number}"
+
+    def _change_count(self) -> int:
+        if not self.exists():
+            return 0
+        return len(files.child_names(self.spark, f"{self._changes()}/complete"))

@@ -4,26 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import join_sorted
-from musterbook.operators.periods import before, latest_date, since
+from musterbook.operators.joins import lookup
+from musterbook.operators.periods import on_dates
 from musterbook.plans.members.profiles import PROFILE, appearances, fold_appearances
 from musterbook.scratch import scratch_path
-from musterbook.sources.store import VersionedTable
+from musterbook.sources.changes import changed_dates
+from musterbook.sources.store import KeyedTable
 from musterbook.sources.tables import Tables
 
 
-def profile_table(spark: SparkSession, path: str) -> VersionedTable:
+def profile_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored profiles. Display names are an array, because a name may hold the separator."""
-    return VersionedTable(spark, path, PROFILE)
+    return KeyedTable(spark, path, PROFILE, ["user_id"])
 
 
-def merge_profiles(table: VersionedTable, load: DataFrame) -> None:
+def merge_profiles(table: KeyedTable, load: DataFrame) -> None:
     """Update known members from the roster rows in `load`, and insert new ones.
 
     A stored profile competes with the new rows under the rule that built it. So the order of
     loads does not matter, an old load overwrites nothing newer, and a repeat changes nothing.
+    Only the members of `load` are written.
     """
-    stored = table.read().withColumn("user_display_name", F.explode_outer("display_names"))
-    table.write(fold_appearances(appearances(load).unionByName(stored.drop("display_names"))))
+    arrived = appearances(load)
+    stored = lookup(table.read(), arrived.select("user_id"), "user_id", "left_semi")
+    stored = stored.withColumn("user_display_name", F.explode_outer("display_names"))
+    table.upsert(fold_appearances(arrived.unionByName(stored.drop("display_names"))))
+
+
+def refresh_profiles(roster: DataFrame, path: str) -> DataFrame:
+    """Merge the dates of `roster` that are new or have changed into the profiles at `path`.
+
+    The first run builds the table from the dates before the latest, and then merges that one.
+    """
+    table = profile_table(roster.sparkSession, path)
+    with changed_dates(roster, f"{path}/merged") as changed:
+        days = sorted(changed)
+        for part in filter(None, [days] if table.exists() else [days[:-1], days[-1:]]):
+            merge_profiles(table, on_dates(roster, part))
+    return table.read()
 
 
 def readable_profiles(profiles: DataFrame) -> DataFrame:
@@ -34,17 +52,6 @@ def readable_profiles(profiles: DataFrame) -> DataFrame:
 def run_member_profile_upsert(
     spark: SparkSession, table_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge the new roster loads into the profiles in `store_dir`, and return them all.
-
-    New means from the last merged date on, so a run catches up on days that it missed. The first
-    run builds the table from the dates before the latest.
-    """
-    roster = Tables(spark, table_dir).roster
-    table = profile_table(spark, store_dir or scratch_path(spark, "profiles"))
-    if table.exists():
-        first_new = latest_date(table.read().withColumnRenamed("last_seen", "datetime"))
-    else:
-        first_new = latest_date(roster)
-        merge_profiles(table, before(roster, first_new))
-    merge_profiles(table, since(roster, first_new))
-    return readable_profiles(table.read())
+    """Merge new and late roster loads into the profiles in `store_dir`, and return them all."""
+    path = store_dir or scratch_path(spark, "profiles")
+    return readable_profiles(refresh_profiles(Tables(spark, table_dir).roster, path))

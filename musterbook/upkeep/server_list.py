@@ -2,37 +2,36 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from musterbook.ingest.snapshots import server_metadata
 from musterbook.operators.ranking import top_per_group
 from musterbook.scratch import materialize, scratch_path
-from musterbook.sources.schemas import SERVER_FULL_INFO
+from musterbook.sources.schemas import SERVER_FULL_INFO, SERVER_METADATA, TIME, record
 from musterbook.sources.store import VersionedTable
 from musterbook.sources.tables import Tables
 
 POLLED = ("server_name", "language", "created_at", "vanity_url", "owner_id")
 SET_BY_HAND = ("faction", "clan_name")
 
+_POLLED_DETAILS = StructType([*SERVER_METADATA, *record(landed_at=TIME)])
+
 
 def server_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored server list, with all its seasons."""
     return VersionedTable(spark, path, SERVER_FULL_INFO)
 
 
-def _newest_per_server(
-    rows: DataFrame, times: list[str], values: list[str], name: str
-) -> DataFrame:
-    """Each server's row with the greatest `times`, then the least `values`, as one struct."""
+def _newest_per_server(rows: DataFrame, times: list[str], values: list[str]) -> DataFrame:
+    """Each server's row with the greatest `times`, then the least `values`."""
     order = [*map(F.desc, times), *map(F.asc_nulls_last, values)]
-    newest = top_per_group(rows, ["server_id"], order, 1)
-    return newest.select("server_id", F.struct("datetime", *values).alias(name))
+    return top_per_group(rows, ["server_id"], order, 1)
 
 
-def _merged(listed: DataFrame, polls: DataFrame, season: int | None) -> DataFrame:
-    target = _newest_per_server(listed, ["datetime"], [*POLLED, *SET_BY_HAND], "listed")
-    source = _newest_per_server(
-        server_metadata(polls, "landed_at"), ["datetime", "landed_at"], [*POLLED], "polled"
-    )
+def _merged(listed: DataFrame, polled: DataFrame, season: int | None) -> DataFrame:
+    listed = _newest_per_server(listed, ["datetime"], [*POLLED, *SET_BY_HAND])
+    target = listed.select("server_id", F.struct("*").alias("listed"))
+    source = polled.select("server_id", F.struct("*").alias("polled"))
 
     def details(side: str) -> Column:
         return F.struct(*(F.col(side)[name].alias(name) for name in POLLED))
@@ -61,33 +60,35 @@ def _merged(listed: DataFrame, polls: DataFrame, season: int | None) -> DataFram
     )
 
 
-def merge_server_details(table: VersionedTable, polls: DataFrame) -> DataFrame:
-    """Merge each server's newest polled details into the highest season of `table`.
+def merge_server_details(table: VersionedTable, by_hand: DataFrame, polls: DataFrame) -> DataFrame:
+    """Store the list `by_hand` in `table`, with the newest polled details in its highest season.
 
-    That season is left with one row per server, and other seasons stay as they are. Returns the
-    season's rows with what happened to each: `inserted`, `updated` or `unchanged`.
+    That season is left with one row per server, and other seasons stay as they are. The newest
+    details ever polled are kept beside the table, so each run takes in hand edits and new seasons
+    and needs only the new `polls`. Returns the season's rows, each marked `inserted`, `updated`,
+    or `unchanged` if the polls add nothing to the list or to what was stored.
     """
-    stored = table.read()
-    season = stored.select(F.max("season")).first()[0]
+    polled = VersionedTable(table.spark, f"{table.path}/polled", _POLLED_DETAILS)
+    details = server_metadata(polls, "landed_at").unionByName(polled.read())
+    polled.write(_newest_per_server(details, ["datetime", "landed_at"], [*POLLED]))
+
+    season = by_hand.select(F.max("season")).first()[0]
     is_current = F.coalesce(F.col("season") == F.lit(season), F.lit(False))
-    merged = materialize(_merged(stored.where(is_current), polls, season))
-    others, current = stored.where(~is_current), merged.drop("merge_action")
-    if season is None:
-        # Without any season, the rows of an earlier merge are among the others.
-        current = current.subtract(others)
-    table.write(others.unionByName(current))
+    columns = SERVER_FULL_INFO.names
+    stored = table.read().distinct().withColumn("earlier_action", F.lit("unchanged"))
+    merged = materialize(
+        lookup(_merged(by_hand.where(is_current), polled.read(), season), stored, columns, "left")
+        .withColumn("merge_action", F.coalesce("earlier_action", "merge_action"))
+        .drop("earlier_action")
+    )
+    table.write(by_hand.where(~is_current).select(*columns).union(merged.select(*columns)))
     return merged.drop("datetime")
 
 
 def run_server_dimension_merge(
     spark: SparkSession, table_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge polled details into the server list in `store_dir`, and report each server's change.
-
-    The first run starts that list as a copy of the hand-kept one.
-    """
+    """Merge polled details and the hand-kept server list in `store_dir`; report each change."""
     tables = Tables(spark, table_dir)
     table = server_table(spark, store_dir or scratch_path(spark, "servers"))
-    if not table.exists():
-        table.write(tables.servers)
-    return merge_server_details(table, tables.polls)
+    return merge_server_details(table, tables.servers, tables.polls)

@@ -10,6 +10,7 @@ from musterbook.ingest.snapshots import voice_rows
 from musterbook.operators.periods import dates_of, on_dates
 from musterbook.plans.voice.online import online_per_poll
 from musterbook.scratch import materialize, scratch_path
+from musterbook.sources.changes import changed_dates
 from musterbook.sources.schemas import COUNT, DATE, TEXT, VOICE_USERS, record
 from musterbook.sources.store import SummaryTable
 from musterbook.sources.tables import Tables
@@ -61,12 +62,12 @@ def run_daily_voice_refresh(
 ) -> DataFrame:
     """Bring the daily voice summary in `store_dir` up to date with the landed polls.
 
-    Before that it catches up with the history: the dates that it lacks, at first all of them,
-    and its own last date, which may have been summarised before it was over.
+    Before that it catches up with the history: at first all dates, and later those on which
+    loads have added or changed anything.
     """
     tables = Tables(spark, table_dir)
     table = daily_voice_table(spark, store_dir or scratch_path(spark, "daily-voice"))
-    unfinished = set(dates_of(tables.voice)) - set(table.dates()[:-1])
-    table.replace_dates(daily_voice(on_dates(tables.voice, unfinished)))
+    with changed_dates(tables.voice, f"{table.path}/_summarised") as days:
+        table.replace_dates(daily_voice(on_dates(tables.voice, days)), days)
     refresh_daily_voice(table, tables.voice, materialize(voice_rows(tables.polls, tables.tracked)))
     return table.read()

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook import Tables
-from musterbook.operators.periods import between_dates
+from musterbook.operators.periods import between_dates, latest_date
 from musterbook.scratch import materialize, scratch_scope, shared_folder
 from musterbook.session import concurrently
 from musterbook.sources import files
 from musterbook.sources.schemas import COUNT, DATE, VOICE_USERS, record
-from musterbook.sources.store import SummaryTable, VersionedTable
+from musterbook.sources.store import KeyedTable, SummaryTable, VersionedTable
 from tests.support import bag, columns, frame, on, sighting, values
 
 
@@ -95,6 +95,23 @@ def test_a_failed_write_leaves_the_current_version(spark, folder):
     assert values(table.read(), "n") == [4]
 
 
+def test_upserts_are_read_at_once_and_folded_in_now_and_then(spark, folder, monkeypatch):
+    monkeypatch.setattr("musterbook.sources.store.CHANGES_PER_VERSION", 3)
+    table, expected = KeyedTable(spark, folder, record(k=COUNT, n=COUNT), ["k"]), {}
+    for number in range(11):
+        expected |= (change := {0: number, number % 4: number})
+        table.upsert(columns(spark, k=change, n=change.values()))
+        assert bag(table.read()) == bag(expected.items())
+    assert len(files.child_names(spark, f"{folder}/versions")) == 4
+
+
+def test_the_latest_date_passes_over_an_emptied_folder(spark, folder, history):
+    history.append(voice(spark, ("04-01", "a"), ("04-02", "b")), "one")
+    assert latest_date(Tables(spark, folder).voice) == on("04-02")
+    history.append(voice(spark, ("04-01", "a")), "one")
+    assert latest_date(Tables(spark, folder).voice) == on("04-01")
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3)).inputFiles())
 

@@ -1,5 +1,6 @@
 """Merges and refreshes give the same tables however often and in whatever order they run."""
 
+import itertools
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,17 @@ from musterbook import Tables
 from musterbook.operators.periods import before
 from musterbook.plans.members.profiles import member_profiles
 from musterbook.upkeep import history, profiles, server_list, voice_summary
-from tests.support import bag, frame, on, poll, server_entry, sighting, values
+from tests.support import (
+    bag,
+    frame,
+    listing,
+    on,
+    poll,
+    server_entry,
+    sighting,
+    values,
+    write_tables,
+)
 
 
 def test_profiles_do_not_depend_on_the_order_or_repetition_of_loads(spark, folder, awkward_dir):
@@ -42,12 +53,69 @@ def test_a_server_merge_keeps_other_seasons_and_can_be_repeated(spark, folder, a
 
 def test_a_server_merge_without_any_season_can_be_repeated(spark, folder):
     table = server_list.server_table(spark, folder)
-    table.write(frame(spark, "server_full_info", [server_entry(season=None)]))
+    by_hand = frame(spark, "server_full_info", [server_entry(season=None)])
+    polls = frame(spark, "server_polls", [poll(server="new")])
     for _ in range(2):
-        server_list.merge_server_details(table, frame(spark, "server_polls", [poll(server="new")]))
+        server_list.merge_server_details(table, by_hand, polls)
     assert values(table.read(), "server_id") == ["away", "new"]
 
 
+def test_a_server_merge_takes_in_later_hand_edits_and_keeps_polled_details(spark, folder):
+    def run(by_hand, polls):
+        given = write_tables(f"{folder}/given", server_full_info=by_hand, server_polls=polls)
+        return server_list.run_server_dimension_merge(spark, given, f"{folder}/store")
+
+    run([server_entry()], [poll(server_name="Polled")])
+    found = run([server_entry(), server_entry(faction="Blue", season=3)], [])
+    assert bag(found, "season", "faction", "server_name") == bag([(3, "Blue", "Polled")])
+    stored = server_list.server_table(spark, f"{folder}/store").read()
+    assert bag(stored, "season", "server_name") == bag([(2, "Away"), (3, "Polled")])
+
+
+@pytest.fixture(params=["plain", "stored"])
+def add_load(request, spark, folder):
+    """Add rows to one table of a folder, which is a plain table or a stored history."""
+    tables, loads = Tables(spark, f"{folder}/tables"), itertools.count()
+    for name in ("server_polls", "tracked_servers"):
+        frame(spark, name, []).write.parquet(tables.path(name))
+
+    def add(name, rows):
+        if request.param == "plain":
+            frame(spark, name, rows).write.mode("append").parquet(tables.path(name))
+        else:
+            tables.history(name).append(frame(spark, name, rows), f"n{next(loads)}")
+        return tables.folder
+
+    return add
+
+
+def test_profiles_take_in_a_late_load_and_write_only_its_members(spark, folder, add_load):
+    def run(rows):
+        return profiles.run_member_profile_upsert(spark, add_load("user_guild", rows), store)
+
+    store = f"{folder}/store"
+    names = {"04-03": "A", "04-05": "B"}
+    run([listing("04-05", "eve"), *(listing(day, user_display_name=n) for day, n in names.items())])
+    found = run([listing("04-03", user_display_name="LATE"), listing("04-03", "bob")])
+    assert bag(found, "user_id", "display_names") == bag(
+        [("ann", "A, B, LATE"), ("bob", None), ("eve", None)]
+    )
+    last_change = max(Path(store).glob("*/_changes/change=*"))
+    assert values(spark.read.parquet(str(last_change)), "user_id") == ["ann", "bob"]
+
+
+def test_the_voice_summary_takes_in_a_late_load(spark, folder, add_load):
+    def run(rows):
+        return voice_summary.run_daily_voice_refresh(spark, add_load("voice_users", rows), store)
+
+    store = f"{folder}/store"
+    run(map(sighting, ["04-01", "04-02", "04-03"]))
+    untouched = list(Path(store).glob("voice_date=2025-04-0[23]/*"))
+    found = run([sighting("04-01", "bob")])
+    assert [row.user_count for row in found.orderBy("voice_date").collect()] == [2, 1, 1]
+    assert untouched and all(file.exists() for file in untouched)
+
+
 def test_a_voice_refresh_rewrites_only_the_dates_of_new_rows(spark, folder):
     old = frame(spark, "voice_users", [sighting("04-01"), sighting("04-02")])
     rows = [sighting("04-02"), sighting("04-02 10:00", channel="2"), sighting("04-03", "bob")]
