@@ -13,11 +13,14 @@ FILES_PER_DELIVERY = 20_000
 _GLOB_CHARACTER = r"\*|%3F|%5B|%5D|%7B|%7D|%5C"
 
 
-def watch_files(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes every new file, even one with an old modification time."""
-    return prepare(spark).readStream.options(
-        maxFilesPerTrigger=FILES_PER_DELIVERY, maxFileAge="36500d"
-    )
+def watch_files(spark: SparkSession, in_parts: bool = True) -> DataStreamReader:
+    """A stream reader that takes every new file, even one with an old modification time.
+
+    A backlog is cut by modification time, which need not be the order of its rows. A watermark
+    would then pass rows that are not late, so such a stream must not be read `in_parts`.
+    """
+    reader = prepare(spark).readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", FILES_PER_DELIVERY) if in_parts else reader
 
 
 def refuse_glob_names(stream: DataFrame) -> DataFrame:

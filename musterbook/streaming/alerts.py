@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.times import day_of
+from musterbook.operators.joins import lookup
 from musterbook.plans.servers.sizes import sizes_per_poll
 from musterbook.scratch import materialize
 from musterbook.sources.schemas import COUNT, SERVER_INFO, TEXT, TIME, record
@@ -25,8 +26,9 @@ class SizeAlerts(RevisedTable):
     """Polls at which a server's size moved by `min_change` members and `min_percent` percent.
 
     A late size takes its place in time, which can raise an alert or withdraw one. The state
-    holds each server's last known size at the end of every date, so a delivery recomputes from
-    its earliest date on and needs just one earlier date, however long a server was silent.
+    holds each server's last known size at the end of every date, so a delivery recomputes its own
+    servers from its earliest date on and needs just one earlier date, however long a server was
+    silent. Only the dates on which something changes are rewritten.
     """
 
     def __init__(
@@ -56,6 +58,11 @@ class SizeAlerts(RevisedTable):
         first = stored.index(delivery.dates[0])
         eve, days = stored[:first][-1:], stored[first:]
         sizes = self._sizes.read(days).select(*SERVER_INFO.names).union(self._last_known.read(eve))
+        # On a date that is new, every server's last size must be carried forward.
+        has_new_date = not set(days) <= set(self._last_known.dates())
+        concerned = sizes if has_new_date else self._sizes.read_load(delivery.load_id)
+        servers = concerned.select("server_id").distinct()
+        sizes = sizes if has_new_date else lookup(sizes, servers, "server_id", "left_semi")
 
         timeline = Window.partitionBy("server_id").orderBy("datetime")
         day, next_day = F.col("day"), F.col("next_day")
@@ -69,9 +76,9 @@ class SizeAlerts(RevisedTable):
             .withColumn("size_change", F.col("member_count") - F.col("previous_count"))
             .where(self._is_alert | closes_day)
         )
-        self._alerts.replace_dates(notable.where(self._is_alert), days)
+        self._alerts.revise(notable.where(self._is_alert), servers, days)
 
         in_force_on = F.filter(
             F.lit(days), lambda later: (later >= day) & (next_day.isNull() | (later < next_day))
         )
-        self._last_known.replace_dates(notable.withColumn("day", F.explode(in_force_on)))
+        self._last_known.revise(notable.withColumn("day", F.explode(in_force_on)), servers, days)

@@ -19,12 +19,13 @@ from musterbook.sources.store import HistoryTable, SummaryTable
 from musterbook.sources.watching import watch_files
 
 
-def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def watch_table(spark: SparkSession, folder: str, name: str, in_parts: bool = False) -> DataFrame:
     """A stream of the rows of table `name` that arrive as Parquet files below `folder`.
 
-    The folder may be the stored table itself, so that a job follows the loads.
+    The folder may be the stored table itself, so that a job follows the loads. A backlog comes as
+    one delivery unless it may come `in_parts`; see `watch_files`.
     """
-    reader = watch_files(spark).schema(STORED_TABLES[name])
+    reader = watch_files(spark, in_parts).schema(STORED_TABLES[name])
     return reader.option("recursiveFileLookup", "true").parquet(folder)
 
 
@@ -81,6 +82,8 @@ class Delivery:
 class LiveTable(ABC):
     """A stored result that a stream keeps current. Its state and progress lie in `folder`."""
 
+    has_watermark = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
         self.folder = folder

@@ -11,6 +11,7 @@ from musterbook.operators.joins import lookup
 from musterbook.operators.timelines import trailing_distinct
 from musterbook.plans.servers.seasons import server_factions
 from musterbook.sources.schemas import COUNT, TEXT, TIME, record
+from musterbook.sources.tables import Tables
 from musterbook.streaming.deliveries import Delivery, LiveTable, RevisedTable, for_each_delivery
 
 DAY = timedelta(days=1)
@@ -46,12 +47,12 @@ class HourlyOnline(RevisedTable):
 class ActiveByFaction(RevisedTable):
     """Each faction's distinct users in the 24 hours before every full hour.
 
-    A sighting counts for the factions that its server has in `servers` when it arrives.
+    A sighting counts for the factions that its server has in `table_dir` when it arrives.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, servers: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, table_dir: str):
         super().__init__(spark, folder)
-        self._factions = server_factions(servers)
+        self._table_dir = table_dir
         self._users = self._history("users", record(datetime=TIME, faction=TEXT, user_id=TEXT))
         self._windows = self._summary(
             "windows", record(faction=TEXT, window_end=TIME, active_users=COUNT)
@@ -62,7 +63,8 @@ class ActiveByFaction(RevisedTable):
 
     def _update(self, delivery: Delivery) -> None:
         visitors = delivery.rows.select(hour_of().alias("datetime"), "server_id", "user_id")
-        user_hours = lookup(visitors.distinct(), self._factions, "server_id")
+        factions = server_factions(Tables(self.spark, self._table_dir).servers)
+        user_hours = lookup(visitors.distinct(), factions, "server_id")
         self._users.append(user_hours, delivery.load_id)
 
         # A row lies in windows that end on its date or the next, and those look one day back.
@@ -85,9 +87,12 @@ class ClosedHours(LiveTable):
 
     An hour closes when the stream has seen a poll `lateness` past its end, and rows that come
     after that may be dropped. In return the state stays small and readers can follow the table
-    as a stream. `HourlyOnline` is the exact alternative.
+    as a stream. A backlog counts as one delivery, so none of its rows is late by another of them.
+    `HourlyOnline` is the exact alternative.
     """
 
+    has_watermark = True
+
     def __init__(self, spark: SparkSession, folder: str, lateness: str = "1 hour"):
         super().__init__(spark, folder)
         self._lateness = lateness
@@ -110,3 +115,12 @@ class ClosedHours(LiveTable):
     def read(self) -> DataFrame:
         hour_start = F.col("datetime").alias("hour_start")
         return self._hours.read().select("server_id", hour_start, "online_users")
+
+
+def late_user_hours(query: StreamingQuery) -> int:
+    """How often a watermark dropped a user's hour in the deliveries that `query` remembers.
+
+    Spark merges a task's rows of one user, server and hour before it drops them.
+    """
+    operators = (operator for done in query.recentProgress for operator in done.stateOperators)
+    return sum(operator.numRowsDroppedByWatermark for operator in operators)

@@ -26,7 +26,7 @@ def open_live_table(name: str, tables: Tables, folder: str | None = None) -> Liv
     """The live table `name`, kept in `folder` or else in `live/<name>` beside the tables."""
     kind, folder = LIVE_TABLES[name], folder or f"{tables.folder}/live/{name}"
     if kind is ActiveByFaction:
-        return ActiveByFaction(tables.spark, folder, tables.servers)
+        return ActiveByFaction(tables.spark, folder, tables.folder)
     return kind(tables.spark, folder)
 
 
@@ -34,9 +34,9 @@ def start_live_table(
     name: str, tables: Tables, folder: str | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the live table `name` current from the files that loads add to `tables`."""
+    table = open_live_table(name, tables, folder)
 
     def watch(source: str) -> DataFrame:
-        return watch_table(tables.spark, tables.path(source), source)
+        return watch_table(tables.spark, tables.path(source), source, not table.has_watermark)
 
-    table = open_live_table(name, tables, folder)
     return table.start(table.input(watch), interval)

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from musterbook.functions.ordering import newest
 from musterbook.operators.joins import lookup
-from musterbook.scratch import materialize
 from musterbook.session import concurrently
 from musterbook.sources.schemas import LOAD_ID, TEXT, TIME, USER_ACTIVITY, VOICE_USERS, record
-from musterbook.sources.store import HistoryTable, VersionedTable
+from musterbook.sources.store import HistoryTable, KeyedTable
 from musterbook.streaming.deliveries import Delivery, LiveTable, RevisedTable, for_each_delivery
 
 SEAT = record(datetime=TIME, user_id=TEXT, server_id=TEXT, voice_id=TEXT)
@@ -80,12 +79,12 @@ class LastSeen(LiveTable):
     """Where and when each user was last in voice, and when first.
 
     The state is one row per user whatever the length of the history, so it lives in Spark's state
-    store, which hands over just the users of each delivery.
+    store, which hands over just the users of each delivery. Only those are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = VersionedTable(spark, f"{folder}/last_seen", LAST_SEEN)
+        self._table = KeyedTable(spark, f"{folder}/last_seen", LAST_SEEN, ["user_id"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         place = ("server_id", "voice_id", "voice_name")
@@ -101,7 +100,4 @@ class LastSeen(LiveTable):
         return self._table.read()
 
     def _upsert(self, changed: DataFrame, _: str) -> None:
-        # Reading the micro-batch twice would run its state update twice.
-        changed = materialize(changed)
-        unchanged = lookup(self._table.read(), changed.select("user_id"), "user_id", "left_anti")
-        self._table.write(unchanged.unionByName(changed))
+        self._table.upsert(changed)

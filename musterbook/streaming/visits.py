@@ -22,9 +22,9 @@ class VoiceVisits(RevisedTable):
     """Each user's unbroken stays in a server's voice channels, those still open included.
 
     Besides the sightings, the state holds how far each visit had got by the end of each of its
-    days. A delivery recomputes from its earliest date on and picks up longer visits from the day
-    before, so the work grows with how late rows are and not with the history. The only list that
-    is kept is a visit's channels, which are at most those of one server.
+    days. A delivery recomputes its own visitors from its earliest date on, picks up their longer
+    visits from the day before, and rewrites the dates on which something changes. The only list
+    that is kept is a visit's channels, which are at most those of one server.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,14 +40,18 @@ class VoiceVisits(RevisedTable):
         self._seats.append(delivery.rows.select(*SEAT.names).distinct(), delivery.load_id)
         eve = delivery.dates[0] - timedelta(days=1)
         days = [day for day in self._seats.dates() if day > eve]
+        visitors = self._seats.read_load(delivery.load_id).select(*_VISITOR).distinct()
 
-        pieces = _single_polls(self._seats.read(days)).unionByName(self._by_day.read([eve]))
-        by_day = _visits_by_day(pieces)
-        self._by_day.replace_dates(by_day.where(F.col("day") > eve))
+        def theirs(rows: DataFrame) -> DataFrame:
+            return lookup(rows, visitors, _VISITOR, "left_semi")
+
+        pieces = _single_polls(theirs(self._seats.read(days)))
+        by_day = _visits_by_day(pieces.unionByName(theirs(self._by_day.read([eve]))))
+        self._by_day.revise(by_day, visitors, days)
 
         # A visit is stored under its last date, so one that went on leaves the eve's partition.
         visits = (
-            self._by_day.read([eve, *days])
+            theirs(self._by_day.read([eve, *days]))
             .groupBy(*_VISITOR, "first_poll")
             .agg(
                 F.max("last_poll").alias("last_poll"),
@@ -55,7 +59,7 @@ class VoiceVisits(RevisedTable):
                 F.max(F.size("channels")).cast("long").alias("channel_count"),
             )
         )
-        self._visits.replace_dates(visits.withColumn("day", day_of("last_poll")), [eve, *days])
+        self._visits.revise(visits.withColumn("day", day_of("last_poll")), visitors, [eve, *days])
 
 
 def _single_polls(seats: DataFrame) -> DataFrame:
@@ -72,6 +76,7 @@ def _visits_by_day(pieces: DataFrame) -> DataFrame:
     timeline = Window.partitionBy(*_VISITOR).orderBy("last_poll")
     is_new_visit = further_apart(F.lag("last_poll").over(timeline), "first_poll", MAX_POLL_GAP)
     so_far = Window.partitionBy(*_VISITOR, "visit").orderBy("day")
+    channels_so_far = F.flatten(F.collect_set("channels").over(so_far))
     return (
         pieces.withColumn("is_new_visit", is_new_visit)
         .withColumn("visit", F.count_if("is_new_visit").over(timeline))
@@ -86,7 +91,7 @@ def _visits_by_day(pieces: DataFrame) -> DataFrame:
             {
                 "first_poll": F.min("first_poll").over(so_far),
                 "poll_count": F.sum("poll_count").over(so_far),
-                "channels": F.array_distinct(F.flatten(F.collect_set("channels").over(so_far))),
+                "channels": F.sort_array(F.array_distinct(channels_so_far)),
             }
         )
     )

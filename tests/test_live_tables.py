@@ -1,14 +1,16 @@
 """Live tables equal their SQL statements whatever the order of arrival, and survive a stop."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from musterbook import Tables
-from musterbook.sources.store import HistoryTable, SummaryTable, VersionedTable
+from musterbook.sources.store import HistoryTable, KeyedTable, SummaryTable
 from musterbook.streaming.alerts import SizeAlerts
+from musterbook.streaming.online import late_user_hours
 from musterbook.streaming.registry import open_live_table, start_live_table
 from musterbook.streaming.visits import VoiceVisits
 from tests.support import (
@@ -31,7 +33,7 @@ LAST_WRITES = {
     "active_by_faction": (SummaryTable, "replace_dates", "/windows"),
     "distinct_voice": (HistoryTable, "append", "/voice"),
     "matched_games": (HistoryTable, "append", "/matches"),
-    "last_seen": (VersionedTable, "write", "/last_seen"),
+    "last_seen": (KeyedTable, "upsert", "/last_seen"),
     "voice_visits": (SummaryTable, "replace_dates", "/visits"),
     "size_alerts": (SummaryTable, "replace_dates", "/last_known"),
 }
@@ -103,6 +105,25 @@ def test_a_late_size_withdraws_an_alert_after_a_long_silence(spark, folder):
     assert alerts.read().count() == 0
 
 
+@pytest.mark.parametrize(
+    "kind, source, row",
+    [
+        (VoiceVisits, "voice_users", sighting),
+        (SizeAlerts, "server_info", lambda time: size(time, 100 * at(time).day + at(time).hour)),
+    ],
+)
+def test_one_late_row_leaves_the_files_of_other_dates_alone(spark, folder, kind, source, row):
+    def later_files():
+        return set(Path(folder).glob("*/day=2025-04-0[3-5]/*.parquet"))
+
+    table = kind(spark, folder)
+    table.deliver(frame(spark, source, [row(f"04-0{day} 10:00") for day in range(1, 6)]), "first")
+    files, result = later_files(), bag(table.read())
+    table.deliver(frame(spark, source, [row("04-01 20:00")]), "late")
+    assert bag(table.read()) != result
+    assert files and later_files() == files
+
+
 def test_closed_hours_take_rows_within_the_lateness_and_are_never_revised(spark, folder):
     tables = Tables(spark, folder)
     deliveries = [
@@ -112,14 +133,19 @@ def test_closed_hours_take_rows_within_the_lateness_and_are_never_revised(spark,
     ]
     for number, rows in enumerate(deliveries):
         tables.history("voice_users").append(frame(spark, "voice_users", rows), f"n{number}")
-        start_live_table("closed_hours", tables).awaitTermination()
+        query = start_live_table("closed_hours", tables)
+        query.awaitTermination()
+        assert late_user_hours(query) == (number == 2)
     closed = open_live_table("closed_hours", tables).read()
     assert bag(closed) == bag([("away", at("04-01 10:00"), 2)])
 
 
-def test_closed_hours_equal_their_statement(spark, folder, awkward_dir):
+def test_closed_hours_lose_nothing_of_a_long_backlog(spark, folder, awkward_dir, monkeypatch):
+    monkeypatch.setattr("musterbook.sources.watching.FILES_PER_DELIVERY", 1)
     tables = Tables(spark, folder)
-    tables.history("voice_users").append(Tables(spark, awkward_dir).voice, "all")
+    voice = Tables(spark, awkward_dir).voice
+    tables.history("voice_users").append(voice.where("datetime >= '2025-04-05'"), "later")
+    tables.history("voice_users").append(voice.where("datetime < '2025-04-05'"), "earlier")
     start_live_table("closed_hours", tables).awaitTermination()
     connection = database(awkward_dir)
     expected = connection.sql(sql_text("musterbook.streaming", "closed_hours"))
