@@ -11,17 +11,23 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.catalog import jobs
-from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
+from musterbook.functions.times import today
 from musterbook.ingest.rosters import load_rosters
 from musterbook.plans.stored.runner import stored_query
+from musterbook.publish.full_day import full_day_run
 from musterbook.publish.report import daily_run
 from musterbook.session import build_session
+from musterbook.settings import read_settings, settings_of, use_settings
 from musterbook.sources.schemas import STORED_TABLES
+from musterbook.sources.selection import Selection
 from musterbook.sources.tables import Tables
 from musterbook.streaming.loads import stream_report_refresh, stream_rosters, stream_snapshots
+from musterbook.streaming.online import late_user_hours
 from musterbook.streaming.registry import LIVE_TABLES, start_live_table
 from musterbook.upkeep.history import import_history
 
+log = logging.getLogger(__name__)
+
 _VALUE_READERS = {
     str: str,
     int: int,
@@ -38,11 +44,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
-    if args.command == "run":
-        try:
+    try:
+        if args.settings:
+            use_settings(read_settings(args.settings))
+        if args.command == "run":
             args.set = _job_arguments(jobs()[args.job], dict(args.set))
-        except ValueError as error:
-            parser.error(str(error))
+        if "home" in args:
+            _complete_report_options(args)
+    except (OSError, ValueError) as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("musterbook").setLevel(logging.INFO)
     args.action(build_session(), args)
@@ -67,7 +77,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_polls(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append newly landed poll records to the voice, game and size tables."""
-    tracked = spark.read.parquet(args.tracked or Tables(spark, args.tables).path("tracked_servers"))
+    tracked = _tracked_path(spark, args)
     stream_snapshots(spark, args.landing, tracked, args.tables, args.every).awaitTermination()
 
 
@@ -83,15 +93,37 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new member exports, then republish the overlap report."""
     settings = (spark, args.exports, args.tables, args.home, args.exclude, args.report, args.run_at)
     if args.every:
-        stream_report_refresh(*settings, interval=args.every).awaitTermination()
+        query = stream_report_refresh(*settings, args.every, lambda: args.as_of or today())
+        query.awaitTermination()
     else:
-        daily_run(*settings)
+        daily_run(*settings, args.as_of or today())
+
+
+def _full_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load polls and exports, merge the server list, and republish the overlap report."""
+    inputs = (args.landing, args.exports, args.tables, _tracked_path(spark, args))
+    full_day_run(spark, *inputs, args.home, args.exclude, args.as_of, args.report, args.run_at)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from the rows that loads add."""
     tables = Tables(spark, args.tables)
-    start_live_table(args.name, tables, args.store, args.every).awaitTermination()
+    query = start_live_table(args.name, tables, args.store, args.every)
+    query.awaitTermination()
+    if dropped := late_user_hours(query):
+        log.warning("%d user-hours came too late and were dropped.", dropped)
+
+
+def _tracked_path(spark: SparkSession, args: argparse.Namespace) -> str:
+    return args.tracked or Tables(spark, args.tables).path("tracked_servers")
+
+
+def _complete_report_options(args: argparse.Namespace) -> None:
+    site = settings_of(daily_run)
+    args.home = args.home or site.get("home_id")
+    args.exclude = site.get("excluded_ids", ()) if args.exclude is None else args.exclude
+    if not args.home:
+        raise ValueError("name the home server with --home or as home_id in --settings")
 
 
 def _emit(result: DataFrame, output: str | None) -> None:
@@ -102,16 +134,24 @@ def _emit(result: DataFrame, output: str | None) -> None:
 
 
 def _job_arguments(job: Callable[..., DataFrame], settings: dict[str, str]) -> dict[str, object]:
-    """Read each setting as the type that the job declares for it."""
+    """Read each setting as the type that the job, or its `Selection`, declares for it."""
+    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
+    filters = dict(inspect.signature(Selection).parameters) if "only" in parameters else {}
     readers = {}
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    for name, parameter in (parameters | filters).items():
         kind = parameter.annotation
         kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
         if kind in _VALUE_READERS:
-            readers[parameter.name] = _VALUE_READERS[kind]
+            readers[name] = _VALUE_READERS[kind]
     if unknown := sorted(settings.keys() - readers.keys()):
         raise ValueError(f"unknown settings {unknown}; this job takes {list(readers)}")
-    return {name: readers[name](text) for name, text in settings.items()}
+    required = {name for name, known in parameters.items() if known.default is known.empty}
+    if missing := sorted(required - settings.keys() - settings_of(job).keys()):
+        raise ValueError(f"this job needs the settings {missing}")
+    arguments = {name: readers[name](text) for name, text in settings.items()}
+    if chosen := {name: arguments.pop(name) for name in filters if name in arguments}:
+        arguments["only"] = Selection(**chosen)
+    return arguments
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -137,6 +177,16 @@ def _parser() -> argparse.ArgumentParser:
         help="UTC stamp of the new rows; else each file's modification time",
     )
 
+    polls = argparse.ArgumentParser(add_help=False)
+    polls.add_argument("--landing", required=True, help="folder of JSON Lines poll records")
+    polls.add_argument("--tracked", help="Parquet table of feed and server_id, if kept elsewhere")
+
+    report = argparse.ArgumentParser(add_help=False)
+    report.add_argument("--home", help="id of the home server")
+    report.add_argument("--exclude", nargs="*", metavar="USER_ID")
+    report.add_argument("--as-of", type=date.fromisoformat, help="end of the week; else today")
+    report.add_argument("--report", help="folder of the report; else overlap_report in --tables")
+
     parser = argparse.ArgumentParser(prog="musterbook", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that `run` accepts.")
@@ -146,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, parents=parents)
         added.add_argument("--tables", required=True, help="folder of the stored tables")
+        added.add_argument("--settings", help="TOML file with the site's settings")
         added.set_defaults(action=action)
         return added
 
@@ -156,16 +207,10 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--source", required=True, help="folder of <name>.parquet tables")
     history.add_argument("--names", nargs="+", choices=STORED_TABLES, default=list(STORED_TABLES))
 
-    polls = command("load-polls", _load_polls, repeating)
-    polls.add_argument("--landing", required=True, help="folder of JSON Lines poll records")
-    polls.add_argument("--tracked", help="Parquet table of feed and server_id, if kept elsewhere")
-
+    command("load-polls", _load_polls, polls, repeating)
     command("load-rosters", _load_rosters, exports, repeating)
-
-    daily = command("daily", _daily, exports, repeating)
-    daily.add_argument("--home", default=HOME_SERVER_ID, help="id of the home server")
-    daily.add_argument("--exclude", nargs="*", default=EXCLUDED_USER_IDS, metavar="USER_ID")
-    daily.add_argument("--report", help="folder of the report; else overlap_report in --tables")
+    command("daily", _daily, exports, report, repeating)
+    command("full-day", _full_day, polls, exports, report)
 
     live = command("live", _live, repeating)
     live.add_argument("name", choices=LIVE_TABLES)

@@ -1,19 +1,6 @@
-"""Default parameters of the jobs. Every job takes them as arguments as well."""
+"""What the jobs assume about the collectors unless they are told otherwise."""
 
-from datetime import date, timedelta
-
-# The community's own server, and the server that dashboards show beside it.
-HOME_SERVER_ID = "700000000000000001"
-COMPARED_SERVER_ID = "700000000000000002"
-
-# Collector accounts. They sit on the servers they watch and are not people.
-EXCLUDED_USER_IDS = ("900000000000000009",)
-
-# Dated reports look back from the midnight that starts this day.
-REPORT_DATE = date(2025, 4, 7)
-
-# Models learn from rows before this day, which leaves one week to score them on.
-TRAINING_CUTOFF = REPORT_DATE - timedelta(days=7)
+from datetime import timedelta
 
 # Polls are due every 30 minutes and drift a little. Further apart than this, one was missed.
 MAX_POLL_GAP = timedelta(minutes=45)

@@ -9,6 +9,11 @@ MICROS_PER_MINUTE = 60_000_000
 SECONDS_PER_HOUR = 3600
 
 
+def today() -> date:
+    """The current date."""
+    return datetime.now(timezone.utc).date()
+
+
 def midnight(day: date) -> datetime:
     """The instant at which `day` begins."""
     return datetime.combine(day, time.min, timezone.utc)

@@ -103,15 +103,14 @@ def stacked(parts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def store_polls(
-    landed: DataFrame, tracked: DataFrame, tables: Tables, load_id: str
+    polls: DataFrame, tracked: DataFrame, tables: Tables, load_id: str
 ) -> dict[str, int]:
     """Append landed records to the three fact tables, and return the rows added to each.
 
     Each table commits on its own. If one fails the error is raised, and calling again with the
-    same `load_id` completes the load without doubling the others.
+    same `load_id` completes the load without doubling the others. Every table reads its own
+    columns of `polls`, so pass a stored table and not JSON that would be parsed each time.
     """
-    # The JSON is parsed once, and each table then reads only its own columns.
-    polls = materialize(landed)
     targets = {
         "voice_users": (tables.history("voice_users"), voice_rows(polls, tracked)),
         "user_activity": (tables.history("user_activity"), game_rows(polls)),
@@ -138,7 +137,7 @@ def load_snapshots(
     Give a `load_id`, such as a scheduler's run id, to make a retry replace the first attempt.
     """
     tables, load_id = Tables(spark, table_dir), load_id or new_load_id()
-    added = store_polls(read_polls(spark, landing_dir), tracked, tables, load_id)
+    added = store_polls(materialize(read_polls(spark, landing_dir)), tracked, tables, load_id)
     written = {name: tables.history(name).read_load(load_id) for name in SNAPSHOT_TABLES}
     return SnapshotLoad(stacked(written), added)
 

@@ -5,10 +5,13 @@ Polls that ran on schedule share one page per day, and a delayed poll gets a pag
 the counts are exact for any timestamps.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.times import MICROS_PER_MINUTE
+from musterbook.scratch import materialize
 
 _SLOT_MICROS = 30 * MICROS_PER_MINUTE
 _SLOTS_PER_DAY = 48
@@ -45,3 +48,14 @@ def attendance_of_bitmaps(bitmaps: DataFrame) -> DataFrame:
     return bitmaps.groupBy(*keys).agg(
         F.count_distinct("user_id").alias("user_count"), total_polls().alias("user_polls")
     )
+
+
+def condensed(rows: DataFrame, columns: Sequence[str], period: Column) -> DataFrame:
+    """The distinct `rows` over `datetime` and `columns`, for many readers at the cost of one scan.
+
+    They are stored as one row per `period` with a list of its stamps, which is a fraction of a
+    history that repeats the same values at every poll or load.
+    """
+    stays = rows.groupBy(*columns, period).agg(F.collect_set("datetime").alias("stamps"))
+    stored = materialize(stays.select(*columns, "stamps"))
+    return stored.select(F.explode("stamps").alias("datetime"), *columns)

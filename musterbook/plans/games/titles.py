@@ -11,6 +11,7 @@ from musterbook.operators.joins import lookup
 from musterbook.operators.presence import attendance
 from musterbook.plans.voice.retention import weeks_with_first
 from musterbook.scratch import materialize
+from musterbook.sources.selection import EVERYTHING, Selection
 from musterbook.sources.tables import Tables
 
 
@@ -97,14 +98,18 @@ def game_affinity(activity: DataFrame, min_shared: int = 3) -> DataFrame:
     return pairs.toDF("title_a", "title_b", "shared_players", "players_a", "players_b", "lift")
 
 
-def run_game_popularity(spark: SparkSession, table_dir: str, count: int = 20) -> DataFrame:
+def run_game_popularity(
+    spark: SparkSession, table_dir: str, count: int = 20, only: Selection = EVERYTHING
+) -> DataFrame:
     """The games with the most players."""
-    return game_popularity(Tables(spark, table_dir).activity, count)
+    return game_popularity(Tables(spark, table_dir, only).activity, count)
 
 
-def run_member_games(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_member_games(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """What each member plays, how much and when."""
-    return member_games(Tables(spark, table_dir).activity)
+    return member_games(Tables(spark, table_dir, only).activity)
 
 
 def run_game_weekly_trend(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.defaults import REPORT_DATE
-from musterbook.functions.times import day_of, midnight, week_of
+from musterbook.functions.times import day_of, midnight, today, week_of
 from musterbook.operators.joins import lookup
 from musterbook.operators.periods import before, latest_date
 from musterbook.plans.members.roles import latest_listings, people, role_holders
 from musterbook.scratch import materialize
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 MEMBER = ["server_id", "user_id"]
@@ -103,12 +103,13 @@ def voice_guests(voice: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+@configurable
 def run_inactive_role_holders(
-    spark: SparkSession, table_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, table_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Role holders who have not been in their server's voice for two weeks."""
     tables = Tables(spark, table_dir)
-    return inactive_role_holders(tables.roster, tables.voice, as_of)
+    return inactive_role_holders(tables.roster, tables.voice, as_of or today())
 
 
 def run_newcomer_activation(spark: SparkSession, table_dir: str) -> DataFrame:

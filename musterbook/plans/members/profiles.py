@@ -13,8 +13,10 @@ from musterbook.operators.joins import lookup
 from musterbook.operators.periods import between_dates, latest_date
 from musterbook.operators.presence import count_polls
 from musterbook.plans.members.roles import people
-from musterbook.plans.servers.seasons import current_season
+from musterbook.plans.servers.seasons import servers_with
+from musterbook.settings import configurable
 from musterbook.sources.schemas import TEXT, TEXTS, TIME, record
+from musterbook.sources.selection import EVERYTHING, Selection
 from musterbook.sources.tables import Tables
 
 # `server_id` is where the name and avatar were seen; it settles ties in later merges.
@@ -86,14 +88,15 @@ def member_search(
     roster: DataFrame,
     servers: DataFrame,
     text: str,
-    first_date: date,
-    last_date: date,
-    server_filters: Mapping[str, Sequence[str]] | None = None,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    server_filters: Mapping[str, Sequence[str] | None] | None = None,
 ) -> DataFrame:
     """Where and when users were listed under a name or nickname that contains `text`.
 
     The text is literal and its case does not matter. `server_filters` maps columns of this
     season's server list, such as `language` or `faction`, to the values that a server may have.
+    A date or a list of values that is None restricts nothing.
     """
     matches = people(between_dates(roster, first_date, last_date)).where(
         contains_ignoring_case("user_name", text)
@@ -104,12 +107,10 @@ def member_search(
         F.max("datetime").alias("last_match"),
         F.count_distinct(day_of()).alias("match_days"),
     )
-    if not server_filters:
+    allowed = {name: kept for name, kept in (server_filters or {}).items() if kept is not None}
+    if not allowed:
         return found
-    chosen = current_season(servers)
-    for column, values in server_filters.items():
-        chosen = chosen.where(F.col(column).isin(list(values)))
-    return lookup(found, chosen.select("server_id").distinct(), "server_id", "left_semi")
+    return lookup(found, servers_with(servers, allowed), "server_id", "left_semi")
 
 
 def name_history(roster: DataFrame) -> DataFrame:
@@ -136,19 +137,22 @@ def run_name_history(spark: SparkSession, table_dir: str) -> DataFrame:
     return name_history(Tables(spark, table_dir).roster)
 
 
-def run_member_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_member_summary(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """The headline figures of every member."""
-    tables = Tables(spark, table_dir)
+    tables = Tables(spark, table_dir, only)
     return member_summary(tables.roster, tables.voice)
 
 
+@configurable
 def run_member_search(
     spark: SparkSession,
     table_dir: str,
-    text: str = "ЗОР",
-    first_date: date = date(2025, 3, 24),
-    last_date: date = date(2025, 4, 5),
-    languages: Sequence[str] = ("ru", "en-US"),
+    text: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    languages: Sequence[str] | None = None,
 ) -> DataFrame:
     """Members whose name contains a text, filtered by date and server language."""
     tables, filters = Tables(spark, table_dir), {"language": languages}

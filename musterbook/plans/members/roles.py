@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
 from musterbook.functions.text import list_items
 from musterbook.functions.times import day_of
 from musterbook.operators.joins import lookup
@@ -14,6 +13,7 @@ from musterbook.operators.periods import on_latest_date
 from musterbook.operators.timelines import number_runs
 from musterbook.plans.servers.seasons import current_season
 from musterbook.scratch import materialize
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 
@@ -94,11 +94,9 @@ def role_history(roster: DataFrame) -> DataFrame:
     )
 
 
+@configurable
 def run_home_role_holders(
-    spark: SparkSession,
-    table_dir: str,
-    home_id: str = HOME_SERVER_ID,
-    excluded_ids: Sequence[str] = EXCLUDED_USER_IDS,
+    spark: SparkSession, table_dir: str, home_id: str, excluded_ids: Sequence[str] = ()
 ) -> DataFrame:
     """The home server's current role holders."""
     tables = Tables(spark, table_dir)

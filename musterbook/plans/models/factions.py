@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import EXCLUDED_USER_IDS
 from musterbook.operators.joins import lookup
 from musterbook.operators.periods import on_latest_date
 from musterbook.plans.members.roles import people
 from musterbook.plans.overlap.pairs import memberships
 from musterbook.plans.servers.seasons import undisputed_factions
 from musterbook.scratch import materialize
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 # With decimals, taking a server's own vote out of a total leaves no trace of it.
@@ -92,8 +92,9 @@ def suggest_server_faction(
     )
 
 
+@configurable
 def run_suggest_server_faction(
-    spark: SparkSession, table_dir: str, excluded_ids: Sequence[str] = EXCLUDED_USER_IDS
+    spark: SparkSession, table_dir: str, excluded_ids: Sequence[str] = ()
 ) -> DataFrame:
     """A suggested faction for every server, to fill and check the hand-kept list."""
     tables = Tables(spark, table_dir)

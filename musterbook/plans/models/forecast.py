@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.defaults import TRAINING_CUTOFF
-from musterbook.functions.times import hour_from_number, hour_number, midnight
+from musterbook.functions.times import hour_from_number, hour_number, midnight, today
 from musterbook.operators.periods import before
 from musterbook.plans.voice.online import hourly_online
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 WEEK_HOURS = 168
@@ -71,8 +71,9 @@ def forecast_hourly_online(voice: DataFrame, cutoff: date, half_life_days: int =
     )
 
 
+@configurable
 def run_forecast_hourly_online(
-    spark: SparkSession, table_dir: str, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, table_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """A week's forecast of hourly voice online, beside what happened."""
-    return forecast_hourly_online(Tables(spark, table_dir).voice, cutoff)
+    return forecast_hourly_online(Tables(spark, table_dir).voice, cutoff or today())

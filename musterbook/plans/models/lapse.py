@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import TRAINING_CUTOFF
-from musterbook.functions.times import day_of
+from musterbook.functions.times import day_of, today
 from musterbook.operators.periods import before
 from musterbook.operators.presence import count_polls
 from musterbook.scratch import materialize, materialize_measured
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 WEEK = timedelta(days=7)
@@ -83,8 +83,9 @@ def predict_voice_lapse(voice: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+@configurable
 def run_predict_voice_lapse(
-    spark: SparkSession, table_dir: str, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, table_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """Each active user's risk of staying out of voice next week."""
-    return predict_voice_lapse(Tables(spark, table_dir).voice, cutoff)
+    return predict_voice_lapse(Tables(spark, table_dir).voice, cutoff or today())

@@ -6,13 +6,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import TRAINING_CUTOFF
+from musterbook.functions.times import today
 from musterbook.operators.graph.meetings import co_occurrence, fingerprint
 from musterbook.operators.joins import lookup, spread
 from musterbook.operators.periods import before
 from musterbook.operators.ranking import rank_all, top_per_group
 from musterbook.plans.games.titles import libraries
 from musterbook.scratch import materialize
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 # "Players of A also play B" is a rule if enough of them do, in number and as a share.
@@ -74,8 +75,9 @@ def recommend_games(activity: DataFrame, cutoff: date, count: int = 5) -> DataFr
     )
 
 
+@configurable
 def run_recommend_games(
-    spark: SparkSession, table_dir: str, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, table_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """Five new games for every player."""
-    return recommend_games(Tables(spark, table_dir).activity, cutoff)
+    return recommend_games(Tables(spark, table_dir).activity, cutoff or today())

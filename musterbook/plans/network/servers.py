@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
 from musterbook.operators.graph.communities import communities
 from musterbook.operators.graph.meetings import co_occurrence
 from musterbook.operators.graph.paths import shortest_hops
 from musterbook.operators.periods import on_latest_date
 from musterbook.plans.members.roles import people
 from musterbook.plans.overlap.pairs import memberships
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 
@@ -36,18 +36,17 @@ def server_alliances(roster: DataFrame, excluded_ids: Sequence[str] = ()) -> Dat
     return alliances.toDF("server_id", "link_weight", "alliance_id", "alliance_size")
 
 
+@configurable
 def run_hops_from_home(
-    spark: SparkSession,
-    table_dir: str,
-    home_id: str = HOME_SERVER_ID,
-    excluded_ids: Sequence[str] = EXCLUDED_USER_IDS,
+    spark: SparkSession, table_dir: str, home_id: str, excluded_ids: Sequence[str] = ()
 ) -> DataFrame:
     """Steps of shared membership between the home server and every other."""
     return hops_from_home(Tables(spark, table_dir).roster, home_id, excluded_ids)
 
 
+@configurable
 def run_server_alliances(
-    spark: SparkSession, table_dir: str, excluded_ids: Sequence[str] = EXCLUDED_USER_IDS
+    spark: SparkSession, table_dir: str, excluded_ids: Sequence[str] = ()
 ) -> DataFrame:
     """Informal alliances of servers."""
     return server_alliances(Tables(spark, table_dir).roster, excluded_ids)

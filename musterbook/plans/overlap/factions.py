@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
 from musterbook.functions.text import join_sorted
 from musterbook.functions.times import day_of
 from musterbook.operators.joins import lookup
 from musterbook.operators.periods import on_latest_date
 from musterbook.plans.members.roles import role_holders
 from musterbook.plans.servers.seasons import server_factions, undisputed_factions
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 
@@ -58,19 +58,18 @@ def cross_faction_members(
     )
 
 
+@configurable
 def run_overlap_trend(
-    spark: SparkSession,
-    table_dir: str,
-    home_id: str = HOME_SERVER_ID,
-    excluded_ids: Sequence[str] = EXCLUDED_USER_IDS,
+    spark: SparkSession, table_dir: str, home_id: str, excluded_ids: Sequence[str] = ()
 ) -> DataFrame:
     """The home server's overlap with each faction, day by day."""
     tables = Tables(spark, table_dir)
     return overlap_trend(tables.roster, tables.servers, home_id, excluded_ids)
 
 
+@configurable
 def run_cross_faction_members(
-    spark: SparkSession, table_dir: str, excluded_ids: Sequence[str] = EXCLUDED_USER_IDS
+    spark: SparkSession, table_dir: str, excluded_ids: Sequence[str] = ()
 ) -> DataFrame:
     """Members with roles on servers of different factions."""
     tables = Tables(spark, table_dir)

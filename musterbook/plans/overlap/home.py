@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
 from musterbook.functions.times import day_of
 from musterbook.operators.joins import lookup
 from musterbook.operators.periods import between_dates, latest_date, trailing_days
 from musterbook.plans.members.changes import membership_changes
 from musterbook.plans.members.roles import role_holders
-from musterbook.plans.overlap.report import shared_members, voice_coverage_start
+from musterbook.plans.overlap.report import faction_servers, first_voice, voice_coverage_start
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 
@@ -28,17 +28,17 @@ def overlap_by_server(
     """
     day, member = latest_date(roster), ["server_id", "user_id"]
     holders = role_holders(between_dates(roster, day, day), excluded_ids)
+    holders, is_home = holders.select(*member).distinct(), F.col("server_id") == home_id
+    at_home = holders.where(is_home).select("user_id")
+    shared = lookup(holders.where(~is_home), at_home, "user_id", "left_semi")
+    first_heard = first_voice(voice)
+    in_week = trailing_days(voice, day).select(*member, F.lit(True).alias("lately")).distinct()
 
-    def heard(rows: DataFrame, flag: str) -> DataFrame:
-        return rows.select(*member, F.lit(True).alias(flag)).distinct()
-
-    everyone, ever, lately = F.count("*"), F.count("ever"), F.count("lately")
+    everyone, ever, lately = F.count("*"), F.count("datetime"), F.count("lately")
     return (
-        shared_members(holders, servers, home_id)
-        .select(*member)
-        .distinct()
-        .join(heard(voice, "ever"), member, "left")
-        .join(heard(trailing_days(voice, day), "lately"), member, "left")
+        lookup(shared, faction_servers(servers), "server_id", "left_semi")
+        .join(first_heard, member, "left")
+        .join(in_week, member, "left")
         .groupBy("server_id")
         .agg(
             everyone.alias("shared_holders"),
@@ -46,7 +46,7 @@ def overlap_by_server(
             (ever - lately).alias("heard_outside_week"),
             (everyone - ever).alias("never_heard"),
         )
-        .join(voice_coverage_start(voice), "server_id", "left")
+        .join(voice_coverage_start(first_heard), "server_id", "left")
     )
 
 
@@ -69,22 +69,18 @@ def overlap_changes(roster: DataFrame, home_id: str, excluded_ids: Sequence[str]
     return membership_changes(with_dates).replace(names, subset="change_type")
 
 
+@configurable
 def run_overlap_by_server(
-    spark: SparkSession,
-    table_dir: str,
-    home_id: str = HOME_SERVER_ID,
-    excluded_ids: Sequence[str] = EXCLUDED_USER_IDS,
+    spark: SparkSession, table_dir: str, home_id: str, excluded_ids: Sequence[str] = ()
 ) -> DataFrame:
     """How many role holders the home server shares with each faction server."""
     tables = Tables(spark, table_dir)
     return overlap_by_server(tables.roster, tables.servers, tables.voice, home_id, excluded_ids)
 
 
+@configurable
 def run_overlap_changes(
-    spark: SparkSession,
-    table_dir: str,
-    home_id: str = HOME_SERVER_ID,
-    excluded_ids: Sequence[str] = EXCLUDED_USER_IDS,
+    spark: SparkSession, table_dir: str, home_id: str, excluded_ids: Sequence[str] = ()
 ) -> DataFrame:
     """Home role holders who gained or lost a role on another server, by date."""
     return overlap_changes(Tables(spark, table_dir).roster, home_id, excluded_ids)

@@ -6,12 +6,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import EXCLUDED_USER_IDS
 from musterbook.operators.graph.meetings import co_occurrence
 from musterbook.operators.graph.network import overlaps
 from musterbook.operators.periods import on_latest_date
 from musterbook.plans.members.roles import people, role_holders
 from musterbook.scratch import materialize
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 
@@ -56,15 +56,17 @@ def similar_servers(
     )
 
 
+@configurable
 def run_server_overlap_matrix(
-    spark: SparkSession, table_dir: str, excluded_ids: Sequence[str] = EXCLUDED_USER_IDS
+    spark: SparkSession, table_dir: str, excluded_ids: Sequence[str] = ()
 ) -> DataFrame:
     """Shared role holders of every pair of servers."""
     return server_overlap_matrix(Tables(spark, table_dir).roster, excluded_ids)
 
 
+@configurable
 def run_similar_servers(
-    spark: SparkSession, table_dir: str, excluded_ids: Sequence[str] = EXCLUDED_USER_IDS
+    spark: SparkSession, table_dir: str, excluded_ids: Sequence[str] = ()
 ) -> DataFrame:
     """Sister and successor servers, found by their people."""
     return similar_servers(Tables(spark, table_dir).roster, excluded_ids)

@@ -6,16 +6,16 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
 from musterbook.functions.text import join_sorted
 from musterbook.functions.times import day_of
-from musterbook.operators.joins import lookup
+from musterbook.operators.joins import lookup, tiled_join
 from musterbook.operators.periods import between_dates, latest_date
 from musterbook.plans.members.profiles import member_profiles
 from musterbook.plans.members.roles import role_holders
 from musterbook.plans.servers.seasons import current_season
 from musterbook.plans.voice.digests import MEMBER, daily_voice_digest, hourly_voice_digest
 from musterbook.scratch import materialize
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 # A role text of one space keeps a member in the report without looking up the week's voice.
@@ -37,13 +37,19 @@ def shared_members(holders: DataFrame, servers: DataFrame, home_id: str) -> Data
         F.col("user_role_name").alias("server2_roles"),
         F.col("joined_at").alias("server2_joined_at"),
     )
-    faction_servers = (
-        current_season(servers)
-        .where(F.isnotnull("faction"))
-        .select("server_id", "server_name", "faction", "clan_name", "language")
-    )
-    shared = lookup(elsewhere.distinct(), at_home.distinct(), "user_id")
-    return lookup(shared, faction_servers.distinct(), "server_id")
+    shared = tiled_join(elsewhere.distinct(), at_home.distinct(), ["user_id"])
+    return lookup(shared, faction_servers(servers), "server_id")
+
+
+def faction_servers(servers: DataFrame) -> DataFrame:
+    """The distinct descriptions of the servers that have a faction this season."""
+    listed = current_season(servers).where(F.isnotnull("faction"))
+    return listed.select("server_id", "server_name", "faction", "clan_name", "language").distinct()
+
+
+def first_voice(voice: DataFrame) -> DataFrame:
+    """Each user's earliest `datetime` on each server: all that the report needs of old voice."""
+    return voice.groupBy(*MEMBER).agg(F.min("datetime").alias("datetime"))
 
 
 def _of_pairs(per_key: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,22 +60,23 @@ def _of_pairs(per_key: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> Data
     return lookup(per_key, pairs.select(*keys), keys, "left_semi")
 
 
-def with_recent_voice(pairs: DataFrame, voice: DataFrame, as_of: date) -> DataFrame:
+def with_recent_voice(
+    pairs: DataFrame, voice: DataFrame, first_heard: DataFrame, as_of: date
+) -> DataFrame:
     """Add the week's digest, and drop the pairs whose voice all lies outside that week.
 
-    Pairs that never had voice stay. Telling the two apart takes the whole history, but only its
-    two id columns.
+    Pairs that never had voice stay. `first_heard` tells the two apart.
     """
     history = (
-        _of_pairs(voice.select(*MEMBER).distinct(), pairs, MEMBER)
+        first_heard.withColumnRenamed("datetime", "first_heard")
         .join(_of_pairs(daily_voice_digest(voice, as_of), pairs, MEMBER), MEMBER, "left")
-        .withColumns({"was_heard": F.lit(True), "is_looked_up": F.lit(True)})
+        .withColumn("is_looked_up", F.lit(True))
     )
     pairs = pairs.withColumn("is_looked_up", F.col("server2_roles") != PLACEHOLDER_ROLE)
     return (
         lookup(pairs, history, [*MEMBER, "is_looked_up"], "left")
-        .where(F.isnull("was_heard") | F.isnotnull("last_voice"))
-        .drop("was_heard", "is_looked_up")
+        .where(F.isnull("first_heard") | F.isnotnull("last_voice"))
+        .drop("first_heard", "is_looked_up")
     )
 
 
@@ -100,6 +107,7 @@ def overlap_report(
     excluded_ids: Sequence[str] = (),
     as_of: date | None = None,
     profiles: DataFrame | None = None,
+    first_heard: DataFrame | None = None,
 ) -> DataFrame:
     """Home role holders who hold roles on other faction servers, and their voice activity there.
 
@@ -108,8 +116,8 @@ def overlap_report(
     digest covers the week up to the midnight that starts `as_of`, by default the same date.
 
     The pairs are found first, and both histories are reduced to one row per key before they are
-    joined to them, so no join multiplies rows. Given the stored `profiles` of
-    `musterbook.upkeep.profiles`, earlier rosters are not read at all.
+    joined to them, so no join multiplies rows. Each history is read in full once, or not at all
+    given the `profiles` and `first_heard` that `musterbook.upkeep` stores.
     """
     day = latest_date(roster)
     holders = role_holders(between_dates(roster, day, day), excluded_ids)
@@ -117,13 +125,17 @@ def overlap_report(
     yesterday = _of_pairs(hourly_voice_digest(voice, day - timedelta(days=1)), pairs, MEMBER)
     if profiles is None:
         profiles = _of_pairs(member_profiles(roster), pairs, ["user_id"])
+    if first_heard is None:
+        first_heard = first_voice(voice)
 
-    rows = with_overlap_count(materialize(with_recent_voice(pairs, voice, as_of or day)))
+    # Both uses of `first_heard` are in one query, where they share a scan and its shuffle.
+    rows = with_recent_voice(pairs, voice, first_heard, as_of or day)
+    rows = lookup(rows, voice_coverage_start(first_heard), "server_id", "left")
+    rows = with_overlap_count(materialize(rows))
     # Pairs that differ only in the time of day of a joining count separately but show once.
     rows = rows.withColumns({name: day_of(name) for name in _JOIN_TIMES}).distinct()
     rows = lookup(rows, yesterday, MEMBER, "left")
     rows = lookup(rows, profiles.drop("server_id"), "user_id", "left")
-    rows = lookup(rows, voice_coverage_start(voice), "server_id", "left")
     return rows.select(
         _member_label().alias("user_name"),
         F.lit(day).alias("datetime_s2_role"),
@@ -145,11 +157,12 @@ def overlap_report(
     )
 
 
+@configurable
 def run_overlap_report(
     spark: SparkSession,
     table_dir: str,
-    home_id: str = HOME_SERVER_ID,
-    excluded_ids: Sequence[str] = EXCLUDED_USER_IDS,
+    home_id: str,
+    excluded_ids: Sequence[str] = (),
     as_of: date | None = None,
 ) -> DataFrame:
     """Home role holders with roles on other faction servers, and their recent voice there."""

@@ -1,5 +1,7 @@
 """The hand-kept server list, which has one edition per season."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,14 @@ def current_season(servers: DataFrame) -> DataFrame:
     return servers.where(F.col("season") == servers.select(F.max("season")).scalar())
 
 
+def servers_with(servers: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The ids of the servers with a row this season whose columns all have `allowed` values."""
+    chosen = current_season(servers)
+    for column, values in allowed.items():
+        chosen = chosen.where(F.col(column).isin(list(values)))
+    return chosen.select("server_id").distinct()
+
+
 def server_factions(servers: DataFrame) -> DataFrame:
     """Every distinct faction that each server has this season."""
     listed = current_season(servers).where(F.isnotnull("faction"))

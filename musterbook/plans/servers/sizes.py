@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.defaults import MAX_POLL_GAP
 from musterbook.functions.ordering import last_known
 from musterbook.functions.times import day_of, further_apart, minutes_between
+from musterbook.sources.selection import EVERYTHING, Selection
 from musterbook.sources.tables import Tables
 
 
@@ -70,14 +71,18 @@ def poll_gaps(sizes: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> DataFrame:
     )
 
 
-def run_server_growth(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_server_growth(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """Daily closing sizes and their changes."""
-    return server_growth(Tables(spark, table_dir).sizes)
+    return server_growth(Tables(spark, table_dir, only).sizes)
 
 
-def run_roster_vs_reported_size(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_roster_vs_reported_size(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """Listed members beside the reported size, per server and day."""
-    tables = Tables(spark, table_dir)
+    tables = Tables(spark, table_dir, only)
     return roster_vs_reported_size(tables.roster, tables.sizes)
 
 

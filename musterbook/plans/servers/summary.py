@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.ordering import last_known
 from musterbook.functions.times import day_of
 from musterbook.plans.voice.online import online_per_poll
+from musterbook.sources.selection import EVERYTHING, Selection
 from musterbook.sources.tables import Tables
 
 
@@ -59,13 +60,17 @@ def coverage_totals(voice: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def run_server_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_server_summary(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """The headline figures of every server."""
-    tables = Tables(spark, table_dir)
+    tables = Tables(spark, table_dir, only)
     return server_summary(tables.sizes, tables.voice)
 
 
-def run_coverage_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_coverage_totals(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """How many servers, channels and members the collection covers."""
-    tables = Tables(spark, table_dir)
+    tables = Tables(spark, table_dir, only)
     return coverage_totals(tables.voice, tables.roster)

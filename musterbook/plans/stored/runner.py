@@ -7,7 +7,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.sources.schemas import STORED_TABLES
+from musterbook.functions.times import day_of, today
+from musterbook.operators.periods import EPOCH
+from musterbook.settings import configurable
+from musterbook.sources.schemas import PARTITION_DATE, STORED_TABLES
 from musterbook.sources.tables import Tables
 
 
@@ -17,20 +20,22 @@ def stored_query(
     """The result of the query in `query_file`, which sees the tables as views of their names.
 
     `parameters` are bound to its `:name` markers as typed values and never become query text.
+    Every view has a `snapshot_date`; a filter on it skips the other dates of a stored history.
     """
     text = Path(query_file).read_text(encoding="utf-8-sig")
     for name in STORED_TABLES:
-        tables.read(name).createOrReplaceTempView(name)
+        rows = tables.read(name)
+        if PARTITION_DATE not in rows.columns:
+            rows = rows.withColumn(PARTITION_DATE, day_of())
+        rows.createOrReplaceTempView(name)
     return tables.spark.sql(text, args=dict(parameters or {}))
 
 
+@configurable
 def run_collected_volumes(
-    spark: SparkSession,
-    table_dir: str,
-    first_date: date = date(2025, 3, 1),
-    last_date: date = date(2025, 4, 6),
+    spark: SparkSession, table_dir: str, first_date: date = EPOCH, last_date: date | None = None
 ) -> DataFrame:
     """Rows and runs per table and day, from the stored query that comes with the library."""
-    parameters = {"first_date": first_date, "last_date": last_date}
+    parameters = {"first_date": first_date, "last_date": last_date or today()}
     with as_file(files(__package__) / "queries" / "collected_volumes.sql") as query_file:
         return stored_query(Tables(spark, table_dir), query_file, parameters)

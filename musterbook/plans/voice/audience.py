@@ -6,8 +6,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import REPORT_DATE
-from musterbook.functions.times import day_of, hour_from_number, hour_number, midnight, week_of
+from musterbook.functions.times import (
+    day_of,
+    hour_from_number,
+    hour_number,
+    midnight,
+    today,
+    week_of,
+)
 from musterbook.operators.joins import lookup
 from musterbook.operators.periods import during
 from musterbook.operators.presence import (
@@ -18,6 +24,8 @@ from musterbook.operators.presence import (
 )
 from musterbook.operators.ranking import top_per_group
 from musterbook.plans.servers.seasons import current_season, newest_factions
+from musterbook.settings import configurable
+from musterbook.sources.selection import EVERYTHING, Selection
 from musterbook.sources.tables import Tables
 
 
@@ -120,27 +128,34 @@ def voice_leaderboard(voice: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def run_weekly_voice(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_weekly_voice(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """Weekly voice audience and attendance per server."""
-    return weekly_voice(Tables(spark, table_dir).voice)
+    return weekly_voice(Tables(spark, table_dir, only).voice)
 
 
-def run_activity_pattern(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_activity_pattern(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """Each server's heat map by weekday and hour."""
-    return activity_pattern(Tables(spark, table_dir).voice)
+    return activity_pattern(Tables(spark, table_dir, only).voice)
 
 
+@configurable
 def run_active_by_category(
-    spark: SparkSession, table_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, table_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Voice users of the last day by faction and by language."""
     tables = Tables(spark, table_dir)
-    return active_by_category(tables.voice, tables.servers, midnight(as_of))
+    return active_by_category(tables.voice, tables.servers, midnight(as_of or today()))
 
 
-def run_voice_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_voice_rollup(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """Daily voice users per server, per faction and overall."""
-    tables = Tables(spark, table_dir)
+    tables = Tables(spark, table_dir, only)
     return voice_rollup(tables.voice, tables.servers)
 
 
@@ -149,6 +164,8 @@ def run_best_event_slots(spark: SparkSession, table_dir: str) -> DataFrame:
     return best_event_slots(Tables(spark, table_dir).voice)
 
 
-def run_voice_leaderboard(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_voice_leaderboard(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """The ten most present users of each server and week."""
-    return voice_leaderboard(Tables(spark, table_dir).voice)
+    return voice_leaderboard(Tables(spark, table_dir, only).voice)

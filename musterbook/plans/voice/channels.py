@@ -12,6 +12,7 @@ from musterbook.functions.times import further_apart
 from musterbook.operators.timelines import number_runs
 from musterbook.plans.voice.online import online_per_poll
 from musterbook.sources.polls import stamped
+from musterbook.sources.selection import EVERYTHING, Selection
 from musterbook.sources.tables import Tables
 
 CHANNEL = ["server_id", "voice_id"]
@@ -105,9 +106,11 @@ def channel_transitions(voice: DataFrame, max_gap: timedelta = MAX_POLL_GAP) ->
     )
 
 
-def run_channel_load(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_channel_load(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """Peak and mean occupancy of every voice channel."""
-    return channel_load(Tables(spark, table_dir).voice)
+    return channel_load(Tables(spark, table_dir, only).voice)
 
 
 def run_voice_channel_catalog(spark: SparkSession, table_dir: str) -> DataFrame:

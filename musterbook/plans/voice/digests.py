@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import REPORT_DATE
 from musterbook.functions.text import joined_distinct
-from musterbook.functions.times import day_of
+from musterbook.functions.times import day_of, today
 from musterbook.operators.periods import between_dates, trailing_days
+from musterbook.settings import configurable
 from musterbook.sources.tables import Tables
 
 MEMBER = ["user_id", "server_id"]
@@ -51,8 +51,9 @@ def member_voice_digest(voice: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+@configurable
 def run_member_voice_digest(
-    spark: SparkSession, table_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, table_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Every member's voice activity of yesterday and the last week, as text."""
-    return member_voice_digest(Tables(spark, table_dir).voice, as_of)
+    return member_voice_digest(Tables(spark, table_dir).voice, as_of or today())

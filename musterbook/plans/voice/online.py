@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.defaults import COMPARED_SERVER_ID, HOME_SERVER_ID
 from musterbook.functions.times import hour_from_number, hour_number, hour_of
 from musterbook.operators.timelines import as_of_join
 from musterbook.plans.servers.sizes import sizes_per_poll
+from musterbook.settings import configurable
+from musterbook.sources.selection import EVERYTHING, Selection
 from musterbook.sources.tables import Tables
 
 
@@ -80,16 +81,16 @@ def online_spikes(
     )
 
 
-def run_hourly_online(spark: SparkSession, table_dir: str) -> DataFrame:
+def run_hourly_online(
+    spark: SparkSession, table_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
     """Users in voice per server and hour."""
-    return hourly_online(Tables(spark, table_dir).voice)
+    return hourly_online(Tables(spark, table_dir, only).voice)
 
 
+@configurable
 def run_hourly_online_compare(
-    spark: SparkSession,
-    table_dir: str,
-    first_id: str = HOME_SERVER_ID,
-    second_id: str = COMPARED_SERVER_ID,
+    spark: SparkSession, table_dir: str, first_id: str, second_id: str
 ) -> DataFrame:
     """Two servers' hourly online side by side."""
     servers = {"first_online": first_id, "second_online": second_id}

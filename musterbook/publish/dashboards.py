@@ -1,6 +1,6 @@
 """Refresh the datasets behind the three dashboard tabs, all at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,34 +8,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import COMPARED_SERVER_ID, HOME_SERVER_ID
-from musterbook.functions.times import midnight
+from musterbook.functions.times import day_of, midnight, week_of
 from musterbook.operators.periods import latest_date
+from musterbook.operators.presence import condensed
 from musterbook.plans.games import titles
 from musterbook.plans.members import profiles, roles
 from musterbook.plans.servers import sizes, summary
 from musterbook.plans.voice import audience, channels, digests, online
 from musterbook.scratch import scratch_path
 from musterbook.session import concurrently
+from musterbook.settings import configurable
 from musterbook.sources.store import VersionedFolder
 from musterbook.sources.tables import Tables
 
 # The column by which a tab's reader picks their rows.
 TAB_KEYS = {"one_server": "server_id", "one_member": "user_id"}
 
+# The columns of the two large histories that the datasets use.
+_VOICE_COLUMNS = ("user_id", "server_id", "voice_name", "voice_id")
+_ROSTER_COLUMNS = "user_id server_id user_name user_display_name avatar user_role_name".split()
+
 
 def _datasets(
-    tables: Tables, as_of: date, compared_ids: tuple[str, str]
+    tables: Tables, as_of: date, compared_ids: Sequence[str]
 ) -> dict[str, list[partial[DataFrame]]]:
     """Each tab's datasets, as calls that are ready to run. A dataset takes its function's name."""
-    voice, activity, roster, servers = tables.voice, tables.activity, tables.roster, tables.servers
+    histories = {
+        "voice": partial(condensed, tables.voice, _VOICE_COLUMNS, day_of()),
+        "roster": partial(condensed, tables.roster, _ROSTER_COLUMNS, week_of()),
+    }
+    voice, roster = concurrently(tables.spark, histories).values()
+    activity, servers = tables.activity, tables.servers
     compared = dict(zip(("first_online", "second_online"), compared_ids))
+    comparison = [partial(online.hourly_online_compare, voice, compared)] if compared else []
     return {
         "all_servers": [
             partial(summary.coverage_totals, voice, roster),
             partial(audience.active_by_category, voice, servers, midnight(as_of)),
             partial(audience.voice_rollup, voice, servers),
-            partial(online.hourly_online_compare, voice, compared),
+            *comparison,
             partial(titles.game_popularity, activity),
         ],
         "one_server": [
@@ -69,12 +80,13 @@ def refresh_dashboards(
     tables: Tables,
     dashboard_dir: str,
     as_of: date | None = None,
-    compared_ids: tuple[str, str] = (HOME_SERVER_ID, COMPARED_SERVER_ID),
+    compared_ids: Sequence[str] = (),
 ) -> DataFrame:
     """Store every dataset, and return the manifest: `tab`, `dataset`, `row_count` and `as_of`.
 
     All datasets come from the one state that `tables` holds, and readers switch to them together
-    once the last is written. `as_of` defaults to the latest voice date.
+    once the last is written. The voice and roster histories are read once for all of them.
+    `as_of` defaults to the latest voice date. Two `compared_ids` are shown side by side.
     """
     spark, as_of = tables.spark, as_of or latest_date(tables.voice)
     with VersionedFolder(spark, dashboard_dir).next_version() as folder:
@@ -98,9 +110,14 @@ def read_dataset(spark: SparkSession, dashboard_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{VersionedFolder(spark, dashboard_dir).current()}/{name}")
 
 
+@configurable
 def run_dashboard_refresh(
-    spark: SparkSession, table_dir: str, store_dir: str | None = None, as_of: date | None = None
+    spark: SparkSession,
+    table_dir: str,
+    store_dir: str | None = None,
+    as_of: date | None = None,
+    compared_ids: Sequence[str] = (),
 ) -> DataFrame:
     """Store all dashboard datasets in `store_dir`, and list them with their sizes."""
     folder = store_dir or scratch_path(spark, "dashboards")
-    return refresh_dashboards(Tables(spark, table_dir), folder, as_of)
+    return refresh_dashboards(Tables(spark, table_dir), folder, as_of, compared_ids)

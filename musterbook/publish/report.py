@@ -3,20 +3,24 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
 from musterbook.functions.times import as_utc
 from musterbook.ingest.rosters import RosterLoad, RunTimes, load_rosters
 from musterbook.operators.periods import on_latest_date
 from musterbook.plans.overlap.report import overlap_report, run_overlap_report
 from musterbook.scratch import scratch_path
+from musterbook.session import concurrently
+from musterbook.settings import configurable
 from musterbook.sources.sheet import read_sheet, write_sheet
 from musterbook.sources.store import VersionedFolder
 from musterbook.sources.tables import Tables
+from musterbook.upkeep.first_voice import refresh_first_voice
+from musterbook.upkeep.profiles import refresh_profiles
 
 log = logging.getLogger(__name__)
 
@@ -69,34 +73,55 @@ def publish_overlap_report(
     excluded_ids: Sequence[str],
     report_dir: str | None = None,
     run_at: datetime | None = None,
+    as_of: date | None = None,
+    servers: DataFrame | None = None,
+    keep_state: bool = True,
 ) -> Publication:
     """Compute the report from `tables` and replace the sheet with it.
 
-    The sheet lies in `report_dir`, by default `overlap_report` beside the tables. Its label is
-    `run_at`, by default the time of the newest roster load.
+    The report lies in `report_dir`, by default `overlap_report` beside the tables. Its label is
+    `run_at`, by default the time of the newest roster load. Rows, sheet and label come into force
+    together, so a failure leaves the earlier ones. `servers` stands in for the hand-kept list.
+    With `keep_state`, what the report needs of old dates is stored beside it, and the next
+    publication reads only the last week and the dates that have changed.
     """
-    folder = report_dir or f"{tables.folder}/overlap_report"
-    report = overlap_report(tables.roster, tables.servers, tables.voice, home_id, excluded_ids)
-    # The rows are stored before the sheet is touched, so a failed query leaves the old sheet.
-    with VersionedFolder(tables.spark, f"{folder}/rows").next_version() as path:
-        report.write.mode("overwrite").parquet(path)
-    rows = published_rows(tables.spark, folder)
-    if run_at is None:
-        newest_load = F.date_format(F.max("datetime"), "yyyy-MM-dd HH:mm")
-        label = on_latest_date(tables.roster).select(newest_load).first()[0]
-    else:
-        label = f"{as_utc(run_at):%Y-%m-%d %H:%M}"
-    sheet = as_sheet(rows)
-    row_count, preview = write_sheet(sheet, folder, label), sheet.take(PREVIEW_ROWS)
-    log.info("Published %d rows to %s as of %s, starting with:", row_count, folder, label)
+    folder, state = report_dir or f"{tables.folder}/overlap_report", {}
+    roster, voice = tables.roster, tables.voice
+    if keep_state:
+        refreshes = {
+            "profiles": partial(refresh_profiles, roster, f"{folder}/profiles"),
+            "first_heard": partial(refresh_first_voice, voice, f"{folder}/first_voice"),
+        }
+        state = concurrently(tables.spark, refreshes)
+    servers = tables.servers if servers is None else servers
+    report = overlap_report(roster, servers, voice, home_id, excluded_ids, as_of, **state)
+    label = _run_label(roster, run_at)
+    with VersionedFolder(tables.spark, folder).next_version() as version:
+        report.write.mode("overwrite").parquet(f"{version}/rows")
+        rows = tables.spark.read.schema(report.schema).parquet(f"{version}/rows")
+        row_count = write_sheet(as_sheet(rows), version, label)
+    preview = as_sheet(rows).take(PREVIEW_ROWS)
+    log.info("Published %d rows to %s as of %s, starting with:", row_count, version, label)
     for row in preview:
         log.info("%s", row)
-    return Publication(rows, folder, label, row_count, preview)
+    return Publication(rows, version, label, row_count, preview)
+
+
+def _run_label(roster: DataFrame, run_at: datetime | None) -> str | None:
+    if run_at is not None:
+        return f"{as_utc(run_at):%Y-%m-%d %H:%M}"
+    newest_load = F.date_format(F.max("datetime"), "yyyy-MM-dd HH:mm")
+    return on_latest_date(roster).select(newest_load).first()[0]
+
+
+def published_folder(spark: SparkSession, report_dir: str) -> str:
+    """Where the `sheet`, `label` and `rows` of the report in force in `report_dir` lie."""
+    return VersionedFolder(spark, report_dir).current()
 
 
 def published_rows(spark: SparkSession, report_dir: str) -> DataFrame:
     """The rows of the report last published in `report_dir`, with their types."""
-    return spark.read.parquet(VersionedFolder(spark, f"{report_dir}/rows").current())
+    return spark.read.parquet(f"{published_folder(spark, report_dir)}/rows")
 
 
 def daily_run(
@@ -107,34 +132,42 @@ def daily_run(
     excluded_ids: Sequence[str],
     report_dir: str | None = None,
     run_at: RunTimes = None,
+    as_of: date | None = None,
 ) -> tuple[RosterLoad, Publication]:
     """Load the new exports, then republish the report from the stored tables.
 
-    It can be run again after a success or a stop at any point, with the same outcome.
+    The report's week ends at `as_of`, by default on the roster's latest date. The job can be run
+    again after a success or a stop at any point, with the same outcome.
     """
     load = load_rosters(spark, export_dir, table_dir, run_at)
-    return load, publish_overlap_report(Tables(spark, table_dir), home_id, excluded_ids, report_dir)
+    tables = Tables(spark, table_dir)
+    return load, publish_overlap_report(tables, home_id, excluded_ids, report_dir, as_of=as_of)
 
 
+@configurable
 def run_overlap_report_publish(
     spark: SparkSession,
     table_dir: str,
+    home_id: str,
+    excluded_ids: Sequence[str] = (),
+    as_of: date | None = None,
     store_dir: str | None = None,
-    home_id: str = HOME_SERVER_ID,
-    excluded_ids: Sequence[str] = EXCLUDED_USER_IDS,
 ) -> DataFrame:
     """Publish the overlap report as an ordered sheet in `store_dir`, and read it back."""
-    folder = store_dir or scratch_path(spark, "report")
-    tables = Tables(spark, table_dir)
-    return publish_overlap_report(tables, home_id, excluded_ids, folder).read_back()
+    tables, folder = Tables(spark, table_dir), store_dir or scratch_path(spark, "report")
+    return publish_overlap_report(
+        tables, home_id, excluded_ids, folder, as_of=as_of, keep_state=store_dir is not None
+    ).read_back()
 
 
+@configurable
 def run_overlap_report_preview(
     spark: SparkSession,
     table_dir: str,
-    home_id: str = HOME_SERVER_ID,
-    excluded_ids: Sequence[str] = EXCLUDED_USER_IDS,
+    home_id: str,
+    excluded_ids: Sequence[str] = (),
+    as_of: date | None = None,
     count: int = PREVIEW_ROWS,
 ) -> DataFrame:
     """The first rows that the sheet would have, without publishing anything."""
-    return as_sheet(run_overlap_report(spark, table_dir, home_id, excluded_ids)).limit(count)
+    return as_sheet(run_overlap_report(spark, table_dir, home_id, excluded_ids, as_of)).limit(count)

@@ -1,4 +1,4 @@
-"""An ordered report as CSV at a fixed place, with its run label beside it.
+"""An ordered report as CSV, with its run label beside it.
 
 `<folder>/sheet` holds part files that follow each other in name order, each with a header, so a
 long report is written and read in parallel. `<folder>/label` holds one JSON record.

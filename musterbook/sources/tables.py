@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from musterbook.session import prepare
 from musterbook.sources.schemas import LOAD_ID, RAW_TABLES, STORED_TABLES
+from musterbook.sources.selection import EVERYTHING, Selection
 from musterbook.sources.store import HistoryTable
 
 
@@ -14,11 +15,13 @@ class Tables:
     A table's files are listed on first use and that listing is kept, so all results built from
     one `Tables` describe one state, even while loads go on. A stored history also shows its
     partition date, which the filters in `musterbook.operators.periods` use to skip dates.
+    `only` narrows the four histories of polls and rosters to a dashboard's selection.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, only: Selection = EVERYTHING):
         self.spark = prepare(spark)
         self.folder = str(folder).rstrip("/")
+        self._only = only
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -39,17 +42,17 @@ class Tables:
     @property
     def voice(self) -> DataFrame:
         """`voice_users`: who sat in which voice channel at each poll."""
-        return self.read("voice_users")
+        return self._only.of(self.read("voice_users"))
 
     @property
     def activity(self) -> DataFrame:
         """`user_activity`: who played which games at each poll."""
-        return self.read("user_activity")
+        return self._only.of(self.read("user_activity"))
 
     @property
     def sizes(self) -> DataFrame:
         """`server_info`: the size that each server reported at each poll."""
-        return self.read("server_info")
+        return self._only.of(self.read("server_info"))
 
     @property
     def servers(self) -> DataFrame:
@@ -59,7 +62,7 @@ class Tables:
     @property
     def roster(self) -> DataFrame:
         """`user_guild`: each server's members and their roles at each daily load."""
-        return self.read("user_guild")
+        return self._only.of(self.read("user_guild"))
 
     @property
     def exports(self) -> DataFrame:

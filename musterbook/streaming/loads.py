@@ -1,6 +1,7 @@
 """The loads as streams. They run the batch code on each delivery, so both give the same rows."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from musterbook.ingest.rosters import RunTimes, load_rosters
 from musterbook.ingest.snapshots import store_polls
 from musterbook.publish.report import publish_overlap_report
+from musterbook.scratch import materialize
 from musterbook.sources.exports import watch_exports
 from musterbook.sources.polls import watch_polls
 from musterbook.sources.tables import Tables
 from musterbook.streaming.deliveries import for_each_delivery
+from musterbook.upkeep.server_list import note_polled_details, stored_server_list
 
 
 def stream_snapshots(
@@ -24,12 +27,15 @@ def stream_snapshots(
     """Append each record that lands to the voice, game and size tables, exactly once.
 
     A stop between the three writes is harmless: the delivery is replayed under its old load id.
-    If `tracked` is the path of a Parquet table, each delivery reads it anew.
+    If `tracked` is the path of a Parquet table, each delivery reads it anew. The servers' newest
+    details are noted for the next merge of the server list.
     """
 
     def store(landed: DataFrame, load_id: str) -> None:
         listed = spark.read.parquet(tracked) if isinstance(tracked, str) else tracked
-        store_polls(landed, listed, Tables(spark, table_dir), load_id)
+        tables, polls = Tables(spark, table_dir), materialize(landed)
+        store_polls(polls, listed, tables, load_id)
+        note_polled_details(stored_server_list(tables), polls)
 
     progress_dir = f"{table_dir}/progress/snapshots"
     return for_each_delivery(watch_polls(spark, landing_dir), store, progress_dir, interval)
@@ -64,10 +70,15 @@ def stream_report_refresh(
     report_dir: str | None = None,
     run_at: RunTimes = None,
     interval: str | None = None,
+    as_of: Callable[[], date] | None = None,
 ) -> StreamingQuery:
-    """Load exports as they arrive, and replace the published report after every delivery."""
+    """Load exports as they arrive, and replace the published report after every delivery.
+
+    `as_of` is asked each time for the end of the report's week, else the roster's date ends it.
+    """
 
     def publish() -> None:
-        publish_overlap_report(Tables(spark, table_dir), home_id, excluded_ids, report_dir)
+        tables = Tables(spark, table_dir)
+        publish_overlap_report(tables, home_id, excluded_ids, report_dir, as_of=as_of and as_of())
 
     return stream_rosters(spark, export_dir, table_dir, run_at, interval, after_load=publish)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from musterbook.ingest.snapshots import server_metadata
+from musterbook.operators.joins import lookup
 from musterbook.operators.ranking import top_per_group
 from musterbook.scratch import materialize, scratch_path
 from musterbook.sources.schemas import SERVER_FULL_INFO, SERVER_METADATA, TIME, record
@@ -22,6 +23,22 @@ def server_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, SERVER_FULL_INFO)
 
 
+def stored_server_list(tables: Tables) -> VersionedTable:
+    """The merged server list that belongs to a table folder."""
+    return server_table(tables.spark, f"{tables.folder}/server_list")
+
+
+def note_polled_details(table: VersionedTable, polls: DataFrame) -> None:
+    """Keep each server's newest polled details beside `table`. Repeats change nothing."""
+    polled = _polled_details(table)
+    details = server_metadata(polls, "landed_at").unionByName(polled.read())
+    polled.write(_newest_per_server(details, ["datetime", "landed_at"], [*POLLED]))
+
+
+def _polled_details(table: VersionedTable) -> VersionedTable:
+    return VersionedTable(table.spark, f"{table.path}/polled", _POLLED_DETAILS)
+
+
 def _newest_per_server(rows: DataFrame, times: list[str], values: list[str]) -> DataFrame:
     """Each server's row with the greatest `times`, then the least `values`."""
     order = [*map(F.desc, times), *map(F.asc_nulls_last, values)]
@@ -60,18 +77,14 @@ def _merged(listed: DataFrame, polled: DataFrame, season: int | None) -> DataFra
     )
 
 
-def merge_server_details(table: VersionedTable, by_hand: DataFrame, polls: DataFrame) -> DataFrame:
-    """Store the list `by_hand` in `table`, with the newest polled details in its highest season.
+def merge_server_details(table: VersionedTable, by_hand: DataFrame) -> DataFrame:
+    """Store the list `by_hand` in `table`, with the noted polled details in its highest season.
 
-    That season is left with one row per server, and other seasons stay as they are. The newest
-    details ever polled are kept beside the table, so each run takes in hand edits and new seasons
-    and needs only the new `polls`. Returns the season's rows, each marked `inserted`, `updated`,
-    or `unchanged` if the polls add nothing to the list or to what was stored.
+    That season is left with one row per server, and other seasons stay as they are. Each merge
+    starts from `by_hand`, so it takes in later edits and new seasons. Returns the season's rows,
+    marked `inserted`, `updated`, or `unchanged` if the list or the table already had their values.
     """
-    polled = VersionedTable(table.spark, f"{table.path}/polled", _POLLED_DETAILS)
-    details = server_metadata(polls, "landed_at").unionByName(polled.read())
-    polled.write(_newest_per_server(details, ["datetime", "landed_at"], [*POLLED]))
-
+    polled = _polled_details(table)
     season = by_hand.select(F.max("season")).first()[0]
     is_current = F.coalesce(F.col("season") == F.lit(season), F.lit(False))
     columns = SERVER_FULL_INFO.names
@@ -91,4 +104,5 @@ def run_server_dimension_merge(
     """Merge polled details and the hand-kept server list in `store_dir`; report each change."""
     tables = Tables(spark, table_dir)
     table = server_table(spark, store_dir or scratch_path(spark, "servers"))
-    return merge_server_details(table, tables.servers, tables.polls)
+    note_polled_details(table, tables.polls)
+    return merge_server_details(table, tables.servers)

@@ -4,7 +4,7 @@ import json
 import random
 from datetime import timedelta
 
-from musterbook.defaults import COMPARED_SERVER_ID, EXCLUDED_USER_IDS, HOME_SERVER_ID
+from tests.sample import COMPARED_SERVER_ID, EXCLUDED_USER_IDS, HOME_SERVER_ID
 from tests.support import HEADER, at, listing, playing, poll, server_entry, sighting, size
 
 SERVERS = [HOME_SERVER_ID, COMPARED_SERVER_ID, "9", "10", "unknown_server", ""]

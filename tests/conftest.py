@@ -5,14 +5,23 @@ import time
 
 import pytest
 
-from musterbook import build_session
+from musterbook import build_session, use_settings
 from tests.awkward import awkward_tables
+from tests.sample import SETTINGS
 from tests.support import write_tables
 
 # Spark hands timestamps to Python in the local zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
+use_settings(SETTINGS)
+
+
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,6 +29,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -50,12 +60,12 @@ def folder(tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

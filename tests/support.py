@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from musterbook.sources.schemas import RAW_TABLES, STORED_TABLES
@@ -142,6 +142,18 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def recorded_plans(monkeypatch):
+    """A list that receives the physical plan of every Parquet table written from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 def fail_once(monkeypatch, owner, name, when=lambda *args: True):
     """Make the first matching call of `owner.name` raise, as a lost disk or a stop would."""
     original, failed = getattr(owner, name), []

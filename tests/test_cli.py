@@ -1,6 +1,7 @@
 """The command line, from first import to published report."""
 
 import json
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,13 @@ from musterbook import Tables
 from musterbook.cli import main
 from musterbook.streaming.registry import open_live_table
 from tests.support import (
+    at,
     bag,
     export_text,
+    listing,
     poll,
     server_entry,
+    sighting,
     size,
     values,
     write_files,
@@ -37,6 +41,34 @@ def test_a_bad_setting_is_refused(folder, setting):
         main(["run", "overlap_report", "--tables", folder, "--set", setting])
 
 
+def test_filters_become_a_selection(spark, folder):
+    rows = [sighting("04-01"), sighting("04-02"), sighting("04-02", server="other")]
+    tables = write_tables(f"{folder}/given", voice_users=rows)
+    filters = "--set first_date=2025-04-02 --set server_ids=away,home"
+    main(f"run hourly_online --tables {tables} {filters} --output {folder}/found".split())
+    assert bag(spark.read.parquet(f"{folder}/found")) == bag([("away", at("04-02"), 1)])
+
+
+def test_a_settings_file_supplies_what_a_job_needs(spark, folder, monkeypatch):
+    monkeypatch.setattr("musterbook.settings._in_force", {})
+    rows = [listing("04-05", server, server) for server in "123"]
+    command = f"run home_role_holders --tables {write_tables(folder, user_guild=rows)}"
+    with pytest.raises(SystemExit):
+        main(command.split())
+    write_files(folder, {"site.toml": 'home_id = "1"\n[home_role_holders]\nhome_id = "2"\n'})
+    for home, options in {"2": "", "3": "--set home_id=3"}.items():
+        main(f"{command} --settings {folder}/site.toml {options} --output {folder}/{home}".split())
+        assert values(spark.read.parquet(f"{folder}/{home}"), "user_id") == [home]
+
+
+def test_dated_jobs_look_back_from_today(spark, folder, monkeypatch):
+    monkeypatch.setattr("musterbook.settings._in_force", {})
+    rows = [sighting("04-06"), sighting(datetime.now() - timedelta(days=2), "recent")]
+    tables = write_tables(folder, voice_users=rows)
+    main(f"run member_voice_digest --tables {tables} --output {folder}/found".split())
+    assert values(spark.read.parquet(f"{folder}/found"), "user_id") == ["recent"]
+
+
 def test_sql_parameters_are_values_and_never_query_text(spark, folder, awkward_dir):
     query = Path(folder, "query.sql")
     query.write_text("SELECT count(*) AS n, :id AS id FROM user_guild WHERE user_id = :id;\n")

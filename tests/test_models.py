@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook import Tables
-from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID, TRAINING_CUTOFF
 from musterbook.operators.periods import before
 from musterbook.plans.models.factions import suggest_server_faction
 from musterbook.plans.models.forecast import forecast_hourly_online
 from musterbook.plans.models.lapse import predict_voice_lapse
 from musterbook.plans.models.recommendations import recommend_games
 from musterbook.plans.models.rhythms import cluster_server_rhythms
+from tests.sample import EXCLUDED_USER_IDS, HOME_SERVER_ID, TRAINING_CUTOFF
 from tests.support import bag, fetch, frame, listing, playing, server_entry, sighting, sql_text
 
 WEEK = timedelta(days=7)

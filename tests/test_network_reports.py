@@ -5,12 +5,12 @@ from datetime import timedelta
 import pytest
 
 from musterbook import Tables
-from musterbook.defaults import EXCLUDED_USER_IDS, HOME_SERVER_ID
 from musterbook.operators.graph.meetings import CROWD_ROWS
 from musterbook.plans.network import servers, users
 from musterbook.plans.network.squads import regular_squads
 from musterbook.plans.overlap.pairs import similar_servers
 from tests import brute_force
+from tests.sample import EXCLUDED_USER_IDS, HOME_SERVER_ID
 from tests.support import at, bag, fetch, frame, listing, sighting
 
 

@@ -3,10 +3,10 @@
 import pytest
 
 from musterbook import Tables
-from musterbook.defaults import HOME_SERVER_ID
 from musterbook.operators.periods import on_latest_date
 from musterbook.plans.members.profiles import member_profiles
 from musterbook.plans.overlap.report import overlap_report
+from tests.sample import HOME_SERVER_ID
 from tests.support import at, bag, frame, listing, on, server_entry, sighting
 
 LOAD = "01-30 06:00"

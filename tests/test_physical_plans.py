@@ -6,9 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrameWriter
 
+from musterbook import Selection, Tables
 from musterbook.catalog import jobs
+from musterbook.plans.overlap import report as overlap
+from musterbook.scratch import materialize
 from musterbook.session import concurrently
-from tests.support import final_plan
+from musterbook.sources.schemas import STORED_TABLES
+from musterbook.upkeep.history import import_history
+from tests.support import final_plan, on
 
 REPORTS = {
     name: job for name, job in jobs().items() if ".plans." in inspect.getmodule(job).__name__
@@ -35,9 +40,38 @@ def test_no_forced_broadcast_cross_join_or_python(spark, awkward_dir, configure,
     assert found == {name: [] for name in REPORTS}
 
 
-def test_filters_and_projections_reach_the_scan(spark, awkward_dir, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+def test_filters_and_projections_reach_the_scan(spark, awkward_dir):
     plan = final_plan(REPORTS["active_by_category"](spark, awkward_dir))
     scan = next(line for line in plan.splitlines() if "voice_users.parquet" in line)
     assert "GreaterThanOrEqual(datetime,2025-04-06" in scan
     assert "ReadSchema: struct<datetime:timestamp,user_id:string,server_id:string>" in scan
+
+
+def scans(plan, table=""):
+    return [line for line in plan.splitlines() if "FileScan" in line and table in line]
+
+
+def test_the_overlap_report_reads_all_voice_once(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def run_and_store(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(overlap, "materialize", run_and_store)
+    run_and_store(overlap.run_overlap_report(spark, awkward_dir))
+    voice_scans = scans("".join(plans), "voice_users.parquet")
+    assert sum("GreaterThanOrEqual(datetime" not in scan for scan in voice_scans) == 1
+
+
+def test_dates_and_ids_prune_a_stored_history(spark, folder, awkward_dir):
+    import_history(Tables(spark, awkward_dir), Tables(spark, folder), list(STORED_TABLES))
+    stored_sql = scans(final_plan(REPORTS["collected_volumes"](spark, folder)))
+    assert len(stored_sql) == 5 and not any("PartitionFilters: []" in scan for scan in stored_sql)
+
+    only = Selection(first_date=on("04-04"), server_ids=["a", "b"], user_ids=["c", "d"])
+    for name in ("server_summary", "member_summary", "channel_load"):
+        plan = REPORTS[name](spark, folder, only)._jdf.queryExecution().executedPlan().toString()
+        for scan in scans(plan, "voice_users.parquet") or [""]:
+            assert ">= 2025-04-04" in scan.partition("PartitionFilters")[2].partition("]")[0]
+            assert "In(server_id, [a,b])" in scan and "In(user_id, [c,d])" in scan

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from musterbook import Tables
 from musterbook.plans.voice.online import run_hourly_online
 from musterbook.publish import dashboards, report
+from musterbook.publish.full_day import full_day_run
 from musterbook.sources import sheet
 from musterbook.streaming.loads import stream_report_refresh, stream_rosters
 from musterbook.upkeep.history import import_history
@@ -21,8 +23,13 @@ from tests.support import (
     columns,
     export_text,
     fail_once,
+    frame,
     listing,
+    on,
+    poll,
+    recorded_plans,
     server_entry,
+    sighting,
     values,
     write_files,
     write_tables,
@@ -38,9 +45,9 @@ def sheet_rows(folder):
     return rows
 
 
-def published(table_dir):
+def published(spark, table_dir):
     """The users on the published report, and its label."""
-    folder = f"{table_dir}/overlap_report"
+    folder = report.published_folder(spark, f"{table_dir}/overlap_report")
     label = json.loads(next(Path(folder, "label").glob("*.json")).read_text())
     return [row["user_id"] for row in sheet_rows(folder)], label["run_label"]
 
@@ -86,19 +93,64 @@ def test_daily_run_can_be_repeated_after_success_or_a_stop(spark, folder, table_
         return report.daily_run(spark, exports, table_dir, "1", ["x"], run_at=at("04-06 06:02:50"))
 
     run({"rejected.txt": "one field"})
-    assert published(table_dir) == (["old"], "2025-04-05 00:00")
+    assert published(spark, table_dir) == (["old"], "2025-04-05 00:00")
 
-    fail_once(monkeypatch, report, "write_sheet")
+    # The label is written last, after the new rows.
+    fail_once(monkeypatch, DataFrameWriter, "json")
     with pytest.raises(OSError):
         run(exports_of("day", *"gfedcbax"))
+    assert published(spark, table_dir) == (["old"], "2025-04-05 00:00")
     for _ in range(2):
         _, publication = run({})
-        assert published(table_dir) == (list("abcdefg"), "2025-04-06 06:02")
+        assert published(spark, table_dir) == (list("abcdefg"), "2025-04-06 06:02")
         assert Tables(spark, table_dir).roster.count() == 18
     assert publication.row_count == 7
     assert [row.user_id for row in publication.preview] == list("abcde")
 
 
+def test_a_later_publication_does_not_open_old_dates(spark, table_dir):
+    def publish():
+        tables = Tables(spark, table_dir)
+        return report.publish_overlap_report(tables, "1", [], as_of=on("04-08")).rows.collect()
+
+    voice = [sighting("03-01", "other", "2"), sighting("04-07", "old", "2")]
+    roster = [listing("03-01", "old", "2", user_display_name="Early")]
+    for name, rows in {"voice_users": voice, "user_guild": roster}.items():
+        Tables(spark, table_dir).history(name).append(frame(spark, name, rows), "more")
+    (first,) = publish()
+    assert (first.user_name, first.last_voice) == (" \nEarly", on("04-07"))
+    assert first.min_date_info_server2_at == on("03-01")
+    # The old files are corrupted for the test: opening one would fail the report.
+    for file in Path(table_dir).glob("*/snapshot_date=2025-03-01/*/*.parquet"):
+        file.write_text("not Parquet")
+    assert publish() == [first]
+
+
+def test_a_full_day_shows_polled_names_new_voice_and_later_hand_edits(spark, folder, table_dir):
+    record = poll(
+        server="2",
+        server_name="Polled",
+        channels_json='[{"id": "9", "type": 2, "name": "Hall"}]',
+        voice_states=[{"channel_id": "9", "member_ids": ["ann"]}],
+    )
+    landing = write_files(f"{folder}/landing", {"a.json": json.dumps(record, default=str)})
+    exports = write_files(f"{folder}/exports", exports_of("day", "ann"))
+    tracked = frame(spark, "tracked_servers", [{"feed": "one", "server_id": "2"}])
+
+    def run(as_of):
+        inputs = spark, landing, exports, table_dir, tracked
+        _, publication = full_day_run(*inputs, "1", as_of=as_of, run_at=at("04-06"))
+        return bag(publication.rows, "server2_name", "faction", "voice_last_7_days_utc")
+
+    assert run(on("04-08")) == bag([("Polled", "Red", "2025-04-07: Hall")])
+    edit = frame(spark, "server_full_info", [server_entry("2", "Blue", datetime=at("02-01"))])
+    Tables(spark, table_dir).history("server_full_info").append(edit, "edit")
+    assert run(on("04-08")) == bag([("Polled", "Blue", "2025-04-07: Hall")])
+    # By default the week ends today, long after that visit.
+    assert run(None) == bag([])
+    assert Tables(spark, table_dir).voice.count() == 1
+
+
 def test_the_roster_stream_takes_each_file_once(spark, folder):
     def deliver(texts):
         exports = write_files(f"{folder}/exports", texts)
@@ -117,18 +169,21 @@ def test_each_delivery_replaces_the_report(spark, folder, table_dir, monkeypatch
         stream_report_refresh(spark, exports, table_dir, "1", [], run_at=at(day)).awaitTermination()
 
     deliver(exports_of("first", "a", "b"), "04-06")
-    assert published(table_dir) == (["a", "b"], "2025-04-06 00:00")
+    assert published(spark, table_dir) == (["a", "b"], "2025-04-06 00:00")
 
     fail_once(monkeypatch, report, "write_sheet")
     with pytest.raises(StreamingQueryException):
         deliver(exports_of("second", "c"), "04-07")
     deliver({}, "04-07")
-    assert published(table_dir) == (["c"], "2025-04-07 00:00")
+    assert published(spark, table_dir) == (["c"], "2025-04-07 00:00")
     assert Tables(spark, table_dir).roster.count() == 8
 
 
 def test_dashboards_switch_over_together(spark, folder, awkward_dir, empty_dir, monkeypatch):
+    plans = recorded_plans(monkeypatch)
     manifest = dashboards.run_dashboard_refresh(spark, awkward_dir, folder).collect()
+    for name in ("voice_users", "user_guild"):
+        assert "".join(plans).count(f"{name}.parquet") == 1
     assert {row.tab for row in manifest} == {"all_servers", "one_server", "one_member"}
     for row in manifest:
         assert dashboards.read_dataset(spark, folder, row.dataset).count() == row.row_count > 0

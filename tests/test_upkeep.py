@@ -56,7 +56,8 @@ def test_a_server_merge_without_any_season_can_be_repeated(spark, folder):
     by_hand = frame(spark, "server_full_info", [server_entry(season=None)])
     polls = frame(spark, "server_polls", [poll(server="new")])
     for _ in range(2):
-        server_list.merge_server_details(table, by_hand, polls)
+        server_list.note_polled_details(table, polls)
+        server_list.merge_server_details(table, by_hand)
     assert values(table.read(), "server_id") == ["away", "new"]
 
 
