@@ -13,6 +13,7 @@ from tests.llm.support import clutter_is_intact, cluttered, table, text_of
 from tests.support import bag
 
 ITEMS = st.lists(st.integers(0, 5), max_size=25)
+MARKUP_PARTS = [*"<>/='\"&; a", "<p", "<li>", "</", "<!--", "<script", "&#1;", "<h1>"]
 
 
 def pages(spark, rows):
@@ -53,7 +54,7 @@ def test_lines_that_the_markup_does_not_rule_out(html, expected):
     assert [line.text for line in page_lines(html) if line.zone is not Zone.FURNITURE] == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/='\"&; a", "<p", "<li>", "</", "<!--", "<script", "&#1;", "<h1>"])))
+@given(st.lists(st.sampled_from(MARKUP_PARTS)))
 def test_any_markup_gives_trimmed_lines(parts):
     assert all(line.text and line.text == line.text.strip() for line in page_lines("".join(parts)))
 
@@ -79,7 +80,8 @@ def test_copies_of_a_page_do_not_erase_it(spark):
 def test_a_paragraph_that_articles_share_stays_if_markup_is_trusted(spark):
     html = "<article><h1>Part {}</h1><p>Same words</p><div>Print this</div></article>"
     rows = pages(spark, [(f"http://s.test/{number}", html.format(number)) for number in range(3)])
-    assert bag(extract_main_text(rows), "text") == bag([f"Part {n}\n\nSame words"] for n in range(3))
+    trusting = extract_main_text(rows)
+    assert bag(trusting, "text") == bag([f"Part {n}\n\nSame words"] for n in range(3))
     assert bag(extract_main_text(rows, False), "text") == bag([f"Part {n}"] for n in range(3))
 
 

@@ -15,10 +15,12 @@ GROUPS = ("doc_id", "n_shingles", "component_id")
 
 def tangled_corpus():
     """Families around the threshold, one without its original, and a chain of small steps."""
-    chance, texts = random.Random(2), [*ODD_TEXTS, "X", "one two", "One\tTWO", "one two one", "É", "é"]
+    chance = random.Random(2)
+    texts = [*ODD_TEXTS, "X", "one two", "One\tTWO", "one two one", "É", "é"]
     for family in range(6):
         original = prose(family, 30 + 25 * family)
-        texts += [edited(original, chance.randint(family > 0, 4), (family << 8) + n) for n in range(30)]
+        for number in range(30):
+            texts.append(edited(original, chance.randint(family > 0, 4), f"{family} {number}"))
     road = prose("road", 200)
     texts += [" ".join(road[start : start + 70]) for start in range(0, 130, 5)]
     texts += [" ".join(chance.choices("abc", k=chance.randint(3, 40))) for _ in range(60)]

@@ -63,7 +63,8 @@ def test_odd_and_repeated_rows_and_clashing_columns(spark, model):
     assert len(judged) == len(rows) and clutter_is_intact(judged)
     for row in judged:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in LANGUAGES if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        assert row.lang_pred in (LANGUAGES if has_letter else ["und"])
+        assert (row.score > 0) == has_letter
     kept = model.drop_unidentified(docs, 0.9)
     assert bag(kept.collect()) == bag(docs.where("doc_id IS NULL").collect())
     assert model.identify(documents(spark, [])).collect() == []

@@ -41,7 +41,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark, path):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, *(text_of(n, n % 41) for n in range(600))]
     pieces = cut_pieces(documents(spark, enumerate(texts)), path, END, CAPACITY)
     placed = place_pieces(pieces, CAPACITY, shard_pieces=600)
-    sequences = {row.sequence_id: row for row in assemble_sequences(placed, PAD, CAPACITY).collect()}
+    assembled = assemble_sequences(placed, PAD, CAPACITY)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
 
     found = defaultdict(list)
     for piece in placed.orderBy("start").collect():

@@ -29,7 +29,9 @@ def library_ids(corpus, name):
     return library, {key: encoding.ids for key, encoding in zip(keys, encoded)}
 
 
-@pytest.mark.parametrize("name", ["license_scan", "jaccard_groups", "exact_top_k", "substring_dedup"])
+@pytest.mark.parametrize(
+    "name", ["license_scan", "jaccard_groups", "exact_top_k", "substring_dedup"]
+)
 def test_query_equals_its_statement(spark, sample_dir, corpus, name):
     expected = corpus.sql(sql_text("musterbook.llm", name))
     assert_matches(getattr(queries, name)(spark, sample_dir).select(expected.columns), expected)

@@ -48,7 +48,8 @@ def test_equals_the_library(both, texts):
 
 def test_odd_texts_and_words_of_every_length(both):
     letters = "".join(prose(0, 2000))
-    assert_same(both, [*ODD_TEXTS, letters, *(letters[:size] for size in range(0, 300, 3)), "=" * 257])
+    words = [letters[:size] for size in range(300)]
+    assert_same(both, [*ODD_TEXTS, letters, *words, "=" * 257])
 
 
 def test_characters_from_all_of_unicode(both):

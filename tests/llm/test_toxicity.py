@@ -34,7 +34,8 @@ def features_of(*texts, lexicon=None):
 @pytest.fixture(scope="module")
 def model(spark):
     texts, marks = zip(*map(example, range(600)))
-    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "x"), (600, None), (601, "x")])
+    odd_rows = [(0, texts[0]), (None, "x"), (600, None), (601, "x")]
+    docs = documents(spark, [*enumerate(texts), *odd_rows])
     given = labels(spark, [*enumerate(marks), (0, 0), (None, 1), (600, 0), (601, None)])
     return train_toxicity(cluttered(docs, "toxic"), cluttered(given, "text"), trees=5)
 
@@ -55,7 +56,7 @@ def test_abuse_is_aimed_only_at_a_pronoun_of_its_own_text():
 
 
 def test_learned_stems_count_by_their_strength():
-    found = features_of("Grubbo meh grub" + " x" * 200 + " meh", lexicon={"grubb*": 0.9, "meh": 0.4})
+    found = features_of(f"Grubbo meh grub{' x' * 200} meh", lexicon={"grubb*": 0.9, "meh": 0.4})
     assert (found["sure_hits"], found["possible_hits"], found["possible_peak"]) == ([1], [3], [2])
 
 

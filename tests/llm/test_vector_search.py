@@ -1,5 +1,7 @@
 """Exact and approximate search against comparing every query with every vector."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -76,7 +78,7 @@ def test_descent_improves_the_graph_and_search_finds_the_neighbours(spark):
     assert len(found) == 10 * len(queries)
     assert recall(found, brute_force.nearest(queries, rows, 10)) >= 0.95
     for query, _, key, score in found:
-        assert score == pytest.approx(np.linalg.norm(np.subtract(dict(queries)[query], rows[key][1])))
+        assert score == pytest.approx(math.dist(dict(queries)[query], rows[key][1]))
 
 
 def test_neighbours_with_odd_and_repeated_rows_and_clashing_columns(spark):
