@@ -28,7 +28,7 @@ def base_summary(key, text):
 
 def test_base_phrases_equal_a_plain_search(spark):
     parts = ["Under the", "MIT License", "mit", "Apache License,", "Version 2.0", "CC", "BY-NC"]
-    parts += ["cc by nc", "under\nTHE_mit/license", "lİcense", "version 20", "cc by nc"]
+    parts += ["cc by nc", "under\nTHE_mit/license", "lİcense", "version 20", "cc\xa0by nc", "é"]
     chance = random.Random(3)
     texts = [" ".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(300)]
     rows = list(enumerate([*texts, *ODD_TEXTS, "cc by nc " * 500, "cc by"]))
