@@ -10,6 +10,7 @@ only pairs that this has not already brought together are compared afterwards.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 
+class SimilarPairs(NamedTuple):
+    """Each `doc_id` with its `class_id`, and the `similarity` of `class_a` < `class_b`."""
+
+    members: DataFrame
+    links: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -64,15 +72,54 @@ def drop_near_duplicates(
     return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    block_bytes: int = BATCH_BYTES,
+) -> SimilarPairs:
+    """Every link behind `near_duplicate_groups`, with documents of equal sets as one class.
+
+    Rows without a shingle are in no class, and a repeated row is listed once. A family of n
+    different near copies has up to n² / 2 links, so ask for the groups where these suffice.
+    """
+    exact = _exact(threshold)
+    with workspace(prepare_workers(docs.sparkSession)) as keep:
+        sets = materialize(shingle_sets(docs, shingle_words, exact, block_bytes))
+        nodes = materialize(_linkable_nodes(sets))
+        postings = materialize(_shared_postings(_postings(nodes, exact)).drop("pivot"))
+        others = postings.select("ngram", F.struct("node", "size", "reach").alias("other"))
+        pairs = tiled_join(postings, others, ["ngram"]).where(
+            (F.col("node") < F.col("other.node")) & _sizes_fit(F.col("other"))
+        )
+        links = _links(pairs.select("node", F.col("other.node").alias("peer")), nodes, exact)
+
+        members = sets.where(F.col("size") > 0).select("key.doc_id", "node").distinct()
+        names = materialize(members.groupBy("node").agg(F.min("doc_id").alias("label")))
+        ends = F.array_sort(F.array("node", "peer"))
+        links = relabel(links, names).select(ends[0], ends[1], "similarity")
+        return SimilarPairs(
+            keep(lookup(members, names, "node").select("doc_id", F.col("label").alias("class_id"))),
+            keep(links.toDF("class_a", "class_b", "similarity")),
+        )
+
+
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _linkable_nodes(sets: DataFrame) -> DataFrame:
+    return sets.where(F.size("segments") > 0).drop("key").dropDuplicates(["node"])
+
+
 def _grouped(docs: DataFrame, shingle_words: int, threshold: float, block_bytes: int) -> DataFrame:
     """Each row's `key`, `n_shingles`, `component_size` and the key that is `first` in its group."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
+    exact = _exact(threshold)
     with workspace(prepare_workers(docs.sparkSession)) as keep:
         sets = materialize(shingle_sets(docs, shingle_words, exact, block_bytes))
-        nodes = sets.where(F.size("segments") > 0).drop("key").dropDuplicates(["node"])
-        components = _components(materialize(nodes), exact)
+        components = _components(materialize(_linkable_nodes(sets)), exact)
 
         # An empty set is not a copy of another empty set.
         node = F.when(F.col("size") > 0, F.col("node")).otherwise(F.to_json("key").cast("binary"))
@@ -99,7 +146,7 @@ def _components(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     hubs = materialize(_hubs(spokes, nodes))
     others = materialize(_links(_undecided_pairs(postings, hubs), nodes, threshold))
 
-    links = spokes.union(in_both_directions(others, "node", "peer"))
+    links = spokes.union(in_both_directions(others, "node", "peer")).drop("similarity")
     labels = materialize(_with_hub(links.select("node").distinct(), hubs))
     between_hubs = relabel(links, labels).where(F.col("node") != F.col("peer")).distinct()
     hub_nodes = labels.select(F.col("label").alias("node")).distinct()
@@ -120,7 +167,8 @@ def _links(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame
     )
     union = F.col("size") + F.col("peer_size") - F.col("overlap")
     is_link = F.col("overlap") * threshold.denominator >= union * threshold.numerator
-    return overlaps.where(is_link).select("node", "peer")
+    similarity = (F.col("overlap") / union).alias("similarity")
+    return overlaps.where(is_link).select("node", "peer", similarity)
 
 
 def _postings(nodes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -159,7 +207,7 @@ def _sizes_fit(other: Column) -> Column:
 
 def _hubs(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each linked `node` with the most typical of itself and its peers as `label`."""
-    choices = links.union(links.select("node", "node").distinct())
+    choices = links.select("node", "peer").union(links.select("node", "node").distinct())
     ranked = lookup(choices, nodes.select(F.col("node").alias("peer"), "commonness"), "peer")
     return ranked.groupBy("node").agg(F.max(F.struct("commonness", "peer"))["peer"].alias("label"))
 

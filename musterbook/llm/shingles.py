@@ -46,6 +46,8 @@ def shingle_sets(
     `commonness` (its mean band) and its `segments`. N-grams that occur only once cannot be shared
     and are in no segment. A set with too few others to reach `threshold` has no segments at all.
     """
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word.")
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("key", document_key())
     return Blocks.of(rows, block_bytes).with_frequencies(
         lambda block: _shingles(block, shingle_words)[0],

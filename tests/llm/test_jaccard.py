@@ -1,11 +1,12 @@
 """Near-duplicate groups equal those from comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from musterbook.llm import jaccard
-from musterbook.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from musterbook.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, clutter_is_intact, cluttered, documents, edited, prose
 from tests.support import bag
@@ -38,6 +39,20 @@ def test_equals_brute_force(spark, size, threshold, block_bytes):
     assert bag(found, *GROUPS) == bag(brute_force.jaccard_groups(rows, size, threshold))
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    rows = tangled_corpus()
+    sets = {key: frozenset(brute_force.shingles(text, 5)) for key, text in rows}
+    classes = {found: key for key, found in reversed(sets.items()) if found}
+    expected = [
+        (*sorted([classes[a], classes[b]]), len(a & b) / len(a | b))
+        for a, b in combinations(classes, 2)
+        if a & b and 5 * len(a & b) >= 4 * len(a | b)
+    ]
+    members, links = similar_pairs(documents(spark, rows + rows[:20]))
+    assert bag(members) == bag((key, classes[found]) for key, found in sets.items() if found)
+    assert bag(links) == bag(expected)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     sizes = [("a", 20), ("a", 17), ("b", 100), ("b", 84)]
     texts = [" ".join(f"{name}{number}" for number in range(size)) for name, size in sizes]
