@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import as_lists, as_matrix, as_records, row_sums
 from musterbook.llm.char_ngrams import FEATURES, ngram_counts, tf_idf
-from musterbook.llm.runtime import bucket, parts_for, prepare_workers, with_fields, workspace
+from musterbook.llm.runtime import (
+    bucket,
+    parts_for,
+    prepare_workers,
+    thinned,
+    with_fields,
+    workspace,
+)
 from musterbook.operators.ranking import top_per_group
 from musterbook.scratch import materialize_counted
 
@@ -29,7 +36,6 @@ MIN_CONFIDENCE = 0.5
 _SHARD_EXAMPLES = 2000
 _CALIBRATE_EVERY = 10
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
-_LOTS = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -168,12 +174,10 @@ def _inverse_frequencies(docs: DataFrame, total: int) -> np.ndarray:
 def _sample(labelled: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame:
     """`text`, `label` (the language's number), a random `lot`, and the `place` in the language."""
     label = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
-    # Thinning first keeps a large language from being shuffled to one task.
-    limits = F.lit([min(1.0, bound / size) * _LOTS for size in sizes.values()])
+    shares = F.lit([bound / size for size in sizes.values()])
     drawn = (
-        labelled.select("text", label.alias("label"), bucket(_LOTS, "doc_id", "text").alias("lot"))
-        .where(F.col("lot") < limits[F.col("label")])
-        .select("text", "label", F.xxhash64(F.lit("order"), "text").alias("lot"))
+        thinned(labelled, F.get(shares, label.cast("int")), "doc_id", "text")
+        .select("text", label.alias("label"), F.xxhash64(F.lit("order"), "text").alias("lot"))
         .distinct()
     )
     return top_per_group(drawn, ["label"], ["lot"], bound)

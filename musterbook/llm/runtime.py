@@ -19,6 +19,7 @@ from musterbook.sources.files import TemporaryFolder, create_file
 # Working arrays take up to thirty times a batch's text, so this bounds a Python worker's memory.
 BATCH_BYTES = 4 << 20
 
+_LOTS = 1 << 40
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -89,6 +90,11 @@ def bucket(count: int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(count))
 
 
+def thinned(rows: DataFrame, share: Column | float, *keys: str) -> DataFrame:
+    """About `share` of the rows, by a hash of `keys`, so that a sample is not drawn in one task."""
+    return rows.where(bucket(_LOTS, *keys) < share * _LOTS)
+
+
 def parts_for(total: int, part_size: int) -> int:
     """How many parts of `part_size` hold `total`; at least one."""
     return max(1, -(-total // part_size))

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import as_lists, distinct_pairs, owners
-from musterbook.llm.runtime import bucket, parts_for, prepare_workers, workspace
+from musterbook.llm.runtime import bucket, parts_for, prepare_workers, thinned, workspace
 from musterbook.llm.toxicity_features import TIERS, Wording, dense_features
 from musterbook.llm.words import Words, window_hashes, window_starts
-from musterbook.scratch import materialize
+from musterbook.scratch import materialize, materialize_counted
 
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 20_000
@@ -30,6 +30,9 @@ FOLDS = 5
 _CALIBRATION_FOLD = 0
 _EXAMPLES_PER_PART = 1000
 _EXAMPLES_PER_TREE_TASK = 10_000
+_LEAF_EXAMPLES = 20
+# The squared error of one wholly misjudged example.
+_LEAST_GAIN = 4
 # Standard errors by which a term's toxic share is discounted.
 _DOUBT = 2.0
 
@@ -97,8 +100,7 @@ def train_toxicity(
         described = described.withColumn("features", array_to_vector("values"))
         can_spare_fold = bool(np.delete(sizes, _CALIBRATION_FOLD, axis=0).sum(axis=0).all())
         calibrates = (F.col("fold") == _CALIBRATION_FOLD) & F.lit(can_spare_fold)
-        booster = GBTClassifier(maxIter=trees, maxDepth=3, maxBins=128, stepSize=0.2, seed=1)
-        fitted = booster.setCheckpointInterval(-1).fit(described.where(~calibrates))
+        fitted = _booster(trees, int(sizes.sum())).fit(described.where(~calibrates))
         calibration = _calibrate(_with_vote(fitted, described.where(calibrates)))
         return ToxicityModel(base_rate, lexicon, fitted, calibration)
 
@@ -116,13 +118,13 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         return pa.array(least, mask=words.counts < 8)
 
     label = F.col("toxic").cast("int")
-    chosen = (
+    known, count = materialize_counted(
         labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(label).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    chosen = thinned(known, 2 * max_examples / max(count, 1), "doc_id")
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -143,14 +145,14 @@ def _lexicons(
     counts = (
         examples.withColumn("part", part)
         .groupBy("fold", "part")
-        .applyInArrow(_count_terms, "term string, fold long, toxic long, texts long")
+        .applyInArrow(_count_terms, "term string, fold long, toxic long, uses long")
     )
 
     def strength_without(fold: int) -> Column:
-        toxic, texts = (
-            F.sum(F.when(F.col("fold") != fold, F.col(name))) for name in ("toxic", "texts")
+        toxic, uses = (
+            F.sum(F.when(F.col("fold") != fold, F.col(name))) for name in ("toxic", "uses")
         )
-        return (_least_share(toxic, texts) - base_rate) / (1 - base_rate)
+        return (_least_share(toxic, uses) - base_rate) / (1 - base_rate)
 
     weakest = min(TIERS.values())
     terms = (
@@ -168,19 +170,21 @@ def _lexicons(
 
 
 def _count_terms(examples: pa.Table) -> pa.Table:
-    """In how many texts of one fold each term occurs, and how many of those are toxic."""
+    """The `uses` of each term in one fold, and how many of them are in toxic texts.
+
+    A text uses a word once however often it repeats it, and a stem once for each word that has it.
+    """
     wording, labels = Wording(examples["text"]), examples["label"].to_numpy()
     text, spelling = distinct_pairs(owners(wording.words.counts), wording.spelling)
     counted = []
     for terms in wording.terms():
         known = terms.dictionary_encode(null_encoding="encode")
-        holder, term = distinct_pairs(text, known.indices.to_numpy()[spelling])
-        size = len(known.dictionary)
+        term, size = known.indices.to_numpy()[spelling], len(known.dictionary)
         counts = {
             "term": known.dictionary,
             "fold": pa.repeat(examples["fold"][0], size),
-            "toxic": np.bincount(term[labels[holder] == 1], minlength=size),
-            "texts": np.bincount(term, minlength=size),
+            "toxic": np.bincount(term[labels[text] == 1], minlength=size),
+            "uses": np.bincount(term, minlength=size),
         }
         counted.append(pa.table(counts).drop_null())
     return pa.concat_tables(counted)
@@ -208,6 +212,20 @@ def _features(lexicons: Sequence[Mapping[str, float]], choice: Column) -> Column
     return features("text", choice)
 
 
+def _booster(trees: int, examples: int) -> GBTClassifier:
+    """A split must matter, or toxic texts without a known word would be learned by rote."""
+    return GBTClassifier(
+        maxIter=trees,
+        stepSize=0.2,
+        maxDepth=3,
+        maxBins=128,
+        minInstancesPerNode=min(_LEAF_EXAMPLES, parts_for(examples, _LEAF_EXAMPLES)),
+        minInfoGain=_LEAST_GAIN / max(examples, _LEAF_EXAMPLES),
+        checkpointInterval=-1,
+        seed=1,
+    )
+
+
 def _with_vote(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return trees.transform(rows).withColumn("vote", vector_to_array("probability")[1])
 
