@@ -26,10 +26,10 @@ FURNITURE = frozenset(
 )
 # Words in a class, id or role that mark page furniture.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer header masthead menu modal"
-    " nav navbar navigation newsletter notice pagination popup promo related search share sidebar"
-    " social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu"
+    " modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
+    " search share sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 _MARKUP = re.compile(
@@ -78,7 +78,8 @@ def page_lines(html: str | None) -> list[Line]:
     scope = _article_scope([block for block in blocks if not block[1].is_furniture])
 
     def zone(element: _Element) -> Zone:
-        if element.is_furniture or element.scope < scope or (element.in_link and not scope):
+        is_outside = element.scope < scope and not (element.scope and element.block == "h1")
+        if element.is_furniture or is_outside or (element.in_link and not scope):
             return Zone.FURNITURE
         return Zone.ARTICLE_PROSE if scope and element.in_prose else Zone.UNDECLARED
 

@@ -46,6 +46,7 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ('<article><p>x <span class="ad">buy</span>y</p><div id="comments"><p>first!', ["x y"]),
         ("<div>Offer</div><article><h1>T</h1><ul><li>a<li>b</ul></article>Offer", ["T", "a", "b"]),
         ('<form><div class="has-sidebar"><h1>T</h1><p>x</p><aside>s</aside></div>', ["T", "x"]),
+        ("<main><h1>T</h1>Ad<article><p>The story</article></main>", ["T", "The story"]),
         ("<p>The story itself</p><article>More</article>", ["The story itself", "More"]),
         pytest.param("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"], id="never closed"),
     ],
