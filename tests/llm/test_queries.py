@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from musterbook.llm import queries
+from musterbook.llm.__main__ import main
 from musterbook.llm.tokens import tokenizer_file
 from tests.llm import brute_force
 from tests.support import assert_matches, bag, sql_text
@@ -37,6 +38,12 @@ def test_query_equals_its_statement(spark, sample_dir, corpus, name):
     assert_matches(getattr(queries, name)(spark, sample_dir).select(expected.columns), expected)
 
 
+def test_the_command_line_writes_the_result(spark, sample_dir, corpus, folder):
+    main(["exact_top_k", "--corpus", sample_dir, "--output", f"{folder}/result"])
+    expected = corpus.sql(sql_text("musterbook.llm", "exact_top_k"))
+    assert_matches(spark.read.parquet(f"{folder}/result"), expected)
+
+
 def test_held_out_toxicity(spark, sample_dir, corpus):
     truth = dict(corpus.sql("SELECT doc_id, toxic FROM labels").fetchall())
     scored = queries.toxicity_scores(spark, sample_dir).collect()
