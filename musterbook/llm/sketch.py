@@ -48,6 +48,11 @@ class Blocks:
         identity = F.coalesce("doc_id", F.xxhash64("text"))
         return cls(docs.withColumn("block", bucket(count, identity)), count)
 
+    @property
+    def shards(self) -> int:
+        """Into how many parts by hash the items of all blocks must go for a task to hold one."""
+        return parts_for(self.count, BLOCKS_PER_SHARD)
+
     def beside(
         self, notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
@@ -69,7 +74,7 @@ class Blocks:
         ascending order: the binary logarithm of the estimated count, rounded up. An item has the
         same band in all blocks, and band 0 proves that it occurs only once in the corpus.
         """
-        shards = parts_for(self.count, BLOCKS_PER_SHARD)
+        shards = self.shards
 
         def sketch(block: pa.Table) -> pa.Table:
             return _sparse_sketch(block["block"][0], items_of(block), shards)
@@ -89,7 +94,7 @@ class Blocks:
 def _sparse_sketch(block: pa.Scalar, items: np.ndarray, shards: int) -> pa.Table:
     """A block's counts, a row per shard. A hash's upper half picks the shard, its lower the key."""
     items, counts = np.unique(items, return_counts=True)
-    shard = _scale(items, shards)
+    shard = slot_of(items, shards)
     offsets = run_offsets(shard)
     return pa.table(
         {
@@ -115,14 +120,14 @@ def estimate_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     estimates = np.full(len(keys), _FULL, np.float32)
     for _ in range(DEPTH):
         hashes += GOLDEN
-        cells = _scale(mix(hashes), width)
+        cells = slot_of(mix(hashes), width)
         counters = np.zeros(width, np.float32)
         np.add.at(counters, cells, counts)
         np.minimum(estimates, counters[cells], out=estimates)
     return estimates
 
 
-def _scale(hashes: np.ndarray, count: int) -> np.ndarray:
+def slot_of(hashes: np.ndarray, count: int) -> np.ndarray:
     """Map hashes to numbers below `count`, keeping their order."""
     scaled = hashes >> 32
     scaled *= np.uint64(count)

@@ -11,26 +11,31 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from musterbook.llm.arrays import (
+    as_binaries,
     as_lists,
     as_records,
     as_texts,
+    flat_bytes,
     offsets_of,
     ranges,
     row_sums,
+    run_offsets,
     run_starts,
 )
 from musterbook.llm.runtime import BATCH_BYTES, named, prepare_workers
-from musterbook.llm.sketch import Blocks
+from musterbook.llm.sketch import Blocks, slot_of
 from musterbook.llm.words import Words, window_hashes, window_starts
 
 WINDOW_WORDS = 20
 
-_SUSPECTS = "high long, low long, is_repeat boolean, doc_id long, block long, word int"
+# Windows travel as packed arrays, with one row for each block and shard.
+_SUSPECTS = "block long, shard long, fingerprints binary, ids binary, starts binary, settled binary"
+_REPEATS = "block long, starts binary, settled binary"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -60,10 +65,12 @@ def remove_repeated_passages(
     )
     blocks = Blocks.of(rows, block_bytes)
     suspects = blocks.with_frequencies(
-        partial(_windows, size=window_words), partial(_suspects, size=window_words), _SUSPECTS
+        partial(_windows, size=window_words),
+        partial(_suspects, size=window_words, shards=blocks.shards),
+        _SUSPECTS,
     )
     cut = blocks.beside(
-        _repeats(suspects),
+        suspects.groupBy("shard").applyInArrow(_later_occurrences, _REPEATS),
         lambda block, repeats: _cut(block, repeats, window_words),
         cut_schema.toDDL() + ", " + rows.select("carried").schema.toNullable().toDDL(),
     )
@@ -74,17 +81,6 @@ def remove_repeated_passages(
     )
 
 
-def _repeats(suspects: DataFrame) -> DataFrame:
-    """The `block` and `word` of each window that is not the earliest with its fingerprint."""
-    same_words = Window.partitionBy("high", "low", "is_repeat")
-    turn = F.row_number().over(same_words.orderBy(F.asc_nulls_last("doc_id"), "block"))
-    return (
-        suspects.withColumn("turn", turn)
-        .where(F.col("is_repeat") | (F.col("turn") > 1))
-        .select("block", "word")
-    )
-
-
 def _in_order(block: pa.Table) -> pa.Table:
     """A block in the order that defines "earlier", however the shuffle delivered it."""
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -95,38 +91,54 @@ def _windows(block: pa.Table, size: int) -> np.ndarray:
     return window_hashes(words.hashes(), size)[window_starts(words.counts, size)]
 
 
-def _suspects(block: pa.Table, bands: np.ndarray, size: int) -> pa.Table:
-    """The windows of a block that the sketch could not prove unique.
+def _suspects(block: pa.Table, bands: np.ndarray, size: int, shards: int) -> pa.Table:
+    """The windows of a block that the sketch could not prove unique, by their fingerprint's shard.
 
-    Those that repeat within the block are settled here and filed under the block's number instead
-    of their fingerprint. So the exact grouping gets a passage at most once from each block.
+    Those that repeat within the block are `settled` here and go into one last row, so the exact
+    grouping gets a passage at most once from each block.
     """
     block = _in_order(block)
     words, number = Words(block["text"]), block["block"][0].as_py()
-    starts = window_starts(words.counts, size)
-    high = window_hashes(words.hashes(0), size)
+    starts = window_starts(words.counts, size).astype(np.int32)
+    high, low = (window_hashes(words.hashes(seed), size) for seed in (0, 1))
     starts = starts[bands[np.unique(high[starts], return_inverse=True)[1]] > 0]
-    low = window_hashes(words.hashes(1), size)
-    high, low = high[starts].view(np.int64), low[starts].view(np.int64)
-    order = np.lexsort((low, high))
-    is_repeat = np.empty(len(order), bool)
-    is_repeat[order] = ~run_starts(high[order], low[order])
+    starts = starts[np.lexsort((low[starts], high[starts]))]
+    is_first = run_starts(high[starts], low[starts])
+    starts, settled = starts[is_first], starts[~is_first]
+
+    ids = block["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+    shard = slot_of(high[starts], shards)
+    offsets = np.append(run_offsets(shard), len(shard))
     return pa.table(
         {
-            "high": np.where(is_repeat, number, high),
-            "low": np.where(is_repeat, starts >> 8, low),
-            "is_repeat": is_repeat,
-            "doc_id": block["doc_id"].take(np.searchsorted(words.offsets, starts, "right") - 1),
-            "block": np.full(len(starts), number),
-            "word": pa.array(starts, pa.int32()),
+            "block": np.full(len(offsets) - 1, number),
+            "shard": np.append(shard[offsets[:-2]], number % shards),
+            "fingerprints": as_binaries(np.ravel([high[starts], low[starts]], "F"), 2 * offsets),
+            "ids": as_binaries(np.repeat(ids, words.counts)[starts], offsets),
+            "starts": as_binaries(starts, offsets),
+            "settled": [b""] * (len(offsets) - 2) + [settled.tobytes()],
         }
     )
 
 
+def _later_occurrences(suspects: pa.Table) -> pa.Table:
+    """Group a shard's windows by fingerprint, and keep the `starts` of all but the earliest."""
+    high, low = flat_bytes(suspects["fingerprints"])[0].view(np.uint64).reshape(-1, 2).T
+    starts, offsets = flat_bytes(suspects["starts"])
+    starts, offsets = starts.view(np.int32), offsets // 4
+    blocks = np.repeat(suspects["block"].to_numpy(), np.diff(offsets))
+    order = np.lexsort((blocks, flat_bytes(suspects["ids"])[0].view(np.int64), low, high))
+    is_later = np.empty(len(order), bool)
+    is_later[order] = ~run_starts(high[order], low[order])
+    later = as_binaries(starts[is_later], offsets_of(row_sums(is_later, offsets)))
+    return pa.table({"block": suspects["block"], "starts": later, "settled": suspects["settled"]})
+
+
 def _cut(block: pa.Table, repeats: pa.Table, size: int) -> pa.Table:
     block = _in_order(block)
     words = Words(block["text"])
-    doc, first, end = _spans(np.sort(repeats["word"].to_numpy()).astype(np.int64), words, size)
+    starts = np.append(flat_bytes(repeats["starts"])[0], flat_bytes(repeats["settled"])[0])
+    doc, first, end = _spans(np.sort(starts.view(np.int32)).astype(np.int64), words, size)
     spans_of_doc = np.searchsorted(doc, np.arange(len(block) + 1))
 
     cut_from = words.starts[first]
