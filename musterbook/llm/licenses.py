@@ -91,10 +91,12 @@ def _spans(
     pairing = ["key", "template", "label", "exact", "length"]
     confirmed = F.when(F.array(*_gram_words()) == F.col("spelling"), F.col("template_place"))
     diagonal = F.col("place") - F.col("template_place")
-    diagonals = votes.groupBy(*pairing, diagonal.alias("diagonal")).agg(
+    # The document's words must stay behind here, or each vote would carry a copy of them all.
+    votes = votes.select(*pairing, "place", diagonal.alias("diagonal"), confirmed.alias("match"))
+    diagonals = votes.groupBy(*pairing, "diagonal").agg(
         F.min("place").alias("first"),
         F.max("place").alias("last"),
-        F.collect_set(confirmed).alias("places"),
+        F.collect_set("match").alias("places"),
     )
 
     in_turn = Window.partitionBy("key", "template").orderBy("diagonal")

@@ -31,7 +31,7 @@ def test_base_phrases_equal_a_plain_search(spark):
     parts += ["cc by nc", "under\nTHE_mit/license", "lİcense", "version 20", "cc\xa0by nc", "é"]
     chance = random.Random(3)
     texts = [" ".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(300)]
-    rows = list(enumerate([*texts, *ODD_TEXTS, "cc by nc " * 500, "cc by"]))
+    rows = list(enumerate([*texts, *ODD_TEXTS, "cc by nc " * 50_000, "cc by"]))
     found = scan_licenses(documents(spark, rows))
     assert bag(found, *BASE) == bag(base_summary(*row) for row in rows)
     for row in found.collect():
