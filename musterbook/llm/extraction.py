@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from musterbook.llm.alignment import common_places
 from musterbook.llm.html_lines import Zone, page_lines
-from musterbook.llm.runtime import prepare_workers, workspace
+from musterbook.llm.runtime import prepare_workers, readable, workspace
 from musterbook.operators.joins import lookup
 from musterbook.operators.ranking import rank_all
 from musterbook.scratch import materialize
@@ -52,7 +52,8 @@ def extract_main_text(
 
     rows = pages.drop("text").select(_page_key().alias("page"), F.struct("*").alias("row"))
     joined = lookup(rows, shared, "page", "left")
-    return joined.select("row.*", main_text("row.html", "shared").alias("text")).drop("html")
+    text = main_text(readable("row.html"), "shared")
+    return joined.select("row.*", text.alias("text")).drop("html")
 
 
 def _host() -> Column:
@@ -80,7 +81,7 @@ def _shared_lines(pages: DataFrame, run_pages: int) -> DataFrame:
         .select(
             _page_key().alias("page"),
             F.regexp_extract("url", _URL, 2).alias("path"),
-            line_hashes("html").alias("lines"),
+            line_hashes(readable("html")).alias("lines"),
         )
         .groupBy("page")
         .agg(F.min("path").alias("path"), F.first("lines").alias("lines"))

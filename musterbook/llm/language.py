@@ -20,6 +20,7 @@ from musterbook.llm.runtime import (
     bucket,
     parts_for,
     prepare_workers,
+    readable,
     thinned,
     with_fields,
     workspace,
@@ -117,7 +118,7 @@ class LanguageModel:
             names = pa.array([UNDETERMINED, *model.languages]).take(chances.argmax(axis=1))
             return as_records(lang_pred=names, score=chances.max(axis=1), has_letter=has_letter)
 
-        return judge("text")
+        return judge(readable("text"))
 
 
 def train_language_model(
@@ -128,7 +129,7 @@ def train_language_model(
     The weights see at most `examples_per_language` documents of each language, chosen by a hash of
     `doc_id` and text; exact copies among them count once. Other columns are ignored.
     """
-    labelled = docs.select("doc_id", "text", "lang").where(
+    labelled = docs.select("doc_id", readable("text"), "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import as_binaries, offsets_of, owners, ranges
-from musterbook.llm.runtime import bucket, parts_for, prepare_workers
+from musterbook.llm.runtime import bucket, parts_for, prepare_workers, readable
 from musterbook.llm.tokens import share_vocabulary
 from musterbook.scratch import materialize_counted
 
@@ -55,7 +55,7 @@ def cut_pieces(
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), readable("text")).mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
     )
 

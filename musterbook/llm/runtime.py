@@ -75,6 +75,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def readable(name: str) -> Column:
+    """A text column for Python, which cannot take broken UTF-8: such bytes become U+FFFD."""
+    return F.make_valid_utf8(name).alias(name)
+
+
 def with_fields(rows: DataFrame, record: Column, fields: Sequence[str]) -> DataFrame:
     """Add fields of a struct as columns, in place of any columns of the same names."""
     return rows.withColumns({field: record[field] for field in fields})

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import as_records
-from musterbook.llm.runtime import prepare_workers, with_fields
+from musterbook.llm.runtime import prepare_workers, readable, with_fields
 from musterbook.llm.vocabulary import Vocabulary
 
 
@@ -35,7 +35,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return vocabulary.value.encode(texts)
 
-    return docs.withColumn("ids", encode("text"))
+    return docs.withColumn("ids", encode(readable("text")))
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -62,4 +62,4 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         ids = vocabulary.value.encode(texts)
         return as_records(ids=ids, decoded=vocabulary.value.decode(ids))
 
-    return with_fields(docs, encode_and_decode("text"), ["ids", "decoded"])
+    return with_fields(docs, encode_and_decode(readable("text")), ["ids", "decoded"])

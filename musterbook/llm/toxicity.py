@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import as_lists, distinct_pairs, owners
-from musterbook.llm.runtime import bucket, parts_for, prepare_workers, thinned, workspace
+from musterbook.llm.runtime import bucket, parts_for, prepare_workers, readable, thinned, workspace
 from musterbook.llm.toxicity_features import TIERS, Wording, dense_features
 from musterbook.llm.words import Words, window_hashes, window_starts
 from musterbook.scratch import materialize, materialize_counted
@@ -126,7 +126,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     chosen = thinned(known, 2 * max_examples / max(count, 1), "doc_id")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return (
-        docs.select("doc_id", "text")
+        docs.select("doc_id", readable("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
@@ -209,7 +209,7 @@ def _features(lexicons: Sequence[Mapping[str, float]], choice: Column) -> Column
             values[chosen] = np.column_stack(list(found.values()))
         return as_lists(values.ravel(), np.arange(len(texts) + 1) * width)
 
-    return features("text", choice)
+    return features(readable("text"), choice)
 
 
 def _booster(trees: int, examples: int) -> GBTClassifier:

@@ -69,3 +69,8 @@ def cluttered(rows, *more):
 
 def clutter_is_intact(collected):
     return all(row[name] == name for row in collected for name in CLASHING)
+
+
+def with_broken_bytes(rows, name="text"):
+    """`rows` with a byte that is no UTF-8 put before a text column, on purpose."""
+    return rows.withColumn(name, F.concat(F.lit(b"\xff"), F.encode(name, "UTF-8")).cast("string"))

@@ -8,7 +8,15 @@ import pytest
 
 from musterbook.llm.char_ngrams import ngram_counts
 from musterbook.llm.language import Ftrl, train_language_model
-from tests.llm.support import ODD_TEXTS, clutter_is_intact, cluttered, documents, table, text_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    clutter_is_intact,
+    cluttered,
+    documents,
+    table,
+    text_of,
+    with_broken_bytes,
+)
 from tests.support import bag, values
 
 LANGUAGES = ("east", "north", "south")
@@ -51,9 +59,10 @@ def test_unseen_texts_are_identified_with_confidence(spark, model):
     assert 0.9 < np.mean([row.score for row in judged]) < 1
 
 
-def test_the_whole_text_counts(spark, model):
+def test_the_whole_text_counts_also_past_broken_bytes(spark, model):
     text = f"{text_of(0, 3000, 'north')} {text_of(0, 40_000, 'south')}"
-    assert model.identify(documents(spark, [(1, text)])).first().lang_pred == "south"
+    docs = with_broken_bytes(documents(spark, [(1, text)]))
+    assert values(model.identify(docs), "lang_pred") == ["south"]
 
 
 def test_odd_and_repeated_rows_and_clashing_columns(spark, model):

@@ -12,7 +12,14 @@ from tokenizers import Tokenizer
 
 from musterbook.llm.tokens import decode_ids, encode_texts, round_trip, tokenizer_file
 from musterbook.llm.vocabulary import Vocabulary
-from tests.llm.support import ODD_TEXTS, clutter_is_intact, cluttered, documents, prose
+from tests.llm.support import (
+    ODD_TEXTS,
+    clutter_is_intact,
+    cluttered,
+    documents,
+    prose,
+    with_broken_bytes,
+)
 from tests.support import bag
 
 TRICKY = [
@@ -80,5 +87,11 @@ def test_byte_level_ids_decode_to_the_text(spark):
         assert result.columns == docs.columns and clutter_is_intact(result.collect())
 
 
+def test_broken_bytes_are_replaced(spark):
+    docs = with_broken_bytes(documents(spark, [(1, "a")]))
+    result = round_trip(docs, tokenizer_file("byte_bpe_50k.json"))
+    assert bag(result, "decoded") == bag([("\ufffda",)])
+
+
 def test_empty_table(spark, path):
     assert round_trip(documents(spark, []), path).collect() == []
