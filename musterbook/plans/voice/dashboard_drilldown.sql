@@ -28,6 +28,7 @@ counted AS (
 SELECT tab, item_id, count(DISTINCT user_id) AS user_count,
        count(DISTINCT server_id) AS server_count, count(DISTINCT voice_id) AS channel_count,
        count(DISTINCT (user_id, datetime)) FILTER (user_id IS NOT NULL) AS user_polls,
-       max(users) AS peak_users, min(datetime) AS first_voice, max(datetime) AS last_voice
+       max(users) AS peak_users, min(datetime)::TIMESTAMP AS first_voice,
+       max(datetime)::TIMESTAMP AS last_voice
 FROM counted
 GROUP BY ALL
