@@ -84,7 +84,7 @@ class LanguageModel:
         learned. A tie goes to the first language in alphabetical order. Every row is judged on its
         own, with no shuffle, and keeps its columns, but for those of the same two names.
         """
-        return with_fields(docs, self._verdict(docs.sparkSession), ["lang_pred", "score"])
+        return with_fields(docs, self._prediction(docs.sparkSession), ["lang_pred", "score"])
 
     def drop_unidentified(
         self, docs: DataFrame, min_confidence: float = MIN_CONFIDENCE
@@ -93,9 +93,9 @@ class LanguageModel:
 
         A model that knows no language has no grounds to doubt any text with a letter.
         """
-        verdict = self._verdict(docs.sparkSession)
-        is_certain = verdict["score"] >= (min_confidence if self.languages else 0)
-        return docs.where(verdict["has_letter"] & is_certain)
+        prediction = self._prediction(docs.sparkSession)
+        is_certain = prediction["score"] >= (min_confidence if self.languages else 0)
+        return docs.where(prediction["has_letter"] & is_certain)
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's uncalibrated score for each language, and whether it has a letter."""
@@ -106,11 +106,11 @@ class LanguageModel:
             has_letter.append(np.diff(offsets) > 0)
         return np.concatenate(scores), np.concatenate(has_letter)
 
-    def _verdict(self, spark: SparkSession) -> Column:
+    def _prediction(self, spark: SparkSession) -> Column:
         shared = prepare_workers(spark).sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double, has_letter boolean")
-        def judge(texts: pa.Array) -> pa.Array:
+        def predict(texts: pa.Array) -> pa.Array:
             model = shared.value
             logits, has_letter = model.logits(texts)
             chances = np.exp(_log_softmax(logits / model.temperature)) * has_letter[:, None]
@@ -118,7 +118,7 @@ class LanguageModel:
             names = pa.array([UNDETERMINED, *model.languages]).take(chances.argmax(axis=1))
             return as_records(lang_pred=names, score=chances.max(axis=1), has_letter=has_letter)
 
-        return judge(readable("text"))
+        return predict(readable("text"))
 
 
 def train_language_model(

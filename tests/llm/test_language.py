@@ -88,9 +88,9 @@ def test_a_small_sample_keeps_a_rare_language(spark):
     ]
 
 
-@pytest.mark.parametrize("known, verdict", [([], ("und", 0.0)), ([1], ("north", 1.0))])
-def test_with_no_language_or_one_nothing_with_a_letter_is_doubted(spark, known, verdict):
+@pytest.mark.parametrize("known, expected", [([], ("und", 0.0)), ([1], ("north", 1.0))])
+def test_with_no_language_or_one_nothing_with_a_letter_is_doubted(spark, known, expected):
     model = train_language_model(corpus(spark, examples(known)))
     docs = documents(spark, [(1, "word"), (2, "42")])
-    assert bag(model.identify(docs), "lang_pred", "score") == bag([verdict, ("und", 0.0)])
+    assert bag(model.identify(docs), "lang_pred", "score") == bag([expected, ("und", 0.0)])
     assert values(model.drop_unidentified(docs), "doc_id") == [1]
