@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from musterbook.llm.alignment import common_places
-from musterbook.llm.html_lines import Zone, page_lines
+from musterbook.llm.html_lines import Line, Zone, page_lines
 from musterbook.llm.runtime import prepare_workers, readable, workspace
 from musterbook.operators.joins import lookup
 from musterbook.operators.ranking import rank_all
@@ -70,10 +70,7 @@ def _shared_lines(pages: DataFrame, run_pages: int) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def line_hashes(htmls: pa.Array) -> pa.Array:
-        hashes = [
-            [xxh3_64_intdigest(line.text.encode()) >> 1 for line in page_lines(html)]
-            for html in htmls.to_pylist()
-        ]
+        hashes = [list(map(_line_hash, page_lines(html))) for html in htmls.to_pylist()]
         return pa.array(hashes, pa.list_(pa.int64()))
 
     outlines = materialize(
@@ -100,6 +97,12 @@ def _shared_lines(pages: DataFrame, run_pages: int) -> DataFrame:
     )
 
 
+def _line_hash(line: Line) -> int:
+    """Negative for declared furniture."""
+    digest = xxh3_64_intdigest(line.text.encode()) >> 1
+    return ~digest if line.zone is Zone.FURNITURE else digest
+
+
 def _align_run(run: pa.Table) -> pa.Table:
     run = run.sort_by("place")
     pages = run.to_pylist()
@@ -120,12 +123,13 @@ def _around(pages: list[dict], at: int) -> list[dict]:
 
 
 def _template_lines(page: dict, neighbours: list[dict]) -> list[int]:
-    """The lines shared with the nearest partners. One that has all the lines is only a copy."""
+    """The lines shared with the nearest partners. One that differs only in furniture is a copy."""
+    content = {place for place, line in enumerate(page["lines"]) if line >= 0}
     alignments = []
     for other in neighbours:
-        places = common_places(page["lines"], other["lines"])
-        if len(places) < len(page["lines"]):
-            alignments.append(set(places))
+        places = set(common_places(page["lines"], other["lines"]))
+        if not content <= places:
+            alignments.append(places)
         if len(alignments) == PARTNERS:
             break
     return sorted(set.intersection(*alignments)) if alignments else []

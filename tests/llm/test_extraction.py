@@ -75,7 +75,8 @@ def test_copies_of_a_page_do_not_erase_it(spark):
     story = unmarked("s", "story")
     rows = [(f"http://s.test/a?copy={number}", story) for number in range(30)]
     rows += [("HTTP://S.test:80/a/", f"{story}<!-- 1 -->"), ("//s.test/b", unmarked("s", "other"))]
-    assert bag(extract_main_text(pages(spark, rows)), "text") == {("story",): 31, ("other",): 1}
+    rows += [(f"http://t.test/a?{advert}", f"<aside>{advert}</aside>story") for advert in "xyz"]
+    assert bag(extract_main_text(pages(spark, rows)), "text") == {("story",): 34, ("other",): 1}
 
 
 def test_a_paragraph_that_articles_share_stays_if_markup_is_trusted(spark):
