@@ -14,7 +14,10 @@ FIRST_VOICE = record(user_id=TEXT, server_id=TEXT, datetime=TIME)
 
 
 def refresh_first_voice(voice: DataFrame, path: str) -> DataFrame:
-    """Bring the `first_voice` stored at `path` up to date from the changed dates, and return it."""
+    """Bring the `first_voice` stored at `path` up to date from the changed dates, and return it.
+
+    Like the profiles, it only learns: after taking rows out of the history, use a new `path`.
+    """
     table = KeyedTable(voice.sparkSession, path, FIRST_VOICE, MEMBER)
     with changed_dates(voice, f"{path}/merged") as days:
         if days:
