@@ -3,8 +3,13 @@
 Every query holds a beam of the nearest nodes that it has seen. A hop joins the beam's unvisited
 nodes to their links and those to their vectors. A query is done when a hop brings none nearer than
 the results that it already has.
+
+How wide a beam must be depends on the data. So a few queries are also answered by brute force, and
+the beam is doubled until the search finds enough of their true neighbours.
 """
 
+import logging
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,19 +20,25 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import as_matrix, distinct, whole
 from musterbook.llm.nn_descent import neighbour_graph
-from musterbook.llm.runtime import bucket, parts_for, prepare_workers, workspace
+from musterbook.llm.runtime import bucket, parts_for, prepare_workers, thinned, workspace
 from musterbook.llm.vectors import usable_vectors
 from musterbook.operators.joins import lookup, spread
 from musterbook.operators.ranking import top_per_group
 from musterbook.scratch import materialize, materialize_counted, materialize_measured
 
+log = logging.getLogger(__name__)
+
 DEGREE = 24
 MAX_STEPS = 12
 MIN_CHANGE = 0.2
-BEAM_NODES = 160
+BEAM_NODES = 384
 ENTRY_NODES = 64
-BLOCK_QUERIES = 48
+MIN_RECALL = 0.94
+PROBE_QUERIES = 128
+# A task takes as many queries as have this many nodes in their beams together.
+BLOCK_BEAM_NODES = 16_384
 
+_BEAM_COLUMNS = "nodes array<long>, distances array<double>, unvisited array<long>"
 _BEAM = pa.struct(
     {
         "nodes": pa.list_(pa.int64()),
@@ -51,13 +62,22 @@ class NeighbourIndex:
     members: DataFrame
     graph: DataFrame
 
-    def search(self, queries: DataFrame, k: int, beam_nodes: int = BEAM_NODES) -> DataFrame:
+    def search(
+        self,
+        queries: DataFrame,
+        k: int,
+        beam_nodes: int = BEAM_NODES,
+        min_recall: float = MIN_RECALL,
+    ) -> DataFrame:
         """The `k` nearest vectors found: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
         `queries` has `vec_id` and `embedding` and is sifted like the index's input. `score` is the
         Euclidean distance in double precision, and ties go to the smaller id. A query finds only
-        vectors of its own dimension, never its own id, and all if there are at most `k`. A wider
-        beam finds more of the true neighbours.
+        vectors of its own dimension, never its own id, and all if there are at most `k`.
+
+        The search starts with a beam of `beam_nodes` and is repeated with a wider one while its
+        measured recall is below `min_recall`. If widening stops helping, that is logged as a
+        warning. The results always come from the graph.
         """
         if k < 1:
             raise ValueError("Ask for at least one result.")
@@ -65,15 +85,27 @@ class NeighbourIndex:
         places = k + 1
         with workspace(prepare_workers(queries.sparkSession)) as keep:
             beams, count = materialize_counted(self._start(_nonzero(queries)))
-            results = []
-            while not results or count:
-                beams, count = materialize_measured(
-                    self._hop(beams, count, places, max(beam_nodes, places)),
-                    F.count_if(F.size("unvisited") > 0),
-                )
-                results.append(beams.where(F.size("unvisited") == 0))
-                beams = beams.where(F.size("unvisited") > 0)
-            return keep(self._ranked(results, k))
+            truth = materialize(self._ranked(self._exhaustive(beams, count, places), k))
+            width, earlier = max(beam_nodes, places), -1.0
+            while True:
+                found = keep(self._ranked(self._walk(beams, count, places, width), k))
+                recall = _recall(found, truth)
+                if recall >= min_recall or recall <= earlier:
+                    level = logging.INFO if recall >= min_recall else logging.WARNING
+                    log.log(level, "A beam of %d nodes has a recall of %.3f.", width, recall)
+                    return found
+                width, earlier = 2 * width, recall
+
+    def _walk(self, beams: DataFrame, count: int, places: int, width: int) -> DataFrame:
+        """The `count` beams after their last hops."""
+        finished = [beams.limit(0)]
+        while count:
+            beams, count = materialize_measured(
+                self._hop(beams, count, places, width), F.count_if(F.size("unvisited") > 0)
+            )
+            finished.append(beams.where(F.size("unvisited") == 0))
+            beams = beams.where(F.size("unvisited") > 0)
+        return reduce(DataFrame.union, finished)
 
     def _start(self, queries: DataFrame) -> DataFrame:
         """Empty beams that begin at some arbitrary nodes and at the query's own, if any."""
@@ -101,7 +133,7 @@ class NeighbourIndex:
             .groupBy("query_id")
             .agg(F.array_distinct(F.flatten(F.collect_list(reached))).alias("candidates"))
         )
-        block = bucket(parts_for(count, BLOCK_QUERIES), "query_id")
+        block = bucket(parts_for(count * width, BLOCK_BEAM_NODES), "query_id")
         wanted = candidates.select(block.alias("wanted_by"), F.explode("candidates").alias("node"))
         vectors = lookup(wanted.distinct(), self.points, "node")
         beams = beams.drop("unvisited").join(candidates, "query_id").withColumn("block", block)
@@ -111,16 +143,34 @@ class NeighbourIndex:
             .cogroup(spread(vectors, "wanted_by").groupBy("wanted_by"))
             .applyInArrow(
                 lambda beams, vectors: _advance(beams, vectors, places, width),
-                "query_id long, query array<double>, nodes array<long>, distances array<double>,"
-                " unvisited array<long>",
+                f"query_id long, query array<double>, {_BEAM_COLUMNS}",
             )
         )
 
-    def _ranked(self, beams: list[DataFrame], k: int) -> DataFrame:
+    def _exhaustive(self, queries: DataFrame, count: int, places: int) -> DataFrame:
+        """For at most `PROBE_QUERIES` queries, the truly nearest nodes of every batch of points."""
+        drawn = thinned(queries, 2 * PROBE_QUERIES / max(count, 1), "query_id")
+        probes = drawn["query_id", "query"].orderBy(F.xxhash64("query_id")).take(PROBE_QUERIES)
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                spaces, beams = _by_dimension(batch, {len(query) for _, query in probes}), []
+                for _, query in probes:
+                    ids, vectors = spaces[len(query)]
+                    distances = np.linalg.norm(vectors - np.array(query), axis=1)
+                    kept = np.lexsort((ids, distances))[:places]
+                    beams.append((ids[kept], distances[kept], []))
+                ids = pa.array([query_id for query_id, _ in probes], pa.int64())
+                columns = [ids, *pa.array(beams, _BEAM).flatten()]
+                yield pa.record_batch(columns, ["query_id", *_BEAM.names])
+
+        return self.points.mapInArrow(compare, f"query_id long, {_BEAM_COLUMNS}")
+
+    def _ranked(self, beams: DataFrame, k: int) -> DataFrame:
         """Replace the nearest nodes by their members. No query needs more than `k + 1` of one."""
         limit = F.coalesce(F.get("distances", k), F.lit(float("inf")))
         nearest = F.filter(F.arrays_zip("nodes", "distances"), lambda hit: hit.distances <= limit)
-        hits = reduce(DataFrame.union, beams).select("query_id", F.inline(nearest))
+        hits = beams.select("query_id", F.inline(nearest))
         members = top_per_group(self.members, ["node"], ["vec_id"], k + 1).drop("place")
         found = lookup(hits.toDF("query_id", "node", "score"), members, "node")
         found = found.where(F.col("vec_id") != F.col("query_id"))
@@ -148,15 +198,35 @@ def _nonzero(embeddings: DataFrame) -> DataFrame:
     return usable_vectors(embeddings.where(F.exists("embedding", lambda x: x != 0)))
 
 
-def _advance(beams: pa.Table, points: pa.Table, places: int, width: int) -> pa.Table:
-    """Take a block's candidates into its beams. A query that is done has nothing left to visit."""
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """The share of the places in `truth` that `found` fills within their greatest distance."""
+    due = truth.groupBy("query_id").agg(F.count("*").alias("due"), F.max("score").alias("limit"))
+    hits, places = (
+        due.join(found, "query_id", "left")
+        .groupBy("query_id", "due")
+        .agg(F.count_if(F.col("score") <= F.col("limit")).alias("hits"))
+        .agg(F.sum("hits"), F.sum("due"))
+        .first()
+    )
+    return hits / places if places else 1.0
+
+
+def _by_dimension(
+    points: pa.Table | pa.RecordBatch, dimensions: Iterable[int]
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The sorted nodes of each dimension, and their vectors."""
     points = points.sort_by("node")
-    dimensions = whole(points["embedding"]).value_lengths().to_numpy()
-    spaces = {}
-    for dimension in distinct(whole(beams["query"]).value_lengths().to_numpy()):
-        space = points.filter(dimensions == dimension)
-        spaces[dimension] = space["node"].to_numpy(), as_matrix(space["embedding"])
+    lengths, spaces = whole(points["embedding"]).value_lengths().to_numpy(), {}
+    for dimension in dimensions:
+        space = points.filter(lengths == dimension)
+        vectors = as_matrix(space["embedding"]).reshape(-1, dimension)
+        spaces[dimension] = space["node"].to_numpy(), vectors
+    return spaces
+
 
+def _advance(beams: pa.Table, points: pa.Table, places: int, width: int) -> pa.Table:
+    """Take a block's candidates into its beams. A query that is done has nothing left to visit."""
+    spaces = _by_dimension(points, distinct(whole(beams["query"]).value_lengths().to_numpy()))
     advanced = []
     for cells in zip(*beams.select(["query", "nodes", "distances", "candidates"]).columns):
         query, known, distances, candidates = (cell.values.to_numpy() for cell in cells)

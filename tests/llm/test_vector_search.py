@@ -74,9 +74,10 @@ def test_descent_improves_the_graph_and_search_finds_the_neighbours(spark):
     true_edges = brute_force.nearest(rows[:100], rows[:3001], 5)
     assert np.mean([key in links[node] for node, _, key, _ in true_edges]) > 0.8
 
-    found = index.search(embeddings(spark, queries), 10, beam_nodes=40).collect()
+    # A beam this narrow misses neighbours, which the search must notice and make up for.
+    found = index.search(embeddings(spark, queries), 10, beam_nodes=11, min_recall=0.99).collect()
     assert len(found) == 10 * len(queries)
-    assert recall(found, brute_force.nearest(queries, rows, 10)) >= 0.95
+    assert recall(found, brute_force.nearest(queries, rows, 10)) >= 0.99
     for query, _, key, score in found:
         assert score == pytest.approx(math.dist(dict(queries)[query], rows[key][1]))
 
