@@ -2,8 +2,8 @@
 
 A neighbour of a neighbour is likely to be a neighbour. Each step joins the edges into and out of
 every node to the vectors at their other ends, compares these neighbours with each other, and offers
-each the others that beat its farthest neighbour so far. A vector travels once per block of
-neighbourhoods and not once per pair.
+each the others that beat its farthest neighbour so far. A vector travels once per edge and not
+once per pair, so a step's shuffle is linear in the number of nodes.
 """
 
 import numpy as np
@@ -17,11 +17,12 @@ from musterbook.operators.joins import lookup, spread
 from musterbook.operators.ranking import top_per_group
 from musterbook.scratch import materialize_measured
 
-BLOCK_NODES = 4096
+BLOCK_NODES = 1024
 # The first neighbours are the nearest in two random groups of this size.
 START_GROUP_NODES = 256
 
 _PAIRS_AT_ONCE = 1 << 18
+_EDGE = "node long, peer long, distance double"
 _GRAPH = "node long, peers array<long>, distances array<double>, is_new array<boolean>"
 
 
@@ -77,26 +78,20 @@ def _random_groups(points: DataFrame) -> DataFrame:
 
 def _compare(members: DataFrame, points: DataFrame, blocks: int, degree: int) -> DataFrame:
     """New edges between members of the same `centre` that are shorter than `farthest`."""
-    members = members.withColumn("block", bucket(blocks, "centre"))
-    vectors = lookup(members.select("block", "node").distinct(), points, "node")
-    vectors = vectors.withColumnsRenamed({"block": "wanted_by", "node": "point"})
+    cell = {"block": bucket(blocks, "centre"), "dimension": F.size("embedding")}
     return (
-        spread(members, "block")
-        .groupBy("block")
-        .cogroup(spread(vectors, "wanted_by").groupBy("wanted_by"))
-        .applyInArrow(
-            lambda members, vectors: _local_join(members, vectors, degree),
-            "node long, peer long, distance double",
-        )
+        spread(lookup(members, points, "node").withColumns(cell), *cell)
+        .groupBy(*cell)
+        .applyInArrow(lambda rows: _local_join(rows, degree), _EDGE)
         .withColumn("is_new", F.lit(True))
     )
 
 
-def _local_join(members: pa.Table, points: pa.Table, degree: int) -> pa.Table:
-    members, points = members.sort_by("centre"), points.sort_by("point")
-    ids, vectors = points["point"].to_numpy(), as_matrix(points["embedding"])
-    farthest = points["farthest"].to_numpy()
-    member, is_new = ids.searchsorted(members["node"].to_numpy()), members["is_new"].to_numpy()
+def _local_join(members: pa.Table, degree: int) -> pa.Table:
+    members = members.sort_by([("centre", "ascending"), ("node", "ascending")])
+    ids, first, member = np.unique(members["node"], return_index=True, return_inverse=True)
+    vectors = as_matrix(members["embedding"])[first]
+    farthest, is_new = members["farthest"].to_numpy()[first], members["is_new"].to_numpy()
     offsets = run_offsets(members["centre"].to_numpy())
     sizes, found = np.diff(offsets), []
     for size in np.unique(sizes):
