@@ -18,6 +18,8 @@ from musterbook.sources.files import TemporaryFolder, create_file
 
 # Working arrays take up to thirty times a batch's text, so this bounds a Python worker's memory.
 BATCH_BYTES = 4 << 20
+# A task works through its share batch by batch, so this bounds its spill and the cost of losing it.
+TASK_BYTES = 256 << 20
 
 _LOTS = 1 << 40
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,6 +32,13 @@ def prepare_workers(spark: SparkSession) -> SparkSession:
     return prepare(spark)
 
 
+def widen_shuffles(spark: SparkSession, total_bytes: int) -> None:
+    """Raise the session's shuffle partitions to one per `TASK_BYTES`, if it has fewer."""
+    tasks = parts_for(total_bytes, TASK_BYTES)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+
+
 @cache
 def _ship_library(context: SparkContext, parent: str) -> None:
     package = Path(__file__).resolve().parents[1]

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from musterbook.llm.arrays import GOLDEN, as_binaries, flat_bytes, mix, run_offsets
-from musterbook.llm.runtime import BATCH_BYTES, bucket, parts_for
+from musterbook.llm.runtime import BATCH_BYTES, bucket, parts_for, widen_shuffles
 
 DEPTH = 3
 # With three rows, about one item in a hundred that occurs once is estimated to repeat.
@@ -44,7 +44,9 @@ class Blocks:
     def of(cls, docs: DataFrame, block_bytes: int = BATCH_BYTES) -> "Blocks":
         """Deal documents out by `doc_id`, which scatters copies and large sources evenly."""
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-        count = parts_for(docs.agg(F.sum(size)).first()[0] or 0, block_bytes)
+        total = docs.agg(F.sum(size)).first()[0] or 0
+        widen_shuffles(docs.sparkSession, total)
+        count = parts_for(total, block_bytes)
         identity = F.coalesce("doc_id", F.xxhash64("text"))
         return cls(docs.withColumn("block", bucket(count, identity)), count)
 
