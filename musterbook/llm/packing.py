@@ -1,7 +1,8 @@
 """Packing of documents into training sequences by best-fit decreasing (Ding et al., 2024).
 
 Only documents longer than a sequence are cut. Pieces are dealt into shards of bounded size, and
-each shard is packed on its own, which costs at most one partly filled sequence per shard.
+each shard is packed on its own, which costs at most one partly filled sequence per shard. Packing
+sees only the pieces' lengths; their ids stay in a table and are joined to the places afterwards.
 """
 
 from collections import defaultdict
@@ -13,14 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import as_binaries, offsets_of, owners, ranges
-from musterbook.llm.runtime import bucket, parts_for, prepare_workers, readable
+from musterbook.llm.runtime import bucket, parts_for, prepare_workers, readable, widen_shuffles
 from musterbook.llm.tokens import share_vocabulary
-from musterbook.scratch import materialize_counted
+from musterbook.operators.joins import lookup
+from musterbook.scratch import materialize_observed
 
 SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 16_384
 
 _ID_TYPE = np.dtype("<u4")
+# The share of a shard that pieces with one id, start and length may take together.
+_CROWD_SHARE = 1 / 16
 
 
 def cut_pieces(
@@ -67,28 +71,46 @@ def place_pieces(
 
     Other columns pass through, unless they have one of these two names. Sequence ids are unique
     but not consecutive. Pieces of equal `length` are placed in the order of `doc_id` and `start`,
-    so the result does not depend on the order or partitioning of the input.
+    so the result does not depend on the order or partitioning of the input. Only a mass of pieces
+    that agree in all three, as repeated rows or null ids can give, is dealt out by row order.
     """
-    prepare_workers(pieces.sparkSession)
-    pieces, count = materialize_counted(pieces.drop("sequence_id", "offset"))
-    shard = bucket(parts_for(count, shard_pieces), "doc_id", "start", "length")
-    rows = pieces.select(
-        shard.alias("shard"), "doc_id", "start", "length", F.struct("*").alias("piece")
+    spark = prepare_workers(pieces.sparkSession)
+    # The numbers are stored before use, so a repeated task cannot give a piece another one.
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.monotonically_increasing_id().alias("number"), F.struct("*").alias("piece")
     )
+    stored, total = materialize_observed(
+        numbered, pieces=F.count("*"), tokens=F.sum("piece.length")
+    )
+    widen_shuffles(spark, (total["tokens"] or 0) * _ID_TYPE.itemsize)
 
     def place(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by(
-            [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        )
+        ties = [(name, "ascending") for name in ("doc_id", "start", "number")]
+        shard = shard.sort_by([("length", "descending"), *ties])
         windows, offsets = best_fit(shard["length"].to_pylist(), capacity)
         sequences = shard["shard"][0].as_py() << 32 | np.array(windows)
-        return pa.table({"piece": shard["piece"], "sequence_id": sequences, "offset": offsets})
+        return pa.table({"number": shard["number"], "sequence_id": sequences, "offset": offsets})
 
-    schema = rows.select("piece").schema.toDDL() + ", sequence_id long, offset long"
-    placed = rows.groupBy("shard").applyInArrow(place, schema)
+    outlines = stored.select("number", "piece.doc_id", "piece.start", "piece.length")
+    places = (
+        _in_shards(outlines, total["pieces"], shard_pieces)
+        .groupBy("shard")
+        .applyInArrow(place, "number long, sequence_id long, offset long")
+    )
+    # Hashing the narrow places spares the ids a sort.
+    placed = stored.join(places.hint("shuffle_hash"), "number")
     return placed.select("piece.*", "sequence_id", "offset")
 
 
+def _in_shards(outlines: DataFrame, count: int, shard_pieces: int) -> DataFrame:
+    """Add each piece's `shard`. Pieces that would crowd one are scattered by their `number`."""
+    key = ["doc_id", "start", "length"]
+    crowds = outlines.groupBy(*key).count().where(F.col("count") > _CROWD_SHARE * shard_pieces)
+    salt = F.when(F.col("count").isNotNull(), F.col("number"))
+    shard = bucket(parts_for(count, shard_pieces), *key, salt)
+    return lookup(outlines, crowds, key, "left").select(*outlines.columns, shard.alias("shard"))
+
+
 def assemble_sequences(
     placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:

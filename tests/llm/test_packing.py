@@ -71,6 +71,22 @@ def test_null_and_repeated_rows_and_clashing_columns(spark, path):
     assert clutter_is_intact(placed.collect())
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_mass_of_equal_pieces_is_spread_over_all_shards(spark, path, doc_id):
+    pieces = cut_pieces(documents(spark, [(doc_id, "a b c")] * 4000), path, END, CAPACITY)
+    places = bag(place_pieces(pieces, CAPACITY, shard_pieces=400), "sequence_id", "offset")
+    assert len(places) == 4000
+    shards = Counter(sequence >> 32 for sequence, _ in places)
+    assert len(shards) == 10 and max(shards.values()) < 500
+
+
+def test_ids_do_not_pass_through_the_packing_tasks(spark, path):
+    placed = place_pieces(cut_pieces(documents(spark, [(1, "a b")]), path, END))
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert len(scans) == 3 and sum("ids:binary" in scan for scan in scans) == 1
+
+
 def test_empty_table(spark, path):
     placed = place_pieces(cut_pieces(documents(spark, []), path, END))
     assert assemble_sequences(placed, PAD).collect() == []
