@@ -26,8 +26,9 @@ from musterbook.llm.arrays import (
     row_sums,
     run_offsets,
 )
+from musterbook.llm.blocks import Blocks
 from musterbook.llm.runtime import document_key
-from musterbook.llm.sketch import Blocks
+from musterbook.llm.sketch import with_frequencies
 from musterbook.llm.words import Words, window_hashes, window_starts
 
 _HASH_BITS = 58
@@ -49,7 +50,8 @@ def shingle_sets(
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("key", document_key())
-    return Blocks.of(rows, block_bytes).with_frequencies(
+    return with_frequencies(
+        Blocks.of(rows, block_bytes),
         lambda block: _shingles(block, shingle_words)[0],
         partial(_ordered_sets, size=shingle_words, threshold=threshold),
         _SETS,

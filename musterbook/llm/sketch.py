@@ -4,115 +4,50 @@ A sketch of fixed size fills up as the corpus grows, and one that grows cannot b
 one is cut into shards by hash, and the number of shards follows the input. Each block of documents
 sketches its own items and sends every shard its part in sparse form. A shard adds the parts up
 and answers each block with one byte per item. An item that fills a third of the corpus still
-reaches its shard only once per block.
+reaches its shard only once per block or relay.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from musterbook.llm.arrays import GOLDEN, as_binaries, flat_bytes, mix, run_offsets
-from musterbook.llm.runtime import BATCH_BYTES, bucket, parts_for, widen_shuffles
+from musterbook.llm.blocks import Blocks, Inquiry, slot_of
 
 DEPTH = 3
 # With three rows, about one item in a hundred that occurs once is estimated to repeat.
 COUNTERS_PER_ITEM = 4
-BLOCKS_PER_SHARD = 3
 
-_ROW_BYTES = 32
 # Single-precision counters count exactly up to here, and beyond it they stall instead of wrapping.
 _FULL = 1 << 24
+_PARTS = "block long, shard long, keys binary, counts binary"
+_BANDS = "block long, shard long, bands binary"
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """Documents in `count` blocks of bounded size; `rows` has their number in `block`.
+def with_frequencies(
+    blocks: Blocks,
+    items_of: Callable[[pa.Table], np.ndarray],
+    work: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Count the 64-bit hashes `items_of` all blocks, then apply `work` to each block.
 
-    All passes over the blocks within one query read the same shuffle of the texts.
+    `work` also gets a frequency band for each different item of its block, in the items'
+    ascending order: the binary logarithm of the estimated count, rounded up. An item has the
+    same band in all blocks, and band 0 proves that it occurs only once in the corpus.
     """
+    # A hash's upper half picks the shard, so only a relay has a use for it.
+    fan_out, key_type = blocks.fan_out, np.uint64 if blocks.has_relays else np.uint32
 
-    rows: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BATCH_BYTES) -> "Blocks":
-        """Deal documents out by `doc_id`, which scatters copies and large sources evenly."""
-        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-        total = docs.agg(F.sum(size)).first()[0] or 0
-        widen_shuffles(docs.sparkSession, total)
-        count = parts_for(total, block_bytes)
-        identity = F.coalesce("doc_id", F.xxhash64("text"))
-        return cls(docs.withColumn("block", bucket(count, identity)), count)
-
-    @property
-    def shards(self) -> int:
-        """Into how many parts by hash the items of all blocks must go for a task to hold one."""
-        return parts_for(self.count, BLOCKS_PER_SHARD)
-
-    def beside(
-        self, notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Apply `work` to each block and the rows of `notes` that name it in `block`."""
-        # Columns that `work` passes through may be stricter about nulls than `schema` says.
-        types = to_arrow_schema(StructType.fromDDL(schema))
-        together = self.rows.groupBy("block").cogroup(notes.groupBy("block"))
-        return together.applyInArrow(lambda block, rows: work(block, rows).cast(types), schema)
-
-    def with_frequencies(
-        self,
-        items_of: Callable[[pa.Table], np.ndarray],
-        work: Callable[[pa.Table, np.ndarray], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """Count the 64-bit hashes `items_of` all blocks, then apply `work` to each block.
-
-        `work` also gets a frequency band for each different item of its block, in the items'
-        ascending order: the binary logarithm of the estimated count, rounded up. An item has the
-        same band in all blocks, and band 0 proves that it occurs only once in the corpus.
-        """
-        shards = self.shards
-
-        def sketch(block: pa.Table) -> pa.Table:
-            return _sparse_sketch(block["block"][0], items_of(block), shards)
-
-        def resume(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return work(block, flat_bytes(answers.sort_by("shard")["bands"])[0])
-
-        parts = self.rows.groupBy("block").applyInArrow(
-            sketch, "block long, shard long, keys binary, counts binary"
-        )
-        answers = parts.groupBy("shard").applyInArrow(
-            _merge_and_answer, "block long, shard long, bands binary"
-        )
-        return self.beside(answers, resume, schema)
-
-
-def _sparse_sketch(block: pa.Scalar, items: np.ndarray, shards: int) -> pa.Table:
-    """A block's counts, a row per shard. A hash's upper half picks the shard, its lower the key."""
-    items, counts = np.unique(items, return_counts=True)
-    shard = slot_of(items, shards)
-    offsets = run_offsets(shard)
-    return pa.table(
-        {
-            "block": pa.repeat(block, len(offsets) - 1),
-            "shard": shard[offsets[:-1]],
-            "keys": as_binaries(items.astype(np.uint32), offsets),
-            "counts": as_binaries(np.minimum(counts, 255).astype(np.uint8), offsets),
-        }
-    )
-
+    def sketch(block: pa.Table) -> pa.Table:
+        items, counts = np.unique(items_of(block), return_counts=True)
+        return _sparse_sketch(block["block"][0].as_py(), fan_out, items, counts, key_type)
 
-def _merge_and_answer(parts: pa.Table) -> pa.Table:
-    counts, offsets = flat_bytes(parts["counts"])
-    estimates = estimate_counts(flat_bytes(parts["keys"])[0].view(np.uint32), counts)
-    bands = np.frexp(estimates - 1)[1].astype(np.uint8)
-    return parts.select(["block", "shard"]).append_column("bands", as_binaries(bands, offsets))
+    parts = blocks.rows.groupBy("block").applyInArrow(sketch, _PARTS)
+    answers = blocks.answers(parts, Inquiry(_merge_and_answer, _pool, _hand_back, _BANDS))
+    return blocks.beside(answers, lambda block, rows: work(block, _bands_in(rows)), schema)
 
 
 def estimate_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -129,9 +64,47 @@ def estimate_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return estimates
 
 
-def slot_of(hashes: np.ndarray, count: int) -> np.ndarray:
-    """Map hashes to numbers below `count`, keeping their order."""
-    scaled = hashes >> 32
-    scaled *= np.uint64(count)
-    scaled >>= 32
-    return scaled.view(np.int64)
+def _sparse_sketch(
+    sender: int, fan_out: int, items: np.ndarray, counts: np.ndarray, key_type: type
+) -> pa.Table:
+    """The `counts` of ascending `items`, in at most `fan_out` rows."""
+    shard = slot_of(items, fan_out)
+    offsets = run_offsets(shard)
+    return pa.table(
+        {
+            "block": np.full(len(offsets) - 1, sender),
+            "shard": shard[offsets[:-1]],
+            "keys": as_binaries(items.astype(key_type), offsets),
+            "counts": as_binaries(np.minimum(counts, 255).astype(np.uint8), offsets),
+        }
+    )
+
+
+def _merge_and_answer(parts: pa.Table) -> pa.Table:
+    keys = flat_bytes(parts["keys"])[0].view(np.uint32)
+    estimates = estimate_counts(keys, flat_bytes(parts["counts"])[0])
+    return _as_answers(parts, np.frexp(estimates - 1)[1].astype(np.uint8))
+
+
+def _pool(parts: pa.Table, relay: int, shards: int) -> pa.Table:
+    items, item = _different_items(parts)
+    counts = np.bincount(item, flat_bytes(parts["counts"])[0])
+    return _sparse_sketch(relay, shards, items, counts, np.uint32)
+
+
+def _hand_back(parts: pa.Table, answers: pa.Table) -> pa.Table:
+    return _as_answers(parts, _bands_in(answers)[_different_items(parts)[1]])
+
+
+def _different_items(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The items at a relay in ascending order, and which of them each key of `parts` is."""
+    return np.unique(flat_bytes(parts["keys"])[0].view(np.uint64), return_inverse=True)
+
+
+def _as_answers(parts: pa.Table, bands: np.ndarray) -> pa.Table:
+    offsets = flat_bytes(parts["counts"])[1]
+    return parts.select(["block", "shard"]).append_column("bands", as_binaries(bands, offsets))
+
+
+def _bands_in(answers: pa.Table) -> np.ndarray:
+    return flat_bytes(answers.sort_by("shard")["bands"])[0]

@@ -7,6 +7,7 @@
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ from musterbook.llm.arrays import (
     run_offsets,
     run_starts,
 )
+from musterbook.llm.blocks import Blocks, Inquiry, slot_of
 from musterbook.llm.runtime import BATCH_BYTES, named, prepare_workers
-from musterbook.llm.sketch import Blocks, slot_of
+from musterbook.llm.sketch import with_frequencies
 from musterbook.llm.words import Words, window_hashes, window_starts
 
 WINDOW_WORDS = 20
@@ -39,6 +41,14 @@ _REPEATS = "block long, starts binary, settled binary"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
+class _Occurrences(NamedTuple):
+    """For some windows, the halves of their fingerprints and the ids of their documents."""
+
+    high: np.ndarray
+    low: np.ndarray
+    ids: np.ndarray
+
+
 def remove_repeated_passages(
     docs: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BATCH_BYTES
 ) -> DataFrame:
@@ -64,13 +74,14 @@ def remove_repeated_passages(
         F.col("doc_id").cast("long"), "text", F.struct(*map(named, carried)).alias("carried")
     )
     blocks = Blocks.of(rows, block_bytes)
-    suspects = blocks.with_frequencies(
+    suspects = with_frequencies(
+        blocks,
         partial(_windows, size=window_words),
-        partial(_suspects, size=window_words, shards=blocks.shards),
+        partial(_suspects, size=window_words, fan_out=blocks.fan_out),
         _SUSPECTS,
     )
     cut = blocks.beside(
-        suspects.groupBy("shard").applyInArrow(_later_occurrences, _REPEATS),
+        blocks.answers(suspects, Inquiry(_later_occurrences, _pool, _hand_back, _REPEATS)),
         lambda block, repeats: _cut(block, repeats, window_words),
         cut_schema.toDDL() + ", " + rows.select("carried").schema.toNullable().toDDL(),
     )
@@ -91,7 +102,7 @@ def _windows(block: pa.Table, size: int) -> np.ndarray:
     return window_hashes(words.hashes(), size)[window_starts(words.counts, size)]
 
 
-def _suspects(block: pa.Table, bands: np.ndarray, size: int, shards: int) -> pa.Table:
+def _suspects(block: pa.Table, bands: np.ndarray, size: int, fan_out: int) -> pa.Table:
     """The windows of a block that the sketch could not prove unique, by their fingerprint's shard.
 
     Those that repeat within the block are `settled` here and go into one last row, so the exact
@@ -107,33 +118,64 @@ def _suspects(block: pa.Table, bands: np.ndarray, size: int, shards: int) -> pa.
     starts, settled = starts[is_first], starts[~is_first]
 
     ids = block["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-    shard = slot_of(high[starts], shards)
+    windows = _Occurrences(high[starts], low[starts], np.repeat(ids, words.counts)[starts])
+    return _packed(number, fan_out, windows, starts, settled.tobytes())
+
+
+def _packed(
+    sender: int, fan_out: int, windows: _Occurrences, starts: np.ndarray, settled: bytes
+) -> pa.Table:
+    """`windows`, which are in the order of their fingerprints, as rows of suspects."""
+    shard = slot_of(windows.high, fan_out)
     offsets = np.append(run_offsets(shard), len(shard))
     return pa.table(
         {
-            "block": np.full(len(offsets) - 1, number),
-            "shard": np.append(shard[offsets[:-2]], number % shards),
-            "fingerprints": as_binaries(np.ravel([high[starts], low[starts]], "F"), 2 * offsets),
-            "ids": as_binaries(np.repeat(ids, words.counts)[starts], offsets),
+            "block": np.full(len(offsets) - 1, sender),
+            "shard": np.append(shard[offsets[:-2]], sender % fan_out),
+            "fingerprints": as_binaries(np.ravel([windows.high, windows.low], "F"), 2 * offsets),
+            "ids": as_binaries(windows.ids, offsets),
             "starts": as_binaries(starts, offsets),
-            "settled": [b""] * (len(offsets) - 2) + [settled.tobytes()],
+            "settled": [b""] * (len(offsets) - 2) + [settled],
         }
     )
 
 
-def _later_occurrences(suspects: pa.Table) -> pa.Table:
-    """Group a shard's windows by fingerprint, and keep the `starts` of all but the earliest."""
+def _earliest(suspects: pa.Table) -> tuple[np.ndarray, _Occurrences]:
+    """Group by fingerprint: the place of each group's earliest among all windows, and that one."""
     high, low = flat_bytes(suspects["fingerprints"])[0].view(np.uint64).reshape(-1, 2).T
+    ids, offsets = flat_bytes(suspects["ids"])
+    ids = ids.view(np.int64)
+    blocks = np.repeat(suspects["block"].to_numpy(), np.diff(offsets) // ids.itemsize)
+    order = np.lexsort((blocks, ids, low, high))
+    places = order[run_starts(high[order], low[order])]
+    return places, _Occurrences(high[places], low[places], ids[places])
+
+
+def _all_but(suspects: pa.Table, places: np.ndarray) -> pa.Table:
+    """The repeats for each row of `suspects`, if only the windows at `places` are none."""
     starts, offsets = flat_bytes(suspects["starts"])
     starts, offsets = starts.view(np.int32), offsets // 4
-    blocks = np.repeat(suspects["block"].to_numpy(), np.diff(offsets))
-    order = np.lexsort((blocks, flat_bytes(suspects["ids"])[0].view(np.int64), low, high))
-    is_later = np.empty(len(order), bool)
-    is_later[order] = ~run_starts(high[order], low[order])
+    is_later = np.ones(len(starts), bool)
+    is_later[places] = False
     later = as_binaries(starts[is_later], offsets_of(row_sums(is_later, offsets)))
     return pa.table({"block": suspects["block"], "starts": later, "settled": suspects["settled"]})
 
 
+def _later_occurrences(suspects: pa.Table) -> pa.Table:
+    return _all_but(suspects, _earliest(suspects)[0])
+
+
+def _pool(suspects: pa.Table, relay: int, shards: int) -> pa.Table:
+    """A relay asks only about its earliest windows, with their ranks for starts."""
+    places, windows = _earliest(suspects)
+    return _packed(relay, shards, windows, np.arange(len(places), dtype=np.int32), b"")
+
+
+def _hand_back(suspects: pa.Table, repeats: pa.Table) -> pa.Table:
+    beaten = flat_bytes(repeats["starts"])[0].view(np.int32)
+    return _all_but(suspects, np.delete(_earliest(suspects)[0], beaten))
+
+
 def _cut(block: pa.Table, repeats: pa.Table, size: int) -> pa.Table:
     block = _in_order(block)
     words = Words(block["text"])

@@ -3,7 +3,7 @@
 import pytest
 
 from musterbook.llm import runtime
-from musterbook.llm.sketch import Blocks
+from musterbook.llm.blocks import Blocks
 from tests.llm.support import documents
 
 
