@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from musterbook.llm.alignment import common_places
 from musterbook.llm.html_lines import Line, Zone, page_lines
-from musterbook.llm.runtime import prepare_workers, readable, workspace
+from musterbook.llm.runtime import named, prepare_workers, readable, workspace
 from musterbook.operators.joins import lookup
 from musterbook.operators.ranking import rank_all
 from musterbook.scratch import materialize
@@ -28,6 +28,7 @@ RUN_PAGES = 128
 
 # Scheme, user, host, port, and path with query.
 _URL = r"^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
+_CONTENT = pa.struct({"lines": pa.list_(pa.string()), "prose": pa.list_(pa.int32())})
 
 
 def extract_main_text(
@@ -39,21 +40,34 @@ def extract_main_text(
     gives one row and keeps its other columns, but for one named `text`. Null or empty html gives
     an empty text. A page without a host, or alone on its host, is compared with none. Copies of a
     page are not held against it and get the same text. A host is cut into runs of `run_pages`
-    neighbours, so its size does not matter.
+    neighbours, so its size does not matter. Only lines and their hashes are shuffled, never html.
     """
     with workspace(prepare_workers(pages.sparkSession)) as keep:
         shared = keep(_shared_lines(pages, run_pages))
 
-    @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, shared_lines: pa.Array) -> pa.Array:
-        rows = zip(htmls.to_pylist(), shared_lines.to_pylist())
-        texts = [_own_text(html, set(places or ()), trust_markup) for html, places in rows]
-        return pa.array(texts, pa.string())
+    @F.arrow_udf("lines array<string>, prose array<int>")
+    def content(htmls: pa.Array) -> pa.Array:
+        return pa.array([_content(html, trust_markup) for html in htmls.to_pylist()], _CONTENT)
 
-    rows = pages.drop("text").select(_page_key().alias("page"), F.struct("*").alias("row"))
-    joined = lookup(rows, shared, "page", "left")
-    text = main_text(readable("row.html"), "shared")
-    return joined.select("row.*", text.alias("text")).drop("html")
+    rows = pages.select(
+        _page_key().alias("page"),
+        content(readable("html")).alias("content"),
+        F.struct(*map(named, pages.drop("text", "html").columns)).alias("row"),
+    )
+    places = F.transform("content.lines", lambda line, place: place)
+    deleted = F.array_except(F.coalesce("shared", F.array()), "content.prose")
+    own = F.transform(F.array_except(places, deleted), lambda place: F.get("content.lines", place))
+    text = F.array_join(own, "\n\n")
+    return lookup(rows, shared, "page", "left").select("row.*", text.alias("text"))
+
+
+def _content(html: str | None, trust_markup: bool) -> tuple[list[str | None], list[int]]:
+    """A page's lines, with null for declared furniture, and the places of its declared prose."""
+    lines = page_lines(html)
+    if not trust_markup:
+        return [line.text for line in lines], []
+    texts = [None if line.zone is Zone.FURNITURE else line.text for line in lines]
+    return texts, [place for place, line in enumerate(lines) if line.zone is Zone.ARTICLE_PROSE]
 
 
 def _host() -> Column:
@@ -133,13 +147,3 @@ def _template_lines(page: dict, neighbours: list[dict]) -> list[int]:
         if len(alignments) == PARTNERS:
             break
     return sorted(set.intersection(*alignments)) if alignments else []
-
-
-def _own_text(html: str | None, shared: set[int], trust_markup: bool) -> str:
-    def is_own(place: int, zone: Zone) -> bool:
-        if trust_markup and zone is not Zone.UNDECLARED:
-            return zone is Zone.ARTICLE_PROSE
-        return place not in shared
-
-    lines = enumerate(page_lines(html))
-    return "\n\n".join(line.text for place, line in lines if is_own(place, line.zone))

@@ -1,5 +1,7 @@
 """Template lines go and articles stay. All sites and pages are made up."""
 
+import re
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -102,5 +104,16 @@ def test_null_long_and_repeated_rows_and_clashing_columns(spark):
     assert clutter_is_intact(found.collect())
 
 
+def test_html_is_not_shuffled_where_nothing_can_be_broadcast(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(f"http://s.test/{name}", unmarked("s", name)) for name in "abc"]
+    found = extract_main_text(pages(spark, rows))
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(shuffled) == 2 and not any("html" in columns for columns in shuffled)
+    assert any("content" in columns for columns in shuffled)
+    assert bag(found) == bag((url, url[-1]) for url, _ in rows)
+
+
 def test_empty_table(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
