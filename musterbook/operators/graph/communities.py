@@ -4,8 +4,10 @@ Two nodes are linked by the number of groups in which both have a seat. The link
 a node's pull towards a community is the sum, over its groups, of that community's seats in them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.graph.components import connected_components
 from musterbook.operators.graph.network import in_both_directions
-from musterbook.operators.joins import lookup, tiled_join
+from musterbook.operators.joins import TILE_ROWS, lookup, spread_join, tiled_join
 from musterbook.scratch import materialize, materialize_measured, materialize_observed
 
 MAX_SWEEPS = 1000
@@ -42,7 +44,9 @@ def communities(seats: DataFrame) -> DataFrame:
     integers and chance comes from hashes, so the result does not depend on partitioning.
     """
     sizes = seats.groupBy("group").count().where(F.col("count") > 1)
-    seats = materialize(lookup(seats, sizes, "group"))
+    seats, largest = materialize_measured(lookup(seats, sizes, "group"), F.max("count"))
+    # Groups only shrink, so if all fit a tile now, no sweep has to count them again.
+    join = tiled_join if largest > TILE_ROWS else spread_join
     strengths, total = materialize_measured(
         seats.groupBy("node").agg(F.sum(F.col("count") - 1).alias("strength")), F.sum("strength")
     )
@@ -50,7 +54,8 @@ def communities(seats: DataFrame) -> DataFrame:
     level_seats = seats.select("node", "group", F.lit(1).cast("long").alias("seats"))
 
     for level in count():
-        moved = _move_nodes(level_seats, nodes.withColumn("label", F.col("node")), total, level)
+        sweep = partial(_sweep, seats=level_seats, total=total, join=join)
+        moved = _move_nodes(nodes.withColumn("label", F.col("node")), sweep, level)
         if moved is None:
             break
         level_seats = materialize(_pooled(level_seats, moved).withColumnRenamed("label", "node"))
@@ -73,20 +78,22 @@ def _pooled(seats: DataFrame, nodes: DataFrame) -> DataFrame:
     return labelled.groupBy("label", "group").agg(F.sum("seats").alias("seats"))
 
 
-def _move_nodes(seats: DataFrame, nodes: DataFrame, total: int, level: int) -> DataFrame | None:
+def _move_nodes(
+    nodes: DataFrame, sweep: Callable[[DataFrame], _Sweep], level: int
+) -> DataFrame | None:
     """The nodes once none wants to move, or None if none wanted to in the first place.
 
     Moves that are good alone can be bad together. Such a sweep is taken back and tried with fewer
     movers, in the end with the keenest alone, so the modularity only ever rises.
     """
-    current, share = _sweep(seats, nodes, total), MOVING_SHARE
+    current, share = sweep(nodes), MOVING_SHARE
     for number in range(MAX_SWEEPS):
         if current.keenest is None:
             return current.nodes if number else None
         chance = F.xxhash64(F.lit(level), F.lit(number), "node") / 2.0**64 + 0.5
         moves = (chance < share) | (F.col("node") == current.keenest)
         label = F.when(moves, F.col("best")).otherwise(F.col("label"))
-        tried = _sweep(seats, current.nodes.select("node", label.alias("label"), "strength"), total)
+        tried = sweep(current.nodes.select("node", label.alias("label"), "strength"))
         if tried.quality > current.quality:
             current, share = tried, min(MOVING_SHARE, 2 * share)
         else:
@@ -94,11 +101,13 @@ def _move_nodes(seats: DataFrame, nodes: DataFrame, total: int, level: int) -> D
     raise RuntimeError(f"Communities did not settle in {MAX_SWEEPS} sweeps.")
 
 
-def _sweep(seats: DataFrame, nodes: DataFrame, total: int) -> _Sweep:
+def _sweep(
+    nodes: DataFrame, seats: DataFrame, total: int, join: Callable[..., DataFrame]
+) -> _Sweep:
     """Find for each node the own or neighbouring community in which it adds most modularity."""
     offers = _pooled(seats, nodes).toDF("option", "group", "option_seats")
     options = (
-        tiled_join(lookup(seats, nodes.select("node", "label"), "node"), offers, ["group"])
+        join(lookup(seats, nodes.select("node", "label"), "node"), offers, ["group"])
         .withColumn("own_seats", F.when(F.col("option") == F.col("label"), F.col("seats")))
         .select(
             "node", "option", F.col("seats") * (F.col("option_seats") - F.zeroifnull("own_seats"))

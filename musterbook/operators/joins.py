@@ -46,6 +46,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join that multiplies rows, where no key's matches are more than a tile."""
+    return spread(left, *on).join(spread(right, *on), list(on))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -65,7 +70,7 @@ def tiled_join(
         .where(F.col("_rows") * F.col("_columns") > 1)
     )
     if not large_keys:
-        return spread(left, *on).join(spread(right, *on), list(on))
+        return spread_join(left, right, on)
     tile = [*on, "_row", "_column"]
 
     def in_tiles(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:

@@ -147,7 +147,9 @@ def test_search_has_no_depth_limit(spark):
     assert bag(found, "node", "hops") == bag((number, number) for number in range(19))
 
 
-def test_communities_part_at_a_bridge_and_keep_a_lone_pair_together(spark):
+@pytest.mark.parametrize("tile_rows", [1, 1000])
+def test_communities_part_at_a_bridge_and_keep_a_lone_pair_together(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(communities, "TILE_ROWS", tile_rows)
     pairs = ["ab", "ac", "ad", "bc", "bd", "cd", "de", "ef", "eg", "eh", "fg", "fh", "gh", "xy"]
     seats = columns(spark, node="".join(pairs), group=[pair for pair in pairs for _ in pair])
     found = communities.communities(seats).select("node", "component")
