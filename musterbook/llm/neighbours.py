@@ -1,30 +1,39 @@
-"""Approximate nearest neighbours by greedy search in an NN-descent graph.
+"""Approximate nearest neighbours by greedy search in NN-descent graphs.
 
-Every query holds a beam of the nearest nodes that it has seen. A hop joins the beam's unvisited
-nodes to their links and those to their vectors. A query is done when a hop brings none nearer than
-the results that it already has.
+Vectors are dealt into cells around k-means centres, and a large cell into several shards. Each
+shard has a graph of its own. A query travels to the shards of its nearest cells and walks their
+graphs there, so a vector crosses the network once per search and not once per hop.
 
-How wide a beam must be depends on the data. So a few queries are also answered by brute force, and
-the beam is doubled until the search finds enough of their true neighbours.
+How many cells a query must visit, and with how wide a beam, depends on the data. So a few queries
+are also answered by brute force, and both grow until those find enough of their true neighbours.
 """
 
 import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.arrays import as_matrix, distinct, whole
-from musterbook.llm.nn_descent import neighbour_graph
+from musterbook.llm.arrays import (
+    as_lists,
+    as_matrix,
+    distinct_pairs,
+    leading,
+    offsets_of,
+    owners,
+    ranges,
+    whole,
+)
+from musterbook.llm.cells import MAX_CELLS, Centres, fit_centres, nearest_cells
+from musterbook.llm.nn_descent import neighbour_graph, walk
 from musterbook.llm.runtime import bucket, parts_for, prepare_workers, thinned, workspace
 from musterbook.llm.vectors import usable_vectors
 from musterbook.operators.joins import lookup, spread
 from musterbook.operators.ranking import top_per_group
-from musterbook.scratch import materialize, materialize_counted, materialize_measured
+from musterbook.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +44,15 @@ BEAM_NODES = 384
 ENTRY_NODES = 64
 MIN_RECALL = 0.94
 PROBE_QUERIES = 128
-# A task takes as many queries as have this many nodes in their beams together.
-BLOCK_BEAM_NODES = 16_384
-
-_BEAM_COLUMNS = "nodes array<long>, distances array<double>, unvisited array<long>"
-_BEAM = pa.struct(
-    {
-        "nodes": pa.list_(pa.int64()),
-        "distances": pa.list_(pa.float64()),
-        "unvisited": pa.list_(pa.int64()),
-    }
-)
+# The mean size of a cell. One of more than twice that is cut into shards.
+CELL_NODES = 8192
+# A shard is searched for about this many queries at most in one go.
+BLOCK_QUERIES = 32_768
+
+_WALKS_AT_ONCE = 512
+_CELL = ["dimension", "cell"]
+_SHARD = [*_CELL, "shard"]
+_HIT = "query_id long, node long, score double"
 
 
 @dataclass(frozen=True)
@@ -53,14 +60,21 @@ class NeighbourIndex:
     """Tables that can be searched repeatedly. Equal vectors are one node, named by their least id.
 
     Attributes:
-        points: `node` and `embedding`.
+        points: `node`, `embedding`, its `dimension`, `cell` and `shard`, and its `links` there.
         members: each `vec_id` and its `node`.
-        graph: `node` and its `links`.
+        cells: each `dimension` and `cell`, with its numbers of `nodes` and of `shards`.
+        centres: those of the dimensions that have several cells.
     """
 
     points: DataFrame
     members: DataFrame
-    graph: DataFrame
+    cells: DataFrame
+    centres: Centres
+
+    @property
+    def graph(self) -> DataFrame:
+        """Each `node` and its `links`."""
+        return self.points.select("node", "links")
 
     def search(
         self,
@@ -75,107 +89,98 @@ class NeighbourIndex:
         Euclidean distance in double precision, and ties go to the smaller id. A query finds only
         vectors of its own dimension, never its own id, and all if there are at most `k`.
 
-        The search starts with a beam of `beam_nodes` and is repeated with a wider one while its
-        measured recall is below `min_recall`. If widening stops helping, that is logged as a
-        warning. The results always come from the graph.
+        A query's cells share a beam of `beam_nodes`. The search is widened while its measured
+        recall is below `min_recall`. If widening stops helping, that is logged as a warning. The
+        results always come from the graphs.
         """
         if k < 1:
             raise ValueError("Ask for at least one result.")
         # One place is spare for the query itself.
         places = k + 1
         with workspace(prepare_workers(queries.sparkSession)) as keep:
-            beams, count = materialize_counted(self._start(_nonzero(queries)))
-            truth = materialize(self._ranked(self._exhaustive(beams, count, places), k))
-            width, earlier = max(beam_nodes, places), -1.0
+            queries, count = materialize_counted(self._placed(_nonzero(queries)))
+            drawn = thinned(queries, 2 * PROBE_QUERIES / max(count, 1), "query_id")
+            probes = materialize(drawn.orderBy(F.xxhash64("query_id")).limit(PROBE_QUERIES))
+            truth = materialize(self._ranked(self._exhaustive(probes, places), k))
+            # A third of the misses allowed may lie in cells that are not visited.
+            visits = self._visits(probes, truth, places, 1 - (1 - min(min_recall, 1)) / 3)
+            width, earlier = max(beam_nodes // visits, places), -1.0
             while True:
-                found = keep(self._ranked(self._walk(beams, count, places, width), k))
+                found = self._ranked(self._walk(probes, 1, places, visits, width), k)
                 recall = _recall(found, truth)
                 if recall >= min_recall or recall <= earlier:
-                    level = logging.INFO if recall >= min_recall else logging.WARNING
-                    log.log(level, "A beam of %d nodes has a recall of %.3f.", width, recall)
-                    return found
-                width, earlier = 2 * width, recall
-
-    def _walk(self, beams: DataFrame, count: int, places: int, width: int) -> DataFrame:
-        """The `count` beams after their last hops."""
-        finished = [beams.limit(0)]
-        while count:
-            beams, count = materialize_measured(
-                self._hop(beams, count, places, width), F.count_if(F.size("unvisited") > 0)
-            )
-            finished.append(beams.where(F.size("unvisited") == 0))
-            beams = beams.where(F.size("unvisited") > 0)
-        return reduce(DataFrame.union, finished)
-
-    def _start(self, queries: DataFrame) -> DataFrame:
-        """Empty beams that begin at some arbitrary nodes and at the query's own, if any."""
-        dimension = F.size("embedding").alias("dimension")
-        nodes = self.points.select("node", dimension)
-        entries = (
-            top_per_group(nodes, ["dimension"], [F.xxhash64("node")], ENTRY_NODES)
-            .groupBy("dimension")
-            .agg(F.collect_list("node").alias("entries"))
-        )
-        placed = queries.select("*", dimension).join(self.members, "vec_id", "left")
-        return lookup(placed, entries, "dimension").select(
+                    break
+                visits, width, earlier = visits + parts_for(visits, 8), 2 * width, recall
+            level = logging.INFO if recall >= min_recall else logging.WARNING
+            log.log(level, "Beams of %d in %d cells have a recall of %.3f.", width, visits, recall)
+            hits = self._walk(queries, parts_for(count, BLOCK_QUERIES), places, visits, width)
+            return keep(self._ranked(hits, k).drop("node"))
+
+    def _placed(self, queries: DataFrame) -> DataFrame:
+        """The queries with their `own` node, if they have one."""
+        return queries.join(self.members, "vec_id", "left").select(
             F.col("vec_id").alias("query_id"),
-            F.col("embedding").cast("array<double>").alias("query"),
-            F.array().cast("array<long>").alias("nodes"),
-            F.array().cast("array<double>").alias("distances"),
-            F.array_compact(F.array_append("entries", F.col("node"))).alias("unvisited"),
+            F.col("embedding").alias("query"),
+            F.size("embedding").alias("dimension"),
+            F.col("node").alias("own"),
         )
 
-    def _hop(self, beams: DataFrame, count: int, places: int, width: int) -> DataFrame:
-        visits = beams.select("query_id", F.explode("unvisited").alias("node"))
-        reached = F.array_append(F.coalesce("links", F.array()), F.col("node"))
-        candidates = (
-            lookup(visits, self.graph, "node", "left")
-            .groupBy("query_id")
-            .agg(F.array_distinct(F.flatten(F.collect_list(reached))).alias("candidates"))
+    def _visits(self, probes: DataFrame, truth: DataFrame, places: int, share: float) -> int:
+        """How many nearest cells hold this `share` of `truth`, and `places` nodes for any query."""
+        if not self.centres:
+            return 1
+        routes = probes.withColumn("route", nearest_cells("query", self.centres, MAX_CELLS))
+        homes = truth.join(self.points.select("node", "cell"), "node").join(routes, "query_id")
+        turn = F.array_position("route", F.col("cell"))
+        needed = homes.agg(F.percentile_approx(turn, float(share))).first()[0] or 1
+        filled = self.cells.where(F.col("nodes") >= places).groupBy("dimension").count()
+        filled = dict(filled.where(F.col("dimension").isin(*self.centres)).collect())
+        sparse = max(len(means) - filled.get(size, 0) for size, means in self.centres.items())
+        return max(needed, sparse + 1)
+
+    def _walk(
+        self, queries: DataFrame, blocks: int, places: int, visits: int, width: int
+    ) -> DataFrame:
+        """Each query's `places` best hits in every shard of its `visits` nearest cells."""
+        routed = spread(queries, "query_id").withColumns(
+            {
+                "block": bucket(blocks, "query_id").cast("int"),
+                "cell": F.explode(nearest_cells("query", self.centres, visits)),
+            }
         )
-        block = bucket(parts_for(count * width, BLOCK_BEAM_NODES), "query_id")
-        wanted = candidates.select(block.alias("wanted_by"), F.explode("candidates").alias("node"))
-        vectors = lookup(wanted.distinct(), self.points, "node")
-        beams = beams.drop("unvisited").join(candidates, "query_id").withColumn("block", block)
+        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        sent = lookup(routed, self.cells, _CELL).withColumn("shard", shard)
+        points = self.points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        tile = [*_SHARD, "block"]
         return (
-            spread(beams, "block")
-            .groupBy("block")
-            .cogroup(spread(vectors, "wanted_by").groupBy("wanted_by"))
-            .applyInArrow(
-                lambda beams, vectors: _advance(beams, vectors, places, width),
-                f"query_id long, query array<double>, {_BEAM_COLUMNS}",
-            )
+            spread(sent, *tile)
+            .groupBy(*tile)
+            .cogroup(spread(points, *tile).groupBy(*tile))
+            .applyInArrow(lambda sent, points: _search_shard(sent, points, places, width), _HIT)
         )
 
-    def _exhaustive(self, queries: DataFrame, count: int, places: int) -> DataFrame:
-        """For at most `PROBE_QUERIES` queries, the truly nearest nodes of every batch of points."""
-        drawn = thinned(queries, 2 * PROBE_QUERIES / max(count, 1), "query_id")
-        probes = drawn["query_id", "query"].orderBy(F.xxhash64("query_id")).take(PROBE_QUERIES)
+    def _exhaustive(self, probes: DataFrame, places: int) -> DataFrame:
+        """For a few queries, the truly nearest nodes of every batch of points."""
+        queries = probes.select("query_id", F.col("query").cast("array<double>")).collect()
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                spaces, beams = _by_dimension(batch, {len(query) for _, query in probes}), []
-                for _, query in probes:
+                spaces = _by_dimension(batch, {len(query) for _, query in queries})
+                for query_id, query in queries:
                     ids, vectors = spaces[len(query)]
                     distances = np.linalg.norm(vectors - np.array(query), axis=1)
                     kept = np.lexsort((ids, distances))[:places]
-                    beams.append((ids[kept], distances[kept], []))
-                ids = pa.array([query_id for query_id, _ in probes], pa.int64())
-                columns = [ids, *pa.array(beams, _BEAM).flatten()]
-                yield pa.record_batch(columns, ["query_id", *_BEAM.names])
-
-        return self.points.mapInArrow(compare, f"query_id long, {_BEAM_COLUMNS}")
-
-    def _ranked(self, beams: DataFrame, k: int) -> DataFrame:
-        """Replace the nearest nodes by their members. No query needs more than `k + 1` of one."""
-        limit = F.coalesce(F.get("distances", k), F.lit(float("inf")))
-        nearest = F.filter(F.arrays_zip("nodes", "distances"), lambda hit: hit.distances <= limit)
-        hits = beams.select("query_id", F.inline(nearest))
+                    yield _hits([query_id] * len(kept), ids[kept], distances[kept])
+
+        return self.points.select("node", "embedding").mapInArrow(compare, _HIT)
+
+    def _ranked(self, hits: DataFrame, k: int) -> DataFrame:
+        """Replace the nearest nodes by their members. No query needs over `k + 1` of either."""
+        nearest = top_per_group(hits, ["query_id"], ["score", "node"], k + 1).drop("place")
         members = top_per_group(self.members, ["node"], ["vec_id"], k + 1).drop("place")
-        found = lookup(hits.toDF("query_id", "node", "score"), members, "node")
-        found = found.where(F.col("vec_id") != F.col("query_id"))
+        found = lookup(nearest, members, "node").where(F.col("vec_id") != F.col("query_id"))
         return top_per_group(found, ["query_id"], ["score", "vec_id"], k).select(
-            "query_id", F.col("place").alias("rank"), "vec_id", "score"
+            "query_id", F.col("place").alias("rank"), "vec_id", "score", "node"
         )
 
 
@@ -184,14 +189,37 @@ def build_index(
     degree: int = DEGREE,
     max_steps: int = MAX_STEPS,
     min_change: float = MIN_CHANGE,
+    cell_nodes: int = CELL_NODES,
 ) -> NeighbourIndex:
-    """Index all `usable_vectors` of `embeddings` that are not zero. See `neighbour_graph`."""
+    """Index all `usable_vectors` of `embeddings` that are not zero.
+
+    Only the centres are fitted on a sample; see `fit_centres` and `neighbour_graph`.
+    """
+
+    def link(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("node")
+        links = neighbour_graph(as_matrix(shard["embedding"]), degree, max_steps, min_change)
+        node, place = np.nonzero(links != np.arange(len(links))[:, None])
+        node, peer = distinct_pairs(node, links[node, place])
+        offsets = offsets_of(np.bincount(node, minlength=len(links)))
+        return shard.append_column("links", as_lists(shard["node"].to_numpy()[peer], offsets))
+
     with workspace(prepare_workers(embeddings.sparkSession)) as keep:
-        vectors = materialize(_nonzero(embeddings))
-        points = keep(vectors.groupBy("embedding").agg(F.min("vec_id").alias("node")))
-        members = keep(lookup(vectors, points, "embedding").select("vec_id", "node"))
-        graph = keep(neighbour_graph(points, degree, max_steps, min_change))
-        return NeighbourIndex(points, members, graph)
+        # A hash as the first key spares the join from sorting by whole vectors.
+        vectors = materialize(_nonzero(embeddings)).withColumn("hash", F.xxhash64("embedding"))
+        points = vectors.groupBy("hash", "embedding").agg(F.min("vec_id").alias("node"))
+        points = materialize(points.withColumn("dimension", F.size("embedding")))
+        members = keep(lookup(vectors, points, ["hash", "embedding"]).select("vec_id", "node"))
+        points = points.drop("hash")
+        centres = fit_centres(points, cell_nodes)
+        points = materialize(points.withColumn("cell", nearest_cells("embedding", centres, 1)[0]))
+        sizes = points.groupBy(*_CELL).agg(F.count("*").alias("nodes"))
+        cells = keep(sizes.withColumn("shards", F.ceil(F.col("nodes") / (2 * cell_nodes))))
+        shard = F.pmod(F.hash("node"), "shards").alias("shard")
+        points = lookup(points, cells, _CELL).select(*points.columns, shard)
+        schema = f"{points.schema.toNullable().toDDL()}, links array<long>"
+        points = keep(spread(points, *_SHARD).groupBy(*_SHARD).applyInArrow(link, schema))
+        return NeighbourIndex(points, members, cells, centres)
 
 
 def _nonzero(embeddings: DataFrame) -> DataFrame:
@@ -224,20 +252,37 @@ def _by_dimension(
     return spaces
 
 
-def _advance(beams: pa.Table, points: pa.Table, places: int, width: int) -> pa.Table:
-    """Take a block's candidates into its beams. A query that is done has nothing left to visit."""
-    spaces = _by_dimension(points, distinct(whole(beams["query"]).value_lengths().to_numpy()))
-    advanced = []
-    for cells in zip(*beams.select(["query", "nodes", "distances", "candidates"]).columns):
-        query, known, distances, candidates = (cell.values.to_numpy() for cell in cells)
-        ids, vectors = spaces[len(query)]
-        rows = np.minimum(ids.searchsorted(candidates), len(ids) - 1)
-        rows = rows[(ids[rows] == candidates) & ~np.isin(candidates, known, assume_unique=True)]
-        nodes = np.append(known, ids[rows])
-        distances = np.append(distances, np.linalg.norm(vectors[rows] - query, axis=1))
-        kept = np.lexsort((nodes, distances))[:width]
-        is_new = kept >= len(known)
-        unvisited = nodes[kept[is_new & is_new[:places].any()]]
-        advanced.append((nodes[kept], distances[kept], unvisited))
-    columns = [beams["query_id"], beams["query"], *pa.array(advanced, _BEAM).flatten()]
-    return pa.table(columns, ["query_id", "query", *_BEAM.names])
+def _hits(query_ids: Iterable, nodes: Iterable, scores: Iterable) -> pa.RecordBatch:
+    schema = pa.schema({"query_id": pa.int64(), "node": pa.int64(), "score": pa.float64()})
+    return pa.record_batch([query_ids, nodes, scores], schema=schema)
+
+
+def _search_shard(sent: pa.Table, points: pa.Table, places: int, width: int) -> pa.Table:
+    """The `places` nearest nodes that each query finds in one graph, with their exact distances."""
+    if not len(sent) or not len(points):
+        return pa.table(_hits([], [], []))
+    points = points.sort_by("node")
+    ids, vectors = points["node"].to_numpy(), as_matrix(points["embedding"])
+    query_ids, queries = sent["query_id"].to_numpy(), as_matrix(sent["query"])
+
+    lists = whole(points["links"])
+    lengths = lists.value_lengths().to_numpy()
+    links = np.repeat(np.arange(len(ids))[:, None], lengths.max(), axis=1)
+    links[owners(lengths), ranges(0, lengths)] = ids.searchsorted(lists.flatten().to_numpy())
+    arbitrary = np.random.default_rng(0).permutation(len(ids))[: max(ENTRY_NODES, places)]
+    own = np.minimum(ids.searchsorted(sent["own"].fill_null(0).to_numpy()), len(ids) - 1)
+
+    # Single precision is enough to find the way, unless squares would leave its range.
+    scales = np.abs(vectors).max(axis=1)
+    is_moderate = vectors.dtype == np.float32 and 1e-12 < scales.min() <= scales.max() < 1e12
+    vectors, found = vectors if is_moderate else vectors.astype(np.float64), []
+    for rows in np.array_split(np.arange(len(sent)), parts_for(len(sent), _WALKS_AT_ONCE)):
+        entries = np.column_stack([np.tile(arbitrary, (len(rows), 1)), own[rows]])
+        query, node = walk(vectors, links, queries[rows].astype(vectors.dtype), entries, width)
+        # The beams are in order but for rounding, so only their heads need exact distances.
+        heads = leading(query, (), 2 * places)
+        query, node = rows[query[heads]], node[heads]
+        scores = np.linalg.norm(vectors[node] - queries[query].astype(np.float64), axis=1)
+        kept = leading(query, (scores, node), places)
+        found.append(_hits(query_ids[query[kept]], ids[node[kept]], scores[kept]))
+    return pa.Table.from_batches(found)

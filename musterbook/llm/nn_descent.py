@@ -1,106 +1,148 @@
-"""A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011).
+"""One shard's nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011), and its search.
 
-A neighbour of a neighbour is likely to be a neighbour. Each step joins the edges into and out of
-every node to the vectors at their other ends, compares these neighbours with each other, and offers
-each the others that beat its farthest neighbour so far. A vector travels once per edge and not
-once per pair, so a step's shuffle is linear in the number of nodes.
+A neighbour of a neighbour is likely to be a neighbour. Each step compares the nodes at the other
+ends of a node's edges with each other, and offers each the others that beat its farthest neighbour
+so far. Nodes are the row numbers of the shard's vectors.
 """
 
+from typing import NamedTuple
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from musterbook.llm.arrays import as_lists, as_matrix, leading, run_offsets, run_starts
-from musterbook.llm.runtime import bucket, parts_for
-from musterbook.operators.joins import lookup, spread
-from musterbook.operators.ranking import top_per_group
-from musterbook.scratch import materialize_measured
+from musterbook.llm.arrays import distinct, ranges, run_offsets, run_starts
+from musterbook.llm.runtime import parts_for
 
-BLOCK_NODES = 1024
 # The first neighbours are the nearest in two random groups of this size.
 START_GROUP_NODES = 256
+# A hop of the search visits this share of a beam.
+HOP_SHARE = 1 / 8
+
+_PAIRS_AT_ONCE = 1 << 16
+_COMPONENTS_AT_ONCE = 1 << 17
+_VACANT = np.iinfo(np.int64).max
+
 
-_PAIRS_AT_ONCE = 1 << 18
-_EDGE = "node long, peer long, distance double"
-_GRAPH = "node long, peers array<long>, distances array<double>, is_new array<boolean>"
+class _Edges(NamedTuple):
+    node: np.ndarray
+    peer: np.ndarray
+    distance: np.ndarray
+    is_new: np.ndarray
 
 
-def neighbour_graph(points: DataFrame, degree: int, max_steps: int, min_change: float) -> DataFrame:
-    """For each `node` of `points`, its `links` to at most `2 * degree` nodes of its dimension.
+def neighbour_graph(
+    vectors: np.ndarray, degree: int, max_steps: int, min_change: float
+) -> np.ndarray:
+    """For each node a row of `2 * degree` links, in which the node itself fills unused places.
 
     They are its `degree` nearest neighbours found, and the nearest of the nodes that have it as a
     neighbour. Descent ends when a step renews at most the share `min_change` of all edges, or
     after `max_steps`.
     """
-    count = points.count()
-    blocks = parts_for(count, BLOCK_NODES)
-    renewed = F.sum(F.size(F.filter("is_new", lambda is_new: is_new)))
-
-    unlimited = points.withColumn("farthest", F.lit(float("inf")))
-    offers = _compare(_random_groups(points), unlimited, blocks, degree)
-    graph, changes = materialize_measured(_merge(offers, blocks, degree), renewed)
-    for step in range(max_steps):
-        if changes <= min_change * count * degree:
+    count, random = len(vectors), np.random.default_rng(0)
+    # Two independent groupings, because one alone would leave the groups unconnected.
+    shape = parts_for(count, START_GROUP_NODES), min(count, START_GROUP_NODES)
+    groups = np.vstack([np.resize(random.permutation(count), shape) for _ in range(2)])
+    edges = _Edges(*(np.zeros(0, kind) for kind in (int, int, float, bool)))
+    edges = _improved(edges, groups, np.ones(groups.shape, bool), vectors, degree)
+    for _ in range(max_steps):
+        if np.count_nonzero(edges.is_new) <= min_change * count * degree:
             break
-        edges = _edges(graph)
-        farthest = F.coalesce(F.get("distances", degree - 1), F.lit(float("inf")))
-        limits = points.join(graph.select("node", farthest.alias("farthest")), "node")
         # A fresh random choice gives every edge into a popular node its turn.
-        members = _around(edges, F.xxhash64(F.lit(step), "node", "peer"), degree)
-        offers = _compare(members.toDF("centre", "node", "is_new"), limits, blocks, degree)
-        known = edges.withColumn("is_new", F.lit(False))
-        graph, changes = materialize_measured(_merge(known.union(offers), blocks, degree), renewed)
-    links = _around(_edges(graph), F.col("distance"), degree)
-    return links.groupBy("node").agg(F.collect_set("peer").alias("links"))
-
-
-def _edges(graph: DataFrame) -> DataFrame:
-    edges = graph.select("node", F.inline(F.arrays_zip("peers", "distances", "is_new")))
-    return edges.toDF("node", "peer", "distance", "is_new")
-
-
-def _around(edges: DataFrame, preference: Column, degree: int) -> DataFrame:
-    """`node`, `peer` and `is_new` for a node's own edges and `degree` of those that point to it."""
-    incoming = edges.toDF("peer", "node", "distance", "is_new")
-    incoming = top_per_group(incoming, ["node"], [preference, "peer"], degree)
-    return edges.unionByName(incoming.drop("place")).drop("distance")
-
-
-def _random_groups(points: DataFrame) -> DataFrame:
-    """Two independent groupings, because one alone would leave the groups unconnected."""
-    nodes = points.select("node", F.size("embedding").alias("dimension"))
-    sizes = nodes.groupBy("dimension").agg(F.ceil(F.count("*") / START_GROUP_NODES).alias("groups"))
-    turns = lookup(nodes, sizes, "dimension").withColumn("turn", F.explode(F.lit([0, 1])))
-    centre = F.xxhash64("dimension", "turn", F.pmod(F.xxhash64("turn", "node"), "groups"))
-    return turns.select(centre.alias("centre"), "node", F.lit(True).alias("is_new"))
-
-
-def _compare(members: DataFrame, points: DataFrame, blocks: int, degree: int) -> DataFrame:
-    """New edges between members of the same `centre` that are shorter than `farthest`."""
-    cell = {"block": bucket(blocks, "centre"), "dimension": F.size("embedding")}
-    return (
-        spread(lookup(members, points, "node").withColumns(cell), *cell)
-        .groupBy(*cell)
-        .applyInArrow(lambda rows: _local_join(rows, degree), _EDGE)
-        .withColumn("is_new", F.lit(True))
-    )
-
-
-def _local_join(members: pa.Table, degree: int) -> pa.Table:
-    members = members.sort_by([("centre", "ascending"), ("node", "ascending")])
-    ids, first, member = np.unique(members["node"], return_index=True, return_inverse=True)
-    vectors = as_matrix(members["embedding"])[first]
-    farthest, is_new = members["farthest"].to_numpy()[first], members["is_new"].to_numpy()
-    offsets = run_offsets(members["centre"].to_numpy())
-    sizes, found = np.diff(offsets), []
-    for size in np.unique(sizes):
-        groups = offsets[:-1][sizes == size, None] + np.arange(size)
-        for places in np.array_split(groups, parts_for(groups.size * size, _PAIRS_AT_ONCE)):
-            found.append(_short_pairs(member[places], is_new[places], vectors, farthest, degree))
-    node, peer, distance = map(np.concatenate, zip(*found))
-    once = np.unique(node << 32 | peer, return_index=True)[1]
-    return pa.table({"node": ids[node[once]], "peer": ids[peer[once]], "distance": distance[once]})
+        groups, is_new = _around(edges, random.random(len(edges.node)), count, degree)
+        edges = _improved(edges, groups, is_new, vectors, degree)
+    return _around(edges, edges.distance, count, degree)[0]
+
+
+def walk(
+    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Query and node of the `width` nearest nodes that each query finds from its `entries`.
+
+    A query follows the links of the nearest unvisited nodes in its beam until there are none.
+    """
+    count, hop_nodes = len(vectors), np.ceil(width * HOP_SHARE)
+    # A place in a beam packs a distance, a node and, as its lowest bit, whether that was visited.
+    beams = np.full((len(queries), width), _VACANT)
+    seen = np.zeros(len(queries) * count, bool)
+    query, reached = np.arange(len(queries)), entries
+    while len(query):
+        pairs = (query[:, None] * count + reached).ravel()
+        pairs = distinct(pairs[~seen[pairs]])
+        seen[pairs] = True
+        query, node = np.divmod(pairs, count)
+        offers = _sortable(_squared_distances(vectors, node, queries, query)) << 32 | node << 1
+        is_nearer = offers < beams[query, -1]
+        query, place = query[is_nearer], _places(query[is_nearer])
+        added = np.full((len(queries), place.max(initial=0) + 1), _VACANT)
+        added[query, place] = offers[is_nearer]
+        beams = np.sort(np.hstack([beams, added]))[:, :width]
+        unvisited = beams & 1 == 0
+        query, place = np.nonzero(unvisited & (unvisited.cumsum(axis=1) <= hop_nodes))
+        beams[query, place] |= 1
+        reached = links[(beams[query, place] & 0xFFFFFFFF) >> 1]
+    query, place = np.nonzero(beams != _VACANT)
+    return query, (beams[query, place] & 0xFFFFFFFF) >> 1
+
+
+def _squared_distances(
+    vectors: np.ndarray, node: np.ndarray, queries: np.ndarray, query: np.ndarray
+) -> np.ndarray:
+    distances, step = np.empty(len(node)), parts_for(_COMPONENTS_AT_ONCE, vectors.shape[1])
+    for start in range(0, len(node), step):
+        part = slice(start, start + step)
+        gaps = vectors.take(node[part], axis=0)
+        gaps -= queries.take(query[part], axis=0)
+        distances[part] = np.einsum("ij,ij->i", gaps, gaps)
+    return distances
+
+
+def _sortable(values: np.ndarray) -> np.ndarray:
+    """The leading 31 bits of doubles, which keep their order. Negative ones count as zero."""
+    return np.maximum(values.view(np.int64), 0) >> 32
+
+
+def _places(owner: np.ndarray) -> np.ndarray:
+    """The number of each entry within its run of one `owner`."""
+    return ranges(0, np.diff(run_offsets(owner)))
+
+
+def _least(owner: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The places of each owner's `count` least values, by owner and then by value."""
+    order = np.argsort(owner << 32 | _sortable(values))
+    return order[_places(owner[order]) < count]
+
+
+def _around(
+    edges: _Edges, preference: np.ndarray, count: int, degree: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Peer and `is_new` for each node's own edges and `degree` of those that point to it."""
+    peers = np.repeat(np.arange(count)[:, None], 2 * degree, axis=1)
+    is_new = np.zeros(peers.shape, bool)
+    own = edges.node, _places(edges.node)
+    peers[own], is_new[own] = edges.peer, edges.is_new
+    chosen = _least(edges.peer, preference, degree)
+    incoming = edges.peer[chosen], degree + _places(edges.peer[chosen])
+    peers[incoming], is_new[incoming] = edges.node[chosen], edges.is_new[chosen]
+    return peers, is_new
+
+
+def _improved(
+    edges: _Edges, groups: np.ndarray, is_new: np.ndarray, vectors: np.ndarray, degree: int
+) -> _Edges:
+    """Each node's `degree` shortest edges, among `edges` and the pairs within `groups`."""
+    farthest, is_last = np.full(len(vectors), np.inf), _places(edges.node) == degree - 1
+    farthest[edges.node[is_last]] = edges.distance[is_last]
+    parts = min(len(groups), parts_for(groups.size * groups.shape[1], _PAIRS_AT_ONCE))
+    offers = [
+        _short_pairs(*part, vectors, farthest, degree)
+        for part in zip(np.array_split(groups, parts), np.array_split(is_new, parts))
+    ]
+    node, peer, distance = map(np.concatenate, zip(edges[:3], *offers))
+    is_offer = np.arange(len(node)) >= len(edges.node)
+    order = np.argsort(node << 32 | peer << 1 | is_offer)
+    once = order[run_starts(node[order], peer[order])]
+    kept = once[_least(node[once], distance[once], degree)]
+    return _Edges(node[kept], peer[kept], distance[kept], is_offer[kept])
 
 
 def _short_pairs(
@@ -123,22 +165,3 @@ def _short_pairs(
         useful &= distances <= np.partition(distances, degree - 1)[:, :, degree - 1 : degree]
     group, own, other = np.unravel_index(np.flatnonzero(useful), useful.shape)
     return groups[group, own], groups[group, other], distances[group, own, other]
-
-
-def _merge(edges: DataFrame, blocks: int, degree: int) -> DataFrame:
-    """One row per node with its `degree` shortest different edges. A known edge is not new."""
-
-    def shortest(block: pa.Table) -> pa.Table:
-        node, peer, distance, is_new = (
-            block[name].to_numpy() for name in ("node", "peer", "distance", "is_new")
-        )
-        order = np.lexsort((is_new, peer, node))
-        once = order[run_starts(node[order], peer[order])]
-        kept = once[leading(node[once], (distance[once],), degree)]
-        offsets = run_offsets(node[kept])
-        columns = {"peers": peer, "distances": distance, "is_new": is_new}
-        lists = {name: as_lists(values[kept], offsets) for name, values in columns.items()}
-        return pa.table({"node": node[kept[offsets[:-1]]], **lists})
-
-    edges = edges.withColumn("block", bucket(blocks, "node"))
-    return spread(edges, "block").groupBy("block").applyInArrow(shortest, _GRAPH)

@@ -10,7 +10,7 @@ from musterbook.llm.neighbours import build_index
 from musterbook.llm.top_k import top_inner_products
 from tests.llm import brute_force
 from tests.llm.support import cluttered, embeddings
-from tests.support import bag
+from tests.support import bag, recorded_plans
 
 UNUSABLE = [
     (None, [1.0, 1.0]),
@@ -82,6 +82,25 @@ def test_descent_improves_the_graph_and_search_finds_the_neighbours(spark):
         assert score == pytest.approx(math.dist(dict(queries)[query], rows[key][1]))
 
 
+def test_vectors_are_not_shuffled_again_for_every_step_and_hop(spark, monkeypatch):
+    rows, plans = list(enumerate(cloud(1500, 16).tolist())), recorded_plans(monkeypatch)
+    found = build_index(embeddings(spark, rows)).search(embeddings(spark, rows[::50]), 10)
+    assert recall(found.collect(), brute_force.nearest(rows[::50], rows, 10)) >= 0.9
+    assert sum("GroupsInArrow" in plan for plan in plans) == 2
+
+
+@pytest.mark.parametrize("max_cells", [2, 512])
+def test_every_vector_lies_in_a_bounded_shard_and_is_found_there(spark, monkeypatch, max_cells):
+    monkeypatch.setattr("musterbook.llm.cells.MAX_CELLS", max_cells)
+    rows = list(enumerate([*cloud(2000, 8).tolist(), [1.0], [2.0]]))
+    index = build_index(embeddings(spark, rows), degree=10, cell_nodes=150)
+    shards = bag(index.points, "dimension", "cell", "shard")
+    assert shards.total() == len(rows) and max(shards.values()) < 350
+    found = index.search(embeddings(spark, rows[::8]), 10).collect()
+    expected = brute_force.nearest(rows[::8], rows, 10)
+    assert len(found) == len(expected) and recall(found, expected) >= 0.9
+
+
 def test_neighbours_with_odd_and_repeated_rows_and_clashing_columns(spark):
     usable = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, -1.0]), (4, [1.0, 0.0])]
     usable += [(5, [1.0]), (6, [3.0]), (7, [1.0, 2.0, 3.0])]
