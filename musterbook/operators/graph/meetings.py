@@ -15,8 +15,10 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.functions.times import week_of
 from musterbook.operators.graph.network import Network, in_both_directions
-from musterbook.operators.joins import TILE_ROWS, lookup, task_count, tiled_join
+from musterbook.operators.joins import TILE_ROWS, lookup, spread, task_count, tiled_join
+from musterbook.operators.presence import sightings, stays
 from musterbook.scratch import materialize, materialize_counted
 
 CROWD_ROWS = 128
@@ -37,28 +39,28 @@ def co_occurrence(
     """
     group = [*occasion, *place]
     seats = rows.select(F.col(node).alias("node"), *group)
-    crowds, crowd_count = materialize_counted(
-        seats.groupBy(*group).count().where(F.col("count") > crowd_rows).drop("count")
-    )
-    moment = F.col("datetime") if "datetime" in occasion else F.lit(None).cast("timestamp")
+    is_timed = "datetime" in occasion
+    close, crowd_seats = (_split_stays if is_timed else _split)(seats, group, crowd_rows)
+    moment = F.col("datetime") if is_timed else F.lit(None).cast("timestamp")
     last_met = F.max(moment).alias("last_met")
-    tally = [(F.count_distinct(*occasion) if place else F.count("*")).alias("weight"), last_met]
+    weight = F.count_distinct(*occasion) if place else F.count("*")
+    tally = [weight.alias("weight"), last_met]
 
-    if crowd_count == 0:
-        pairs = _meetings(seats, group).groupBy("node", "peer").agg(*tally)
+    if crowd_seats is None:
+        weight = _polls(occasion) if is_timed and place else weight
+        pairs = close.groupBy("node", "peer").agg(weight.alias("weight"), last_met)
         return Network.without_cohorts(materialize(in_both_directions(pairs, "node", "peer")))
 
-    seats = materialize(seats.distinct())
-    crowd_seats = materialize(lookup(seats, crowds, group, "left_semi"))
     cohorts = materialize(_cohorts(crowd_seats, occasion, group))
-    close = materialize(_meetings(lookup(seats, crowds, group, "left_anti"), group))
     in_crowds = _shared_crowds(close.select("node", "peer").distinct(), crowd_seats, cohorts, group)
-    pairs = (
-        close.unionByName(in_crowds.withColumn("in_crowd", F.lit(True)), allowMissingColumns=True)
-        .groupBy("node", "peer", *occasion)
-        .agg(F.bool_or("in_crowd").alias("in_crowd"))
-        .groupBy("node", "peer")
-        .agg(F.count("*").alias("weight"), last_met, F.count_if("in_crowd").alias("crowd_weight"))
+    met = close.unionByName(in_crowds.withColumn("in_crowd", F.lit(True)), allowMissingColumns=True)
+    if is_timed:
+        weight, crowd_weight = _polls(occasion), _polls(occasion, F.col("in_crowd"))
+    else:
+        met = met.groupBy("node", "peer", *occasion).agg(F.bool_or("in_crowd").alias("in_crowd"))
+        weight, crowd_weight = F.count("*"), F.count_if("in_crowd")
+    pairs = met.groupBy("node", "peer").agg(
+        weight.alias("weight"), last_met, crowd_weight.alias("crowd_weight")
     )
     return Network(
         materialize(in_both_directions(pairs, "node", "peer")),
@@ -129,6 +131,53 @@ def fingerprint(*columns: str) -> Column:
     return F.concat_ws("-", *(F.hex(F.bit_xor(F.xxhash64(F.lit(n), *columns))) for n in (1, 2)))
 
 
+def _polls(occasion: Sequence[str], counts: Column | bool = True) -> Column:
+    """Aggregate: distinct timed occasions, which cross the shuffle as a list and not row by row."""
+    poll = F.struct(*occasion) if len(occasion) > 1 else F.col("datetime")
+    return F.size(F.collect_set(F.when(F.lit(counts), poll))).cast("long")
+
+
+def _larger_than(rows: DataFrame, group: Sequence[str], size: int) -> DataFrame:
+    return rows.groupBy(*group).count().where(F.col("count") > size).drop("count")
+
+
+def _split(
+    seats: DataFrame, group: Sequence[str], crowd_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The meetings in small groups, and the distinct seats in crowds if there are any."""
+    crowds, count = materialize_counted(_larger_than(seats, group, crowd_rows))
+    if not count:
+        return _meetings(seats, group), None
+    seats = materialize(seats.distinct())
+    close = _meetings(lookup(seats, crowds, group, "left_anti"), group)
+    return materialize(close), materialize(lookup(seats, crowds, group, "left_semi"))
+
+
+def _split_stays(
+    seats: DataFrame, group: Sequence[str], crowd_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """`_split` for seats that recur poll after poll. A node's week in a place travels as a row."""
+    room = [*(name for name in group if name != "datetime"), "week"]
+    visits = materialize(stays(seats.withColumn("week", week_of()), "node", *room))
+
+    def meetings(quiet: DataFrame) -> DataFrame:
+        return _meetings(sightings(spread(quiet, *room)), [*room, "datetime"])
+
+    # Only a place with that many visitors in a week can have had a crowd.
+    busy, count = materialize_counted(_larger_than(visits, room, crowd_rows))
+    if count:
+        suspects = sightings(lookup(visits, busy, room, "left_semi"))
+        crowds = stays(_larger_than(suspects, [*room, "datetime"], crowd_rows), *room)
+        crowds, count = materialize_counted(crowds.withColumnRenamed("stamps", "crowded"))
+    if not count:
+        return meetings(visits), None
+    visits, crowded = lookup(visits, crowds, room, "left"), F.coalesce("crowded", F.array())
+    quiet = visits.withColumn("stamps", F.array_except("stamps", crowded))
+    close = stays(meetings(quiet.where(F.size("stamps") > 0)), "node", "peer", *room)
+    crowd_seats = sightings(visits.withColumn("stamps", F.array_intersect("stamps", crowded)))
+    return sightings(materialize(close)), materialize(crowd_seats.select("node", *group))
+
+
 def _meetings(seats: DataFrame, group: Sequence[str]) -> DataFrame:
     """The pairs, with `node` < `peer`, of groups that are known to be small."""
     members = F.col("members")

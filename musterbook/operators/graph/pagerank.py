@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.graph.network import Network
-from musterbook.scratch import materialize, materialize_measured
+from musterbook.operators.graph.numbered import NumberedNetwork
+from musterbook.scratch import materialize_measured
 
 MAX_STEPS = 200
 
@@ -17,16 +18,16 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.004)
     are real, and Chebyshev acceleration gets there in about a third of the plain steps.
     """
     rank, earlier, target = F.col("rank"), F.col("earlier"), F.col("target")
-    state = materialize(network.strengths()).withColumns(
-        {"rank": F.lit(1.0), "earlier": F.lit(1.0)}
-    )
+    numbered = NumberedNetwork.of(network, network.strengths())
+    state = numbered.nodes.withColumns({"rank": F.lit(1.0), "earlier": F.lit(1.0)})
     momentum = 2.0
     for step in range(MAX_STEPS):
         state, residual = materialize_measured(
-            _with_targets(network, state, damping), F.max(F.abs(target - rank))
+            _with_targets(numbered, state, damping), F.max(F.abs(target - rank))
         )
         if residual <= tolerance * (1 - damping):
-            return network.degrees().join(state.select("node", target.alias("rank")), "node")
+            ranks = numbered.named(state.select("node", target.alias("rank")))
+            return network.degrees().join(ranks, "node")
         if step == 0:
             state = state.withColumn("rank", target)
         else:
@@ -37,7 +38,7 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.004)
     raise RuntimeError(f"PageRank did not converge in {MAX_STEPS} steps.")
 
 
-def _with_targets(network: Network, state: DataFrame, damping: float) -> DataFrame:
+def _with_targets(network: NumberedNetwork, state: DataFrame, damping: float) -> DataFrame:
     """Add `target`, the rank that the equation gives each node from its peers' ranks."""
     carried = ["strength", "rank", "earlier"]
     shares = state.select("node", (F.col("rank") / F.col("strength")).alias("amount"))

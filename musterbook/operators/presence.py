@@ -50,6 +50,20 @@ def attendance_of_bitmaps(bitmaps: DataFrame) -> DataFrame:
     )
 
 
+def stays(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The `keys` and a sorted list of their distinct `datetime` values as `stamps`.
+
+    That is a fraction of a history that repeats the same values at every poll or load. One of the
+    keys should be a period, which bounds the lists.
+    """
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_set("datetime")).alias("stamps"))
+
+
+def sightings(packed: DataFrame) -> DataFrame:
+    """One row per `datetime` of some `stays`, in the task that holds the stay."""
+    return packed.withColumn("datetime", F.explode("stamps")).drop("stamps")
+
+
 def condensed(rows: DataFrame, columns: Sequence[str], period: Column) -> DataFrame:
     """The distinct `rows` over `datetime` and `columns`, for many readers at the cost of one scan.
 
