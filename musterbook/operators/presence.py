@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.times import MICROS_PER_MINUTE
+from musterbook.operators.joins import task_count
 from musterbook.scratch import materialize
 
 _SLOT_MICROS = 30 * MICROS_PER_MINUTE
@@ -65,11 +66,14 @@ def sightings(packed: DataFrame) -> DataFrame:
 
 
 def condensed(rows: DataFrame, columns: Sequence[str], period: Column) -> DataFrame:
-    """The distinct `rows` over `datetime` and `columns`, for many readers at the cost of one scan.
+    """The stored `stays` per `period` and `columns`, for many readers at the cost of one scan."""
+    return materialize(stays(rows, *columns, period).select(*columns, "stamps"))
 
-    They are stored as one row per `period` with a list of its stamps, which is a fraction of a
-    history that repeats the same values at every poll or load.
+
+def sightings_by(packed: DataFrame, *keys: str) -> DataFrame:
+    """`sightings` that can be grouped by `keys` and any further columns without being shuffled.
+
+    Tasks hold ranges of the keys. So the rows of one first key lie together, where they are summed
+    up before the next shuffle, and still a large one has many tasks.
     """
-    stays = rows.groupBy(*columns, period).agg(F.collect_set("datetime").alias("stamps"))
-    stored = materialize(stays.select(*columns, "stamps"))
-    return stored.select(F.explode("stamps").alias("datetime"), *columns)
+    return sightings(packed.repartitionByRange(task_count(packed), *keys))

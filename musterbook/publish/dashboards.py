@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.times import day_of, midnight, week_of
+from musterbook.functions.times import midnight
 from musterbook.operators.periods import latest_date
-from musterbook.operators.presence import condensed
+from musterbook.operators.presence import condensed, sightings, sightings_by
 from musterbook.plans.games import titles
 from musterbook.plans.members import profiles, roles
 from musterbook.plans.servers import sizes, summary
@@ -24,45 +24,53 @@ from musterbook.sources.tables import Tables
 # The column by which a tab's reader picks their rows.
 TAB_KEYS = {"one_server": "server_id", "one_member": "user_id"}
 
-# The columns of the two large histories that the datasets use.
+# The columns of the large histories that the datasets use.
 _VOICE_COLUMNS = ("user_id", "server_id", "voice_name", "voice_id")
 _ROSTER_COLUMNS = "user_id server_id user_name user_display_name avatar user_role_name".split()
+_ACTIVITY_COLUMNS = ("user_id", "user_activity_name")
 
 
 def _datasets(
     tables: Tables, as_of: date, compared_ids: Sequence[str]
 ) -> dict[str, list[partial[DataFrame]]]:
     """Each tab's datasets, as calls that are ready to run. A dataset takes its function's name."""
+    month = F.trunc("datetime", "month")
     histories = {
-        "voice": partial(condensed, tables.voice, _VOICE_COLUMNS, day_of()),
-        "roster": partial(condensed, tables.roster, _ROSTER_COLUMNS, week_of()),
+        "voice": partial(condensed, tables.voice, _VOICE_COLUMNS, month),
+        "roster": partial(condensed, tables.roster, _ROSTER_COLUMNS, month),
+        "activity": partial(condensed, tables.activity, _ACTIVITY_COLUMNS, month),
     }
-    voice, roster = concurrently(tables.spark, histories).values()
-    activity, servers = tables.activity, tables.servers
+    heard, listed, played = concurrently(tables.spark, histories).values()
+    voice, roster, servers = sightings(heard), sightings(listed), tables.servers
+    # Where a dataset counts distinct users or polls, the rows are dealt out while still condensed.
+    member_voice = sightings_by(heard, "server_id", "user_id")
+    member_roster = sightings_by(listed, "server_id", "user_id")
+    channel_voice = sightings_by(heard, "server_id", "voice_id", "user_id")
+    user_voice, activity = sightings_by(heard, "user_id"), sightings_by(played, "user_id")
     compared = dict(zip(("first_online", "second_online"), compared_ids))
     comparison = [partial(online.hourly_online_compare, voice, compared)] if compared else []
     return {
         "all_servers": [
             partial(summary.coverage_totals, voice, roster),
             partial(audience.active_by_category, voice, servers, midnight(as_of)),
-            partial(audience.voice_rollup, voice, servers),
+            partial(audience.voice_rollup, member_voice, servers),
             *comparison,
             partial(titles.game_popularity, activity),
         ],
         "one_server": [
-            partial(summary.server_summary, tables.sizes, voice),
-            partial(online.hourly_online, voice),
-            partial(audience.weekly_voice, voice),
-            partial(audience.activity_pattern, voice),
-            partial(channels.channel_load, voice),
+            partial(summary.server_summary, tables.sizes, member_voice),
+            partial(online.hourly_online, member_voice),
+            partial(audience.weekly_voice, member_voice),
+            partial(audience.activity_pattern, member_voice),
+            partial(channels.channel_load, channel_voice),
             partial(sizes.server_growth, tables.sizes),
-            partial(sizes.roster_vs_reported_size, roster, tables.sizes),
+            partial(sizes.roster_vs_reported_size, member_roster, tables.sizes),
         ],
         "one_member": [
-            partial(profiles.member_summary, roster, voice),
+            partial(profiles.member_summary, roster, user_voice),
             partial(profiles.member_profiles, roster),
             partial(digests.member_voice_digest, voice, as_of),
-            partial(roles.role_history, roster),
+            partial(roles.role_history, member_roster),
             partial(titles.member_games, activity),
         ],
     }
@@ -85,7 +93,7 @@ def refresh_dashboards(
     """Store every dataset, and return the manifest: `tab`, `dataset`, `row_count` and `as_of`.
 
     All datasets come from the one state that `tables` holds, and readers switch to them together
-    once the last is written. The voice and roster histories are read once for all of them.
+    once the last is written. The voice, game and roster histories are read once for all of them.
     `as_of` defaults to the latest voice date. Two `compared_ids` are shown side by side.
     """
     spark, as_of = tables.spark, as_of or latest_date(tables.voice)

@@ -40,3 +40,11 @@ def test_influence_sweeps_over_numbered_lists(tables, monkeypatch):
     assert bag(users.member_influence(tables.voice)) == bag((user, 2, 1.0) for user in USERS)
     assert shuffles_by(plans, "datetime") == 0
     assert "peers:array<bigint>" in plans[-1] and ":string" not in plans[-1]
+
+
+def test_dashboards_shuffle_no_single_sightings(spark, folder, tables, monkeypatch):
+    plans = recorded_plans(monkeypatch)
+    refresh_dashboards(tables, f"{folder}/tabs")
+    load = read_dataset(spark, f"{folder}/tabs", "channel_load")
+    assert bag(load, "occupied_polls", "peak_occupants") == {(24, 3): 1}
+    assert shuffles_by(plans, "user_id", "datetime") == 0
