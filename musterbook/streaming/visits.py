@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from musterbook.defaults import MAX_POLL_GAP
 from musterbook.functions.times import day_of, further_apart
-from musterbook.operators.joins import lookup
+from musterbook.operators.joins import lookup, spread
+from musterbook.operators.presence import sightings
+from musterbook.scratch import materialize
 from musterbook.sources.schemas import COUNT, TEXT, TEXTS, TIME, record
 from musterbook.streaming.deliveries import Delivery, RevisedTable
-from musterbook.streaming.sightings import SEAT
+from musterbook.streaming.stays import CHANNEL_STAY, StayTable
 
 _VISIT = {"user_id": TEXT, "server_id": TEXT, "first_poll": TIME, "last_poll": TIME}
 VISIT = record(**_VISIT, poll_count=COUNT, channel_count=COUNT)
@@ -24,13 +26,13 @@ class VoiceVisits(RevisedTable):
 
     Besides the sightings, the state holds how far each visit had got by the end of each of its
     days. A delivery recomputes its own visitors from its earliest date on, picks up their longer
-    visits from the day before, and rewrites the dates on which something changes. The only list
-    that is kept is a visit's channels, which are at most those of one server.
+    visits from the day before, and rewrites the dates on which something changes. The only lists
+    that are kept are a day's polls and a visit's channels, which are at most those of one server.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seats = self._history("seats", SEAT)
+        self._seats = StayTable(self.spark, f"{folder}/seats", CHANNEL_STAY)
         self._by_day = self._summary("visits_by_day", VISIT_SO_FAR)
         self._visits = self._summary("visits", VISIT)
 
@@ -38,37 +40,34 @@ class VoiceVisits(RevisedTable):
         return self._visits.read()
 
     def _update(self, delivery: Delivery) -> None:
-        self._seats.append(delivery.rows.select(*SEAT.names).distinct(), delivery.load_id)
+        self._seats.add(delivery.rows, delivery.load_id)
         eve = delivery.dates[0] - timedelta(days=1)
         days = [day for day in self._seats.dates() if day > eve]
-        visitors = self._seats.read_load(delivery.load_id).select(*_VISITOR).distinct()
+        visitors = materialize(self._seats.read_load(delivery.load_id).select(*_VISITOR).distinct())
 
         def theirs(rows: DataFrame) -> DataFrame:
             return lookup(rows, visitors, _VISITOR, "left_semi")
 
-        pieces = _single_polls(theirs(self._seats.read(days)))
-        by_day = _visits_by_day(pieces.unionByName(theirs(self._by_day.read([eve]))))
+        begun = self._by_day.read([eve]).withColumn("stamps", F.array("last_poll"))
+        channels = F.array_compact(F.array("voice_id")).alias("channels")
+        stays = self._seats.read(days).select(*_VISITOR, "stamps", channels)
+        stays = theirs(stays.unionByName(begun, allowMissingColumns=True))
+        # Stays are unpacked only in the task that has their visitor, so no single poll is shuffled.
+        by_day = materialize(_visits_by_day(_pieces(sightings(spread(stays, *_VISITOR)))))
         self._by_day.revise(by_day, visitors, days)
 
         # A visit is stored under its last date, so one that went on leaves the eve's partition.
-        visits = (
-            theirs(self._by_day.read([eve, *days]))
-            .groupBy(*_VISITOR, "first_poll")
-            .agg(
-                F.max("last_poll").alias("last_poll"),
-                F.max("poll_count").alias("poll_count"),
-                F.max(F.size("channels")).cast("long").alias("channel_count"),
-            )
-        )
+        channel_count = F.size("channels").cast("long")
+        visits = by_day.where("is_last_day").withColumn("channel_count", channel_count)
         self._visits.revise(visits.withColumn("day", day_of("last_poll")), visitors, [eve, *days])
 
 
-def _single_polls(seats: DataFrame) -> DataFrame:
-    """Each distinct poll of a visitor, as a visit of that poll alone."""
-    return (
-        seats.groupBy(*_VISITOR, F.col("datetime").alias("last_poll"))
-        .agg(F.collect_set("voice_id").alias("channels"))
-        .withColumns({"first_poll": F.col("last_poll"), "poll_count": F.lit(1)})
+def _pieces(seats: DataFrame) -> DataFrame:
+    """Each distinct poll of a visitor, as a visit of that poll alone unless it ends a begun one."""
+    return seats.groupBy(*_VISITOR, F.col("datetime").alias("last_poll")).agg(
+        F.flatten(F.collect_list("channels")).alias("channels"),
+        F.min(F.coalesce("first_poll", "datetime")).alias("first_poll"),
+        F.max(F.coalesce("poll_count", F.lit(1))).alias("poll_count"),
     )
 
 
@@ -93,6 +92,7 @@ def _visits_by_day(pieces: DataFrame) -> DataFrame:
                 "first_poll": F.min("first_poll").over(so_far),
                 "poll_count": F.sum("poll_count").over(so_far),
                 "channels": F.sort_array(F.array_distinct(channels_so_far)),
+                "is_last_day": F.isnull(F.lead("day").over(so_far)),
             }
         )
     )

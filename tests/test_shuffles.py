@@ -48,3 +48,11 @@ def test_dashboards_shuffle_no_single_sightings(spark, folder, tables, monkeypat
     load = read_dataset(spark, f"{folder}/tabs", "channel_load")
     assert bag(load, "occupied_polls", "peak_occupants") == {(24, 3): 1}
     assert shuffles_by(plans, "user_id", "datetime") == 0
+
+
+def test_visits_keep_and_shuffle_a_day_as_one_row(spark, folder, tables, monkeypatch):
+    plans, visits = recorded_plans(monkeypatch), VoiceVisits(spark, f"{folder}/live")
+    visits.deliver(tables.voice, "only")
+    assert bag(visits.read()) == bag((user, "away", POLLS[0], POLLS[-1], 24, 1) for user in USERS)
+    assert spark.read.parquet(f"{folder}/live/seats").count() == 3
+    assert shuffles_by(plans, "datetime") == 0
