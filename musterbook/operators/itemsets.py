@@ -1,14 +1,15 @@
 """Frequent sets of bounded size, grown one member at a time over bitmaps of baskets.
 
 MLlib's FP-growth has no size limit, so thirty items that always occur together would give it a
-billion sets. Here a set is extended only while it is frequent, and only by a known frequent
-partner, so the work follows the size of the answer and not the size of the baskets.
+billion sets. Here two frequent sets that differ in their last member are joined into a larger one
+(Eclat; Zaki, 2000), so the work follows the size of the answer and not the size of the baskets. A
+set carries its baskets with it, so one that is too rare is dropped before it is shuffled or stored.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import lookup
@@ -34,30 +35,55 @@ def frequent_sets(
         The `scope` columns, the array `items` in no particular order, and `support`.
     """
     growth = materialize(_towards_hubs(materialize(partners)))
-    partner_bitmaps = bitmaps.withColumnsRenamed({"item": "partner", "baskets": "partner_baskets"})
-    occurrences = bitmaps.withColumn("items", F.array("item"))
-    found = []
+    page_name = F.to_json(F.array(*(F.col(name).cast("string") for name in page)))
+    pages = materialize(
+        bitmaps.groupBy(*scope, "item")
+        .agg(F.map_from_entries(F.collect_list(F.struct(page_name, "baskets"))).alias("pages"))
+        .where(_support(F.map_values("pages")) >= min_support)
+    )
+    # Lists take far more memory than their files suggest, so they are never broadcast.
+    pages = pages.hint("merge")
+    partner_pages = pages.withColumnsRenamed({"item": "partner", "pages": "partner_pages"})
+    sets = lookup(lookup(growth, pages, "item"), partner_pages, [*scope, "partner"]).select(
+        *scope,
+        F.array("item").alias("stem"),
+        F.struct("partner_degree", "partner").alias("last"),
+        _shared("pages", "partner_pages").alias("baskets"),
+    )
+    items, found = F.array_append("stem", F.col("last.partner")), []
     for _ in range(max_size - 1):
-        extended = lookup(
-            lookup(occurrences, growth, "item"), partner_bitmaps, [*scope, *page, "partner"]
-        ).select(
-            *scope,
-            *page,
-            F.col("partner").alias("item"),
-            F.array_append("items", F.col("partner")).alias("items"),
-            F.col("baskets").bitwiseAND(F.col("partner_baskets")).alias("baskets"),
+        sets = sets.withColumn("support", _support("baskets"))
+        sets = materialize(sets.where(F.col("support") >= min_support))
+        found.append(sets.select(*scope, items.alias("items"), "support"))
+        siblings = sets.drop("support").withColumnsRenamed({"last": "next", "baskets": "others"})
+        sets = (
+            lookup(sets, siblings.hint("merge"), [*scope, "stem"])
+            .where(F.col("last") < F.col("next"))
+            .select(
+                *scope,
+                items.alias("stem"),
+                F.col("next").alias("last"),
+                F.zip_with("baskets", "others", _in_both).alias("baskets"),
+            )
         )
-        extended = materialize(extended.where(F.col("baskets") != 0))
-        frequent = (
-            extended.groupBy(*scope, "items")
-            .agg(F.sum(F.bit_count("baskets")).alias("support"))
-            .where(F.col("support") >= min_support)
-        )
-        found.append(materialize(frequent))
-        occurrences = lookup(extended, found[-1], [*scope, "items"], "left_semi")
     return reduce(DataFrame.union, found)
 
 
+def _support(baskets: Column | str) -> Column:
+    return F.aggregate(baskets, F.lit(0).cast("long"), lambda sum_, bits: sum_ + F.bit_count(bits))
+
+
+def _in_both(bits: Column, other_bits: Column) -> Column:
+    return bits.bitwiseAND(F.coalesce(other_bits, F.lit(0)))
+
+
+def _shared(pages: str, other_pages: str) -> Column:
+    """The common baskets on each of `pages` in order, so all sets of one first item line up."""
+    both = F.map_zip_with(pages, other_pages, lambda _, bits, other: _in_both(bits, other))
+    own = F.map_filter(both, lambda _, bits: bits.isNotNull())
+    return F.sort_array(F.map_entries(own))["value"]
+
+
 def _towards_hubs(partners: DataFrame) -> DataFrame:
     """Keep the direction of each pair that leads to the item with more partners.
 
@@ -69,4 +95,4 @@ def _towards_hubs(partners: DataFrame) -> DataFrame:
     both = lookup(both, degrees.toDF("partner", "partner_degree"), "partner")
     lead = F.col("partner_degree") - F.col("degree")
     is_towards_hub = (lead > 0) | ((lead == 0) & (F.col("item") < F.col("partner")))
-    return both.where(is_towards_hub).select("item", "partner")
+    return both.where(is_towards_hub).select("item", "partner", "partner_degree")

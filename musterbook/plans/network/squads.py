@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import join_sorted
+from musterbook.functions.times import week_of
 from musterbook.operators.graph.meetings import co_occurrence
 from musterbook.operators.itemsets import frequent_sets
-from musterbook.operators.presence import poll_bitmaps
-from musterbook.scratch import materialize
+from musterbook.operators.joins import spread
+from musterbook.operators.presence import poll_bitmaps, sightings, stays
 from musterbook.sources.tables import Tables
 
 _GATHERING = ["server_id", "voice_id", "datetime"]
@@ -21,9 +22,11 @@ def regular_squads(
     Others may have been there too, and the parts of a squad are squads as well.
     """
     often_together = co_occurrence(voice, "user_id", _GATHERING).at_least(min_gatherings)
-    presence = poll_bitmaps(voice, "server_id", "voice_id", "user_id")
+    seat = ["server_id", "voice_id", "user_id"]
+    by_member = spread(stays(voice, *seat, week_of()), "server_id", "user_id")
+    presence = poll_bitmaps(sightings(by_member), *seat)
     squads = frequent_sets(
-        materialize(presence.withColumnsRenamed({"user_id": "item", "polls": "baskets"})),
+        presence.withColumnsRenamed({"user_id": "item", "polls": "baskets"}),
         partners=often_together.links().select("node", "peer").toDF("item", "partner"),
         scope=["server_id"],
         page=["voice_id", "page"],

@@ -56,3 +56,9 @@ def test_visits_keep_and_shuffle_a_day_as_one_row(spark, folder, tables, monkeyp
     assert bag(visits.read()) == bag((user, "away", POLLS[0], POLLS[-1], 24, 1) for user in USERS)
     assert spark.read.parquet(f"{folder}/live/seats").count() == 3
     assert shuffles_by(plans, "datetime") == 0
+
+
+def test_squads_grow_without_returning_to_the_bitmaps(tables, monkeypatch):
+    plans = recorded_plans(monkeypatch)
+    assert bag(squads.regular_squads(tables.voice)) == {("away", "ann,bob,cy", 3, 24): 1}
+    assert sum("page#" in plan for plan in plans) == 1
