@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from musterbook.functions.ordering import newest
 from musterbook.operators.joins import lookup
 from musterbook.session import concurrently
-from musterbook.sources.schemas import LOAD_ID, TEXT, TIME, USER_ACTIVITY, VOICE_USERS, record
-from musterbook.sources.store import HistoryTable, KeyedTable
+from musterbook.sources.schemas import LOAD_ID, PARTITION_DATE, TEXT, TIME, VOICE_USERS, record
+from musterbook.sources.store import KeyedTable
 from musterbook.streaming.deliveries import Delivery, LiveTable, RevisedTable, for_each_delivery
+from musterbook.streaming.stays import CHANNEL_STAY, GAME_STAY, StayTable
 
-SEAT = record(datetime=TIME, user_id=TEXT, server_id=TEXT, voice_id=TEXT)
 GAME_IN_VOICE = record(
     datetime=TIME, user_id=TEXT, server_id=TEXT, voice_id=TEXT, user_activity_name=TEXT
 )
@@ -41,12 +41,13 @@ class GamesInVoice(RevisedTable):
     """Who plays what in which channel: voice and game rows of the same user and poll.
 
     Both streams come in as one, so that they share their progress. Either row may come first.
+    Each side is kept and joined as a list of polls per day, and only the matches are spelled out.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seats = self._history("seats", SEAT)
-        self._games = self._history("games", USER_ACTIVITY)
+        self._seats = StayTable(self.spark, f"{folder}/seats", CHANNEL_STAY)
+        self._games = StayTable(self.spark, f"{folder}/games", GAME_STAY)
         self._matches = self._history("matches", GAME_IN_VOICE)
 
     def input(self, open_table: Callable[[str], DataFrame]) -> DataFrame:
@@ -60,19 +61,24 @@ class GamesInVoice(RevisedTable):
     def _update(self, delivery: Delivery) -> None:
         load_id, is_voice = delivery.load_id, F.col("is_voice")
 
-        def remember(table: HistoryTable, rows: DataFrame, flag: str) -> DataFrame:
-            table.append_unseen(rows, delivery.nearby(table), load_id)
-            is_new = (F.col(LOAD_ID) == load_id).alias(flag)
-            return delivery.nearby(table).select(*table.schema.names, is_new)
+        def remember(table: StayTable, rows: DataFrame, side: str) -> DataFrame:
+            table.add(rows, load_id)
+            nearby = F.filter("stamps", lambda at: (at >= delivery.start) & (at < delivery.end))
+            is_new = (F.col(LOAD_ID) == load_id).alias(f"is_new_{side}")
+            stays = table.read(delivery.dates).where(F.size(nearby) > 0)
+            return stays.select(*table.keys, PARTITION_DATE, nearby.alias(f"{side}_polls"), is_new)
 
         sides = {
-            "seats": partial(remember, self._seats, delivery.rows.where(is_voice), "is_new_seat"),
-            "games": partial(remember, self._games, delivery.rows.where(~is_voice), "is_new_game"),
+            "seats": partial(remember, self._seats, delivery.rows.where(is_voice), "seat"),
+            "games": partial(remember, self._games, delivery.rows.where(~is_voice), "game"),
         }
         seats, games = concurrently(self.spark, sides).values()
-        # Both sides are stored without repeats, so a match is new exactly if one of its rows is.
-        matches = lookup(seats, games, ["user_id", "datetime"])
-        self._matches.append(matches.where(F.col("is_new_seat") | F.col("is_new_game")), load_id)
+        matches = (
+            lookup(seats, games, ["user_id", PARTITION_DATE])
+            .where(F.col("is_new_seat") | F.col("is_new_game"))
+            .withColumn("datetime", F.explode(F.array_intersect("seat_polls", "game_polls")))
+        )
+        self._matches.append_unseen(matches, delivery.nearby(self._matches), load_id)
 
 
 class LastSeen(LiveTable):

@@ -62,3 +62,14 @@ def test_squads_grow_without_returning_to_the_bitmaps(tables, monkeypatch):
     plans = recorded_plans(monkeypatch)
     assert bag(squads.regular_squads(tables.voice)) == {("away", "ann,bob,cy", 3, 24): 1}
     assert sum("page#" in plan for plan in plans) == 1
+
+
+def test_games_are_matched_by_day_even_with_state_of_single_sightings(spark, folder, tables):
+    single = tables.voice.drop("voice_name")
+    live = GamesInVoice(spark, f"{folder}/live")
+    single.write.parquet(live._seats._load_path(POLLS[0].date(), "earlier"))
+    live.deliver(live.input(tables.read).where("NOT is_voice"), "games")
+    assert spark.read.parquet(f"{folder}/live/games").count() == 3
+    assert bag(live.read(), *single.columns) == bag(single)
+    live.deliver(live.input(tables.read), "repeats")
+    assert bag(live.read(), *single.columns) == bag(single)
