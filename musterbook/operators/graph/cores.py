@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.graph.network import Network
+from musterbook.operators.graph.numbered import NumberedNetwork
 from musterbook.scratch import materialize_measured
 
 
@@ -14,16 +15,17 @@ def core_numbers(network: Network) -> DataFrame:
     have an estimate of at least k. Estimates never rise, so they are final when their sum stays.
     """
     network = network.stored().unweighted()
-    degrees, total = materialize_measured(network.degrees(), F.sum("degree"))
-    estimates = degrees.toDF("node", "core")
+    numbered = NumberedNetwork.of(network, network.degrees())
+    degrees = numbered.nodes.select("node", "degree")
+    estimates, total = degrees.toDF("node", "core"), None
     while True:
         previous_total = total
-        estimates, total = materialize_measured(_h_indexes(network, estimates), F.sum("core"))
+        estimates, total = materialize_measured(_h_indexes(numbered, estimates), F.sum("core"))
         if total == previous_total:
-            return degrees.join(estimates, "node")
+            return numbered.named(degrees.join(estimates.hint("merge"), "node"))
 
 
-def _h_indexes(network: Network, estimates: DataFrame) -> DataFrame:
+def _h_indexes(network: NumberedNetwork, estimates: DataFrame) -> DataFrame:
     # Peers are counted per estimate first, so a hub's window holds its peers' distinct
     # estimates, of which there are at most about the square root of the number of links.
     peers_per_estimate = (

@@ -73,3 +73,9 @@ def test_games_are_matched_by_day_even_with_state_of_single_sightings(spark, fol
     assert bag(live.read(), *single.columns) == bag(single)
     live.deliver(live.input(tables.read), "repeats")
     assert bag(live.read(), *single.columns) == bag(single)
+
+
+def test_core_sweeps_broadcast_nothing(tables, monkeypatch):
+    plans = recorded_plans(monkeypatch)
+    assert bag(users.voice_core(tables.voice)) == bag((user, 2, 2) for user in USERS)
+    assert not any("Broadcast" in plan for plan in plans)
