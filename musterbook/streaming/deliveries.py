@@ -14,6 +14,7 @@ from musterbook.functions.times import day_of
 from musterbook.operators.periods import during
 from musterbook.scratch import scratch_scope
 from musterbook.session import prepare
+from musterbook.sizing import TASK_ROWS, shuffle_at_least
 from musterbook.sources.schemas import STORED_TABLES
 from musterbook.sources.store import HistoryTable, SummaryTable
 from musterbook.sources.watching import watch_files
@@ -56,23 +57,25 @@ def for_each_delivery(
 
 @dataclass(frozen=True)
 class Delivery:
-    """The rows of one micro-batch, their dates, and a span of time that holds them all."""
+    """The rows of one micro-batch, their dates, a span of time that holds them, and their count."""
 
     rows: DataFrame
     load_id: str
     dates: list[date]
     start: datetime
     end: datetime
+    count: int
 
     @classmethod
     def of(cls, rows: DataFrame, load_id: str) -> "Delivery | None":
         """Describe `rows`, or return None if there are none."""
         seconds = F.unix_seconds("datetime")
-        days = sorted(rows.groupBy(day_of()).agg(F.min(seconds), F.max(seconds) + 1).collect())
-        if not days:
+        per_day = rows.groupBy(day_of()).agg(F.min(seconds), F.max(seconds) + 1, F.count("*"))
+        if not (days := sorted(per_day.collect())):
             return None
-        start, end = (datetime.fromtimestamp(s, timezone.utc) for s in (days[0][1], days[-1][2]))
-        return cls(rows, load_id, [day for day, _, _ in days], start, end)
+        dates, starts, ends, counts = zip(*days)
+        start, end = (datetime.fromtimestamp(s, timezone.utc) for s in (starts[0], ends[-1]))
+        return cls(rows, load_id, list(dates), start, end, sum(counts))
 
     def nearby(self, table: HistoryTable) -> DataFrame:
         """The stored rows that can have the same `datetime` as one of this delivery."""
@@ -123,6 +126,9 @@ class RevisedTable(LiveTable):
     def deliver(self, rows: DataFrame, load_id: str) -> None:
         """Take in one batch of rows, from the stream or from a backfill."""
         if delivery := Delivery.of(rows, load_id):
+            # A stream hands over its rows in a session of its own.
+            for session in (self.spark, rows.sparkSession):
+                shuffle_at_least(session, delivery.count // TASK_ROWS)
             self._update(delivery)
 
     @abstractmethod

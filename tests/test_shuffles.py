@@ -79,3 +79,20 @@ def test_core_sweeps_broadcast_nothing(tables, monkeypatch):
     plans = recorded_plans(monkeypatch)
     assert bag(users.voice_core(tables.voice)) == bag((user, 2, 2) for user in USERS)
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_a_larger_delivery_gets_more_tasks(spark, folder, tables, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("musterbook.streaming.deliveries.TASK_ROWS", 24)
+    live = DistinctVoice(spark, f"{folder}/live")
+    live.deliver(tables.voice.union(tables.voice), "only")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "6"
+    assert bag(live.read()) == bag(tables.voice)
+
+
+def test_a_larger_table_gets_more_tasks(spark, tables, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("musterbook.sizing.TASK_BYTES", 100)
+    tables.read("voice_users")
+    tasks = Path(tables.path("voice_users")).stat().st_size // 100
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(tasks)
