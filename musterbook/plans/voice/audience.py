@@ -14,7 +14,7 @@ from musterbook.functions.times import (
     today,
     week_of,
 )
-from musterbook.operators.joins import lookup
+from musterbook.operators.joins import lookup, spread
 from musterbook.operators.periods import during
 from musterbook.operators.presence import (
     attendance,
@@ -76,10 +76,16 @@ def voice_rollup(voice: DataFrame, servers: DataFrame) -> DataFrame:
 
     Users count once at each level, so a level is not the sum of the one below it.
     """
-    presence = poll_bitmaps(voice, "server_id", "user_id")
+    # A member's week travels as one row, and all levels are formed in the task that has the user.
+    weeks = (
+        poll_bitmaps(voice, "server_id", "user_id")
+        .groupBy("server_id", "user_id", week_of("page"))
+        .agg(F.collect_list(F.struct("page", "polls")).alias("pages"))
+    )
     level = F.col("rollup_level")
     return attendance_of_bitmaps(
-        lookup(presence, newest_factions(servers), "server_id", "left")
+        spread(lookup(weeks, newest_factions(servers), "server_id", "left"), "user_id")
+        .select("faction", "server_id", "user_id", F.inline("pages"))
         .withColumn("rollup_level", F.explode(F.lit(["server", "faction", "all"])))
         .groupBy(
             day_of("page").alias("voice_date"),

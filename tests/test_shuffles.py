@@ -96,3 +96,9 @@ def test_a_larger_table_gets_more_tasks(spark, tables, configure, monkeypatch):
     tables.read("voice_users")
     tasks = Path(tables.path("voice_users")).stat().st_size // 100
     assert spark.conf.get("spark.sql.shuffle.partitions") == str(tasks)
+
+
+def test_rollup_levels_are_formed_after_users_are_shuffled(tables):
+    rollup = voice_rollup(tables.voice, tables.servers)
+    assert bag(rollup, "user_count", "user_polls") == {(3, 72): 3}
+    assert shuffles_by([final_plan(rollup)], "rollup_level", "user_id") == 0
