@@ -102,3 +102,14 @@ def test_rollup_levels_are_formed_after_users_are_shuffled(tables):
     rollup = voice_rollup(tables.voice, tables.servers)
     assert bag(rollup, "user_count", "user_polls") == {(3, 72): 3}
     assert shuffles_by([final_plan(rollup)], "rollup_level", "user_id") == 0
+
+
+@pytest.mark.parametrize("min_file_rows, shuffles", [(72, 0), (73, 1)])
+def test_an_import_shuffles_only_to_avoid_tiny_files(
+    spark, folder, tables, monkeypatch, min_file_rows, shuffles
+):
+    monkeypatch.setattr("musterbook.sources.store.MIN_FILE_ROWS", min_file_rows)
+    plans, target = recorded_plans(monkeypatch), Tables(spark, f"{folder}/stored")
+    assert import_history(tables, target, ["voice_users"]) == {"voice_users": 72}
+    assert shuffles_by(plans) == shuffles
+    assert bag(target.voice, *tables.voice.columns) == bag(tables.voice)
