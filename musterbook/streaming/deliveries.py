@@ -14,7 +14,7 @@ from musterbook.functions.times import day_of
 from musterbook.operators.periods import during
 from musterbook.scratch import scratch_scope
 from musterbook.session import prepare
-from musterbook.sizing import TASK_ROWS, shuffle_at_least
+from musterbook.sizing import TASK_ROWS, limit_reads, shuffle_at_least
 from musterbook.sources.schemas import STORED_TABLES
 from musterbook.sources.store import HistoryTable, SummaryTable
 from musterbook.sources.watching import watch_files
@@ -26,7 +26,7 @@ def watch_table(spark: SparkSession, folder: str, name: str, in_parts: bool = Fa
     The folder may be the stored table itself, so that a job follows the loads. A backlog comes as
     one delivery unless it may come `in_parts`; see `watch_files`.
     """
-    reader = watch_files(spark, in_parts).schema(STORED_TABLES[name])
+    reader = watch_files(limit_reads(spark), in_parts).schema(STORED_TABLES[name])
     return reader.option("recursiveFileLookup", "true").parquet(folder)
 
 

@@ -113,3 +113,13 @@ def test_an_import_shuffles_only_to_avoid_tiny_files(
     assert import_history(tables, target, ["voice_users"]) == {"voice_users": 72}
     assert shuffles_by(plans) == shuffles
     assert bag(target.voice, *tables.voice.columns) == bag(tables.voice)
+
+
+@pytest.mark.parametrize("setting, in_force", [("128m", str(16 << 20)), ("64k", "64k")])
+def test_a_stream_reads_bounded_splits(spark, folder, tables, configure, setting, in_force):
+    tables.voice.write.parquet(f"{folder}/inbox")
+    configure({"spark.sql.files.maxPartitionBytes": setting})
+    live = LastSeen(spark, f"{folder}/live")
+    live.start(watch_table(spark, f"{folder}/inbox", "voice_users")).awaitTermination()
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == in_force
+    assert bag(live.read(), "first_seen", "last_seen") == {(POLLS[0], POLLS[-1]): 3}
