@@ -123,3 +123,9 @@ def test_a_stream_reads_bounded_splits(spark, folder, tables, configure, setting
     live.start(watch_table(spark, f"{folder}/inbox", "voice_users")).awaitTermination()
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == in_force
     assert bag(live.read(), "first_seen", "last_seen") == {(POLLS[0], POLLS[-1]): 3}
+
+
+def test_circles_shuffle_no_single_polls(tables, monkeypatch):
+    plans = recorded_plans(monkeypatch)
+    assert bag(users.voice_circles(tables.voice)) == bag((user, "ann", 3) for user in USERS)
+    assert shuffles_by(plans, "datetime") == 0
