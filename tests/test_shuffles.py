@@ -129,3 +129,10 @@ def test_circles_shuffle_no_single_polls(tables, monkeypatch):
     plans = recorded_plans(monkeypatch)
     assert bag(users.voice_circles(tables.voice)) == bag((user, "ann", 3) for user in USERS)
     assert shuffles_by(plans, "datetime") == 0
+
+
+def test_companions_in_two_channels_at_once_shuffle_no_single_polls(tables, monkeypatch):
+    plans, twice = recorded_plans(monkeypatch), tables.voice.union(tables.voice.replace("1", "2"))
+    found = users.voice_companions(twice)
+    assert bag(found, "shared_polls", "last_together") == {(24, POLLS[-1]): 6}
+    assert shuffles_by(plans, "datetime") == 0
