@@ -32,6 +32,11 @@ def total_polls() -> Column:
     return F.sum(F.bit_count("polls"))
 
 
+def polls_in_hour(hour: int) -> Column:
+    """The polls of a bitmap that fall into this hour of the day."""
+    return F.bit_count(F.col("polls").bitwiseAND(0b11 << 2 * hour))
+
+
 def count_polls(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The `keys` and their distinct `datetime` values as `poll_count`."""
     bitmaps = poll_bitmaps(rows, *keys)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import lookup
+from musterbook.operators.presence import poll_bitmaps, polls_in_hour, total_polls
 from musterbook.scratch import materialize_counted
 from musterbook.session import concurrently
 from musterbook.sources.tables import Tables
@@ -20,19 +21,12 @@ TASKS = 4
 
 def hourly_profiles(voice: DataFrame) -> DataFrame:
     """Each server's `user_polls`, and their 24 shares by hour of day as `profile`."""
-    per_hour = voice.groupBy("server_id", F.hour("datetime").alias("hour")).agg(
-        F.count_distinct("user_id", "datetime").alias("polls")
-    )
-    shares = F.transform(
-        F.lit(list(HOURS)),
-        lambda hour: F.zeroifnull(F.try_element_at("by_hour", hour)) / F.col("user_polls"),
-    )
+    by_hour = F.array(*(F.sum(polls_in_hour(hour)) for hour in HOURS))
+    shares = F.transform("by_hour", lambda polls: polls / F.col("user_polls"))
     return (
-        per_hour.groupBy("server_id")
-        .agg(
-            F.sum("polls").alias("user_polls"),
-            F.map_from_entries(F.collect_list(F.struct("hour", "polls"))).alias("by_hour"),
-        )
+        poll_bitmaps(voice.where(F.isnotnull("user_id")), "server_id", "user_id")
+        .groupBy("server_id")
+        .agg(total_polls().alias("user_polls"), by_hour.alias("by_hour"))
         .select("server_id", "user_polls", shares.alias("profile"))
     )
 

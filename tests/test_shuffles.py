@@ -136,3 +136,9 @@ def test_companions_in_two_channels_at_once_shuffle_no_single_polls(tables, monk
     found = users.voice_companions(twice)
     assert bag(found, "shared_polls", "last_together") == {(24, POLLS[-1]): 6}
     assert shuffles_by(plans, "datetime") == 0
+
+
+def test_hourly_profiles_are_counted_from_bitmaps(tables):
+    profiles = hourly_profiles(tables.voice.union(tables.voice))
+    assert profiles.collect() == [("away", 72, [6 / 72] * 12 + [0.0] * 12)]
+    assert shuffles_by([final_plan(profiles)], "datetime") == 0
