@@ -142,3 +142,11 @@ def test_hourly_profiles_are_counted_from_bitmaps(tables):
     profiles = hourly_profiles(tables.voice.union(tables.voice))
     assert profiles.collect() == [("away", 72, [6 / 72] * 12 + [0.0] * 12)]
     assert shuffles_by([final_plan(profiles)], "datetime") == 0
+
+
+def test_an_unshuffled_import_replaces_an_earlier_one(spark, folder, tables, monkeypatch):
+    monkeypatch.setattr("musterbook.sources.store.MIN_FILE_ROWS", 1)
+    plans, target = recorded_plans(monkeypatch), Tables(spark, f"{folder}/stored")
+    for _ in range(2):
+        import_history(tables, target, ["voice_users"])
+    assert shuffles_by(plans) == 0 and target.voice.count() == 72
