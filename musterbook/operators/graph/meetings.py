@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from musterbook.functions.times import week_of
 from musterbook.operators.graph.network import Network, in_both_directions
 from musterbook.operators.joins import TILE_ROWS, lookup, spread, task_count, tiled_join
-from musterbook.operators.presence import sightings, stays
+from musterbook.operators.presence import dealt_stays, sightings, stays
 from musterbook.scratch import materialize, materialize_counted
 
 CROWD_ROWS = 128
+# The most seats of one place and week that are held in a single row.
+ROOM_ROWS = 50_000
+ROOM_LOTS = 4096
 
 
 def co_occurrence(
@@ -34,8 +37,8 @@ def co_occurrence(
     """The network of the values of column `node` that have rows at one occasion and place.
 
     A link weighs its distinct occasions, so meeting in two places at once counts once. If the
-    occasion is a `datetime`, `last_met` is the latest. Groups of more than `crowd_rows` rows are
-    crowds; that choice changes the cost and never the links. No column may hold nulls.
+    occasion is a `datetime`, `last_met` is the latest. Groups of more than about `crowd_rows` rows
+    are crowds; that choice changes the cost and never the links. No column may hold nulls.
     """
     group = [*occasion, *place]
     seats = rows.select(F.col(node).alias("node"), *group)
@@ -47,10 +50,12 @@ def co_occurrence(
     tally = [weight.alias("weight"), last_met]
 
     if crowd_seats is None:
+        close = _by_pair(close, occasion) if is_timed else close
         weight = _polls(occasion) if is_timed and place else weight
         pairs = close.groupBy("node", "peer").agg(weight.alias("weight"), last_met)
         return Network.without_cohorts(materialize(in_both_directions(pairs, "node", "peer")))
 
+    close = sightings(close) if is_timed else close
     cohorts = materialize(_cohorts(crowd_seats, occasion, group))
     in_crowds = _shared_crowds(close.select("node", "peer").distinct(), crowd_seats, cohorts, group)
     met = close.unionByName(in_crowds.withColumn("in_crowd", F.lit(True)), allowMissingColumns=True)
@@ -156,12 +161,21 @@ def _split(
 def _split_stays(
     seats: DataFrame, group: Sequence[str], crowd_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """`_split` for seats that recur poll after poll. A node's week in a place travels as a row."""
+    """`_split` for seats that recur poll after poll. The meetings come as `stays` of pairs.
+
+    A *room* is one week of a place. A calm one travels as a row, a busy one as a row per visitor.
+    """
     room = [*(name for name in group if name != "datetime"), "week"]
-    visits = materialize(stays(seats.withColumn("week", week_of()), "node", *room))
+    seats = seats.withColumn("week", week_of())
+    may_be_busy = _may_be_busy(seats, room, crowd_rows)
+    if may_be_busy is None:
+        return _shared_stays(seats, room), None
+    in_calm_rooms = _shared_stays(seats.where(~may_be_busy), room)
+    visits = materialize(stays(seats.where(may_be_busy), "node", *room))
 
     def meetings(quiet: DataFrame) -> DataFrame:
-        return _meetings(sightings(spread(quiet, *room)), [*room, "datetime"])
+        by_poll = _meetings(sightings(dealt_stays(quiet, *room)), [*room, "datetime"])
+        return materialize(in_calm_rooms.unionByName(stays(by_poll, "node", "peer", *room)))
 
     # Only a place with that many visitors in a week can have had a crowd.
     busy, count = materialize_counted(_larger_than(visits, room, crowd_rows))
@@ -173,21 +187,70 @@ def _split_stays(
         return meetings(visits), None
     visits, crowded = lookup(visits, crowds, room, "left"), F.coalesce("crowded", F.array())
     quiet = visits.withColumn("stamps", F.array_except("stamps", crowded))
-    close = stays(meetings(quiet.where(F.size("stamps") > 0)), "node", "peer", *room)
+    close = meetings(quiet.where(F.size("stamps") > 0))
     crowd_seats = sightings(visits.withColumn("stamps", F.array_intersect("stamps", crowded)))
-    return sightings(materialize(close)), materialize(crowd_seats.select("node", *group))
+    return close, materialize(crowd_seats.select("node", *group))
+
+
+def _may_be_busy(seats: DataFrame, room: Sequence[str], visitors: int) -> Column | None:
+    """A condition that the rooms with too many rows or `visitors` meet, if there are any.
+
+    It names lots of rooms, so it is short and needs no join. It only chooses between two exact
+    ways of pairing, so estimated visitors will do, and so will a calm room in a busy one's lot.
+    """
+    room_hash = F.xxhash64(*room)
+    is_busy = (F.approx_count_distinct("node", 0.08) > visitors) | (F.count("*") > ROOM_ROWS)
+    rooms = seats.groupBy(room_hash.alias("hash")).agg(is_busy.alias("is_busy"))
+    lots = rooms.where("is_busy").select(F.collect_set(F.pmod("hash", ROOM_LOTS))).first()[0]
+    return F.pmod(room_hash, ROOM_LOTS).isin(lots) if lots else None
+
+
+def _shared_stays(seats: DataFrame, room: Sequence[str]) -> DataFrame:
+    """The `stamps` that a `node` and a greater `peer` share, in rooms that are known to be calm."""
+
+    def stay_of(node: Column) -> Column:
+        stamps = F.filter("stamps", lambda _, index: F.get("nodes", index) == node)
+        return F.struct(node.alias("node"), F.sort_array(F.array_distinct(stamps)).alias("stamps"))
+
+    # Two lists in step, filled from sorted rows, consist of runs and compress to a few bytes a
+    # seat. The hash leads because long ids that start alike are slow to sort.
+    keys = ["room_hash", *room]
+    rooms = (
+        seats.withColumn("room_hash", F.hash(*room))
+        .sortWithinPartitions(*keys, "node", "datetime")
+        .groupBy(*keys)
+        .agg(F.collect_list("node").alias("nodes"), F.collect_list("datetime").alias("stamps"))
+        .withColumn("members", F.transform(F.sort_array(F.array_distinct("nodes")), stay_of))
+    )
+    shared = F.array_intersect("node.stamps", "peer.stamps")
+    return (
+        _pairs_of_members(rooms, room)
+        .where(F.arrays_overlap("node.stamps", "peer.stamps"))
+        .select(*room, "node.node", F.col("peer.node").alias("peer"), shared.alias("stamps"))
+    )
+
+
+def _by_pair(close: DataFrame, occasion: Sequence[str]) -> DataFrame:
+    """The meetings in `stays` of pairs, with all those of one pair in the same task.
+
+    Tasks hold ranges of pairs, so a node's links lie together, and still a hub has many tasks.
+    """
+    kept = ["node", "peer", *(name for name in occasion if name != "datetime"), "stamps"]
+    return sightings(dealt_stays(close.select(*kept), "node", "peer", in_ranges=True))
 
 
 def _meetings(seats: DataFrame, group: Sequence[str]) -> DataFrame:
     """The pairs, with `node` < `peer`, of groups that are known to be small."""
+    members = F.sort_array(F.collect_set("node")).alias("members")
+    return _pairs_of_members(seats.groupBy(*group).agg(members), group)
+
+
+def _pairs_of_members(groups: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each `node` in a group's list of `members`, with each `peer` that follows it."""
     members = F.col("members")
     later_members = F.slice(members, F.col("index") + 2, F.size(members))
-    return (
-        seats.groupBy(*group)
-        .agg(F.sort_array(F.collect_set("node")).alias("members"))
-        .select(*group, members, F.posexplode(members).alias("index", "node"))
-        .select(*group, "node", F.explode(later_members).alias("peer"))
-    )
+    nodes = groups.select(*group, members, F.posexplode(members).alias("index", "node"))
+    return nodes.select(*group, "node", F.explode(later_members).alias("peer"))
 
 
 def _cohorts(crowd_seats: DataFrame, occasion: Sequence[str], group: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.times import MICROS_PER_MINUTE
-from musterbook.operators.joins import task_count
+from musterbook.operators.joins import spread, task_count
 from musterbook.scratch import materialize
 
 _SLOT_MICROS = 30 * MICROS_PER_MINUTE
@@ -65,6 +65,25 @@ def stays(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sort_array(F.collect_set("datetime")).alias("stamps"))
 
 
+def dealt_stays(packed: DataFrame, *keys: str, in_ranges: bool = False) -> DataFrame:
+    """Deal `stays` out to all tasks by the hash of `keys`, or in ranges of them.
+
+    On the way the n-th stamp is set back by n half hours. Consecutive polls are then equal, and
+    compress to a few bytes however long the stay. Any other times arrive unchanged as well.
+    """
+
+    def shifted(rows: DataFrame, step: int) -> DataFrame:
+        def shift(stamp: Column, index: Column) -> Column:
+            return F.timestamp_micros(F.unix_micros(stamp) + index.cast("long") * step)
+
+        return rows.withColumn("stamps", F.transform("stamps", shift))
+
+    level = shifted(packed, -_SLOT_MICROS)
+    if in_ranges:
+        return shifted(level.repartitionByRange(task_count(level), *keys), _SLOT_MICROS)
+    return shifted(spread(level, *keys), _SLOT_MICROS)
+
+
 def sightings(packed: DataFrame) -> DataFrame:
     """One row per `datetime` of some `stays`, in the task that holds the stay."""
     return packed.withColumn("datetime", F.explode("stamps")).drop("stamps")
