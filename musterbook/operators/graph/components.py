@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.graph.network import relabel
+from musterbook.operators.graph.network import in_both_directions, relabel
 from musterbook.operators.joins import lookup
 from musterbook.scratch import materialize, materialize_counted
 
@@ -17,12 +17,15 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     neighbour that comes first in a fresh pseudo-random order. That shrinks the network by a
     constant factor, so even a long chain takes logarithmically many steps.
     """
-    links, remaining = materialize_counted(links.select("node", "peer"))
+    # A link is stored and relabelled once, from its lesser end.
+    is_forward = F.col("node") < F.col("peer")
+    ends = F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer")
+    links, remaining = materialize_counted(links.select("node", "peer").where(is_forward))
     merges = []
     while remaining:
         merges.append(materialize(_merge_targets(links, seed=len(merges))))
         links, remaining = materialize_counted(
-            relabel(links, merges[-1]).where(F.col("node") != F.col("peer")).distinct()
+            relabel(links, merges[-1]).select(*ends).where(is_forward).distinct()
         )
 
     unmerged = nodes.select("node", F.col("node").alias("label"))
@@ -38,6 +41,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), F.col(end).alias("label"))
         for end in ("node", "peer")
     )
+    links = in_both_directions(links, "node", "peer")
     return links.groupBy("node").agg(F.min(F.least(own, other))["label"].alias("label"))
 
 

@@ -4,8 +4,9 @@ from datetime import timedelta
 
 import pytest
 
-from musterbook.operators.graph import meetings
+from musterbook.operators.graph import components, meetings
 from musterbook.plans.network import users
+from musterbook.scratch import materialize_counted
 from tests import brute_force
 from tests.support import at, bag, columns, frame, recorded_plans, sighting
 
@@ -41,6 +42,21 @@ def test_calm_and_busy_rooms_add_up_exactly(spark, monkeypatch, room_rows, lots,
     assert bag(network.links()) == bag((*pair, len(met[pair]), max(met[pair])) for pair in met)
 
 
+def test_components_store_each_link_once(spark, monkeypatch):
+    counts = []
+
+    def store_and_note(rows):
+        table, count = materialize_counted(rows)
+        counts.append(count)
+        return table, count
+
+    monkeypatch.setattr(components, "materialize_counted", store_and_note)
+    links = columns(spark, node="abbc", peer="bacb")
+    found = components.connected_components(columns(spark, node="abcd"), links)
+    assert bag(found) == bag([("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)])
+    assert counts[0] == 2
+
+
 def test_a_users_links_lie_together_so_that_few_are_shuffled_for_ranking(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     voice = frame(spark, "voice_users", [sighting(POLLS[0], f"{user:02}") for user in range(40)])
