@@ -125,6 +125,8 @@ def overlap_report(
     yesterday = _of_pairs(hourly_voice_digest(voice, day - timedelta(days=1)), pairs, MEMBER)
     if profiles is None:
         profiles = _of_pairs(member_profiles(roster), pairs, ["user_id"])
+    else:
+        profiles = profiles.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
     if first_heard is None:
         first_heard = first_voice(voice)
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import join_sorted
-from musterbook.operators.joins import lookup
 from musterbook.operators.periods import on_dates
-from musterbook.plans.members.profiles import PROFILE, appearances, fold_appearances
+from musterbook.plans.members.profiles import PROFILE, fold_appearances, member_profiles
+from musterbook.plans.members.roles import people
 from musterbook.scratch import scratch_path
 from musterbook.sources.changes import changed_dates
 from musterbook.sources.store import KeyedTable
@@ -25,10 +25,16 @@ def merge_profiles(table: KeyedTable, load: DataFrame) -> None:
     loads does not matter, an old load overwrites nothing newer, and a repeat changes nothing.
     Only the members of `load` are written.
     """
-    arrived = appearances(load)
-    stored = lookup(table.read(), arrived.select("user_id"), "user_id", "left_semi")
-    stored = stored.withColumn("user_display_name", F.explode_outer("display_names"))
-    table.upsert(fold_appearances(arrived.unionByName(stored.drop("display_names"))))
+    details = F.struct(*(name for name in PROFILE.names if name != "user_id"))
+    arrived = member_profiles(load).select("user_id", details.alias("arrived"))
+    stored = table.read().join(people(load).select("user_id").distinct(), "user_id", "left_semi")
+    # All sides have one row per user, so the joins and the fold after them share their shuffles.
+    both = (
+        arrived.join(stored.select("user_id", details.alias("stored")), "user_id", "left")
+        .select("user_id", F.inline(F.array_compact(F.array("arrived", "stored"))))
+        .withColumn("user_display_name", F.explode_outer("display_names"))
+    )
+    table.upsert(fold_appearances(both))
 
 
 def refresh_profiles(roster: DataFrame, path: str) -> DataFrame:
